@@ -114,7 +114,7 @@ WITH incoming AS (
 ), outgoing AS (
     SELECT release_month, lang, prev AS title, sum(n) AS out_n FROM ({ARRIVALS}) GROUP BY ALL
 )
-SELECT release_month, lang, title, coalesce(COLUMNS('_n$|^from_'), 0)::BIGINT AS '\\0',
+SELECT release_month, lang, title, coalesce(COLUMNS('_n$|^from_'), 0)::BIGINT,
     coalesce(outgoing.out_n, 0) / incoming.in_n AS onward_rate
 FROM incoming FULL JOIN outgoing USING (release_month, lang, title)
 WHERE incoming.in_n IS NOT NULL OR title NOT IN {SOURCE_LABELS}

@@ -48,4 +48,4 @@ def percent_decode(text: Column) -> Column:
     # Once the genuine replacement characters are masked, any that decoding yields mark bad bytes.
     probe = form_decode(F.regexp_replace(escaped, _SPELLED_REPLACEMENT_CHARACTER, "_"))
     decodable = text.contains("%") & ~probe.contains(_REPLACEMENT_CHARACTER)
-    return F.when(decodable, F.try_url_decode(escaped)).otherwise(text)
+    return F.coalesce(F.when(decodable, F.try_url_decode(escaped)), text)

@@ -5,7 +5,7 @@ are looked for, each so strictly that chance alone should flag next to no pair o
 
 * ``clockwork``: the requests fall on far too few seconds of the minute or minutes of the hour,
   as those of a scheduled job or a tight loop do.
-* ``sleepless``: they fit a flat day much better than the edition's daily rhythm.
+* ``sleepless``: day after day, they fit a flat day better than the edition's daily rhythm.
 * ``lone_surge``: the pair soars in some hour while the article's other origins do not. News
   lifts all origins together.
 
@@ -26,6 +26,9 @@ from navflow.vocabulary import DEFAULT_MIN_COUNT
 # The log odds against human timing that raise a flag: about a billion to one.
 MIN_EVIDENCE = 21.0
 
+# One day adds no more than this to ``sleepless``, so that news at night cannot raise the flag.
+MAX_FLATNESS_PER_DAY = 3.0
+
 # A surge has at least this many times the requests expected in its hour.
 SURGE_FACTOR = 10
 
@@ -44,34 +47,7 @@ def flag_automated_traffic(
     """
     lookups = Lookups.of(snapshot)
     hours = checkpoint(_hourly_pairs(views, lookups))
-    frequent = apply_min_count(
-        hours.withColumn("n", F.sum("in_hour").over(Window.partitionBy(*_PAIR))), min_count
-    )
-
-    in_hour = F.col("in_hour")
-    # The other origins say how the article's day went. The added request keeps an hour in which
-    # they happened to be absent from counting as impossible.
-    others_share = (F.col("article_in_hour") - in_hour + 1) / (F.col("article_n") - F.col("n") + 1)
-    expected = (F.col("n") - in_hour + 1) * others_share
-    surge = _poisson_evidence(in_hour, SURGE_FACTOR * expected)
-    n_timed = total_if(F.col("served").isNotNull(), "in_hour")
-    evidence = (
-        frequent.join(checkpoint(_article_hours(hours)), [*_ARTICLE, "served"], "left")
-        .withColumn("hour_of_day", F.hour("served"))
-        .join(_daily_rhythm(hours), ["lang", "hour_of_day"], "left")
-        .withColumn("surge", surge)
-        .groupBy(*_PAIR, "n")
-        .agg(
-            F.greatest(
-                _crowding_evidence(F.bit_or("seconds"), n_timed),
-                _crowding_evidence(F.bit_or("minutes"), n_timed),
-                F.lit(0.0),
-            ).alias("clockwork"),
-            F.greatest(total(-in_hour * F.ln("busyness")), F.lit(0.0)).alias("sleepless"),
-            F.max("surge").alias("lone_surge"),
-            total_if(F.col("surge") > MIN_EVIDENCE, "in_hour").alias("n_in_surges"),
-        )
-    )
+    evidence = _weigh_evidence(_in_context(hours, min_count))
     return _judge(type_transitions(evidence, lookups))
 
 
@@ -105,6 +81,44 @@ def _hourly_pairs(views: DataFrame, lookups: Lookups) -> DataFrame:
     )
 
 
+def _in_context(hours: DataFrame, min_count: int) -> DataFrame:
+    """The hours of frequent pairs, with the ``expected`` requests and the hour's ``busyness``."""
+    whole_period = F.sum("in_hour").over(Window.partitionBy(*_PAIR))
+    in_hour, n = F.col("in_hour"), F.col("n")
+    # The other origins say how the article's day went. The added request keeps an hour in which
+    # they happened to be absent from counting as impossible.
+    others_then = F.col("article_in_hour") - in_hour
+    others_otherwise = F.col("article_n") - n - others_then
+    return (
+        apply_min_count(hours.withColumn("n", whole_period), min_count)
+        .join(checkpoint(_article_hours(hours)), [*_ARTICLE, "served"], "left")
+        .withColumn("hour_of_day", F.hour("served"))
+        .join(_daily_rhythm(hours), ["lang", "hour_of_day"], "left")
+        .withColumn("expected", (others_then + 1) / (others_otherwise + 1) * (n - in_hour + 1))
+    )
+
+
+def _weigh_evidence(hours: DataFrame) -> DataFrame:
+    """Per pair: the log odds for each sign, and the requests in its surges."""
+    surge = _poisson_evidence(F.col("in_hour"), SURGE_FACTOR * F.col("expected"))
+    days = hours.groupBy(*_PAIR, "n", F.col("served").cast("date")).agg(
+        total_if(F.col("served").isNotNull(), "in_hour").alias("n_timed"),
+        F.bit_or("minutes").alias("minutes"),
+        F.bit_or("seconds").alias("seconds"),
+        total(-F.col("in_hour") * F.ln("busyness")).alias("flatness"),
+        F.max(surge).alias("surge"),
+        total_if(surge > MIN_EVIDENCE, "in_hour").alias("n_in_surges"),
+    )
+    crowding = [_crowding_evidence(F.bit_or(c), F.sum("n_timed")) for c in ("minutes", "seconds")]
+    flatness = F.sum(F.least("flatness", F.lit(MAX_FLATNESS_PER_DAY)))
+    return days.groupBy(*_PAIR, "n").agg(
+        F.greatest(*crowding, F.lit(0.0)).alias("clockwork"),
+        F.greatest(flatness, F.lit(0.0)).alias("sleepless"),
+        F.max("surge").alias("lone_surge"),
+        F.sum("n_in_surges").alias("n_in_surges"),
+    )
+
+
 def _article_hours(hours: DataFrame) -> DataFrame:
     in_all_hours = F.sum("article_in_hour").over(Window.partitionBy(*_ARTICLE))
     per_hour = hours.groupBy(*_ARTICLE, "served").agg(F.sum("in_hour").alias("article_in_hour"))

@@ -21,8 +21,10 @@ def cluster_source_profiles(releases: DataFrame, k: int = 5, seed: int = 0) -> D
         .agg(F.array(*inflow_by_origin()).alias("by_origin"), F.sum("n").alias("inflow"))
     )
     shares = F.transform("by_origin", lambda n: n / F.col("inflow")).alias("shares")
-    profiles, n_titles = checkpoint_measuring(inflows.select("lang", "title", shares), F.count("*"))
-    if not n_titles:
+    profiles, any_differ = checkpoint_measuring(
+        inflows.select("lang", "title", shares), F.min("shares") < F.max("shares")
+    )
+    if not any_differ:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("shares")))
     model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster").fit(points)

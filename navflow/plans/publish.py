@@ -59,10 +59,17 @@ def publish_month(
     results = read_tsv_tables(warehouse, names).join(naming, TABLE_NAME).drop(TABLE_NAME)
     _report(results, stored_snapshot(warehouse, langs).redirects, warehouse, month)
 
+    exported = export_tables(warehouse, names, num_files)
+    return parse_lines(exported, "").join(naming, TABLE_NAME).select("lang", *tsv.FIELDS)
+
+
+def export_tables(
+    warehouse: Warehouse, names: Sequence[str], num_files: int | None = None
+) -> DataFrame:
+    """Export stored text tables to ``<root>/exports``, and return their lines as read back."""
     exports = warehouse.folder(EXPORTS)
     export_release(read_tsv_lines(warehouse, names), exports, names, num_files)
-    exported = read_release(warehouse.spark, exports).where(F.col(TABLE_NAME).isin(*names))
-    return parse_lines(exported, "").join(naming, TABLE_NAME).select("lang", *tsv.FIELDS)
+    return read_release(warehouse.spark, exports).where(F.col(TABLE_NAME).isin(*names))
 
 
 def _report(results: DataFrame, redirects: DataFrame, warehouse: Warehouse, month: str) -> None:

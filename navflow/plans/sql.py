@@ -30,7 +30,9 @@ GROUP BY ALL HAVING count(*) > 10
 """
 
 PUBLISH_MONTH = f"""
-SELECT lang, prev, curr, type, n FROM ({MERGE_DAILY_COUNTS}) WHERE year = 2017 AND month = 1
+SELECT lang, prev, curr, type, n
+FROM ({MERGE_DAILY_COUNTS})
+WHERE year = 2017 AND month = 1 AND lang IN ('ar', 'fa', 'en')
 """
 
 BUILD_TRANSITIONS = f"SELECT prev, curr, type, n FROM ({PUBLISH_MONTH}) WHERE lang = 'en'"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from navflow.arguments import ArgumentError
 from navflow.functions import tsv
 from navflow.session import shuffle_partitions
+from navflow.sources import files
 from navflow.sources.small_tables import broadcast_if_small, small_table
 from navflow.sources.warehouse import TABLE_NAME
 
@@ -71,6 +72,8 @@ def export_release(
 
 def read_release(spark: SparkSession, path: str) -> DataFrame:
     """The exported lines, as ``table_name`` and ``line``, without each file's leading header."""
+    if not any(name.startswith(TABLE_NAME) for name in files.list_names(spark, path)):
+        return small_table(spark, [], f"{TABLE_NAME} string, line string")
     lines = (
         spark.read.schema(f"value string, {TABLE_NAME} string")
         .text(path, lineSep="\n")

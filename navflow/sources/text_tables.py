@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from navflow.functions import tsv
 from navflow.schemas import RESULT
@@ -52,8 +53,8 @@ def write_tsv_tables(results: DataFrame, warehouse: Warehouse, names: Sequence[s
 
 def read_tsv_lines(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     """The stored text of the named tables, as ``table_name`` and ``line``."""
-    stored = warehouse.read_tables(names, "value string", "text")
-    return stored.select(TABLE_NAME, F.col("value").alias("line"))
+    stored = warehouse.read_tables(names, StructType().add("line", "string"), "text")
+    return stored.select(TABLE_NAME, "line")
 
 
 def read_tsv_tables(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from navflow.arguments import check_table_name
+from navflow.arguments import ArgumentError, check_table_name
 from navflow.sources import files
 from navflow.sources.partitions import replace_partitions
 from navflow.sources.scratch import output_folder
+from navflow.sources.small_tables import small_table
 
 TABLE_NAME = "table_name"
 
+# Replacing a catalog entry takes two steps, which jobs in other threads must not come between.
+_CATALOG_LOCK = threading.Lock()
+
 
 def save_relation(rows: DataFrame, name: str, view: bool = False, path: str | None = None) -> None:
     """Replace the table or temporary view ``name``, so that a rerun leaves the same rows.
@@ -95,12 +100,17 @@ class Warehouse:
         replace_partitions(rows, self.folder("tables"), TABLE_NAME, checked, file_format)
 
     def read_tables(
-        self, names: Sequence[str], schema: StructType | str, file_format: str = "parquet"
+        self, names: Sequence[str], schema: StructType, file_format: str = "parquet"
     ) -> DataFrame:
         """The rows of tables that share a schema, each with its ``table_name``."""
-        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        missing = [name for name in names if not self.has_table(name)]
+        if missing:
+            raise ArgumentError(f"{self.root} has no table {', '.join(missing)}")
+        named_schema = StructType([*schema]).add(TABLE_NAME, "string")
+        if not names:
+            return small_table(self.spark, [], named_schema.toDDL())
         return (
-            self.spark.read.schema(StructType([*declared]).add(TABLE_NAME, "string"))
+            self.spark.read.schema(named_schema)
             .option("basePath", self.folder("tables"))
             .load([self.location(name) for name in names], file_format)
         )
@@ -113,5 +123,7 @@ class Warehouse:
         if self.database is not None:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
             qualified = f"`{self.database}`.{qualified}"
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.catalog.createTable(qualified, location, file_format, schema, **options)
+        location = files.absolute(self.spark, location)
+        with _CATALOG_LOCK:
+            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            self.spark.catalog.createTable(qualified, location, file_format, schema, **options)
