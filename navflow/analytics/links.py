@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navflow.operators.flows import arrivals, sum_flows
+from navflow.operators.flows import RELEASE, arrivals, moves, sum_flows
 from navflow.operators.pages import Snapshot, articles, as_end
 from navflow.operators.pageviews import count_title_views
-from navflow.operators.pairs import join_on_prev
-from navflow.vocabulary import FRONT_PAGE, OTHER
+from navflow.operators.pairs import annotate_link_type
+from navflow.vocabulary import FRONT_PAGE, LINK, OTHER
 
 
 def link_usage(releases: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """For each article: its links to other articles, how many of them had clicks, and the clicks."""
+    """For each article: its links to other articles, how many had clicks, and the clicks."""
     usage = (
         snapshot.article_links(with_titles=True)
         .join(sum_flows(arrivals(releases)), ["lang", "prev", "curr"], "left")
@@ -44,13 +44,11 @@ def missing_link_candidates(
         .groupBy("lang", "prev", "curr")
         .agg(F.sum("n").alias("n"), F.count_distinct("release_month").alias("n_months"))
     )
-    known = articles(snapshot.pages)
     links = snapshot.article_links()
     forward = links.toDF("lang", "prev_id", "curr_id")
     reverse = links.toDF("lang", "curr_id", "prev_id").withColumn("has_reverse_link", F.lit(True))
     return (
-        join_on_prev(jumps, as_end(known, "prev"))
-        .join(as_end(known, "curr"), ["lang", "curr"])
+        _between_articles(jumps, snapshot)
         .join(forward, ["lang", "prev_id", "curr_id"], "anti")
         .join(reverse, ["lang", "curr_id", "prev_id"], "left")
         .fillna(False, ["has_reverse_link"])
@@ -58,6 +56,34 @@ def missing_link_candidates(
     )
 
 
+def link_changes(releases: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The pairs of articles whose link was ``added`` or ``removed`` since they were last published.
+
+    ``n`` is the traffic in that ``last_month``, so a high one marks a link that readers miss.
+    """
+    latest = F.max(F.struct("release_month", "was_link", "n"))
+    last_seen = (
+        moves(releases)
+        .groupBy(*RELEASE, "prev", "curr")
+        .agg(F.bool_or(F.col("type") == LINK).alias("was_link"), F.sum("n").alias("n"))
+        .groupBy("lang", "prev", "curr")
+        .agg(latest.alias("last"))
+    )
+    is_link = F.col("type") == LINK
+    return (
+        annotate_link_type(_between_articles(last_seen, snapshot), snapshot.links())
+        .where(is_link != F.col("last.was_link"))
+        .select(
+            "lang",
+            "prev",
+            "curr",
+            F.when(is_link, "added").otherwise("removed").alias("change"),
+            F.col("last.release_month").alias("last_month"),
+            "last.n",
+        )
+    )
+
+
 def orphan_articles(snapshot: Snapshot, views: DataFrame) -> DataFrame:
     """The articles that no other article links to, even through a redirect, with their views."""
     linked = snapshot.article_links().select("lang", F.col("to_id").alias("page_id")).distinct()
@@ -68,3 +94,10 @@ def orphan_articles(snapshot: Snapshot, views: DataFrame) -> DataFrame:
         .fillna(0, ["n_views"])
         .select("lang", "page_id", "page_title", "n_views")
     )
+
+
+def _between_articles(pairs: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Keep the pairs whose two titles are today's articles, and add their ids."""
+    for end in ("prev", "curr"):
+        pairs = pairs.join(as_end(articles(snapshot.pages), end), ["lang", end])
+    return pairs

@@ -29,6 +29,13 @@ def missing_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.missing_titles(views, inputs.pages, inputs.namespace_prefixes)
 
 
+def redirect_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redirects worth creating: missing titles that are a loose spelling of one article."""
+    inputs = Inputs(spark, data_dir)
+    redirects = denormalize_redirects(inputs.redirects, inputs.pages)
+    return demand.redirect_suggestions(page_views(inputs.requests), inputs.pages, redirects)
+
+
 def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that articles link to but that do not exist, with the demand for each."""
     inputs = Inputs(spark, data_dir)
@@ -50,6 +57,11 @@ def mobile_desktop_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return referrers.mobile_desktop_transitions(page_views(Inputs(spark, data_dir).requests))
 
 
+def cross_edition_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many readers switch from a page of one edition to another edition."""
+    return referrers.cross_edition_referrals(page_views(Inputs(spark, data_dir).requests))
+
+
 def article_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's monthly traffic by origin, and how much of it clicks onward."""
     return articles.article_traffic_profile(Inputs(spark, data_dir).releases)
@@ -102,6 +114,12 @@ def missing_link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.missing_link_candidates(inputs.releases, Snapshot.from_dumps(inputs.dumps))
 
 
+def link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published pairs whose link has since been added or removed."""
+    inputs = Inputs(spark, data_dir)
+    return links.link_changes(inputs.releases, Snapshot.from_dumps(inputs.dumps))
+
+
 def orphan_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that no other article links to, with the views they get anyway."""
     inputs = Inputs(spark, data_dir)

@@ -1,11 +1,13 @@
 """What the referrers of classified views tell beyond their label."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navflow.functions.labels import source_of_class
-from navflow.functions.text import ascii_lower
-from navflow.operators.pageviews import mobile_host
+from navflow.functions.text import ascii_lower, text_after
+from navflow.functions.urls import url_path
 from navflow.operators.ranking import top_k
 from navflow.vocabulary import DEFAULT_MIN_COUNT, DEFAULT_SITE, FROM_EXTERNAL, FROM_SEARCH, Site
 
@@ -32,7 +34,8 @@ def mobile_desktop_transitions(
 ) -> DataFrame:
     """Split each frequent pair of logged titles by whether it came from the mobile site."""
     from_page = F.col("referer_title").isNotNull()
-    on_mobile = F.col("referer_host") == mobile_host(site)
+    _, mobile_ending = site.host_endings
+    on_mobile = F.col("referer_host") == F.concat("lang", F.lit(mobile_ending))
     n_total = F.col("n_desktop") + F.col("n_mobile")
     return (
         views.where(F.col("referer").contains(site.article_path))
@@ -45,3 +48,23 @@ def mobile_desktop_transitions(
         .where(F.col("curr").isNotNull() & (n_total > min_count))
         .withColumn("mobile_share", F.col("n_mobile") / n_total)
     )
+
+
+def cross_edition_referrals(views: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """How many views each edition gets from the pages of each other one, and for how many titles.
+
+    Releases hide these changes of language inside ``other-internal``.
+    """
+    endings = "|".join(map(re.escape, site.host_endings))
+    edition = F.regexp_extract("referer_host", rf"\A([^.]+)(?:{endings})\z", 1)
+    names_title = F.length(text_after(url_path(F.col("referer")), site.article_path)) > 0
+    from_elsewhere = ~F.col("edition").isin(F.lit(""), F.col("lang")) & names_title
+    return (
+        views.where(F.col("referer").contains(site.article_path))
+        .withColumn("edition", edition)
+        .groupBy("lang", F.col("edition").alias("from_lang"), "curr")
+        .agg(F.count_if(from_elsewhere).alias("n"))
+        .where(F.col("n") > 0)
+        .groupBy("lang", "from_lang")
+        .agg(F.sum("n").alias("n_requests"), F.count("curr").alias("n_titles"))
+    )

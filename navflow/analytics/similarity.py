@@ -67,7 +67,8 @@ def propose_pairs(entries: DataFrame, min_shared: int, min_jaccard: Fraction) ->
         (small_size == large_size) & (F.col("small") < F.col("large"))
     )
     can_overlap = F.least("small_rest", "large_rest") * (p + q) >= (small_size + large_size) * p
-    return grid_join(small, large, _REFERRER).where(in_order & can_overlap).select(*_PAIR).distinct()
+    meetings = grid_join(small, large, _REFERRER).where(in_order & can_overlap)
+    return meetings.select(*_PAIR).distinct()
 
 
 def referrer_lists(releases: DataFrame, min_size: int) -> DataFrame:

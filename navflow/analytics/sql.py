@@ -12,6 +12,7 @@ from navflow.operators.sql import (
     FILTER_MAIN_NAMESPACE,
     HUMAN_VIEWS,
     MOVE_FLOWS,
+    MOVES,
     SOURCE_LABELS,
 )
 
@@ -101,6 +102,15 @@ WHERE origin = 'page' AND curr IS NOT NULL
 GROUP BY 1, 2, 3 HAVING count(*) > 10
 """
 
+CROSS_EDITION_REFERRALS = f"""
+SELECT lang, split_part(host, '.', 1) AS from_lang, count(*) AS n_requests,
+    count(DISTINCT curr) AS n_titles
+FROM ({CLASSIFIED_VIEWS})
+WHERE host IN (from_lang || '.encyclopedia.example', from_lang || '.m.encyclopedia.example')
+  AND from_lang NOT IN ('', lang) AND path_title <> ''
+GROUP BY ALL
+"""
+
 ARTICLE_TRAFFIC_PROFILE = f"""
 WITH incoming AS (
     SELECT release_month, lang, curr AS title, sum(n) AS in_n,
@@ -226,6 +236,21 @@ WHERE type = 'other' AND 'Front_Page' NOT IN (r.prev, r.curr)
 GROUP BY 1, 2, 3
 """
 
+LINK_CHANGES = f"""
+WITH last_seen AS (
+    SELECT release_month, lang, prev, curr, bool_or(type = 'link') AS was_link, sum(n)::BIGINT AS n
+    FROM ({MOVES}) GROUP BY 1, 2, 3, 4
+    QUALIFY release_month = max(release_month) OVER (PARTITION BY lang, prev, curr)
+)
+SELECT s.lang, s.prev, s.curr, if(was_link, 'removed', 'added') AS change,
+    release_month AS last_month, n
+FROM last_seen s
+JOIN ({ARTICLES}) a ON a.lang = s.lang AND a.page_title = s.prev
+JOIN ({ARTICLES}) b ON b.lang = s.lang AND b.page_title = s.curr
+LEFT JOIN ({ARTICLE_LINKS}) ON from_id = a.page_id AND to_id = b.page_id
+WHERE was_link = (from_id IS NULL)
+"""
+
 ORPHAN_ARTICLES = f"""
 SELECT lang, page_id, page_title, coalesce(n_views, 0) AS n_views
 FROM ({ARTICLES}) LEFT JOIN ({TITLE_VIEWS}) USING (lang, page_title)

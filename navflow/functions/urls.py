@@ -20,7 +20,7 @@ _SPELLED_REPLACEMENT_CHARACTER = f"(?i:%EF%BF%BD)|{_REPLACEMENT_CHARACTER}"
 
 def is_url(text: Column) -> Column:
     """Whether ``text`` parses as a URL; null for null."""
-    return text.rlike(_JAVA_URL_PATTERN)
+    return text.contains("://") & text.rlike(_JAVA_URL_PATTERN)
 
 
 def url_host(url: Column) -> Column:

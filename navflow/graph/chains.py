@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navflow.operators.pages import denormalize_redirects
+from navflow.operators.pages import articles, denormalize_redirects, filter_main_namespace
+from navflow.operators.pageviews import count_title_views
 from navflow.sources.scratch import materialize_measuring
 
 JUMPS_PER_PASS = 3
@@ -64,6 +65,25 @@ def resolve_redirect_chains(raw_redirects: DataFrame, pages: DataFrame) -> DataF
     )
 
 
+def redirect_repairs(raw_redirects: DataFrame, pages: DataFrame, views: DataFrame) -> DataFrame:
+    """The main-namespace redirects that reach an article only in two hops or more.
+
+    The main job follows one hop, so their ``n_views`` are missing from that article until they
+    are pointed straight at it.
+    """
+    finals = articles(pages).select(F.col("page_id").alias("final_id"))
+    titles = filter_main_namespace(pages).select("page_id", "page_title")
+    return (
+        resolve_redirect_chains(raw_redirects, pages)
+        .where(F.col("hops") > 1)
+        .join(finals, "final_id")
+        .join(titles, "page_id")
+        .join(count_title_views(views), ["lang", "page_title"], "left")
+        .fillna(0, ["n_views"])
+        .select("lang", "page_id", "page_title", "final_id", "final_title", "hops", "n_views")
+    )
+
+
 def _jump(chains: DataFrame, known: DataFrame) -> DataFrame:
     ahead = known.toDF("at", "ahead_end", "ahead_hops", "ahead_is_open")
     moves_on = F.col("is_open") & F.col("ahead_end").isNotNull()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navflow.graph import attribution, chains, groups, pagerank, paths
 from navflow.operators.pages import Snapshot
+from navflow.operators.pageviews import page_views
 from navflow.sources.inputs import Inputs
 
 
@@ -13,6 +14,12 @@ def resolve_redirect_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.resolve_redirect_chains(inputs.redirects, inputs.pages)
 
 
+def redirect_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The redirects to point straight at their final article, with the views that would gain."""
+    inputs = Inputs(spark, data_dir)
+    return chains.redirect_repairs(inputs.redirects, inputs.pages, page_views(inputs.requests))
+
+
 def traffic_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles scored by their centrality in the map of real reader movement."""
     return pagerank.traffic_pagerank(Inputs(spark, data_dir).releases)

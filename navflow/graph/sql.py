@@ -1,5 +1,6 @@
 """DuckDB SQL for the graph analyses with one right answer; the tests compare with it."""
 
+from navflow.analytics.sql import TITLE_VIEWS
 from navflow.operators.sql import ARRIVALS, ARTICLE_LINKS, ARTICLES, MOVE_FLOWS, SOURCE_LABELS
 
 RESOLVE_REDIRECT_CHAINS = """
@@ -25,6 +26,14 @@ FROM walks
 QUALIFY len(seen) = max(len(seen)) OVER (PARTITION BY page_id)
 """
 
+REDIRECT_REPAIRS = f"""
+SELECT lang, page_id, page_title, final_id, final_title, hops, coalesce(n_views, 0) AS n_views
+FROM ({RESOLVE_REDIRECT_CHAINS})
+JOIN page_raw USING (lang, page_id)
+LEFT JOIN ({TITLE_VIEWS}) USING (lang, page_title)
+WHERE hops > 1 AND page_namespace = 0 AND final_id IN (SELECT page_id FROM ({ARTICLES}))
+"""
+
 CLICK_DISTANCE = f"""
 WITH RECURSIVE links AS MATERIALIZED ({ARTICLE_LINKS}),
 reached(page_id, clicks) USING KEY (page_id) AS (

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from navflow.operators.flows import moves, sum_flows
 from navflow.operators.pages import Snapshot, articles
-from navflow.operators.skew import HotKeys, skew_join
+from navflow.operators.skew import HotKeys, rows_per_shard, skew_join
 from navflow.session import shuffle_partitions
-from navflow.sources.scratch import cached, checkpoint
+from navflow.sources.scratch import cached, checkpoint, checkpoint_measuring
 
 
 @dataclass(frozen=True)
@@ -77,16 +77,12 @@ def along_edges(graph: Graph) -> Iterator[Callable[[DataFrame], DataFrame]]:
     ``dst``, ``weight`` and the state's columns. A node's message to itself has ``is_own`` set
     and weight 0, so grouping messages by ``dst`` gives the next state without another join.
 
-    The edges are partitioned once, with those of hubs spread over many tasks, and stay in place:
-    a step shuffles only its partly aggregated messages.
+    The edges of hubs are spread over many tasks. Checkpoint the state before leaving the block.
     """
     own = graph.nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"))
     edges = graph.edges.unionByName(own.withColumn("weight", F.lit(0.0)))
     hubs = HotKeys.find(graph.edges, ["src"])
-    n_tasks = shuffle_partitions(edges.sparkSession)
-    with cached(hubs.spread(edges).repartition(n_tasks, *hubs.join_keys)) as placed:
-        # The planner sees how a cached table is partitioned only once it has been filled.
-        placed.write.format("noop").mode("append").save()
+    with _in_place(hubs.spread(edges), hubs.join_keys) as placed:
 
         def send(state: DataFrame) -> DataFrame:
             senders = hubs.copy(state.withColumnRenamed("id", "src")).hint("shuffle_hash")
@@ -94,3 +90,21 @@ def along_edges(graph: Graph) -> Iterator[Callable[[DataFrame], DataFrame]]:
             return messages.withColumn("is_own", F.col("src") == F.col("dst"))
 
         yield send
+
+
+@contextmanager
+def _in_place(edges: DataFrame, keys: list[str]) -> Iterator[DataFrame]:
+    """Partition the edges once, so that a step shuffles only its partly aggregated messages.
+
+    A graph too small to fill the shuffle partitions is left to adaptive execution instead, which
+    gives it fewer tasks.
+    """
+    spark = edges.sparkSession
+    stored, n_edges = checkpoint_measuring(edges, F.count("*"))
+    if n_edges < shuffle_partitions(spark) * rows_per_shard(spark):
+        yield stored
+        return
+    with cached(stored.repartition(shuffle_partitions(spark), *keys)) as placed:
+        # The planner sees how a cached table is partitioned only once it has been filled.
+        placed.write.format("noop").mode("append").save()
+        yield placed

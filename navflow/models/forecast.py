@@ -16,6 +16,8 @@ HISTORY_MONTHS = 3
 # The month-to-month steps before the target that the model learns from.
 TRAINING_STEPS = 3
 
+_PAIR = ("lang", "prev", "curr")
+
 
 def forecast_pair_traffic(releases: DataFrame, floor: int = DEFAULT_MIN_COUNT) -> DataFrame:
     """Forecast the latest count of every pair in the release before the latest.
@@ -48,7 +50,7 @@ def forecast_pair_traffic(releases: DataFrame, floor: int = DEFAULT_MIN_COUNT) -
         expected_level = fit_linear(estimator, steps.where(is_training), features, label)
 
     forecast = (floor * F.exp(F.greatest(expected_level, F.lit(0.0)))).alias("forecast")
-    return steps.where(~is_training).select("lang", "prev", "curr", "n_before", "n_actual", forecast)
+    return steps.where(~is_training).select(*_PAIR, "n_before", "n_actual", forecast)
 
 
 def _steps(releases: DataFrame, floor: int) -> DataFrame:
@@ -57,11 +59,11 @@ def _steps(releases: DataFrame, floor: int) -> DataFrame:
     by_age = (
         arrivals(releases)
         .join(release_calendar(releases), [*RELEASE])
-        .groupBy("lang", "prev", "curr", (F.col("age") + F.col("n_earlier")).alias("oldest_age"))
+        .groupBy(*_PAIR, (F.col("age") + F.col("n_earlier")).alias("oldest_age"))
         .agg(*[F.sum(F.when(F.col("age") == age, F.col("n"))).alias(f"n_{age}") for age in ages])
     )
     steps = [_step(base_age, floor) for base_age in range(1, 2 + TRAINING_STEPS)]
-    return by_age.select("lang", "prev", "curr", F.inline(F.array(*steps))).dropna(subset="n_before")
+    return by_age.select(*_PAIR, F.inline(F.array(*steps))).dropna(subset="n_before")
 
 
 def _step(base_age: int, floor: int) -> Column:

@@ -16,9 +16,8 @@ def fit_linear(
     label: Column,
 ) -> Column:
     """Fit ``estimator`` and return its weighted sum of the ``features`` as an expression."""
-    vector = array_to_vector(F.array(*[feature.cast("double") for feature in features]))
-    model = estimator.fit(
-        examples.select(vector.alias("features"), label.cast("double").alias("label"))
-    )
-    terms = zip(model.coefficients.toArray().tolist(), features, strict=True)
-    return sum((weight * feature.cast("double") for weight, feature in terms), F.lit(model.intercept))
+    values = [feature.cast("double") for feature in features]
+    vector = array_to_vector(F.array(*values))
+    model = estimator.fit(examples.select(vector, label.cast("double")).toDF("features", "label"))
+    terms = zip(model.coefficients.toArray().tolist(), values, strict=True)
+    return model.intercept + sum(weight * value for weight, value in terms)

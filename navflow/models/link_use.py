@@ -52,9 +52,9 @@ def _article_traits(links: DataFrame, archive: DataFrame) -> DataFrame:
         .agg(F.sum("n").alias("arrivals"), total_if(F.col("age") == 0).alias("latest_arrivals"))
     )
     return (
-        links.select("lang", ends.alias("id", "title", "leaves"))
+        links.select("lang", ends.alias("id", "title", "out"))
         .groupBy("lang", "id", "title")
-        .agg(F.count_if("leaves").alias("links_out"), F.count_if(~F.col("leaves")).alias("links_in"))
+        .agg(F.count_if("out").alias("links_out"), F.count_if(~F.col("out")).alias("links_in"))
         .join(from_outside, ["lang", "title"], "left")
         .fillna(0, list(_TRAITS))
         .select("id", *[F.log1p(name).alias(name) for name in _TRAITS])

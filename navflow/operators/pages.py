@@ -161,7 +161,9 @@ def _denormalize(raw: DataFrame, pages: DataFrame, kind: str, how: str) -> DataF
             F.col(f"{kind}_namespace").alias(target["page_namespace"]),
             F.col(f"{kind}_title").alias(target["page_title"]),
         )
-        .join(pages.withColumnsRenamed(target), by_title, how)
         .join(pages.withColumnsRenamed(source), ["lang", source["page_id"]], how)
+        # The title join comes last. A later join by id then shuffles this side afresh, without
+        # which adaptive execution could not split a hot page.
+        .join(pages.withColumnsRenamed(target), by_title, how)
         .select("lang", *source.values(), *target.values())
     )

@@ -49,32 +49,18 @@ def classify_referer(views: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     logger's class decides. Also adds ``referer_host``, and ``referer_title``, which is null
     unless ``prev`` came from the path.
     """
-    referer = F.col("referer")
-    on_own_page = referer.contains(site.article_path) & url_host(referer).isin(
-        desktop_host(site), mobile_host(site)
-    )
-    path_title = F.col("path_title")
+    referer, tail, path_title = F.col("referer"), F.col("usual_tail"), F.col("path_title")
+    is_bare_title = ~tail.contains("?") & ~tail.contains("#")
     source = F.when(is_url(referer), source_of_class(F.col("referer_class"))).otherwise(FROM_EMPTY)
     return (
-        views.withColumn("referer_host", url_host(referer))
-        .withColumn("own_path", F.when(on_own_page, url_path(referer)))
-        .withColumn("path_title", text_after(F.col("own_path"), site.article_path))
+        views.withColumns({"referer_host": url_host(referer), "usual_tail": _usual_tail(site)})
+        .withColumn("path_title", F.when(is_bare_title, tail).otherwise(_parsed_title(site)))
         .withColumn("referer_title", F.when(F.length(path_title) > 1, path_title))
         .withColumn("prev", F.coalesce("referer_title", source))
-        .drop("own_path", "path_title")
+        .drop("usual_tail", "path_title")
     )
 
 
-def desktop_host(site: Site = DEFAULT_SITE) -> Column:
-    """The desktop host of a view's edition."""
-    return F.concat("lang", F.lit(f".{site.domain}"))
-
-
-def mobile_host(site: Site = DEFAULT_SITE) -> Column:
-    """The mobile host of a view's edition."""
-    return F.concat("lang", F.lit(f".m.{site.domain}"))
-
-
 def count_title_views(views: DataFrame, *by: str | Column) -> DataFrame:
     """Count the views that name a title, as ``lang``, ``page_title``, ``by`` and ``n_views``."""
     return (
@@ -82,3 +68,27 @@ def count_title_views(views: DataFrame, *by: str | Column) -> DataFrame:
         .groupBy("lang", F.col("curr").alias("page_title"), *by)
         .agg(F.count("*").alias("n_views"))
     )
+
+
+def _parsed_title(site: Site) -> Column:
+    """The title in any referrer on the edition's own hosts."""
+    referer = F.col("referer")
+    own_hosts = [F.concat("lang", F.lit(ending)) for ending in site.host_endings]
+    on_own_page = referer.contains(site.article_path) & url_host(referer).isin(own_hosts)
+    return F.when(on_own_page, text_after(url_path(referer), site.article_path))
+
+
+def _usual_tail(site: Site) -> Column:
+    """What follows ``https://<own host>/wiki/`` in a referrer that starts exactly so.
+
+    Nearly all clicks within an edition do, and skipping the URL pattern for them halves the
+    cost of classifying a log.
+    """
+    referer = F.col("referer")
+    tails = []
+    for ending in site.host_endings:
+        before, after = "https://", ending + site.article_path
+        prefix = F.concat(F.lit(before), "lang", F.lit(after))
+        tail = F.substr(referer, F.length("lang") + (len(before + after) + 1))
+        tails.append(F.when(referer.startswith(prefix), tail))
+    return F.coalesce(*tails)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navflow.session import shuffle_partitions
@@ -32,6 +32,11 @@ _SALT = "salt"
 _SHARDS = "n_shards"
 
 
+def rows_per_shard(spark: SparkSession) -> int:
+    """The number of rows of one key that a task may take."""
+    return int(spark.conf.get(ROWS_PER_SHARD_SETTING, str(ROWS_PER_SHARD)))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot: Column, how: str = "inner"
 ) -> DataFrame:
@@ -64,6 +69,8 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     hot_left = HotKeys.find(left, keys, MANY_TO_MANY_COST, "left_salt")
     hot_right = HotKeys.find(right, keys, MANY_TO_MANY_COST, "right_salt")
     cell = list(dict.fromkeys(hot_left.join_keys + hot_right.join_keys))
+    if cell == [*keys]:
+        return left.join(right, cell)
     # The number of tasks is fixed, since the input's size says little about the output's.
     n_tasks = shuffle_partitions(left.sparkSession)
     left_cells = hot_right.copy(hot_left.spread(left)).repartition(n_tasks, *cell)
@@ -91,13 +98,12 @@ class HotKeys:
     ) -> HotKeys:
         """Count the rows of each key, each row ``row_cost`` times."""
         spark = rows.sparkSession
-        budget = int(spark.conf.get(ROWS_PER_SHARD_SETTING, str(ROWS_PER_SHARD)))
-        rows_per_shard = max(budget // row_cost, 1)
-        shards = F.least(F.ceil(F.col("n_rows") / rows_per_shard), F.lit(_max_shards(rows)))
+        shard_size = max(rows_per_shard(spark) // row_cost, 1)
+        shards = F.least(F.ceil(F.col("n_rows") / shard_size), F.lit(_max_shards(rows)))
         heaviest = (
             rows.groupBy(*keys)
             .agg(F.count("*").alias("n_rows"))
-            .where(F.col("n_rows") > rows_per_shard)
+            .where(F.col("n_rows") > shard_size)
             .orderBy(F.desc("n_rows"))
             .limit(MAX_HOT_KEYS)
             .select(*keys, shards.alias(_SHARDS))

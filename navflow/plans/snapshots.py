@@ -96,4 +96,5 @@ def _names(langs: Sequence[str], table: str) -> dict[str, str]:
 
 
 def _look_up(mapping: dict[str, str], column: str) -> Column:
-    return F.create_map(*[F.lit(text) for entry in mapping.items() for text in entry])[F.col(column)]
+    entries = [F.lit(text) for entry in mapping.items() for text in entry]
+    return F.create_map(*entries)[F.col(column)]

@@ -21,6 +21,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(map=options).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling of ``spark`` that differs only in ``settings``; ``spark`` itself is unchanged."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     return int(

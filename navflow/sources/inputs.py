@@ -116,3 +116,31 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str)
     declared = {column.name: column for column in schema}
     stored = StructType([declared.get(column.name, column) for column in reader.csv(path).schema])
     return schemas.conform(reader.schema(stored).csv(path, enforceSchema=False), schema, path)
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    schema: StructType,
+    lang: str,
+    n_connections: int = 16,
+    **properties: str,
+) -> DataFrame:
+    """Read one edition's dump straight from its database, in parallel ranges of the id.
+
+    The id is the first column of ``schema``. Databases tend to hold titles as bytes and flags
+    as numbers, so the columns are cast to their declared types.
+    """
+    whole = spark.read.jdbc(url, table, properties=properties)
+    stored = [column for column in schema if column.name != "lang"]
+    declared = [F.col(c.name).cast(c.dataType) for c in stored if c.name in whole.columns]
+    schemas.conform(whole.select(*declared), StructType(stored), table)
+
+    page_id = schema[0].name
+    bounds = f"(SELECT MIN({page_id}) AS low, MAX({page_id}) AS high FROM {table}) bounds"
+    low, high = spark.read.jdbc(url, bounds, properties=properties).first()
+    ranges = spark.read.jdbc(
+        url, table, page_id, low or 0, (high or 0) + 1, n_connections, properties=properties
+    )
+    return ranges.select(*declared, F.lit(lang).alias("lang"))

@@ -57,7 +57,7 @@ class KeyedTable:
     def merge(self, changes: DataFrame, merge_id: str, aggregates: Sequence[Column]) -> list:
         """Combine the stored and the changed rows of each key with ``aggregates``.
 
-        ``changes`` is read twice, so cache it if it is costly.
+        ``changes`` is read twice, so store it first if it is costly.
 
         Returns:
             The partitions that ``changes`` touches.

@@ -17,8 +17,7 @@ def scan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log in dated folders and read back the two days around New Year 2017."""
     path = output_folder(spark)
     request_log.store_requests(Inputs(spark, data_dir).requests, path)
-    stored = request_log.open_requests(spark, path)
-    return request_log.scan_requests(stored, "2016-12-31", "2017-01-01").select(
+    return request_log.read_requests(spark, path, "2016-12-31", "2017-01-01").select(
         "request_id",
         "webrequest_source",
         "year",
@@ -42,7 +41,7 @@ def scan_request_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_relation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the table ``resolved_links`` with all editions' links after redirects."""
     links = Snapshot.from_dumps(Inputs(spark, data_dir).dumps).links()
-    warehouse.save_relation(links, "resolved_links", path=output_folder(spark))
+    warehouse.save_relation(links, "resolved_links", folder=output_folder(spark))
     return spark.table("resolved_links")
 
 

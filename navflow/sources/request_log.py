@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from navflow import schemas
 from navflow.arguments import Period
 from navflow.functions.dates import FILED_DAY, filed_within
+from navflow.sources import files
+from navflow.sources.small_tables import small_table
 
 
 def store_requests(requests: DataFrame, path: str) -> None:
@@ -23,9 +25,23 @@ def store_requests(requests: DataFrame, path: str) -> None:
     )
 
 
-def open_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Open a log written by :func:`store_requests`."""
-    return spark.read.schema(schemas.REQUESTS).parquet(path)
+def read_requests(spark: SparkSession, path: str, start: date | str, stop: date | str) -> DataFrame:
+    """Read the days ``start`` through ``stop`` of a log written by :func:`store_requests`.
+
+    The files of other days are not even listed, which takes long in a log of several years.
+    """
+    period = Period.of(start, stop)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
+    folders = [
+        folder
+        for folder in files.glob(spark, f"{path}/webrequest_source=*/year=*/month=*/day=*")
+        if period.start <= _day_of(folder) <= period.stop
+    ]
+    if not folders:
+        return small_table(spark, [], schemas.REQUESTS.toDDL())
+    stored = spark.read.schema(schemas.REQUESTS).option("basePath", path).parquet(*folders)
+    return stored.select(*schemas.REQUESTS.fieldNames())
 
 
 def scan_requests(requests: DataFrame, start: date | str, stop: date | str) -> DataFrame:
@@ -41,3 +57,7 @@ def scan_request_hour(requests: DataFrame, year: int, month: int, day: int, hour
         & (F.col("day") == day)
         & (F.col("hour") == hour)
     )
+
+
+def _day_of(folder: str) -> date:
+    return date(*[int(part.split("=")[1]) for part in folder.split("/")[-3:]])

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from navflow.sources import files
+from navflow.sources.files import ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -32,9 +32,9 @@ def output_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/output-{uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
     """A new folder in the shared folder that goes away when the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark), f"scratch-{uuid4().hex}")
+    return ScratchFolder(spark, shared_folder(spark))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -50,10 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     checkpoint keeps the estimate, which squares with every pass of a loop that joins a table
     to itself.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession))
 
 
 def checkpoint_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
@@ -70,6 +67,16 @@ def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame
     return stored, observation.get["value"]
 
 
+@contextmanager
+def temporary(rows: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`materialize`, within the block only, so that a stream does not pile up files."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _store(rows, folder)
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors within the block; lost parts are computed again."""
@@ -77,3 +84,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _store(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from navflow.functions import tsv
 from navflow.schemas import RESULT
-from navflow.sources.small_tables import small_table
+from navflow.sources.small_tables import broadcast_if_small, small_table
 from navflow.sources.warehouse import TABLE_NAME, Warehouse, table_name
 
 log = logging.getLogger(__name__)
@@ -81,10 +81,12 @@ def store_releases_as_text(releases: DataFrame, warehouse: Warehouse) -> DataFra
     """
     release = ["release_month", "lang"]
     names = {table_name(*key): key for key in releases.select(*release).distinct().collect()}
-    naming = small_table(
-        warehouse.spark,
-        [(name, *key) for name, key in names.items()],
-        f"{TABLE_NAME} string, release_month string, lang string",
+    naming = broadcast_if_small(
+        small_table(
+            warehouse.spark,
+            [(name, *key) for name, key in names.items()],
+            f"{TABLE_NAME} string, release_month string, lang string",
+        )
     )
     n_left_out = write_tsv_tables(releases.join(naming, release), warehouse, list(names))
     unwritable = releases.where(~tsv.fits_line()) if n_left_out else releases.limit(0)

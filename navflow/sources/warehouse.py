@@ -22,16 +22,18 @@ TABLE_NAME = "table_name"
 _CATALOG_LOCK = threading.Lock()
 
 
-def save_relation(rows: DataFrame, name: str, view: bool = False, path: str | None = None) -> None:
+def save_relation(
+    rows: DataFrame, name: str, view: bool = False, folder: str | None = None
+) -> None:
     """Replace the table or temporary view ``name``, so that a rerun leaves the same rows.
 
-    A table is stored at ``path``, or else in the catalog's own location.
+    A table is stored in ``<folder>/<name>``, or else in the catalog's own location.
     """
     check_table_name(name)
     if view:
         rows.createOrReplaceTempView(f"`{name}`")
     else:
-        options = {"path": path} if path else {}
+        options = {"path": f"{folder}/{name}"} if folder else {}
         rows.write.saveAsTable(f"`{name}`", format="parquet", mode="overwrite", **options)
 
 

@@ -6,13 +6,15 @@ until a late line touches it, and not in Spark's state store.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from navflow import schemas
 from navflow.operators.pageviews import page_views
+from navflow.session import with_settings
 from navflow.sources.keyed_table import KeyedTable
 from navflow.vocabulary import DEFAULT_SITE, Site
 
@@ -30,6 +32,7 @@ class LiveJob(ABC):
     """
 
     output_mode = "append"
+    stream_settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, root: str, site: Site = DEFAULT_SITE) -> None:
         self.spark = spark
@@ -59,7 +62,8 @@ class LiveJob(ABC):
                 ends once it has read the files that are there.
             max_files_per_batch: Works off a backlog in several batches.
         """
-        reader = self.spark.readStream.schema(schemas.REQUESTS).options(
+        session = with_settings(self.spark, self.stream_settings)
+        reader = session.readStream.schema(schemas.REQUESTS).options(
             recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE
         )
         if max_files_per_batch:

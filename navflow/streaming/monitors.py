@@ -1,5 +1,7 @@
 """Live monitors that go by the time of serving, so a late line counts in its own hour."""
 
+from typing import ClassVar
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from navflow.functions.labels import source_or_page
 from navflow.operators.pageviews import count_title_views
 from navflow.operators.ranking import top_k
 from navflow.sources.keyed_table import KeyedTable
-from navflow.sources.scratch import cached
+from navflow.sources.scratch import temporary
 from navflow.streaming.live_job import LiveJob
 
 WINDOW = "24 hours"
@@ -21,6 +23,8 @@ class HourlySources(LiveJob):
     """
 
     output_mode = "update"
+    # Every partition of the state writes files in every batch, however little it holds.
+    stream_settings: ClassVar = {"spark.sql.shuffle.partitions": "4"}
 
     @property
     def hours(self) -> KeyedTable:
@@ -41,7 +45,7 @@ class HourlySources(LiveJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with temporary(batch):
             self.hours.upsert(batch, str(batch_id))
 
     def result(self) -> DataFrame:
@@ -72,8 +76,8 @@ class TrendingTitles(LiveJob):
             F.window("slide.start", WINDOW, SLIDE)["start"].alias("window_start"),
             "page_title",
             "n_views",
-        )
-        with cached(per_window.withColumn("day", F.col("window_start").cast("date"))) as new_counts:
+        ).withColumn("day", F.col("window_start").cast("date"))
+        with temporary(per_window) as new_counts:
             self.windows.add(new_counts, str(batch_id))
 
     def result(self, k: int = 10) -> DataFrame:

@@ -10,12 +10,15 @@ from navflow.operators.ranking import top_k
 from navflow.plans.incremental import DAILY_PAIRS
 from navflow.plans.transitions import Lookups, land_on_articles, type_transitions
 from navflow.sources.keyed_table import KeyedTable
-from navflow.sources.scratch import cached
+from navflow.sources.scratch import temporary
 from navflow.streaming.live_job import LiveJob
 from navflow.vocabulary import DEFAULT_MIN_COUNT, DEFAULT_SITE, Site
 
 _PAIR = ("lang", "prev", "curr")
 
+# Tables without a date are partitioned by a hash of the edition, which may be any text.
+_EDITION_BUCKETS = 64
+
 
 class PairCounts(LiveJob):
     """Requests per edition, filed day, origin and title, with no threshold.
@@ -32,7 +35,7 @@ class PairCounts(LiveJob):
         return views.select(*_PAIR, filed_date().alias("filed_date"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(count_pairs(batch, "filed_date")) as new_counts:
+        with temporary(count_pairs(batch, "filed_date")) as new_counts:
             self.counts.add(new_counts, str(batch_id))
 
     def result(self) -> DataFrame:
@@ -82,11 +85,11 @@ class MonthToDateTransitions(LiveJob):
         return views.select(*_PAIR, F.make_date("year", "month", F.lit(1)).alias("filed_month"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(land_on_articles(count_pairs(batch, "filed_month"), self.lookups)) as landed:
+        with temporary(land_on_articles(count_pairs(batch, "filed_month"), self.lookups)) as landed:
             months = self.counts.add(landed, str(batch_id))
             frequent = apply_min_count(self.counts.read(months), self.min_count)
             typed = type_transitions(frequent.join(landed, self.key, "semi"), self.lookups)
-            with cached(typed.select(*self.key, "type", "n")) as changed:
+            with temporary(typed.select(*self.key, "type", "n")) as changed:
                 self.published.upsert(changed, str(batch_id))
 
     def result(self) -> DataFrame:
@@ -112,26 +115,27 @@ class ThresholdCrossings(LiveJob):
         self.min_count = min_count
         pair = "lang string, prev string, curr string, n bigint"
         times = "first_ts timestamp_ntz, crossed_ts timestamp_ntz"
-        self.key = [*_PAIR, "edition_no"]
+        self.key = [*_PAIR, "bucket"]
         self.seen = self._table(
             "earliest_requests",
-            f"{pair}, earliest array<timestamp_ntz>, edition_no int",
+            f"{pair}, earliest array<timestamp_ntz>, bucket int",
             self.key,
-            "edition_no",
+            "bucket",
         )
         self.crossings = self._table(
-            "crossings", f"{pair}, {times}, edition_no int", self.key, "edition_no"
+            "crossings", f"{pair}, {times}, bucket int", self.key, "bucket"
         )
 
     def transform(self, views: DataFrame) -> DataFrame:
         timed = views.dropna(subset=["ts", "curr"])
-        return timed.select(*_PAIR, F.pmod(F.hash("lang"), F.lit(64)).alias("edition_no"), "ts")
+        bucket = F.pmod(F.hash("lang"), F.lit(_EDITION_BUCKETS))
+        return timed.select(*_PAIR, bucket.alias("bucket"), "ts")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         n_needed = self.min_count + 1
         all_times = F.sort_array(F.flatten(F.collect_list("earliest")))
         combined = [F.sum("n").alias("n"), F.slice(all_times, 1, n_needed).alias("earliest")]
-        with cached(batch), cached(self._summarize(batch)) as summary:
+        with temporary(batch), temporary(self._summarize(batch)) as summary:
             touched = self.seen.merge(summary, str(batch_id), combined)
             passed = apply_min_count(self.seen.read(touched), self.min_count)
             changed = passed.join(summary, self.key, "semi").select(
@@ -140,11 +144,11 @@ class ThresholdCrossings(LiveJob):
                 F.element_at("earliest", 1).alias("first_ts"),
                 F.element_at("earliest", n_needed).alias("crossed_ts"),
             )
-            with cached(changed):
+            with temporary(changed):
                 self.crossings.upsert(changed, str(batch_id))
 
     def result(self) -> DataFrame:
-        return self.crossings.read().drop("edition_no")
+        return self.crossings.read().drop("bucket")
 
     def _summarize(self, batch: DataFrame) -> DataFrame:
         earliest = top_k(batch, self.key, ["ts"], self.min_count + 1)

@@ -21,7 +21,7 @@ def replay(requests: DataFrame, job: LiveJob, n_deliveries: int = 3) -> DataFram
     if first is None:
         return job.result()
 
-    waiting, inbox = scratch_folder(spark), scratch_folder(spark)
+    waiting, inbox = scratch_folder(spark).path, scratch_folder(spark).path
     delivery = F.floor((hour_no - first) * n_deliveries / (last - first + 1))
     requests.withColumn("delivery", delivery).write.parquet(waiting, "append", "delivery")
     for delivery_no in range(n_deliveries):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from navflow.functions.dates import filed_date
 from navflow.sources.keyed_table import KeyedTable
-from navflow.sources.scratch import cached
+from navflow.sources.scratch import temporary
 from navflow.streaming.live_job import LiveJob
 
 _VIEWS = (
@@ -31,7 +31,7 @@ class UniqueRequests(LiveJob):
         return views.select("request_id", "ts", "lang", "referer", title, day)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as distinct_views:
+        with temporary(batch.distinct()) as distinct_views:
             self.views.insert_missing(distinct_views)
 
     def result(self) -> DataFrame:

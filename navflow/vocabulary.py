@@ -55,5 +55,10 @@ class Site:
     domain: str = "encyclopedia.example"
     article_path: str = "/wiki/"
 
+    @property
+    def host_endings(self) -> tuple[str, str]:
+        """What follows the edition in its desktop host and in its mobile host."""
+        return f".{self.domain}", f".m.{self.domain}"
+
 
 DEFAULT_SITE = Site()

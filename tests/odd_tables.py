@@ -55,6 +55,8 @@ OUTSIDE_REFERERS = [
     "https://SÉEK.example",
     "http://[2001:db8::7]:8080/x",
     "https://a@b@c.example/",
+    "https://de.m.encyclopedia.example/wiki/X",
+    "https://fa.encyclopedia.example/?u=/wiki/X",
     "https://seek.example?u=https://en.encyclopedia.example/wiki/Café",
 ]
 OWN_REFERERS = [
@@ -66,7 +68,7 @@ OWN_REFERERS = [
     "https://{lang}.encyclopedia.example/wiki/{title}%FF",
     "https://{lang}.encyclopedia.example/wiki/{title}?a\nb",
 ]
-PATHS = [None, "", "/wiki/", "/wiki%2FA", "/wiki/%", "/wiki/%+1", "/wiki/%FF", "/wiki/%0A", "/Wiki/A"]
+PATHS = [None, "", "/Wiki/A", "/wiki%2FA", *[f"/wiki/{t}" for t in ("", "%", "%+1", "%FF", "%0A")]]
 TIMES = [
     datetime(2016, 12, 20),
     datetime(2016, 12, 31, 22),

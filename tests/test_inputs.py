@@ -4,13 +4,14 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from navflow import schemas
 from navflow.arguments import ArgumentError, Period
 from navflow.schemas import SchemaError
-from navflow.sources.inputs import Inputs, read_csv, read_parquet
-from navflow.sources.request_log import open_requests, scan_requests, store_requests
+from navflow.sources.inputs import Inputs, read_csv, read_jdbc, read_parquet
+from navflow.sources.request_log import read_requests, scan_requests, store_requests
 from navflow.sources.scratch import shared_folder
 from tests.support import request, rows, site
 
@@ -49,6 +50,22 @@ def test_a_csv_dump_is_matched_by_column_name(spark, tmp_path):
         read_csv(spark, str(dump), schemas.PAGELINKS_DUMP)
 
 
+def test_a_database_dump_is_read_in_id_ranges_and_cast(spark, monkeypatch):
+    stored = "SELECT 7 page_id, 0 page_namespace, 1Y page_is_redirect, X'C3A9' page_title"
+    ranges = []
+
+    def stand_in(reader, url, table, *by_range, properties):
+        ranges.extend(by_range)
+        return spark.sql(f"WITH page AS ({stored}) SELECT * FROM {table}")
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", stand_in)
+    pages = read_jdbc(spark, "jdbc:none", "page", schemas.PAGE_DUMP, "fa", n_connections=4)
+    assert rows(pages) == [(7, 0, True, "é", "fa")]
+    assert ranges == ["page_id", 7, 8, 4]
+    with pytest.raises(SchemaError, match="rd_from is missing"):
+        read_jdbc(spark, "jdbc:none", "page", schemas.REDIRECT_DUMP, "fa")
+
+
 def test_a_scan_opens_only_the_days_asked_for(spark, make_inputs, tmp_path):
     days = ["2016-12-30", "2016-12-31", "2017-01-01", "2017-01-02"]
     log = make_inputs(webrequest=[request("Ash", "", ts=day) for day in days]).requests
@@ -58,9 +75,13 @@ def test_a_scan_opens_only_the_days_asked_for(spark, make_inputs, tmp_path):
         # Made-up garbage, so that reading this day would fail.
         part.write_bytes(b"not parquet")
 
-    found = scan_requests(open_requests(spark, str(tmp_path)), days[1], days[2])
-    expected = log.where(F.col("day").isin(31, 1))
-    assert found.select(*log.columns).sort("ts").collect() == expected.sort("ts").collect()
+    whole_store = spark.read.schema(schemas.REQUESTS).parquet(str(tmp_path)).select(*log.columns)
+    pruned = scan_requests(whole_store, days[1], days[2])
+    listed = read_requests(spark, str(tmp_path), days[1], days[2])
+    expected = log.where(F.col("day").isin(31, 1)).sort("ts").collect()
+    assert pruned.sort("ts").collect() == listed.sort("ts").collect() == expected
+    assert len(listed.inputFiles()) == 2
+    assert read_requests(spark, str(tmp_path), "2018-01-01", "2018-12-31").collect() == []
 
 
 @pytest.mark.parametrize(

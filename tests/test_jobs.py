@@ -144,7 +144,7 @@ def test_a_day_delivered_again_replaces_its_counts(spark, inputs, make_inputs, t
 
 def test_late_views_are_merged_once(spark, make_inputs, tmp_path):
     late = [request(title, ts="2017-01-01 23:59", filed="2017-01-02") for title in ("Ash", "Elm")]
-    on_time = [request(title, ts="2017-01-01", filed="2017-01-01 23:00") for title in ("Ash", "Oak")]
+    on_time = [request(t, ts="2017-01-01", filed="2017-01-01 23:00") for t in ("Ash", "Oak")]
     views = page_views(make_inputs(webrequest=late + late + on_time).requests)
     table = incremental.daily_views_table(spark, str(tmp_path / "views"))
     for _ in range(2):

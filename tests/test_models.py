@@ -126,7 +126,9 @@ def test_the_forecast_covers_each_editions_own_base_month(odd):
         months[lang].add(month)
     for month, lang, prev, curr, _, n in run_sql(odd.folder, ARRIVALS)[1]:
         counts[sorted(months[lang], reverse=True).index(month), lang, prev, curr] += n
-    expected = [(*key[1:], n, counts.get((0, *key[1:]))) for key, n in counts.items() if key[0] == 1]
+    expected = [
+        (*pair, n, counts.get((0, *pair))) for (age, *pair), n in counts.items() if age == 1
+    ]
     found = rows(forecast_pair_traffic(odd.releases))
     assert_same_rows([row[:5] for row in found], expected)
     assert all(10 <= row[5] < math.inf for row in found)

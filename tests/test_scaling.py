@@ -57,11 +57,13 @@ def test_the_main_plan_reads_the_log_once_and_stays_in_the_jvm(spark, sample_dir
         "referer_class_agreement",
         "top_external_hosts",
         "mobile_desktop_transitions",
+        "cross_edition_referrals",
         "approx_heavy_pairs",
     ],
 )
 def test_reports_read_and_parse_the_log_once(spark, sample_dir, name):
-    plan = ready_made_queries()[name](spark, sample_dir)._jdf.queryExecution().sparkPlan().toString()
+    report = ready_made_queries()[name](spark, sample_dir)
+    plan = report._jdf.queryExecution().sparkPlan().toString()
     assert len(LOG_SCAN.findall(plan)) == 1
     assert not re.search(r"Python|Cartesian|NestedLoop|Filter .*(RLIKE|regexp_)", plan)
 
@@ -123,7 +125,7 @@ def test_a_range_join_is_exact_at_the_edges_of_its_bands(spark):
         "high",
         "value",
     )
-    assert rows(joined) == [(*r, value) for r in ranges for value in values if r[1] <= value <= r[2]]
+    assert rows(joined) == [(*r, v) for r in ranges for v in values if r[1] <= v <= r[2]]
 
 
 def test_a_group_is_ranked_across_tasks(spark, separate_tasks):

@@ -33,7 +33,8 @@ def stored_lines(folder):
 
 
 def test_a_text_table_keeps_every_byte(spark, warehouse):
-    write_tsv_table(small_table(spark, [*AWKWARD_ROWS, ("", None, "", 0)], RESULT), warehouse, "raw")
+    result = small_table(spark, [*AWKWARD_ROWS, ("", None, "", 0)], RESULT)
+    write_tsv_table(result, warehouse, "raw")
     assert stored_lines(warehouse.location("raw")) == [
         "\t\\N\t\t0",
         ' Café \topen"quote\\\tother\t11',

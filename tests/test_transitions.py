@@ -26,7 +26,7 @@ CASES = {
     "dash": ("-", SEARCH, {"Ash": 11}, ("other-empty", "Ash", "external", 11)),
     "no-url": ("not a url", "external", {"Ash": 11}, ("other-empty", "Ash", "external", 11)),
     "app": ("app://a.example", "external", {"Ash": 11}, ("other-empty", "Ash", "external", 11)),
-    "search": ("http://s.example/?a b", SEARCH, {"Ash": 11}, ("other-search", "Ash", "external", 11)),
+    "search": ("http://s.example/?a b", SEARCH, {"X": 11}, ("other-search", "X", "external", 11)),
     "blog": ("http://b.example", "external", {"X": 11}, ("other-external", "X", "external", 11)),
     "no-class": ("http://b.example/", None, {"Ash": 11}, ("other-other", "Ash", "external", 11)),
     "mobile-host-beats-class": (
@@ -57,7 +57,7 @@ CASES = {
     "link-via-redirect": (OWN + "/wiki/Birch", None, {"Ash": 11}, ("Birch", "Ash", "link", 11)),
     "against-a-link": (OWN + "/wiki/Cedar", None, {"Ash": 11}, ("Cedar", "Ash", "other", 11)),
     "loop-via-redirect": (OWN + "/wiki/Ash", "internal", {"Ash_tree": 11}, None),
-    "label-in-path": (OWN + "/wiki/other-empty", None, {"X": 11}, ("other-empty", "X", "external", 11)),
+    "label": (OWN + "/wiki/other-empty", None, {"X": 11}, ("other-empty", "X", "external", 11)),
     "linked-twice": (OWN + "/wiki/Cedar", None, {"Birch": 11}, ("Cedar", "Birch", "link", 11)),
 }
 
@@ -122,7 +122,8 @@ def test_another_site_has_its_own_hosts_and_paths(make_inputs):
     inputs = make_inputs(**site(PAGES, links=LINKS[:1]), webrequest=[*log, request("Ash")])
     atlas = Site("atlas", "atlas.example", "/page/")
     snapshot = Snapshot.from_dumps(inputs.dumps)
-    result = build_transitions(inputs.requests, snapshot, "en", "2017-01-01", "2017-01-31", 0, atlas)
+    day = "2017-01-10"
+    result = build_transitions(inputs.requests, snapshot, "en", day, day, min_count=0, site=atlas)
     assert rows(result) == [("Ash", "Cedar", "link", 1)]
 
 
