@@ -228,7 +228,7 @@ WITH links AS ({ARTICLE_LINKS})
 SELECT r.lang, r.prev, r.curr, sum(n)::BIGINT AS n, count(DISTINCT release_month) AS n_months,
     count(back.lang) > 0 AS has_reverse_link
 FROM ({ARRIVALS}) r
-JOIN ({ARTICLES}) a ON a.lang = r.lang AND a.page_title = r.prev
+JOIN ({ARTICLES}) a ON [a.lang, a.page_title] = [r.lang, r.prev]
 JOIN ({ARTICLES}) b ON b.lang = r.lang AND b.page_title = r.curr
 ANTI JOIN links ON links.from_id = a.page_id AND links.to_id = b.page_id
 LEFT JOIN links back ON back.from_id = b.page_id AND back.to_id = a.page_id
@@ -245,7 +245,7 @@ WITH last_seen AS (
 SELECT s.lang, s.prev, s.curr, if(was_link, 'removed', 'added') AS change,
     release_month AS last_month, n
 FROM last_seen s
-JOIN ({ARTICLES}) a ON a.lang = s.lang AND a.page_title = s.prev
+JOIN ({ARTICLES}) a ON [a.lang, a.page_title] = [s.lang, s.prev]
 JOIN ({ARTICLES}) b ON b.lang = s.lang AND b.page_title = s.curr
 LEFT JOIN ({ARTICLE_LINKS}) ON from_id = a.page_id AND to_id = b.page_id
 WHERE was_link = (from_id IS NULL)

@@ -1,6 +1,7 @@
 """DuckDB SQL that states each operator's result; the tests compare the queries with it.
 
-The other packages build their SQL from these parts.
+The other packages build their SQL from these parts. Where pages are joined twice, one join uses a
+combined key, or DuckDB would start by pairing all pages of an edition.
 """
 
 from navflow.functions.urls import URL_PATTERN
@@ -64,7 +65,7 @@ SELECT e.lang,
     t.page_id AS {kind}_to_page_id, t.page_namespace AS {kind}_to_page_namespace,
     t.page_is_redirect AS {kind}_to_page_is_redirect, t.page_title AS {kind}_to_page_title
 FROM {dump} e
-JOIN page_raw s ON s.lang = e.lang AND s.page_id = {kind}_from
+JOIN page_raw s ON s.page_id || ' ' || s.lang = {kind}_from || ' ' || e.lang
 JOIN page_raw t
     ON t.lang = e.lang AND t.page_namespace = {kind}_namespace AND t.page_title = {kind}_title
 """
@@ -88,14 +89,14 @@ SELECT l.lang, a.page_id AS from_id, b.page_id AS to_id, a.page_title AS prev, b
 FROM ({RESOLVE_LINK_REDIRECTS}) l
 JOIN ({ARTICLES}) a ON a.page_id = pl_from_page_id
 JOIN ({ARTICLES}) b ON b.page_id = pl_to_page_id
-WHERE a.page_id <> b.page_id
+WHERE pl_from_page_id <> pl_to_page_id
 """
 
 TITLES_TO_IDS = f"""
 WITH known AS (SELECT * FROM ({ADD_SENTINEL_PAGES}) WHERE page_namespace = 0)
 SELECT p.lang, a.page_id AS prev_id, b.page_id AS curr_id, n
 FROM ({COUNT_PAIRS}) p
-JOIN known a ON a.lang = p.lang AND a.page_title = prev
+JOIN known a ON [a.lang, a.page_title] = [p.lang, prev]
 JOIN known b ON b.lang = p.lang AND b.page_title = curr
 """
 

@@ -57,15 +57,13 @@ class LiveJob(ABC):
         """Start reading the Parquet files under ``inbox`` from where the job last stopped.
 
         Args:
-            inbox: Files must appear there whole, and may lie in subfolders.
+            inbox: A folder, a glob or a log in dated folders. Files must appear there whole.
             interval: How often to look for files, such as ``"1 hour"``. Without it the stream
                 ends once it has read the files that are there.
             max_files_per_batch: Works off a backlog in several batches.
         """
         session = with_settings(self.spark, self.stream_settings)
-        reader = session.readStream.schema(schemas.REQUESTS).options(
-            recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE
-        )
+        reader = session.readStream.schema(schemas.REQUESTS).option("maxFileAge", _MAX_FILE_AGE)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}

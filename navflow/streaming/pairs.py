@@ -135,7 +135,7 @@ class ThresholdCrossings(LiveJob):
         n_needed = self.min_count + 1
         all_times = F.sort_array(F.flatten(F.collect_list("earliest")))
         combined = [F.sum("n").alias("n"), F.slice(all_times, 1, n_needed).alias("earliest")]
-        with temporary(batch), temporary(self._summarize(batch)) as summary:
+        with temporary(batch) as views, temporary(self._summarize(views)) as summary:
             touched = self.seen.merge(summary, str(batch_id), combined)
             passed = apply_min_count(self.seen.read(touched), self.min_count)
             changed = passed.join(summary, self.key, "semi").select(
@@ -150,7 +150,7 @@ class ThresholdCrossings(LiveJob):
     def result(self) -> DataFrame:
         return self.crossings.read().drop("bucket")
 
-    def _summarize(self, batch: DataFrame) -> DataFrame:
-        earliest = top_k(batch, self.key, ["ts"], self.min_count + 1)
+    def _summarize(self, views: DataFrame) -> DataFrame:
+        earliest = top_k(views, self.key, ["ts"], self.min_count + 1)
         times = earliest.groupBy(*self.key).agg(F.collect_list("ts").alias("earliest"))
-        return batch.groupBy(*self.key).agg(F.count("*").alias("n")).join(times, self.key)
+        return views.groupBy(*self.key).agg(F.count("*").alias("n")).join(times, self.key)

@@ -14,6 +14,9 @@ def replay(requests: DataFrame, job: LiveJob, n_deliveries: int = 3) -> DataFram
 
     The log's span of hours is cut into ``n_deliveries`` equal parts. The job resumes from its
     saved progress for each, as it does when a scheduler starts it now and then.
+
+    This copies the log. One that already lies in many Parquet files needs no copy: pass its
+    folder to :meth:`LiveJob.catch_up`.
     """
     spark = requests.sparkSession
     hour_no = F.unix_date(filed_date()).cast("bigint") * 24 + F.col("hour")
@@ -28,5 +31,5 @@ def replay(requests: DataFrame, job: LiveJob, n_deliveries: int = 3) -> DataFram
         folder = f"{waiting}/delivery={delivery_no}"
         if files.exists(spark, folder):
             files.move(spark, folder, f"{inbox}/{delivery_no}")
-            job.catch_up(inbox)
+            job.catch_up(f"{inbox}/*")
     return job.result()

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from navflow.operators.pages import Snapshot
 from navflow.sources.keyed_table import KeyedTable
+from navflow.sources.request_log import store_requests
 from navflow.streaming import sql
 from navflow.streaming.monitors import HourlySources, TrendingTitles
 from navflow.streaming.pairs import MonthToDateTransitions, PairCounts, ThresholdCrossings
@@ -34,6 +35,11 @@ JOBS = {
 }
 
 
+def make_job(job_class, inputs, folder):
+    extra = [Snapshot.from_dumps(inputs.dumps)] if job_class is MonthToDateTransitions else []
+    return job_class(inputs.spark, str(folder / "job"), *extra)
+
+
 @pytest.fixture
 def deliver(tmp_path):
     """Put a log file into the inbox, and return the inbox."""
@@ -49,12 +55,11 @@ def deliver(tmp_path):
 
 @pytest.mark.parametrize("job_class", JOBS)
 def test_shuffled_arrival_and_a_replayed_batch(
-    spark, make_inputs, deliver, tmp_path, monkeypatch, job_class
+    make_inputs, deliver, tmp_path, monkeypatch, job_class
 ):
     tables = odd_tables()
     inputs = make_inputs(**tables)
-    extra = [Snapshot.from_dumps(inputs.dumps)] if job_class is MonthToDateTransitions else []
-    job = job_class(spark, str(tmp_path / "job"), *extra)
+    job = make_job(job_class, inputs, tmp_path)
     deliver(tables["webrequest"][::2])
     inbox = deliver(tables["webrequest"][1::2])
 
@@ -99,3 +104,20 @@ def test_a_crossing_is_emitted_at_once_and_corrected_by_late_lines(spark, delive
     assert rows(job.result()) == [(*pair, 3, day[3], day[5])]
     job.catch_up(deliver(requests(2, "Ash", ts=day[1], filed="2017-06-01")))
     assert rows(job.result()) == [(*pair, 5, day[1], day[3])]
+
+
+def test_a_log_in_dated_folders_is_read_in_place(spark, make_inputs, tmp_path):
+    job, store = PairCounts(spark, str(tmp_path / "job")), str(tmp_path / "log")
+    for day in (1, 2):
+        log = requests(day, "Ash", ts=f"2017-01-0{day}")
+        store_requests(make_inputs(webrequest=log).requests, store)
+        job.catch_up(store)
+    assert rows(job.result()) == [("en", 2017, 1, day, "other-empty", "Ash", day) for day in (1, 2)]
+
+
+@pytest.mark.parametrize("job_class", JOBS)
+def test_a_batch_is_read_only_once(make_inputs, deliver, tmp_path, job_class):
+    job = make_job(job_class, make_inputs(**site(["Ash"])), tmp_path)
+    stream = job.start(deliver(requests(11, "Ash")))
+    stream.awaitTermination()
+    assert sum(progress.numInputRows for progress in stream.recentProgress) == 11
