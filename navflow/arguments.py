@@ -80,6 +80,12 @@ def check_table_name(name: str) -> str:
     return _check(name, _TABLE_NAME, "a table name made of a-z, 0-9 and _")
 
 
+def check_num_files(num_files: int | None) -> None:
+    """Accept a positive number of files, or None to go by size."""
+    if num_files is not None and num_files < 1:
+        raise ArgumentError(f"num_files must be at least 1, not {num_files}")
+
+
 def _check(value: str, pattern: re.Pattern[str], expected: str) -> str:
     if not isinstance(value, str) or not pattern.fullmatch(value):
         raise ArgumentError(f"{value!r} is not {expected}")

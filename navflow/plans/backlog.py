@@ -78,24 +78,22 @@ def _to_run(row: Row) -> Run | None:
 def _execute_unfinished(
     inputs: Inputs, warehouse: Warehouse, runs: dict[int, Run], runs_per_pass: int
 ) -> None:
-    # A run's receipt lies in its table's folder, so it goes when the table is replaced.
-    receipts = {f"{warehouse.location(run.table)}/_run_{no}": run for no, run in runs.items()}
-    pending = {
-        receipt: run
-        for receipt, run in receipts.items()
-        if not files.exists(warehouse.spark, receipt)
-    }
-    stale = {
-        run.lang
-        for run in pending.values()
-        if run.refresh_etl or not has_snapshot(warehouse, run.lang)
-    }
+    pending = [
+        (run_id, run)
+        for run_id, run in sorted(runs.items(), key=lambda entry: entry[1].period.start)
+        if not files.exists(warehouse.spark, _receipt(warehouse, run_id, run))
+    ]
+    stale = {r.lang for _, r in pending if r.refresh_etl or not has_snapshot(warehouse, r.lang)}
     if stale:
         load_snapshots(inputs.dumps, warehouse, sorted(stale))
 
-    by_start_day = sorted(pending, key=lambda receipt: pending[receipt].period.start)
-    for first in range(0, len(by_start_day), runs_per_pass):
-        in_pass = by_start_day[first : first + runs_per_pass]
-        execute_runs(inputs, warehouse, [replace(pending[r], refresh_etl=False) for r in in_pass])
-        for receipt in in_pass:
-            files.touch(warehouse.spark, receipt)
+    for first in range(0, len(pending), runs_per_pass):
+        in_pass = pending[first : first + runs_per_pass]
+        execute_runs(inputs, warehouse, [replace(run, refresh_etl=False) for _, run in in_pass])
+        for run_id, run in in_pass:
+            files.touch(warehouse.spark, _receipt(warehouse, run_id, run))
+
+
+def _receipt(warehouse: Warehouse, run_id: int, run: Run) -> str:
+    """The marker of a finished run. It lies in the table's folder, and is replaced with it."""
+    return f"{warehouse.location(run.table, 'text')}/_run_{run_id}"

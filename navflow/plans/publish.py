@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navflow.arguments import Period, Run, check_edition
+from navflow.arguments import Period, Run, check_edition, check_num_files
 from navflow.audits.releases import find_namespace_leaks, find_redirect_leaks, totals_by_type
 from navflow.functions import tsv
 from navflow.plans.job import execute_runs
@@ -49,6 +49,7 @@ def publish_month(
     Returns:
         The exported files as read back: ``lang``, ``prev``, ``curr``, ``type`` and ``n``.
     """
+    check_num_files(num_files)
     period = Period.month(month)
     lang_of = {table_name(month, check_edition(lang)): lang for lang in langs}
     names = list(lang_of)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from navflow import schemas
+from navflow.arguments import ArgumentError
+from navflow.sources import files
 from navflow.vocabulary import DEFAULT_SITE, Site
 
 
@@ -94,9 +96,10 @@ class Inputs:
     def _open(self, name: str, schema: StructType) -> DataFrame:
         if name in self.tables:
             return schemas.conform(self.tables[name], schema, name)
-        if self.folder is None:
-            raise LookupError(f"{name} is not among the given tables, and there is no folder")
-        return read_parquet(self.spark, f"{self.folder}/{name}.parquet", schema)
+        path = f"{self.folder}/{name}.parquet"
+        if self.folder is None or not files.exists(self.spark, path):
+            raise ArgumentError(f"the input table {name} is neither given nor in {self.folder}")
+        return read_parquet(self.spark, path, schema)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from navflow.arguments import ArgumentError
+from navflow.arguments import check_num_files
 from navflow.functions import tsv
-from navflow.session import shuffle_partitions
 from navflow.sources import files
+from navflow.sources.scratch import checkpoint_measuring
 from navflow.sources.small_tables import broadcast_if_small, small_table
 from navflow.sources.warehouse import TABLE_NAME
 
@@ -31,26 +31,21 @@ def export_release(
         num_files: Files per table. By default there is one for every ``bytes_per_file``.
         bytes_per_file: The uncompressed size that a file aims at.
     """
-    if num_files is not None and num_files < 1:
-        raise ArgumentError(f"num_files must be at least 1, not {num_files}")
-    n_tasks = max(shuffle_partitions(lines.sparkSession), num_files or 1)
-    wanted = F.lit(num_files) if num_files else F.ceil(F.sum("bytes") / bytes_per_file)
-    named = small_table(
-        lines.sparkSession, [(name, 1) for name in names], f"{TABLE_NAME} string, bytes int"
-    )
-    layout = broadcast_if_small(
-        lines.select(TABLE_NAME, (F.octet_length("line") + 1).alias("bytes"))
-        .unionByName(named)
-        .groupBy(TABLE_NAME)
-        .agg(F.least(wanted, F.lit(n_tasks)).alias("n_files"))
+    check_num_files(num_files)
+    n_files = F.lit(num_files) if num_files else F.ceil(F.col("bytes") / bytes_per_file)
+    layout, n_tasks = checkpoint_measuring(
+        _sizes(lines, names).select(TABLE_NAME, n_files.alias("n_files")), F.sum("n_files")
     )
+    if not n_tasks:
+        return
+
     headers = layout.select(
         TABLE_NAME,
         F.explode(F.sequence(F.lit(0), F.col("n_files") - 1)).alias("file_no"),
         F.lit(False).alias("is_body"),
         F.lit(tsv.HEADER).alias("value"),
     )
-    body = lines.join(layout, TABLE_NAME).select(
+    body = lines.join(broadcast_if_small(layout), TABLE_NAME).select(
         TABLE_NAME,
         F.pmod(F.xxhash64(*lines.columns), "n_files").alias("file_no"),
         F.lit(True).alias("is_body"),
@@ -72,7 +67,7 @@ def export_release(
 
 def read_release(spark: SparkSession, path: str) -> DataFrame:
     """The exported lines, as ``table_name`` and ``line``, without each file's leading header."""
-    if not any(name.startswith(TABLE_NAME) for name in files.list_names(spark, path)):
+    if not files.glob(spark, f"{path}/{TABLE_NAME}=*"):
         return small_table(spark, [], f"{TABLE_NAME} string, line string")
     lines = (
         spark.read.schema(f"value string, {TABLE_NAME} string")
@@ -85,6 +80,17 @@ def read_release(spark: SparkSession, path: str) -> DataFrame:
     )
     # A file may hold stray copies of the header; dropping any one of them drops its first line.
     is_header = F.col("line") == tsv.HEADER
-    copy_no = F.row_number().over(Window.partitionBy("file").orderBy("line"))
+    copy_no = F.row_number().over(Window.partitionBy(TABLE_NAME, "file").orderBy("line"))
     strays = lines.where(is_header).withColumn("copy_no", copy_no).where(F.col("copy_no") > 1)
     return lines.where(~is_header).unionByName(strays.drop("copy_no")).drop("file")
+
+
+def _sizes(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The ``bytes`` of each table; a named one has at least one."""
+    named = [(name, 1) for name in names]
+    return (
+        lines.select(TABLE_NAME, (F.octet_length("line") + 1).alias("bytes"))
+        .unionByName(small_table(lines.sparkSession, named, f"{TABLE_NAME} string, bytes int"))
+        .groupBy(TABLE_NAME)
+        .agg(F.sum("bytes").alias("bytes"))
+    )

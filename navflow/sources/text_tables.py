@@ -44,7 +44,8 @@ def write_tsv_tables(results: DataFrame, warehouse: Warehouse, names: Sequence[s
     )
     warehouse.write_folders(names, lines, "text")
     for name in names:
-        warehouse.register(name, warehouse.location(name), "csv", RESULT, **_CATALOG_OPTIONS)
+        location = warehouse.location(name, "text")
+        warehouse.register(name, location, "csv", RESULT, **_CATALOG_OPTIONS)
     n_left_out = left_out.get["rows"]
     if n_left_out:
         log.warning("%d rows hold a tab or a line break and were not stored", n_left_out)

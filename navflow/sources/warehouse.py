@@ -18,6 +18,9 @@ from navflow.sources.small_tables import small_table
 
 TABLE_NAME = "table_name"
 
+# Text tables have a folder of their own, so no result can overwrite a snapshot of the same name.
+_FOLDERS = {"parquet": "tables", "text": "results"}
+
 # Replacing a catalog entry takes two steps, which jobs in other threads must not come between.
 _CATALOG_LOCK = threading.Lock()
 
@@ -47,7 +50,7 @@ def table_name(*parts: str) -> str:
 class Warehouse:
     """Where jobs keep their output.
 
-    Tables lie in ``<root>/tables/table_name=<name>``, so one Spark job can write the tables of
+    A table's folder is named ``table_name=<name>``, so one Spark job can write the tables of
     many editions at once. Jobs read them by path, which needs no lasting metastore; the catalog
     entries are there for SQL users.
 
@@ -74,13 +77,13 @@ class Warehouse:
         """The path of a folder directly under the root."""
         return f"{self.root}/{name}"
 
-    def location(self, name: str) -> str:
+    def location(self, name: str, file_format: str = "parquet") -> str:
         """The folder of a named table."""
-        return f"{self.folder('tables')}/{TABLE_NAME}={check_table_name(name)}"
+        return f"{self.folder(_FOLDERS[file_format])}/{TABLE_NAME}={check_table_name(name)}"
 
-    def has_table(self, name: str) -> bool:
+    def has_table(self, name: str, file_format: str = "parquet") -> bool:
         """Whether the table has been stored."""
-        return files.exists(self.spark, self.location(name))
+        return files.exists(self.spark, self.location(name, file_format))
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one Parquet table and return it as stored."""
@@ -99,13 +102,14 @@ class Warehouse:
     def write_folders(self, names: Sequence[str], rows: DataFrame, file_format: str) -> None:
         """Replace the files of the named tables; a table that gets no rows ends up empty."""
         checked = [check_table_name(name) for name in names]
-        replace_partitions(rows, self.folder("tables"), TABLE_NAME, checked, file_format)
+        folder = self.folder(_FOLDERS[file_format])
+        replace_partitions(rows, folder, TABLE_NAME, checked, file_format)
 
     def read_tables(
         self, names: Sequence[str], schema: StructType, file_format: str = "parquet"
     ) -> DataFrame:
         """The rows of tables that share a schema, each with its ``table_name``."""
-        missing = [name for name in names if not self.has_table(name)]
+        missing = [name for name in names if not self.has_table(name, file_format)]
         if missing:
             raise ArgumentError(f"{self.root} has no table {', '.join(missing)}")
         named_schema = StructType([*schema]).add(TABLE_NAME, "string")
@@ -113,8 +117,8 @@ class Warehouse:
             return small_table(self.spark, [], named_schema.toDDL())
         return (
             self.spark.read.schema(named_schema)
-            .option("basePath", self.folder("tables"))
-            .load([self.location(name) for name in names], file_format)
+            .option("basePath", self.folder(_FOLDERS[file_format]))
+            .load([self.location(name, file_format) for name in names], file_format)
         )
 
     def register(

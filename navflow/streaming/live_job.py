@@ -27,7 +27,8 @@ class LiveJob(ABC):
 
     Args:
         spark: The session to run in.
-        root: A shared folder for this job's tables and progress.
+        root: A shared folder for this job's tables and progress. The two belong together, so
+            start afresh with a new folder and not by clearing the progress.
         site: How the encyclopedia shows up in the log.
     """
 

@@ -1,7 +1,9 @@
 """Opening input tables, and the shared folder for intermediate results."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameReader
@@ -12,7 +14,7 @@ from navflow.arguments import ArgumentError, Period
 from navflow.schemas import SchemaError
 from navflow.sources.inputs import Inputs, read_csv, read_jdbc, read_parquet
 from navflow.sources.request_log import read_requests, scan_requests, store_requests
-from navflow.sources.scratch import shared_folder
+from navflow.sources.scratch import shared_folder, temporary
 from tests.support import request, rows, site
 
 
@@ -23,6 +25,11 @@ def test_a_missing_column_is_an_error_and_not_a_column_of_nulls(spark, make_inpu
         read_parquet(spark, path, schemas.PAGE_DUMP)
 
 
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(ArgumentError, match="page_raw"):
+        Inputs(spark, str(tmp_path)).pages.count()
+
+
 def test_all_wrong_types_and_missing_fields_are_named(spark, make_inputs):
     log = make_inputs().requests.withColumns(
         {
@@ -97,6 +104,14 @@ def test_a_month_ends_on_its_last_day():
     assert Period.month("2016-02") == Period(date(2016, 2, 1), date(2016, 2, 29))
 
 
+def test_a_temporary_table_lies_in_the_shared_folder_until_its_block_ends(spark):
+    with temporary(spark.range(3)) as stored:
+        paths = [Path(urlparse(uri).path) for uri in stored.inputFiles()]
+        assert stored.count() == 3
+    shared = Path(urlparse(shared_folder(spark)).path)
+    assert all(path.is_relative_to(shared) and not path.parent.exists() for path in paths)
+
+
 def session_on(master, configured):
     """A stand-in for a session that has not checkpointed yet."""
     folders = [None]

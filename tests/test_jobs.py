@@ -66,6 +66,11 @@ def test_snapshots_are_reloaded_only_on_request(inputs, make_inputs, warehouse):
     assert rows(refreshed) == [("Ash", "Oak", "other", 11)]
 
 
+def test_a_result_named_like_a_snapshot_leaves_the_snapshot_alone(inputs, warehouse):
+    job.run_job(inputs, warehouse, **{**JANUARY, "table": "en_page"}, refresh_etl=True)
+    assert rows(job.run_job(inputs, warehouse, **JANUARY)) == [("Ash", "Oak", "link", 11)]
+
+
 def test_only_the_chosen_editions_and_tables_are_loaded(spark, inputs, warehouse):
     for _ in range(2):
         load_snapshots(inputs.dumps, warehouse, ["en", "fa"], ["pagelinks"])
@@ -115,7 +120,7 @@ def test_a_backlog_resumes_with_its_unfinished_runs(make_inputs, warehouse, monk
     stop_at_call(monkeypatch, job, "write_tsv_tables", call_no=2)
     with pytest.raises(Stopped):
         backlog.run_backlog(inputs, warehouse, runs_per_pass=1)
-    finished_files = sorted(Path(warehouse.location("first")).iterdir())
+    finished_files = sorted(Path(warehouse.location("first", "text")).iterdir())
 
     assert rows(backlog.run_backlog(inputs, warehouse, runs_per_pass=1)) == [
         (1, "first", "replaced", None, None),
@@ -123,8 +128,8 @@ def test_a_backlog_resumes_with_its_unfinished_runs(make_inputs, warehouse, monk
         (3, "wrong", "rejected", None, None),
         (4, "second", "stored", 0, 0),
     ]
-    assert sorted(Path(warehouse.location("first")).iterdir()) == finished_files
-    assert warehouse.has_table("second") and not warehouse.has_table("wrong")
+    assert sorted(Path(warehouse.location("first", "text")).iterdir()) == finished_files
+    assert warehouse.has_table("second", "text") and not warehouse.has_table("wrong", "text")
 
 
 def test_a_day_delivered_again_replaces_its_counts(spark, inputs, make_inputs, tmp_path):

@@ -35,7 +35,7 @@ def stored_lines(folder):
 def test_a_text_table_keeps_every_byte(spark, warehouse):
     result = small_table(spark, [*AWKWARD_ROWS, ("", None, "", 0)], RESULT)
     write_tsv_table(result, warehouse, "raw")
-    assert stored_lines(warehouse.location("raw")) == [
+    assert stored_lines(warehouse.location("raw", "text")) == [
         "\t\\N\t\t0",
         ' Café \topen"quote\\\tother\t11',
         '"Heroes"\ta\\Nb\tlink\t1099511627776',
@@ -55,7 +55,7 @@ def test_a_rewrite_leaves_nothing_of_the_old_table_and_all_of_its_neighbours(spa
     write_tsv_table(result, warehouse, "neighbour")
     for n_rows in (3, 1, 0):
         write_tsv_table(result.limit(n_rows), warehouse, "shrinking")
-        assert len(stored_lines(warehouse.location("shrinking"))) == n_rows
+        assert len(stored_lines(warehouse.location("shrinking", "text"))) == n_rows
         assert spark.table("shrinking").count() == n_rows
     assert spark.table("neighbour").count() == 3
 
@@ -84,7 +84,7 @@ def test_malformed_lines_are_quarantined_with_their_text(spark, make_inputs, war
 
 @pytest.mark.parametrize(
     ("options", "n_files"),
-    [({}, 1), ({"bytes_per_file": 100}, 8), ({"num_files": 1}, 1), ({"num_files": 11}, 11)],
+    [({}, 1), ({"bytes_per_file": 100}, 21), ({"num_files": 1}, 1), ({"num_files": 11}, 11)],
 )
 def test_every_release_file_starts_with_the_header(spark, tmp_path, options, n_files):
     texts = ["\\N\ta\\Nb\t\\N\t\\N", "", HEADER.strip(), '"x\t y \t\t1'] * 50
