@@ -26,7 +26,7 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
         first_hops.toDF("id", "end", "hops", "is_open"), count_open
     )
     n_open_before = None
-    # Any open chain with an end has a tail that the next pass closes; if none did, none has.
+    # While any open chain has an end, each pass closes some. Once none closes, only cycles remain.
     while n_open not in (0, n_open_before):
         n_open_before = n_open
         longer = chains

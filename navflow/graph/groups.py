@@ -1,8 +1,8 @@
-"""Components and communities of the movement graph, both found by contracting it level by level.
+"""Components and communities of the movement graph, both found by coarsening it level by level.
 
 At each level a node may pick one neighbour to join. Each tree of picks becomes a single node, and
 edges between the same two trees are summed. The graph shrinks quickly, so the later levels cost
-little, and a long chain takes no more levels than a short one.
+little, and the levels that a chain needs grow only with the logarithm of its length.
 """
 
 from collections.abc import Callable
@@ -19,7 +19,7 @@ from navflow.sources.small_tables import broadcast_if_small
 
 def navigation_components(releases: DataFrame) -> DataFrame:
     """Each title's island of the movement graph, named by its smallest title, with its size."""
-    return _contract(Graph.of_movement(releases), _pick_smallest, "component")
+    return _coarsen(Graph.of_movement(releases), _pick_smallest, "component")
 
 
 def navigation_communities(releases: DataFrame) -> DataFrame:
@@ -37,11 +37,11 @@ def navigation_communities(releases: DataFrame) -> DataFrame:
         .agg((2 * F.sum("weight")).alias("volume"))
     )
     node_volumes = graph.nodes.join(volumes, "lang").select("id", "volume")
-    return _contract(graph, lambda edges: _pick_by_modularity(edges, node_volumes), "community")
+    return _coarsen(graph, lambda edges: _pick_by_modularity(edges, node_volumes), "community")
 
 
-def _contract(graph: Graph, pick: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
-    """Contract while ``pick`` finds pointers (``id``, ``next``) in the undirected edges."""
+def _coarsen(graph: Graph, pick: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """Merge nodes while ``pick`` finds pointers (``id``, ``next``) in the undirected edges."""
     edges = _undirected(graph.edges)
     members = graph.nodes.withColumnRenamed("id", "group")
     while True:

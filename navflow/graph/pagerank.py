@@ -27,20 +27,8 @@ def pagerank(graph: Graph, damping: float = DAMPING, tolerance: float = TOLERANC
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
-    small_enough = _growth_limit(graph.nodes.count(), damping, tolerance)
-    visits = graph.nodes.select("id", F.lit(1.0).alias("visits"))
-    next_visits = [
-        (1 + damping * F.sum(F.col("weight") * F.col("visits"))).alias("visits"),
-        F.max(F.when(F.col("is_own"), F.col("visits"))).alias("visits_before"),
-    ]
-    largest_growth = F.max(1 - F.col("visits_before") / F.col("visits"))
-    with along_edges(graph.as_probabilities()) as send:
-        growth = math.inf
-        while growth is not None and growth > small_enough:
-            for _ in range(STEPS_PER_CHECKPOINT):
-                visits = send(visits).groupBy(F.col("dst").alias("id")).agg(*next_visits)
-            visits, growth = checkpoint_measuring(visits, largest_growth)
-
+    # Visits only ever fall short, so dividing by their total widens the error by this little.
+    visits = _count_visits(graph, damping, tolerance / (1 + tolerance))
     visited = graph.nodes.join(visits, "id")
     totals = broadcast_if_small(visited.groupBy("lang").agg(F.sum("visits").alias("all_visits")))
     score = (F.col("visits") / F.col("all_visits")).alias("score")
@@ -68,11 +56,40 @@ def link_pagerank(snapshot: Snapshot, releases: DataFrame) -> DataFrame:
     )
 
 
-def _growth_limit(n_nodes: int, damping: float, tolerance: float) -> float:
-    """The relative growth per step below which every node is within ``tolerance``.
+def _count_visits(graph: Graph, damping: float, max_shortfall: float) -> DataFrame:
+    """Each node's ``visits``, following ever longer walks until little is missing anywhere."""
+    n_nodes = graph.nodes.count()
+    weight, visits, length = F.col("weight"), F.col("visits"), F.col("walk_length")
+    state = graph.nodes.select("id", F.lit(1.0).alias("visits"), F.lit(0.0).alias("walk_length"))
+    if not n_nodes:
+        return state
+    next_state = [
+        (1 + damping * F.sum(weight * visits)).alias("visits"),
+        (damping * F.sum(weight * (length + visits))).alias("walk_length"),
+        F.max(F.when(F.col("is_own"), visits)).alias("visits_before"),
+    ]
+    progress = F.array(F.max(1 - F.col("visits_before") / visits), F.max(length / visits))
+    with along_edges(graph.as_probabilities()) as send:
+        n_steps, shortfall = 0, math.inf
+        while shortfall > max_shortfall:
+            for _ in range(STEPS_PER_CHECKPOINT):
+                state = send(state).groupBy(F.col("dst").alias("id")).agg(*next_state)
+            n_steps += STEPS_PER_CHECKPOINT
+            state, (growth, mean_length) = checkpoint_measuring(state, progress)
+            shortfall = _shortfall_bound(growth, mean_length, n_steps, n_nodes, damping)
+    return state
+
+
+def _shortfall_bound(
+    growth: float, mean_length: float, n_steps: int, n_nodes: int, damping: float
+) -> float:
+    """The largest share of its visits that any node can still be missing.
 
-    What a node has yet to gain is at most the largest growth times the mean length of the walks
-    that reach it. That mean is bounded, since all longer walks together make under one visit.
+    That share is at most the last step's relative ``growth`` times the mean length of all walks
+    to the node. The walks so far have ``mean_length``, and the missing ones at most ``long``, so
+    ``shortfall <= growth * (mean_length + shortfall * long)``.
     """
-    mean_length = 1 + math.log(max(n_nodes, 1) / (1 - damping) ** 2) / -math.log(damping)
-    return tolerance / (1 + tolerance) / mean_length
+    # No node's walks are longer on average than where all walks together make under one visit.
+    horizon = 1 + math.log(n_nodes / (1 - damping) ** 2) / -math.log(damping)
+    long = n_steps + 1 + horizon
+    return growth * mean_length / (1 - growth * long) if growth * long < 1 else math.inf

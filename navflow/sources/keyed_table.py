@@ -11,6 +11,9 @@ from navflow.sources.partitions import replace_partitions
 
 _PENDING = "_pending-"
 
+# A task writes a file for each partition that it sees. Beyond this many, rows are regrouped first.
+_MAX_FILES_PER_TASK = 4
+
 
 class UnfinishedMergeError(RuntimeError):
     """An interrupted merge has to be run again before the table takes another."""
@@ -46,8 +49,8 @@ class KeyedTable:
         return rows if partitions is None else rows.where(F.col(self.partition).isin(*partitions))
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fill, writing files of even size."""
-        replace_partitions(rows.hint("rebalance", self.partition), self.path, self.partition)
+        """Replace the partitions that ``rows`` fill."""
+        replace_partitions(rows, self.path, self.partition)
 
     def add(self, changes: DataFrame, merge_id: str) -> list:
         """Add the values of ``changes`` to the stored ones; see :meth:`merge`."""
@@ -77,9 +80,9 @@ class KeyedTable:
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. Repeating this needs no id."""
-        stored = self.read(self._partitions_of(rows))
-        missing = rows.join(stored, [*self.key], "anti").hint("rebalance", self.partition)
-        missing.write.parquet(self.path, "append", self.partition)
+        touched = self._partitions_of(rows)
+        missing = rows.join(self.read(touched), [*self.key], "anti")
+        self._for_writing(missing, touched).write.parquet(self.path, "append", self.partition)
 
     def has_merged(self, merge_id: str) -> bool:
         """Whether the merge with this id has finished."""
@@ -92,7 +95,7 @@ class KeyedTable:
         if touched and not self.has_merged(merge_id):
             old_rows = self._save_old_rows(touched, merge_id).withColumn("is_change", F.lit(False))
             new_rows = changes.withColumn("is_change", F.lit(True))
-            self.replace(combine(old_rows.unionByName(new_rows)))
+            self.replace(self._for_writing(combine(old_rows.unionByName(new_rows)), touched))
             files.touch(self.spark, self._receipt(merge_id))
         return touched
 
@@ -110,6 +113,11 @@ class KeyedTable:
             raise UnfinishedMergeError(f"{self.path}: run merge {pending[0]} again first")
         return self.spark.read.schema(self.schema).parquet(folder)
 
+    def _for_writing(self, rows: DataFrame, partitions: Sequence) -> DataFrame:
+        if len(partitions) <= _MAX_FILES_PER_TASK:
+            return rows
+        return rows.hint("rebalance", self.partition)
+
     def _partitions_of(self, rows: DataFrame) -> list:
         return [row[0] for row in rows.select(self.partition).distinct().collect()]
 

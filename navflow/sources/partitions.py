@@ -1,4 +1,4 @@
-"""Replacing chosen folders of a partitioned table in one write."""
+"""Writing partitioned tables."""
 
 from collections.abc import Collection
 from datetime import date
@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
+def use_all_cores(scanned: DataFrame, *by: str) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores; a larger one is left alone."""
+    n_cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if scanned.rdd.getNumPartitions() >= n_cores:
+        return scanned
+    return scanned.repartition(n_cores, *by)
+
+
 def replace_partitions(
     rows: DataFrame,
     path: str,

@@ -9,16 +9,18 @@ from navflow import schemas
 from navflow.arguments import Period
 from navflow.functions.dates import FILED_DAY, filed_within
 from navflow.sources import files
+from navflow.sources.partitions import use_all_cores
 from navflow.sources.small_tables import small_table
 
 
 def store_requests(requests: DataFrame, path: str) -> None:
     """Store requests in folders by source and filed day, replacing the folders that they fill.
 
-    Log files arrive in time order, so each task sees few days and no shuffle is needed.
+    Log files arrive in time order, so each task sees few days and a large log needs no shuffle.
     """
     (
-        requests.write.mode("overwrite")
+        use_all_cores(requests, *FILED_DAY)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("webrequest_source", *FILED_DAY)
         .parquet(path)

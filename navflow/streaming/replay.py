@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navflow.functions.dates import filed_date
-from navflow.sources import files
+from navflow.sources.partitions import use_all_cores
 from navflow.sources.scratch import scratch_folder
 from navflow.streaming.live_job import LiveJob
 
@@ -18,18 +18,15 @@ def replay(requests: DataFrame, job: LiveJob, n_deliveries: int = 3) -> DataFram
     This copies the log. One that already lies in many Parquet files needs no copy: pass its
     folder to :meth:`LiveJob.catch_up`.
     """
-    spark = requests.sparkSession
     hour_no = F.unix_date(filed_date()).cast("bigint") * 24 + F.col("hour")
     first, last = requests.select(F.min(hour_no), F.max(hour_no)).first()
     if first is None:
         return job.result()
 
-    waiting, inbox = scratch_folder(spark).path, scratch_folder(spark).path
     delivery = F.floor((hour_no - first) * n_deliveries / (last - first + 1))
-    requests.withColumn("delivery", delivery).write.parquet(waiting, "append", "delivery")
+    inbox = scratch_folder(requests.sparkSession)
     for delivery_no in range(n_deliveries):
-        folder = f"{waiting}/delivery={delivery_no}"
-        if files.exists(spark, folder):
-            files.move(spark, folder, f"{inbox}/{delivery_no}")
-            job.catch_up(f"{inbox}/*")
+        use_all_cores(requests.where(delivery == delivery_no)).write.parquet(inbox.path, "append")
+        job.catch_up(inbox.path)
+    inbox.remove()
     return job.result()

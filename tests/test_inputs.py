@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from navflow import schemas
 from navflow.arguments import ArgumentError, Period
 from navflow.schemas import SchemaError
+from navflow.session import shuffle_partitions, with_settings
 from navflow.sources.inputs import Inputs, read_csv, read_jdbc, read_parquet
 from navflow.sources.request_log import read_requests, scan_requests, store_requests
 from navflow.sources.scratch import shared_folder, temporary
-from tests.support import request, rows, site
+from tests.support import request, rows, settings, site
 
 
 def test_a_missing_column_is_an_error_and_not_a_column_of_nulls(spark, make_inputs, tmp_path):
@@ -112,6 +113,13 @@ def test_a_temporary_table_lies_in_the_shared_folder_until_its_block_ends(spark)
     assert all(path.is_relative_to(shared) and not path.parent.exists() for path in paths)
 
 
+def test_a_sibling_session_inherits_settings_and_changes_none(spark):
+    with settings(spark, {"spark.navflow.inherited": "yes"}):
+        sibling = with_settings(spark, {"spark.sql.shuffle.partitions": "3"})
+    assert sibling.conf.get("spark.navflow.inherited") == "yes"
+    assert (shuffle_partitions(sibling), shuffle_partitions(spark)) == (3, 8)
+
+
 def session_on(master, configured):
     """A stand-in for a session that has not checkpointed yet."""
     folders = [None]
