@@ -71,7 +71,7 @@ def link_changes(releases: DataFrame, snapshot: Snapshot) -> DataFrame:
     )
     is_link = F.col("type") == LINK
     return (
-        annotate_link_type(_between_articles(last_seen, snapshot), snapshot.links())
+        annotate_link_type(_between_articles(last_seen, snapshot), snapshot.links_for_lookup())
         .where(is_link != F.col("last.was_link"))
         .select(
             "lang",

@@ -20,11 +20,15 @@ PAGE_COLUMNS = tuple(PAGE.fieldNames())
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The site at one time: its pages, and the redirects and links whose two ends exist."""
+    """The site at one time: its pages, and the redirects and links whose two ends exist.
+
+    A snapshot that has not been stored also keeps its ``raw_pagelinks``.
+    """
 
     pages: DataFrame
     redirects: DataFrame
     pagelinks: DataFrame
+    raw_pagelinks: DataFrame | None = None
 
     @classmethod
     def from_dumps(cls, dumps: Dumps) -> Snapshot:
@@ -33,12 +37,26 @@ class Snapshot:
             dumps.pages,
             denormalize_redirects(dumps.redirects, dumps.pages),
             denormalize_pagelinks(dumps.pagelinks, dumps.pages),
+            dumps.pagelinks,
         )
 
     def links(self) -> DataFrame:
         """The distinct links as readers experience them, by page id."""
         return distinct_links(resolve_link_redirects(self.pagelinks, self.redirects))
 
+    def links_for_lookup(self) -> DataFrame:
+        """All of :meth:`links`, and perhaps some whose source is no page and so matches nothing.
+
+        Leaving sources unchecked lets a raw link dump get by with one join in place of three.
+        """
+        if self.raw_pagelinks is None:
+            return self.links()
+        as_linked = {"pl_namespace": F.col("page_namespace"), "pl_title": F.col("page_title")}
+        targets = follow_redirects(self.pages.withColumns(as_linked), self.redirects)
+        ids = {"pl_from": "pl_from_page_id", "page_id": "pl_to_page_id"}
+        resolved = self.raw_pagelinks.join(targets, ["lang", *as_linked])
+        return distinct_links(resolved.withColumnsRenamed(ids))
+
     def article_links(self, with_titles: bool = False) -> DataFrame:
         """Those of :meth:`links` that join two different articles.
 

@@ -56,7 +56,7 @@ class Lookups:
             .withColumnsRenamed({"page_id": "curr_id", "page_title": "target"})
         )
         origins = as_end(articles(add_sentinel_pages(snapshot.pages)), "prev")
-        return cls(targets, origins, snapshot.links())
+        return cls(targets, origins, snapshot.links_for_lookup())
 
     def materialized(self) -> Lookups:
         """The same lookups computed once, for a job that uses them again and again."""

@@ -45,6 +45,7 @@ def test_the_main_plan_reads_the_log_once_and_stays_in_the_jvm(spark, sample_dir
     assert "EqualTo(normalized_host.project,en)" in scan and "EqualTo(agent_type,user)" in scan
     assert "uri_path" not in scan and "request_id" not in scan
     assert not re.search("Python|Cartesian|Broadcast", plan)
+    assert len(re.findall(r"Join \[[^\]]*pl_", plan)) == 1, "the link dump is joined more than once"
     assert not re.search(r"Filter .*(RLIKE|regexp_)", plan), "referrers are parsed twice"
 
 
