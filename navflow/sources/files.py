@@ -62,6 +62,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name, which must be free."""
+    file_system, location = _resolve(spark, path)
+    _, new_location = _resolve(spark, new_path)
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -8,9 +8,11 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from navflow.session import overridden
 from navflow.sources.files import ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -87,5 +89,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _store(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
+    # Nothing reads the plan's shuffle files again, so they need not wait for garbage collection.
+    with overridden(rows.sparkSession, {_FREE_SHUFFLES_SETTING: "true"}):
+        rows.write.mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
