@@ -4,15 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navflow.llm.exact_dedup import find_exact_duplicates
+from navflow.llm.jaccard_join import find_near_duplicates
 from navflow.llm.language_id import identify_languages, train_language_model
 from navflow.llm.mixing import plan_mix
 from navflow.llm.sharding import assign_shards
+from navflow.llm.substring_dedup import remove_repeated_substrings
 
 # The standard mix: sources weigh 3, 1 and 2 in turn, and fill one and a half times the corpus.
 MIX_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component under links that need 85% of the four-word shingles in common."""
+    docs = _documents(spark, data_dir)
+    return find_near_duplicates(docs, n_words=4, similarity=0.85).drop("row_key")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mix takes from each document, which it repeats at most once."""
     return plan_mix(_documents(spark, data_dir), MIX_WEIGHTS, MIX_SHARE).drop("row_key")
@@ -36,6 +44,17 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to repeats of 50 bytes or more, and a digest of what it keeps."""
+    return remove_repeated_substrings(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the quarter marked ``held_out``."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 4
