@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from navflow.llm.embedding_dedup import find_near_duplicate_vectors
 from navflow.llm.exact_dedup import find_exact_duplicates
 from navflow.llm.jaccard_join import find_near_duplicates
 from navflow.llm.language_id import identify_languages, train_language_model
+from navflow.llm.line_dedup import remove_similar_lines
 from navflow.llm.mixing import plan_mix
+from navflow.llm.sentence_pieces import tokenize
 from navflow.llm.sharding import assign_shards
 from navflow.llm.substring_dedup import remove_repeated_substrings
+from navflow.sources.partitions import use_all_cores
 
 # The standard mix: sources weigh 3, 1 and 2 in turn, and fill one and a half times the corpus.
 MIX_WEIGHTS = (3, 1, 2)
@@ -44,6 +48,16 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and component among those of its label with a cosine of 0.93."""
+    return find_near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that have 80% of their words in common with an earlier one."""
+    return remove_similar_lines(_documents(spark, data_dir).select("doc_id", "text"))
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to repeats of 50 bytes or more, and a digest of what it keeps."""
     return remove_repeated_substrings(_documents(spark, data_dir)).select(
@@ -63,6 +77,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text again."""
+    docs = use_all_cores(_documents(spark, data_dir).select("doc_id", "text"))
+    return tokenize(docs).drop("text")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that differ only in the case of A to Z."""
     return find_exact_duplicates(_documents(spark, data_dir)).drop("row_key")
