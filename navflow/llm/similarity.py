@@ -32,7 +32,7 @@ class Threshold:
 
     def is_reached(self, overlap: Numbers, size: Numbers, other_size: Numbers) -> Numbers:
         """Whether two sets with this overlap are similar."""
-        return overlap * self.denominator >= (size + other_size - overlap) * self.numerator
+        return overlap * (self.numerator + self.denominator) >= (size + other_size) * self.numerator
 
     def least_overlap(self, size: Numbers) -> Numbers:
         """What a set shares with any similar one, which is also the least size of such a set."""
