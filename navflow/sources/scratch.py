@@ -1,8 +1,9 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -14,6 +15,8 @@ from navflow.sources.files import ScratchFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -52,21 +55,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     checkpoint keeps the estimate, which squares with every pass of a loop that joins a table
     to itself.
     """
-    return _store(rows, scratch_folder(rows.sparkSession))
+    folder = scratch_folder(rows.sparkSession)
+    _scope.get([]).append(folder)
+    return _store(rows, folder)
 
 
 def checkpoint_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """As :func:`checkpoint`, also giving the value of ``aggregate`` at no extra pass."""
-    observation = Observation()
-    stored = checkpoint(rows.observe(observation, aggregate.alias("value")))
-    return stored, observation.get["value"]
+    return _measuring(checkpoint, rows, aggregate)
 
 
 def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """As :func:`materialize`, also giving the value of ``aggregate`` at no extra pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, aggregate.alias("value")))
-    return stored, observation.get["value"]
+    return _measuring(materialize, rows, aggregate)
 
 
 @contextmanager
@@ -79,6 +80,42 @@ def temporary(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what :func:`materialize` and any new :class:`LoopState` store within the block."""
+    folders: list[ScratchFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+class LoopState:
+    """A table that each pass of a loop replaces, so that only its latest version takes up space."""
+
+    def __init__(self) -> None:
+        self._scope = _scope.get([])
+        self._latest: ScratchFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, and then remove the version before, which they may have read."""
+        folder = scratch_folder(rows.sparkSession)
+        self._scope.append(folder)
+        stored = _store(rows, folder)
+        if self._latest is not None:
+            self._latest.remove()
+            self._scope.remove(self._latest)
+        self._latest = folder
+        return stored
+
+    def advance_measuring(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+        """As :meth:`advance`, also giving the value of ``aggregate`` at no extra pass."""
+        return _measuring(self.advance, rows, aggregate)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors within the block; lost parts are computed again."""
@@ -88,6 +125,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _measuring(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregate: Column
+) -> tuple[DataFrame, Any]:
+    observation = Observation()
+    stored = store(rows.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"]
+
+
 def _store(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
     # Nothing reads the plan's shuffle files again, so they need not wait for garbage collection.
     with overridden(rows.sparkSession, {_FREE_SHUFFLES_SETTING: "true"}):
