@@ -3,23 +3,30 @@
 It uses the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near
 Duplicate Detection" (WWW 2008). Each article's referrers are ordered from the rarest to the most
 common. Two similar articles must share a referrer early in both lists, so only those entries
-propose pairs. Hubs come last, and do not pair up their destinations. Proposed pairs are then
-measured on their whole lists.
+propose pairs. A hub comes early only in a list of nothing but hubs, and there it proposes pairs
+only together with a second referrer. A bitmap of each list rules out most of what is left, and the
+remaining pairs are measured on their whole lists.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navflow.operators.flows import moves
 from navflow.operators.ranking import rank_all
-from navflow.operators.skew import grid_join, skew_join
+from navflow.operators.skew import HotKeys, grid_join, skew_join
 from navflow.sources.scratch import checkpoint
 
 _REFERRER = ["lang", "prev"]
+_TITLE = ["lang", "title"]
 _PAIR = ["lang", "small", "large", "small_size", "large_size"]
 
+# A referrer is joined together with a second one if it leads to this many times more titles than
+# the list has entries. Longer lists would have too many such signatures.
+REACH_PER_ENTRY = 2
+MAX_PAIRED_LIST = 256
+
 
 def related_articles(
     releases: DataFrame, min_shared: int = 3, min_jaccard: Fraction = Fraction(1, 2)
@@ -49,36 +56,71 @@ def related_articles(
 
 
 def propose_pairs(entries: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
-    """The pairs that share a referrer with enough of both lists still to come."""
+    """The pairs whose lists meet, and whose bitmaps leave room for enough overlap."""
+    p, q = min_jaccard.numerator, min_jaccard.denominator
+    # Two lists differ in at least as many referrers as their bitmaps differ in bits.
+    n_apart = F.bit_count(F.col("small_bitmap").bitwiseXOR(F.col("large_bitmap")))
+    can_overlap = n_apart * (p + q) <= (F.col("small_size") + F.col("large_size")) * (q - p)
+    return meetings(entries, min_shared, min_jaccard).where(can_overlap).select(*_PAIR).distinct()
+
+
+def meetings(entries: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
+    """A row for each signature that two lists share with enough of both still to come.
+
+    The larger list's size decides whether a referrer is a signature alone or with a later one. The
+    smaller list does not know that size, so near the limit it offers both kinds.
+    """
     p, q = min_jaccard.numerator, min_jaccard.denominator
     size, rest = F.col("size"), F.col("rest")
-    early = entries.where(rest >= min_shared)
+    longest = F.lit(MAX_PAIRED_LIST if min_shared > 1 else 0)
+    limit = F.least(F.floor(F.col("reach") / REACH_PER_ENTRY), longest)
 
-    def side(name: str, rows: DataFrame) -> DataFrame:
-        names = {"title": name, "size": f"{name}_size", "rest": f"{name}_rest"}
-        return rows.withColumnsRenamed(names)
+    def side(name: str, is_early: Column, needs_single: Column) -> DataFrame:
+        is_early &= rest >= min_shared
+        early = entries.where(is_early)
+        singles = early.where(needs_single).withColumn("signature", F.xxhash64("prev"))
+        doubles = _with_second(early.where(size <= limit), entries.where(size <= longest))
+        names = {"title": name, **{c: f"{name}_{c}" for c in ("size", "rest", "bitmap")}}
+        both = singles.unionByName(doubles.where(is_early)).select("lang", "signature", *names)
+        return checkpoint(both.withColumnsRenamed(names))
 
     # Jaccard p/q needs an overlap of p/(p+q) of both sizes together. That is at least p/q of the
     # larger list, and at least 2p/(p+q) of the smaller.
-    large = side("large", early.where(rest * q >= size * p))
-    small = side("small", early.where(rest * (p + q) >= size * 2 * p))
+    large = side("large", rest * q >= size * p, size > limit)
+    small = side("small", rest * (p + q) >= size * 2 * p, size * q > limit * p)
     small_size, large_size = F.col("small_size"), F.col("large_size")
     in_order = (small_size < large_size) | (
         (small_size == large_size) & (F.col("small") < F.col("large"))
     )
     can_overlap = F.least("small_rest", "large_rest") * (p + q) >= (small_size + large_size) * p
-    meetings = grid_join(small, large, _REFERRER).where(in_order & can_overlap)
-    return meetings.select(*_PAIR).distinct()
+    return grid_join(small, large, ["lang", "signature"]).where(in_order & can_overlap)
 
 
 def referrer_lists(releases: DataFrame, min_size: int) -> DataFrame:
-    """Each title's shareable referrers, with the list's ``size`` and the ``rest`` from here on."""
+    """Each title's shareable referrers, each with the number of titles that it can ``reach``.
+
+    A row also has its list's ``size`` and ``bitmap``, and the ``rest`` of the list from here on.
+    """
     edges = checkpoint(moves(releases).select(*_REFERRER, F.col("curr").alias("title")).distinct())
     reach = edges.groupBy(*_REFERRER).agg(F.count("*").alias("reach"))
-    ranked = rank_all(skew_join(edges, reach, _REFERRER), ["lang", "title"], ["reach", "prev"])
+    ranked = rank_all(skew_join(edges, reach, _REFERRER), _TITLE, ["reach", "prev"])
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash("prev"))
+    bitmaps = edges.groupBy(*_TITLE).agg(F.bit_xor(bit).alias("bitmap"))
     size = F.col("group_size")
-    return checkpoint(
-        ranked.where((size >= min_size) & (F.col("reach") > 1)).select(
-            *_REFERRER, "title", size.alias("size"), (size - F.col("rank") + 1).alias("rest")
-        )
+    shareable = ranked.where((size >= min_size) & (F.col("reach") > 1)).select(
+        *_REFERRER, "title", "reach", size.alias("size"), (size - F.col("rank") + 1).alias("rest")
+    )
+    long_lists = HotKeys.find(edges, _TITLE)
+    mapped = long_lists.spread(shareable).join(long_lists.copy(bitmaps), long_lists.join_keys)
+    return checkpoint(mapped.drop(long_lists.salt))
+
+
+def _with_second(firsts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Sign each entry together with each later one; nothing between the two is in its ``rest``."""
+    seconds = entries.select(*_TITLE, "prev", "rest").toDF(*_TITLE, "second", "second_rest")
+    return (
+        firsts.join(seconds, _TITLE)
+        .where(F.col("second_rest") < F.col("rest"))
+        .withColumns({"signature": F.xxhash64("prev", "second"), "rest": F.col("second_rest") + 1})
+        .drop("second", "second_rest")
     )

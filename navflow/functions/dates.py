@@ -1,6 +1,8 @@
 """Expressions on the calendar hour under which a log line was filed."""
 
+from collections.abc import Callable
 from datetime import date
+from operator import ge, gt, le, lt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,10 +25,15 @@ def filed_hour_start() -> Column:
 
 
 def filed_within(period: Period) -> Column:
-    """Whether the filed day lies in ``period``; Spark prunes dated folders with it."""
-    day_number = F.col("year") * 10_000 + F.col("month") * 100 + F.col("day")
-    return day_number.between(_day_number(period.start), _day_number(period.stop))
+    """Whether the filed day lies in ``period``.
 
+    The columns are compared as they are, so that Spark prunes dated folders, and Parquet skips the
+    row groups of other days in a flat table.
+    """
+    return _on_or_beyond(period.start, gt, ge) & _on_or_beyond(period.stop, lt, le)
 
-def _day_number(day: date) -> int:
-    return day.year * 10_000 + day.month * 100 + day.day
+
+def _on_or_beyond(bound: date, beyond: Callable, on_or_beyond: Callable) -> Column:
+    year, month, day = map(F.col, FILED_DAY)
+    by_day = (month == bound.month) & on_or_beyond(day, bound.day)
+    return beyond(year, bound.year) | (year == bound.year) & (beyond(month, bound.month) | by_day)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navflow.session import shuffle_partitions
+from navflow.sources.small_tables import broadcast_unless_empty
 
 # The session setting for the number of rows of one key that a task may take, and its default.
 ROWS_PER_SHARD_SETTING = "spark.navflow.rowsPerShard"
@@ -25,9 +26,6 @@ ROWS_PER_SHARD = 50_000
 # Where each row has many partners, shards are this many times smaller.
 MANY_TO_MANY_COST = 50
 
-# A key outside the heaviest thousand has under a thousandth of the rows and is joined unsplit.
-MAX_HOT_KEYS = 1_000
-
 _SALT = "salt"
 _SHARDS = "n_shards"
 
@@ -84,7 +82,8 @@ class HotKeys:
 
     Attributes:
         keys: The key columns.
-        shards: At most ``MAX_HOT_KEYS`` rows; None if no key is hot, and nothing is then salted.
+        shards: Every hot key; broadcast only if they are few. None if no key is hot, and nothing
+            is then salted.
         salt: The name of the column that numbers a key's shards.
     """
 
@@ -100,18 +99,13 @@ class HotKeys:
         spark = rows.sparkSession
         shard_size = max(rows_per_shard(spark) // row_cost, 1)
         shards = F.least(F.ceil(F.col("n_rows") / shard_size), F.lit(_max_shards(rows)))
-        heaviest = (
+        hot = (
             rows.groupBy(*keys)
             .agg(F.count("*").alias("n_rows"))
             .where(F.col("n_rows") > shard_size)
-            .orderBy(F.desc("n_rows"))
-            .limit(MAX_HOT_KEYS)
             .select(*keys, shards.alias(_SHARDS))
         )
-        found = heaviest.toArrow()
-        if found.num_rows == 0:
-            return cls(keys, None, salt)
-        return cls(keys, F.broadcast(spark.createDataFrame(found, heaviest.schema)), salt)
+        return cls(keys, broadcast_unless_empty(hot), salt)
 
     @property
     def join_keys(self) -> list[str]:

@@ -26,7 +26,16 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -
     It is broadcast if it has at most ``max_rows`` rows. A larger one is stored and joined like
     any other table.
     """
-    head = summary.limit(max_rows + 1).toArrow()
+    return _ready_to_join(summary, summary.limit(max_rows + 1).toArrow(), max_rows)
+
+
+def broadcast_unless_empty(summary: DataFrame) -> DataFrame | None:
+    """As :func:`broadcast_if_small`, but None if there are no rows."""
+    head = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    return _ready_to_join(summary, head, MAX_BROADCAST_ROWS) if head.num_rows else None
+
+
+def _ready_to_join(summary: DataFrame, head: pa.Table, max_rows: int) -> DataFrame:
     if head.num_rows > max_rows:
         return materialize(summary)
     return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))

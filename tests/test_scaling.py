@@ -1,23 +1,27 @@
 """What keeps the jobs fast on a large log with hot keys."""
 
+import itertools
 import random
 import re
 from collections import defaultdict
+from datetime import date, timedelta
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from navflow.analytics.similarity import propose_pairs, referrer_lists
+from navflow.analytics.similarity import meetings, propose_pairs, referrer_lists, related_articles
 from navflow.operators.pages import Snapshot
 from navflow.operators.pageviews import page_views
 from navflow.operators.pairs import count_pairs, join_on_prev
 from navflow.operators.range_join import range_join
 from navflow.operators.ranking import rank_all, top_k
-from navflow.operators.skew import grid_join, skew_join
+from navflow.operators.skew import HotKeys, grid_join, skew_join
 from navflow.plans.transitions import Lookups, build_transitions, land_on_articles
 from navflow.registry import ready_made_queries
+from navflow.sources import small_tables
 from navflow.sources.inputs import Inputs
+from navflow.sources.request_log import scan_requests
 from navflow.sources.small_tables import broadcast_if_small, small_table
 from tests.support import final_plan, moves, request, rows, settings, site, url
 
@@ -69,6 +73,22 @@ def test_reports_read_and_parse_the_log_once(spark, sample_dir, name):
     assert not re.search(r"Python|Cartesian|NestedLoop|Filter .*(RLIKE|regexp_)", plan)
 
 
+def test_a_range_of_days_reaches_parquet_and_prunes_folders(spark, tmp_path):
+    days = [date(2016, 11, 29) + timedelta(n) for n in (0, 1, 2, 31, 32, 33, 34, 63, 64, 398)]
+    parts = [(day.year, day.month, day.day, day) for day in days]
+    log = small_table(spark, parts, "year int, month int, day int, filed date").coalesce(1)
+    ranges = [(days[4], days[5]), (days[1], days[1]), (days[2], date.max), (date.min, days[7])]
+    for filters, folders in {"PushedFilters": [], "PartitionFilters": log.columns[:3]}.items():
+        log.write.partitionBy(*folders).parquet(str(tmp_path / filters))
+        for start, stop in ranges:
+            scan = scan_requests(spark.read.parquet(str(tmp_path / filters)), start, stop)
+            with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+                pushed = re.search(rf"{filters}: \[(.*?)\]", final_plan(scan))[1]
+            assert re.search(rf"(GreaterThanOrEqual\(day,|day#\d+ >= ){start.day}\)", pushed)
+            assert re.search(rf"(LessThanOrEqual\(day,|day#\d+ <= ){stop.day}\)", pushed)
+            assert rows(scan.select("filed")) == [(day,) for day in days if start <= day <= stop]
+
+
 def test_a_title_with_very_many_origins_is_split_by_adaptive_execution(spark, make_inputs):
     log = [request("Hot", url(f"Origin_{no}")) for no in range(5000)]
     inputs = make_inputs(**site(["Hot"]), webrequest=log)
@@ -104,6 +124,18 @@ def test_a_skew_join_is_a_plain_join_with_the_hot_key_spread(spark, separate_tas
     assert busiest_task_share(joined) < 0.3
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [100_000, 100])
+def test_every_hot_key_is_split_however_many_there_are(
+    spark, as_if_large, monkeypatch, max_broadcast_rows
+):
+    monkeypatch.setattr(small_tables, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    facts = spark.range(1500 * 20).withColumn("key", F.col("id") % 1500)
+    spread = HotKeys.find(facts, ["key"]).spread(facts)
+    split = spread.groupBy("key").agg(F.count_distinct("salt").alias("n")).where("n > 1")
+    assert split.count() == 1500
+    assert ("Broadcast" in final_plan(split)) == (max_broadcast_rows > 1500)
+
+
 def test_a_grid_join_gives_each_pair_once_and_spreads_them(spark, separate_tasks):
     def side(name, sizes):
         keyed = [(key, no) for key, size in enumerate(sizes) for no in range(size)]
@@ -163,6 +195,26 @@ def test_hubs_do_not_pair_up_their_destinations(make_inputs):
     assert propose_pairs(entries, 3, Fraction(1, 2)).count() == 100
 
 
+@pytest.mark.parametrize("sizes", [[8], [3, 5, 9, 20, 35, 60]], ids=["even", "mixed"])
+def test_lists_of_nothing_but_hubs_are_joined_exactly_and_cheaply(make_inputs, sizes):
+    rng = random.Random(0)
+    n_titles = 1000 if len(sizes) == 1 else 250
+    lists = [set(rng.sample(range(100), rng.choice(sizes))) for _ in range(n_titles)]
+    lists += [set(rng.sample(sorted(own), len(own) // 2 + no % 2)) for no, own in enumerate(lists[:60])]
+    edges = [(f"Hub_{hub}", f"{no:04}", 11) for no, hubs in enumerate(lists) for hub in hubs]
+    releases = make_inputs(past_releases=moves(edges)).releases
+    assert rows(related_articles(releases)) == [
+        ("en", f"{i:04}", f"{j:04}", len(a & b), len(a & b) / len(a | b))
+        for (i, a), (j, b) in itertools.combinations(enumerate(lists), 2)
+        if len(a & b) >= 3 and 2 * len(a & b) >= len(a | b)
+    ]
+    if len(sizes) == 1:
+        # On single referrers, these lists would propose about 80,000 pairs.
+        entries = referrer_lists(releases, 3)
+        assert meetings(entries, 3, Fraction(1, 2)).count() < 16_000
+        assert propose_pairs(entries, 3, Fraction(1, 2)).count() < 200
+
+
 def test_a_summary_is_broadcast_only_if_it_is_small(spark, as_if_large):
     facts, summary = spark.range(100), spark.range(10)
     small = facts.join(broadcast_if_small(summary, max_rows=10), "id")
