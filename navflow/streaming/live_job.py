@@ -1,8 +1,8 @@
 """What all live jobs share: reading the inbox, saved progress, and starting and stopping.
 
-A log line counts however late it comes, so no watermark can ever retire state. Jobs with many
-keys therefore keep their running counts in partitioned tables, where an old day costs nothing
-until a late line touches it, and not in Spark's state store.
+A log line counts however late it comes, so no watermark can ever retire state. Counts by time are
+therefore kept in layered tables, where a batch writes only its own rows and an old day costs
+nothing, and not in Spark's state store.
 """
 
 from abc import ABC, abstractmethod
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from navflow import schemas
 from navflow.operators.pageviews import page_views
 from navflow.session import with_settings
-from navflow.sources.keyed_table import KeyedTable
+from navflow.sources.layered_table import LayeredTable
 from navflow.vocabulary import DEFAULT_SITE, Site
 
 # Spark would otherwise skip a file that is a week older than the newest one it has seen.
@@ -53,7 +53,11 @@ class LiveJob(ABC):
         """The job's output as it stands."""
 
     def start(
-        self, inbox: str, interval: str | None = None, max_files_per_batch: int | None = None
+        self,
+        inbox: str,
+        interval: str | None = None,
+        max_files_per_batch: int | None = None,
+        file_names: str = "*",
     ) -> StreamingQuery:
         """Start reading the Parquet files under ``inbox`` from where the job last stopped.
 
@@ -62,9 +66,12 @@ class LiveJob(ABC):
             interval: How often to look for files, such as ``"1 hour"``. Without it the stream
                 ends once it has read the files that are there.
             max_files_per_batch: Works off a backlog in several batches.
+            file_names: A glob on the names of the files to read. The others wait for a later start.
         """
         session = with_settings(self.spark, self.stream_settings)
-        reader = session.readStream.schema(schemas.REQUESTS).option("maxFileAge", _MAX_FILE_AGE)
+        reader = session.readStream.schema(schemas.REQUESTS).options(
+            maxFileAge=_MAX_FILE_AGE, pathGlobFilter=file_names
+        )
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -77,9 +84,13 @@ class LiveJob(ABC):
             .start()
         )
 
-    def catch_up(self, inbox: str, max_files_per_batch: int | None = None) -> None:
+    def catch_up(
+        self, inbox: str, max_files_per_batch: int | None = None, file_names: str = "*"
+    ) -> None:
         """Read the files that have arrived since the job last stopped, then stop."""
-        self.start(inbox, max_files_per_batch=max_files_per_batch).awaitTermination()
+        self.start(inbox, None, max_files_per_batch, file_names).awaitTermination()
 
-    def _table(self, name: str, schema: str, key: Sequence[str], partition: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key, partition)
+    def _table(
+        self, name: str, schema: str, key: Sequence[str], additive: bool = True
+    ) -> LayeredTable:
+        return LayeredTable(self.spark, f"{self.root}/{name}", schema, key, additive)

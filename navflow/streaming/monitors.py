@@ -1,15 +1,12 @@
 """Live monitors that go by the time of serving, so a late line counts in its own hour."""
 
-from typing import ClassVar
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navflow.functions.labels import source_or_page
 from navflow.operators.pageviews import count_title_views
 from navflow.operators.ranking import top_k
-from navflow.sources.keyed_table import KeyedTable
-from navflow.sources.scratch import temporary
+from navflow.sources.layered_table import LayeredTable
 from navflow.streaming.live_job import LiveJob
 
 WINDOW = "24 hours"
@@ -17,52 +14,39 @@ SLIDE = "6 hours"
 
 
 class HourlySources(LiveJob):
-    """Requests per edition, hour and traffic source, with all pages as the one source ``page``.
-
-    That is six keys per edition and hour, few enough to stay in Spark's state store for good.
-    """
-
-    output_mode = "update"
-    # Every partition of the state writes files in every batch, however little it holds.
-    stream_settings: ClassVar = {"spark.sql.shuffle.partitions": "4"}
+    """Requests per edition, hour and traffic source, with all pages as the one source ``page``."""
 
     @property
-    def hours(self) -> KeyedTable:
+    def hours(self) -> LayeredTable:
         """The stored counts."""
         return self._table(
             "hourly_sources",
-            "lang string, hour_start timestamp_ntz, source string, n_requests bigint, month date",
-            ("lang", "hour_start", "source", "month"),
-            "month",
+            "lang string, hour_start timestamp_ntz, source string, n_requests bigint",
+            ("hour_start", "lang", "source"),
         )
 
     def transform(self, views: DataFrame) -> DataFrame:
-        return (
-            views.groupBy("lang", F.window("ts", "1 hour"), source_or_page("prev").alias("source"))
-            .agg(F.count("*").alias("n_requests"))
-            .select("lang", F.col("window.start").alias("hour_start"), "source", "n_requests")
-            .withColumn("month", F.trunc(F.col("hour_start").cast("date"), "month"))
-        )
+        hour_start = F.window("ts", "1 hour")["start"].alias("hour_start")
+        return views.select("lang", hour_start, source_or_page("prev").alias("source"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with temporary(batch):
-            self.hours.upsert(batch, str(batch_id))
+        counts = batch.groupBy(*batch.columns).agg(F.count("*").alias("n_requests"))
+        self.hours.append(counts, batch_id)
 
     def result(self) -> DataFrame:
-        return self.hours.read().drop("month")
+        return self.hours.read()
 
 
 class TrendingTitles(LiveJob):
     """Each edition's most viewed titles in windows of a day that start every six hours."""
 
     @property
-    def windows(self) -> KeyedTable:
+    def windows(self) -> LayeredTable:
         """The stored views of every title in every window."""
         return self._table(
             "window_counts",
-            "lang string, window_start timestamp_ntz, page_title string, n_views bigint, day date",
-            ("lang", "window_start", "page_title", "day"),
-            "day",
+            "lang string, window_start timestamp_ntz, page_title string, n_views bigint",
+            ("window_start", "lang", "page_title"),
         )
 
     def transform(self, views: DataFrame) -> DataFrame:
@@ -76,9 +60,8 @@ class TrendingTitles(LiveJob):
             F.window("slide.start", WINDOW, SLIDE)["start"].alias("window_start"),
             "page_title",
             "n_views",
-        ).withColumn("day", F.col("window_start").cast("date"))
-        with temporary(per_window) as new_counts:
-            self.windows.add(new_counts, str(batch_id))
+        )
+        self.windows.append(per_window, batch_id)
 
     def result(self, k: int = 10) -> DataFrame:
         """The ``k`` most viewed titles of each edition and window."""

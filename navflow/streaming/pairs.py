@@ -1,42 +1,44 @@
 """Live tables of origin and title pairs."""
 
+from datetime import date
+from typing import ClassVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from navflow.functions.dates import filed_date
 from navflow.operators.pages import Snapshot
 from navflow.operators.pairs import apply_min_count, count_pairs
-from navflow.operators.ranking import top_k
 from navflow.plans.incremental import DAILY_PAIRS
 from navflow.plans.transitions import Lookups, land_on_articles, type_transitions
-from navflow.sources.keyed_table import KeyedTable
-from navflow.sources.scratch import temporary
+from navflow.sources.layered_table import LayeredTable
+from navflow.sources.scratch import materialize_measuring, scratch_scope
 from navflow.streaming.live_job import LiveJob
 from navflow.vocabulary import DEFAULT_MIN_COUNT, DEFAULT_SITE, Site
 
 _PAIR = ("lang", "prev", "curr")
 
-# Tables without a date are partitioned by a hash of the edition, which may be any text.
-_EDITION_BUCKETS = 64
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class PairCounts(LiveJob):
     """Requests per edition, filed day, origin and title, with no threshold.
 
-    The table has the layout that :func:`navflow.plans.incremental.monthly_transitions` reads.
+    ``counts`` has the columns that :func:`navflow.plans.incremental.monthly_transitions` reads.
     """
 
     @property
-    def counts(self) -> KeyedTable:
+    def counts(self) -> LayeredTable:
         """The stored counts."""
-        return self._table("pair_counts", DAILY_PAIRS, (*_PAIR, "filed_date"), "filed_date")
+        return self._table("pair_counts", DAILY_PAIRS, ("filed_date", *_PAIR))
 
     def transform(self, views: DataFrame) -> DataFrame:
         return views.select(*_PAIR, filed_date().alias("filed_date"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with temporary(count_pairs(batch, "filed_date")) as new_counts:
-            self.counts.add(new_counts, str(batch_id))
+        self.counts.append(count_pairs(batch, "filed_date"), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read().select(
@@ -53,7 +55,8 @@ class PairCounts(LiveJob):
 class MonthToDateTransitions(LiveJob):
     """Each edition's transitions for every filed month so far, against one fixed snapshot.
 
-    Counts at or below the threshold stay in a table of their own and are never published.
+    Counts at or below the threshold stay in a table of their own and are never published. A batch
+    looks up the totals of its own pairs in its own months, and writes rows for those pairs only.
     """
 
     def __init__(
@@ -67,30 +70,33 @@ class MonthToDateTransitions(LiveJob):
         super().__init__(spark, root, site)
         self.min_count = min_count
         self.lookups = Lookups.of(snapshot).materialized()
-        self.key = [*_PAIR, "filed_month"]
+        self.key = ["filed_month", *_PAIR]
         self.counts = self._table(
             "month_counts",
             "lang string, prev string, curr string, curr_id bigint, n bigint, filed_month date",
             [*self.key, "curr_id"],
-            "filed_month",
         )
         self.published = self._table(
             "transitions",
             "lang string, prev string, curr string, type string, n bigint, filed_month date",
             self.key,
-            "filed_month",
+            additive=False,
         )
 
     def transform(self, views: DataFrame) -> DataFrame:
         return views.select(*_PAIR, F.make_date("year", "month", F.lit(1)).alias("filed_month"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with temporary(land_on_articles(count_pairs(batch, "filed_month"), self.lookups)) as landed:
-            months = self.counts.add(landed, str(batch_id))
-            frequent = apply_min_count(self.counts.read(months), self.min_count)
-            typed = type_transitions(frequent.join(landed, self.key, "semi"), self.lookups)
-            with temporary(typed.select(*self.key, "type", "n")) as changed:
-                self.published.upsert(changed, str(batch_id))
+        with scratch_scope():
+            landed, months = materialize_measuring(
+                land_on_articles(count_pairs(batch, "filed_month"), self.lookups),
+                F.collect_set(F.col("filed_month").cast("string")),
+            )
+            self.counts.append(landed, batch_id)
+            in_months = F.col("filed_month").isin([date.fromisoformat(day) for day in months])
+            frequent = apply_min_count(self.counts.read(in_months, landed), self.min_count)
+            typed = type_transitions(frequent, self.lookups)
+            self.published.append(typed.select(*self.key, "type", "n"), batch_id)
 
     def result(self) -> DataFrame:
         month = [F.year("filed_month").alias("year"), F.month("filed_month").alias("month")]
@@ -101,9 +107,16 @@ class ThresholdCrossings(LiveJob):
     """When each pair first had more than ``min_count`` requests, by the time of serving.
 
     A pair is published in the batch in which it passes, and corrected when late lines move its
-    times. Its state is its count and its earliest ``min_count + 1`` times, however busy it is.
+    times. Its state is its count and its earliest ``min_count + 1`` times, however busy it is. The
+    state has no end in time, so it lives in Spark's state store, which touches only changed pairs.
     """
 
+    output_mode = "update"
+    stream_settings: ClassVar = {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
     def __init__(
         self,
         spark: SparkSession,
@@ -113,44 +126,31 @@ class ThresholdCrossings(LiveJob):
     ) -> None:
         super().__init__(spark, root, site)
         self.min_count = min_count
-        pair = "lang string, prev string, curr string, n bigint"
-        times = "first_ts timestamp_ntz, crossed_ts timestamp_ntz"
-        self.key = [*_PAIR, "bucket"]
-        self.seen = self._table(
-            "earliest_requests",
-            f"{pair}, earliest array<timestamp_ntz>, bucket int",
-            self.key,
-            "bucket",
-        )
         self.crossings = self._table(
-            "crossings", f"{pair}, {times}, bucket int", self.key, "bucket"
+            "crossings",
+            "lang string, prev string, curr string, n bigint, "
+            "first_ts timestamp_ntz, crossed_ts timestamp_ntz",
+            _PAIR,
+            additive=False,
         )
 
     def transform(self, views: DataFrame) -> DataFrame:
-        timed = views.dropna(subset=["ts", "curr"])
-        bucket = F.pmod(F.hash("lang"), F.lit(_EDITION_BUCKETS))
-        return timed.select(*_PAIR, bucket.alias("bucket"), "ts")
+        n_needed = self.min_count + 1
+        # Spark's aggregate with a bounded heap, which has no public name yet.
+        earliest = InternalFunction.collect_top_k(F.col("ts"), n_needed, reverse=True)
+        pairs = (
+            views.dropna(subset=["ts", "curr"])
+            .groupBy(*_PAIR)
+            .agg(F.count("*").alias("n"), earliest.alias("earliest"))
+        )
+        times = {"first_ts": F.array_min("earliest"), "crossed_ts": F.array_max("earliest")}
+        return apply_min_count(pairs, self.min_count).withColumns(times).drop("earliest")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        n_needed = self.min_count + 1
-        all_times = F.sort_array(F.flatten(F.collect_list("earliest")))
-        combined = [F.sum("n").alias("n"), F.slice(all_times, 1, n_needed).alias("earliest")]
-        with temporary(batch) as views, temporary(self._summarize(views)) as summary:
-            touched = self.seen.merge(summary, str(batch_id), combined)
-            passed = apply_min_count(self.seen.read(touched), self.min_count)
-            changed = passed.join(summary, self.key, "semi").select(
-                *self.key,
-                "n",
-                F.element_at("earliest", 1).alias("first_ts"),
-                F.element_at("earliest", n_needed).alias("crossed_ts"),
-            )
-            with temporary(changed):
-                self.crossings.upsert(changed, str(batch_id))
+        if self.crossings.has_batch(batch_id):
+            # The state advances only when the batch is read to its end.
+            batch.write.format("noop").mode("append").save()
+        self.crossings.append(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.crossings.read().drop("bucket")
-
-    def _summarize(self, views: DataFrame) -> DataFrame:
-        earliest = top_k(views, self.key, ["ts"], self.min_count + 1)
-        times = earliest.groupBy(*self.key).agg(F.collect_list("ts").alias("earliest"))
-        return views.groupBy(*self.key).agg(F.count("*").alias("n")).join(times, self.key)
+        return self.crossings.read()

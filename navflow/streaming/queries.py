@@ -1,6 +1,6 @@
 """Each live job backfilled from the request log in a folder of input tables.
 
-The log arrives in several deliveries, and the job stops and resumes between them. Its tables go
+The log is read in several batches, and the job stops and resumes after the first. Its tables go
 to a fresh folder under ``spark.checkpoint.dir``.
 """
 
@@ -17,31 +17,34 @@ from navflow.streaming.requests import UniqueRequests
 
 def stream_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of origin and title pairs, kept up to date as log files arrive."""
-    return replay(Inputs(spark, data_dir).requests, PairCounts(spark, output_folder(spark)))
+    return replay(_log(data_dir), PairCounts(spark, output_folder(spark)))
 
 
 def stream_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edition's month-to-date transitions, kept up to date as log files arrive."""
-    inputs = Inputs(spark, data_dir)
-    job = MonthToDateTransitions(spark, output_folder(spark), Snapshot.from_dumps(inputs.dumps))
-    return replay(inputs.requests, job)
+    snapshot = Snapshot.from_dumps(Inputs(spark, data_dir).dumps)
+    return replay(_log(data_dir), MonthToDateTransitions(spark, output_folder(spark), snapshot))
 
 
 def stream_unique_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The human page views, landed exactly once."""
-    return replay(Inputs(spark, data_dir).requests, UniqueRequests(spark, output_folder(spark)))
+    return replay(_log(data_dir), UniqueRequests(spark, output_folder(spark)))
 
 
 def stream_hourly_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of traffic sources per edition and hour of serving."""
-    return replay(Inputs(spark, data_dir).requests, HourlySources(spark, output_folder(spark)))
+    return replay(_log(data_dir), HourlySources(spark, output_folder(spark)))
 
 
 def stream_trending_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edition's ten most viewed titles over a sliding day."""
-    return replay(Inputs(spark, data_dir).requests, TrendingTitles(spark, output_folder(spark)))
+    return replay(_log(data_dir), TrendingTitles(spark, output_folder(spark)))
 
 
 def stream_threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each origin and title pair first had enough requests to be published."""
-    return replay(Inputs(spark, data_dir).requests, ThresholdCrossings(spark, output_folder(spark)))
+    return replay(_log(data_dir), ThresholdCrossings(spark, output_folder(spark)))
+
+
+def _log(data_dir: str) -> str:
+    return f"{data_dir}/webrequest.parquet"

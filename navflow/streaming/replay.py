@@ -1,32 +1,44 @@
 """Backfilling a live job from a log that has already been collected."""
 
+import math
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from navflow.functions.dates import filed_date
-from navflow.sources.partitions import use_all_cores
+from navflow import schemas
+from navflow.sources.inputs import read_parquet
 from navflow.sources.scratch import scratch_folder
 from navflow.streaming.live_job import LiveJob
 
+# A log of one file is cut so that each batch has this many files for its tasks.
+_FILES_PER_BATCH = 4
 
-def replay(requests: DataFrame, job: LiveJob, n_deliveries: int = 3) -> DataFrame:
-    """Feed the unchanged log to ``job`` in the order of filing, and return the job's result.
 
-    The log's span of hours is cut into ``n_deliveries`` equal parts. The job resumes from its
-    saved progress for each, as it does when a scheduler starts it now and then.
+def replay(log: str, job: LiveJob, n_batches: int = 3) -> DataFrame:
+    """Feed the Parquet file or folder ``log`` to ``job`` in batches, and return the job's result.
 
-    This copies the log. One that already lies in many Parquet files needs no copy: pass its
-    folder to :meth:`LiveJob.catch_up`.
+    A folder of files is streamed where it lies. Spark cannot spread one file over several batches,
+    so a single file is first cut into pieces, in one pass that keeps the order of its rows.
     """
-    hour_no = F.unix_date(filed_date()).cast("bigint") * 24 + F.col("hour")
-    first, last = requests.select(F.min(hour_no), F.max(hour_no)).first()
-    if first is None:
+    requests = read_parquet(job.spark, log, schemas.REQUESTS)
+    if len(requests.inputFiles()) > 1:
+        _stream_in_place(log, job, n_batches)
         return job.result()
 
-    delivery = F.floor((hour_no - first) * n_deliveries / (last - first + 1))
-    inbox = scratch_folder(requests.sparkSession)
-    for delivery_no in range(n_deliveries):
-        use_all_cores(requests.where(delivery == delivery_no)).write.parquet(inbox.path, "append")
-        job.catch_up(inbox.path)
-    inbox.remove()
+    rows_per_file = math.ceil(requests.count() / (n_batches * _FILES_PER_BATCH))
+    pieces = scratch_folder(job.spark)
+    try:
+        requests.write.option("maxRecordsPerFile", rows_per_file).parquet(pieces.path, "append")
+        _stream_in_place(pieces.path, job, n_batches)
+    finally:
+        pieces.remove()
     return job.result()
+
+
+def _stream_in_place(folder: str, job: LiveJob, n_batches: int) -> None:
+    """Try the job on the first file and stop; then resume from its saved progress for the rest."""
+    first, *rest = sorted(job.spark.read.schema(schemas.REQUESTS).parquet(folder).inputFiles())
+    name = unquote(first.rpartition("/")[2])
+    job.catch_up(folder, file_names=re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name))
+    job.catch_up(folder, math.ceil(len(rest) / max(n_batches - 1, 1)))

@@ -24,7 +24,8 @@ class UniqueRequests(LiveJob):
     @property
     def views(self) -> KeyedTable:
         """The stored views."""
-        return self._table("views", _VIEWS, ("request_id", "filed_date"), "filed_date")
+        key = ("request_id", "filed_date")
+        return KeyedTable(self.spark, f"{self.root}/views", _VIEWS, key, "filed_date")
 
     def transform(self, views: DataFrame) -> DataFrame:
         title, day = F.col("curr").alias("page_title"), filed_date().alias("filed_date")

@@ -2,15 +2,18 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from navflow.operators.pages import Snapshot
-from navflow.sources.keyed_table import KeyedTable
+from navflow.sources.layered_table import LayeredTable
 from navflow.sources.request_log import store_requests
 from navflow.streaming import sql
 from navflow.streaming.monitors import HourlySources, TrendingTitles
 from navflow.streaming.pairs import MonthToDateTransitions, PairCounts, ThresholdCrossings
+from navflow.streaming.replay import replay
 from navflow.streaming.requests import UniqueRequests
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -84,7 +87,7 @@ def test_a_transition_is_published_only_above_the_threshold(
     assert rows(job.result()) == []
 
     # The stop comes after the counts are stored and before the pair is published.
-    stop_at_call(monkeypatch, KeyedTable, "upsert")
+    stop_at_call(monkeypatch, LayeredTable, "append", call_no=2)
     inbox = deliver([request("Ash_tree")])
     with pytest.raises(StreamingQueryException, match="Stopped"):
         job.catch_up(inbox)
@@ -121,3 +124,32 @@ def test_a_batch_is_read_only_once(make_inputs, deliver, tmp_path, job_class):
     stream = job.start(deliver(requests(11, "Ash")))
     stream.awaitTermination()
     assert sum(progress.numInputRows for progress in stream.recentProgress) == 11
+
+
+@pytest.mark.parametrize("job_class", JOBS)
+def test_one_more_line_writes_only_a_few_rows(make_inputs, deliver, tmp_path, job_class):
+    titles = [f"Title_{no}" for no in range(300)]
+    job = make_job(job_class, make_inputs(**site(titles)), tmp_path)
+    job.catch_up(deliver([line for title in titles for line in requests(11, title)]))
+    before = set(tmp_path.glob("job/**/*.parquet"))
+    job.catch_up(deliver([request("Title_7")]))
+    written = set(tmp_path.glob("job/**/*.parquet")) - before
+    assert 1 <= sum(pq.read_metadata(path).num_rows for path in written) <= 4
+
+
+@pytest.mark.parametrize(("n_files", "n_copies"), [(5, 0), (1, 1)])
+def test_a_backfill_copies_only_a_single_file_and_only_once(
+    spark, deliver, tmp_path, monkeypatch, n_files, n_copies
+):
+    for _ in range(n_files):
+        log = deliver(requests(20, "Ash"))
+    job, paths, write = PairCounts(spark, str(tmp_path / "job")), [], DataFrameWriter.parquet
+
+    def recording(writer, path, *args):
+        paths.append(path)
+        write(writer, path, *args)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    assert rows(replay(log, job)) == [("en", 2017, 1, 10, "other-empty", "Ash", 20 * n_files)]
+    assert len(job.counts.layers()) == 3
+    assert sum(not path.startswith(job.root) for path in paths) == n_copies
