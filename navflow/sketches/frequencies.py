@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navflow.operators.flows import RELEASE
+from navflow.operators.ranking import rank_all
+from navflow.sources.small_tables import broadcast_unless_empty
 from navflow.vocabulary import TYPES
 
 # A quantile's rank is off by at most one part in this many.
@@ -15,21 +17,45 @@ QUANTILE_ACCURACY = 10_000
 # The tasks' sketches are merged in this many groups first, so that no task merges them all.
 MERGE_GROUPS = 256
 
+_GROUP = [*RELEASE, "type"]
+_LARGEST_EXACT = 2**53
 _PAIR_SCHEMA = "array<string>"
 
 
 def approx_count_quantiles(
     releases: DataFrame, percentiles: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Approximate percentiles of ``n`` for each release and type."""
+    """Approximate percentiles of ``n`` for each release and type; each is a count that occurs.
+
+    Spark's sketch holds doubles. A group with a count that a double would round is ranked exactly.
+    """
+    typed = releases.where(F.col("n").isNotNull() & F.col("type").isin(*TYPES)).select(*_GROUP, "n")
+    too_large = typed.where(~F.col("n").between(-_LARGEST_EXACT, _LARGEST_EXACT))
+    exact_groups = broadcast_unless_empty(too_large.select(*_GROUP).distinct())
+    if exact_groups is None:
+        return _sketched_quantiles(typed, percentiles)
+    sketched = _sketched_quantiles(typed.join(exact_groups, _GROUP, "anti"), percentiles)
+    return sketched.union(_exact_quantiles(typed.join(exact_groups, _GROUP, "semi"), percentiles))
+
+
+def _sketched_quantiles(counts: DataFrame, percentiles: Sequence[int]) -> DataFrame:
     values = F.percentile_approx("n", [p / 100 for p in percentiles], QUANTILE_ACCURACY)
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "values")
     return (
-        releases.where(F.col("n").isNotNull() & F.col("type").isin(*TYPES))
-        .groupBy(*RELEASE, "type")
+        counts.groupBy(*_GROUP)
         .agg(F.count("*").alias("n_pairs"), values.alias("values"))
         .select("*", F.explode(by_percentile).alias("percentile", "approx_n"))
-        .select(*RELEASE, "type", "percentile", "n_pairs", "approx_n")
+        .select(*_GROUP, "percentile", "n_pairs", "approx_n")
+    )
+
+
+def _exact_quantiles(counts: DataFrame, percentiles: Sequence[int]) -> DataFrame:
+    position = F.greatest(F.ceil(F.col("group_size") * F.col("percentile") / 100), F.lit(1))
+    return (
+        rank_all(counts, _GROUP, ["n"])
+        .withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .where(F.col("rank") == position)
+        .select(*_GROUP, "percentile", "group_size", "n")
     )
 
 

@@ -22,12 +22,13 @@ def export_release(
     num_files: int | None = None,
     bytes_per_file: int = BYTES_PER_FILE,
 ) -> None:
-    """Export text tables to ``<path>/table_name=<name>``, replacing their earlier exports.
+    """Export text tables to ``<path>/table_name=<name>``, replacing the earlier export.
 
     Args:
         lines: ``table_name`` and ``line``. Further columns only help to spread equal lines.
         path: The folder of all exports.
-        names: Tables that get a file with the header even if they have no lines.
+        names: Tables that get a file with the header even if they have no lines. If any are given,
+            only they and those with lines are replaced, and the exports of other tables stay.
         num_files: Files per table. By default there is one for every ``bytes_per_file``.
         bytes_per_file: The uncompressed size that a file aims at.
     """
@@ -36,9 +37,7 @@ def export_release(
     layout, n_tasks = checkpoint_measuring(
         _sizes(lines, names).select(TABLE_NAME, n_files.alias("n_files")), F.sum("n_files")
     )
-    if not n_tasks:
-        return
-
+    n_tasks = n_tasks or 1
     headers = layout.select(
         TABLE_NAME,
         F.explode(F.sequence(F.lit(0), F.col("n_files") - 1)).alias("file_no"),
@@ -59,14 +58,17 @@ def export_release(
         .sortWithinPartitions(TABLE_NAME, "is_body")
         .select(TABLE_NAME, "value")
         .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
+        .options(partitionOverwriteMode="dynamic" if names else "static", maxRecordsPerFile=0)
         .partitionBy(TABLE_NAME)
         .text(path, compression="gzip")
     )
 
 
-def read_release(spark: SparkSession, path: str) -> DataFrame:
-    """The exported lines, as ``table_name`` and ``line``, without each file's leading header."""
+def read_release(spark: SparkSession, path: str, keep_stray_headers: bool = True) -> DataFrame:
+    """The exported lines, as ``table_name`` and ``line``, without each file's leading header.
+
+    Keeping further copies of the header takes a second pass over the files.
+    """
     if not files.glob(spark, f"{path}/{TABLE_NAME}=*"):
         return small_table(spark, [], f"{TABLE_NAME} string, line string")
     lines = (
@@ -78,8 +80,10 @@ def read_release(spark: SparkSession, path: str) -> DataFrame:
             F.col("_metadata.file_path").alias("file"),
         )
     )
-    # A file may hold stray copies of the header; dropping any one of them drops its first line.
     is_header = F.col("line") == tsv.HEADER
+    if not keep_stray_headers:
+        return lines.where(~is_header).drop("file")
+    # Dropping any one of a file's copies of the header drops its first line.
     copy_no = F.row_number().over(Window.partitionBy(TABLE_NAME, "file").orderBy("line"))
     strays = lines.where(is_header).withColumn("copy_no", copy_no).where(F.col("copy_no") > 1)
     return lines.where(~is_header).unionByName(strays.drop("copy_no")).drop("file")

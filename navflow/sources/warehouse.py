@@ -89,7 +89,7 @@ class Warehouse:
         """Replace one Parquet table and return it as stored."""
         location = self.location(name)
         rows.write.mode("overwrite").parquet(location)
-        self.register(name, location, "parquet", rows.schema)
+        self._register(name, rows.schema)
         return self.spark.read.schema(rows.schema).parquet(location)
 
     def replace_tables(self, names: Sequence[str], rows: DataFrame) -> None:
@@ -97,7 +97,7 @@ class Warehouse:
         self.write_folders(names, rows, "parquet")
         schema = rows.drop(TABLE_NAME).schema
         for name in names:
-            self.register(name, self.location(name), "parquet", schema)
+            self._register(name, schema)
 
     def write_folders(self, names: Sequence[str], rows: DataFrame, file_format: str) -> None:
         """Replace the files of the named tables; a table that gets no rows ends up empty."""
@@ -121,15 +121,24 @@ class Warehouse:
             .load([self.location(name, file_format) for name in names], file_format)
         )
 
-    def register(
-        self, name: str, location: str, file_format: str, schema: StructType, **options: str
-    ) -> None:
-        """Point the catalog table ``name`` at the files in ``location``."""
+    def register_view(self, name: str, query: str) -> None:
+        """Make ``name`` in the catalog stand for a query."""
+        with _CATALOG_LOCK:
+            self.spark.sql(f"CREATE VIEW {self._vacate(name)} AS {query}")
+
+    def _register(self, name: str, schema: StructType) -> None:
+        """Point the catalog table ``name`` at its Parquet files."""
+        location = files.absolute(self.spark, self.location(name))
+        with _CATALOG_LOCK:
+            self.spark.catalog.createTable(self._vacate(name), location, "parquet", schema)
+
+    def _vacate(self, name: str) -> str:
+        """Drop any catalog entry of this name, and return the name as SQL needs it."""
         qualified = f"`{check_table_name(name)}`"
         if self.database is not None:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
             qualified = f"`{self.database}`.{qualified}"
-        location = files.absolute(self.spark, location)
-        with _CATALOG_LOCK:
-            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-            self.spark.catalog.createTable(qualified, location, file_format, schema, **options)
+        if self.spark.catalog.tableExists(qualified):
+            is_view = self.spark.catalog.getTable(qualified).tableType == "VIEW"
+            self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {qualified}")
+        return qualified

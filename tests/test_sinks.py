@@ -50,6 +50,16 @@ def test_a_text_table_reads_back_by_path_and_from_the_catalog(spark, tmp_path):
     assert rows(by_path) == rows(spark.table("releases.2017_01_xx")) == in_order(AWKWARD_ROWS)
 
 
+def test_byte_order_marks_and_empty_titles_survive_both_readers(spark, warehouse):
+    marked = [("\ufeff" * n + "Ash", "", "link", no) for n in (1, 2) for no in (11, 12)]
+    for result in (marked, [("", "\ufeff", "", 0), marked[0]]):
+        write_tsv_table(small_table(spark, result, RESULT).coalesce(1), warehouse, "marked")
+        by_path = read_tsv_tables(warehouse, ["marked"]).drop("table_name")
+        assert rows(by_path) == rows(spark.table("marked")) == in_order(result)
+        on_disk = stored_lines(warehouse.location("marked", "text"))
+        assert on_disk == sorted("\t".join(map(str, row)) for row in result)
+
+
 def test_a_rewrite_leaves_nothing_of_the_old_table_and_all_of_its_neighbours(spark, warehouse):
     result = small_table(spark, AWKWARD_ROWS, RESULT)
     write_tsv_table(result, warehouse, "neighbour")
@@ -113,6 +123,12 @@ def test_an_export_replaces_the_earlier_one_of_its_tables_only(spark, tmp_path):
     assert data_files(tmp_path / "table_name=emptied") == [HEADER]
 
 
+def test_an_export_without_names_replaces_all_of_the_earlier_one(spark, tmp_path):
+    for names in ("ab", "a", ""):
+        export_release(small_table(spark, [(name, 1, "x") for name in names], LINES), str(tmp_path))
+        assert rows(read_release(spark, str(tmp_path))) == [(name, "x") for name in names]
+
+
 @pytest.mark.parametrize(("name", "view"), [("saved_table", False), ("saved_view", True)])
 def test_saving_a_relation_again_replaces_it(spark, name, view):
     save_relation(spark.range(5), name, view)

@@ -102,3 +102,10 @@ def test_a_preview_shows_whole_counts(spark, folder, views):
     exact = Counter(view[:3] for view in views)
     found = rows(preview(spark, folder))
     assert len(set(found)) == 10 and all(exact[row[:3]] == row[3] for row in found)
+
+
+def test_quantiles_of_counts_that_a_double_would_round(make_inputs):
+    huge = moves([("Ash", f"Title_{no}", 2**53 + no) for no in range(1, 101)])
+    inputs = make_inputs(past_releases=huge + moves([("Ash", "Oak", 11)], lang="fa"))
+    found = rows(queries.approx_count_quantiles(inputs.spark, inputs.folder))
+    assert [row[-1] for row in found] == [2**53 + 50, 2**53 + 90, 2**53 + 99, 11, 11, 11]
