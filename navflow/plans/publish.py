@@ -2,16 +2,24 @@
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navflow.arguments import Period, Run, check_edition, check_num_files
-from navflow.audits.releases import find_namespace_leaks, find_redirect_leaks, totals_by_type
+from navflow.audits.dumps import check_dump_keys
+from navflow.audits.releases import (
+    external_totals_by_source,
+    find_namespace_leaks,
+    find_redirect_leaks,
+    top_transitions,
+    totals_by_type,
+)
 from navflow.functions import tsv
 from navflow.plans.job import execute_runs
 from navflow.plans.snapshots import stored_snapshot
-from navflow.sources.inputs import Inputs
+from navflow.sources.inputs import Dumps, Inputs
 from navflow.sources.release_files import export_release, read_release
 from navflow.sources.small_tables import small_table
 from navflow.sources.text_tables import parse_lines, read_tsv_lines, read_tsv_tables
@@ -34,9 +42,13 @@ def publish_month(
     """Load the snapshots, then build, check and export one release per edition.
 
     All editions share one pass over the log. For ``2017-01`` the job replaces the tables
-    ``2017_01_<lang>``, their exports under ``<root>/exports``, and two reports:
-    ``totals_2017_01`` with pairs and requests per edition and type, and ``leaks_2017_01`` with
-    the rows that name a redirect or look like a talk or user page.
+    ``2017_01_<lang>``, their exports under ``<root>/exports``, and these reports:
+
+    * ``keys_2017_01``: whether the keys of each edition's dumps are unique.
+    * ``totals_2017_01``: pairs and requests per edition and type.
+    * ``sources_2017_01``: requests per edition and traffic source.
+    * ``top_other_2017_01``: each edition's ten heaviest pairs that follow no link.
+    * ``leaks_2017_01``: the rows that name a redirect or look like a talk or user page.
 
     Args:
         inputs: The request log and the dumps.
@@ -58,7 +70,8 @@ def publish_month(
 
     naming = small_table(warehouse.spark, lang_of.items(), f"{TABLE_NAME} string, lang string")
     results = read_tsv_tables(warehouse, names).join(naming, TABLE_NAME).drop(TABLE_NAME)
-    _report(results, stored_snapshot(warehouse, langs).redirects, warehouse, month)
+    redirects = stored_snapshot(warehouse, langs).redirects
+    _report(results, inputs.dumps.only(langs), redirects, warehouse, month)
 
     exported = export_tables(warehouse, names, num_files)
     return parse_lines(exported, "").join(naming, TABLE_NAME).select("lang", *tsv.FIELDS)
@@ -67,19 +80,34 @@ def publish_month(
 def export_tables(
     warehouse: Warehouse, names: Sequence[str], num_files: int | None = None
 ) -> DataFrame:
-    """Export stored text tables to ``<root>/exports``, and return their lines as read back."""
+    """Export stored text tables to ``<root>/exports``, and return their rows as lines read back."""
     exports = warehouse.folder(EXPORTS)
     export_release(read_tsv_lines(warehouse, names), exports, names, num_files)
-    return read_release(warehouse.spark, exports).where(F.col(TABLE_NAME).isin(*names))
+    lines = read_release(warehouse.spark, exports, keep_stray_headers=False)
+    return lines.where(F.col(TABLE_NAME).isin(*names))
 
 
-def _report(results: DataFrame, redirects: DataFrame, warehouse: Warehouse, month: str) -> None:
-    totals_name, leaks_name = table_name("totals", month), table_name("leaks", month)
-    warehouse.replace_table(totals_name, totals_by_type(results, ["lang"]))
+def _report(
+    results: DataFrame, dumps: Dumps, redirects: DataFrame, warehouse: Warehouse, month: str
+) -> None:
     redirect_leaks = find_redirect_leaks(results, redirects).select(
         F.concat(F.lit("redirect as "), "side").alias("leak"), *results.columns
     )
     namespace_leaks = find_namespace_leaks(results).withColumnRenamed("pattern", "leak")
-    leaks = warehouse.replace_table(leaks_name, redirect_leaks.unionByName(namespace_leaks))
-    if not leaks.isEmpty():
-        log.warning("some titles of %s need a look; see the table %s", month, leaks_name)
+    reports = {
+        "keys": check_dump_keys(dumps),
+        "leaks": redirect_leaks.unionByName(namespace_leaks),
+        "totals": totals_by_type(results, ["lang"]),
+        "sources": external_totals_by_source(results, ["lang"]),
+        "top-other": top_transitions(results, by=["lang"]),
+    }
+    names = [table_name(report, month) for report in reports]
+    # The reports are independent and most are small, so side by side they use the cluster better.
+    with ThreadPoolExecutor(len(reports)) as pool:
+        keys, leaks, *_ = pool.map(warehouse.replace_table, names, reports.values())
+
+    # Repeated links are harmless, but repeated pages and redirects multiply counts.
+    repeated = keys.where(~F.col("is_unique") & (F.col("table_name") != "pagelinks_raw"))
+    for name, findings in zip(names, (repeated, leaks), strict=False):
+        if not findings.isEmpty():
+            log.warning("the release of %s needs a look; see the table %s", month, name)

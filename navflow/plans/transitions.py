@@ -8,7 +8,7 @@ single lookup. The threshold then removes the long tail before origins and links
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -103,6 +103,13 @@ def to_transitions(
     """
     lookups = Lookups.of(snapshot)
     frequent = apply_min_count(land_on_articles(pairs, lookups, counts), min_count)
+    if snapshot.raw_pagelinks is None:
+        # Stored links name their source, so those that no frequent pair starts from can go before
+        # redirects are followed.
+        frequent = materialize(frequent)
+        sources = frequent.select("lang", F.col("prev").alias("pl_from_page_title")).distinct()
+        needed = snapshot.pagelinks.join(sources, sources.columns, "semi")
+        lookups = Lookups.of(replace(snapshot, pagelinks=needed))
     keys = [name for name in pairs.columns if name not in counts]
     return type_transitions(frequent, lookups).select(*keys, "type", *counts)
 

@@ -103,12 +103,27 @@ def test_publishing_after_a_stop_leaves_tables_reports_and_files(
     assert rows(spark.table("2017_01_ar")) == [arabic]
     assert rows(spark.table("totals_2017_01")) == [("ar", "external", 1, 12), ("en", "link", 1, 11)]
     assert rows(spark.table("leaks_2017_01")) == [("Talk:", *arabic, "ar")]
+    assert rows(spark.table("sources_2017_01")) == [("ar", "other-empty", 12)]
+    assert rows(spark.table("top_other_2017_01")) == []
+    assert ("en", "page_raw", True) in rows(spark.table("keys_2017_01").drop("n_rows", "n_keys"))
     header = "prev\tcurr\ttype\tn\n"
     exports = Path(warehouse.folder("exports"))
     assert data_files(exports / "table_name=2017_01_en") == [header + "Ash\tOak\tlink\t11\n"]
     assert data_files(exports / "table_name=2017_01_fa") == [header]
 
 
+def test_a_published_title_keeps_its_byte_order_mark(spark, make_inputs, warehouse):
+    log = requests(11, "Oak", url("\ufeffAsh"))
+    inputs = make_inputs(**site(["\ufeffAsh", "Ash", "Oak"]), webrequest=log)
+    pair = ("\ufeffAsh", "Oak")
+    assert rows(publish.publish_month(inputs, warehouse, "2017-01", ["en"])) == [
+        ("en", *pair, "other", 11)
+    ]
+    assert rows(spark.table("top_other_2017_01")) == [("en", 1, *pair, 11)]
+    rerun = job.run_job(inputs, warehouse, "again", "en", "2017-01-01", "2017-01-31")
+    assert rows(rerun) == [(*pair, "other", 11)]
+
+
 def test_a_backlog_resumes_with_its_unfinished_runs(make_inputs, warehouse, monkeypatch):
     queue = [
         (1, "first", "en", "2017-01-01", "2017-01-05", None, False),
