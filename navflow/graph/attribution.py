@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from navflow.graph.structure import Graph, along_edges, number_titles
 from navflow.operators.flows import arrivals, sum_flows
 from navflow.operators.pairs import join_on_prev
-from navflow.sources.scratch import checkpoint
+from navflow.sources.scratch import LoopState, checkpoint
 from navflow.sources.small_tables import small_table
 from navflow.vocabulary import SOURCE_COLUMNS, SOURCE_IDS
 
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_PASS = 5
 
 
 def source_attribution(releases: DataFrame, max_steps: int = 10) -> DataFrame:
@@ -29,11 +29,12 @@ def source_attribution(releases: DataFrame, max_steps: int = 10) -> DataFrame:
     # Only the sources send to themselves, and they keep their whole value.
     weight = F.when(F.col("is_own"), 1.0).otherwise(F.col("weight"))
     mixed = [F.sum(weight * F.col(name)).alias(name) for name in columns]
+    state = LoopState()
     with along_edges(Graph(chances, graph.edges)) as send:
         for step in range(1, max_steps + 1):
             chances = send(chances).groupBy(F.col("dst").alias("id")).agg(*mixed)
-            if step % STEPS_PER_CHECKPOINT == 0 or step == max_steps:
-                chances = checkpoint(chances)
+            if step % STEPS_PER_PASS == 0 or step == max_steps:
+                chances = state.advance(chances)
     attributed = graph.nodes.join(chances, "id", "left").fillna(0.0, columns)
     return attributed.select("lang", "title", *columns)
 

@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navflow.operators.pages import articles, denormalize_redirects, filter_main_namespace
+from navflow.operators.pages import (
+    across_editions,
+    articles,
+    denormalize_redirects,
+    filter_main_namespace,
+)
 from navflow.operators.pageviews import count_title_views
-from navflow.sources.scratch import materialize_measuring
+from navflow.sources.scratch import LoopState
 
 JUMPS_PER_PASS = 3
 
@@ -22,7 +27,8 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
     """
     count_open = F.count_if("is_open")
     first_hops = pointers.select("id", "next", F.lit(1).cast("bigint"), F.lit(True))
-    chains, n_open = materialize_measuring(
+    state = LoopState()
+    chains, n_open = state.advance_measuring(
         first_hops.toDF("id", "end", "hops", "is_open"), count_open
     )
     n_open_before = None
@@ -32,7 +38,7 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
         longer = chains
         for _ in range(JUMPS_PER_PASS):
             longer = _jump(longer, chains)
-        chains, n_open = materialize_measuring(longer, count_open)
+        chains, n_open = state.advance_measuring(longer, count_open)
     return chains
 
 
@@ -46,19 +52,20 @@ def resolve_redirect_chains(raw_redirects: DataFrame, pages: DataFrame) -> DataF
     )
     # A missing target gets an id that no page has, and a different one for each redirect.
     target = F.coalesce("rd_to_page_id", -1 - F.col("rd_from_page_id"))
-    chains = follow_chains(steps.select("rd_from_page_id", target).toDF("id", "next"))
-    finals = pages.select(F.col("page_id").alias("end"), F.col("page_title").alias("final_title"))
+    pointers = steps.select(across_editions("rd_from_page_id"), across_editions(target))
+    chains = follow_chains(pointers.toDF("id", "next"))
+    finals = pages.select(across_editions("page_id"), "page_id", "page_title")
     resolved = ~F.col("is_open") & F.col("final_title").isNotNull()
     status = F.when(F.col("is_open"), "cycle").when(resolved, "resolved").otherwise("broken")
     return (
-        pages.select("lang", "page_id")
-        .join(chains.withColumnRenamed("id", "page_id"), "page_id")
-        .join(finals, "end", "left")
+        pages.select("lang", "page_id", across_editions("page_id").alias("id"))
+        .join(chains, "id")
+        .join(finals.toDF("end", "final_id", "final_title"), "end", "left")
         .select(
             "lang",
             "page_id",
             status.alias("status"),
-            F.when(resolved, F.col("end")).alias("final_id"),
+            F.when(resolved, F.col("final_id")).alias("final_id"),
             F.when(resolved, F.col("final_title")).alias("final_title"),
             F.when(resolved, F.col("hops").cast("int")).alias("hops"),
         )
@@ -71,13 +78,13 @@ def redirect_repairs(raw_redirects: DataFrame, pages: DataFrame, views: DataFram
     The main job follows one hop, so their ``n_views`` are missing from that article until they
     are pointed straight at it.
     """
-    finals = articles(pages).select(F.col("page_id").alias("final_id"))
-    titles = filter_main_namespace(pages).select("page_id", "page_title")
+    finals = articles(pages).select("lang", F.col("page_id").alias("final_id"))
+    titles = filter_main_namespace(pages).select("lang", "page_id", "page_title")
     return (
         resolve_redirect_chains(raw_redirects, pages)
         .where(F.col("hops") > 1)
-        .join(finals, "final_id")
-        .join(titles, "page_id")
+        .join(finals, ["lang", "final_id"])
+        .join(titles, ["lang", "page_id"])
         .join(count_title_views(views), ["lang", "page_title"], "left")
         .fillna(0, ["n_views"])
         .select("lang", "page_id", "page_title", "final_id", "final_title", "hops", "n_views")

@@ -1,7 +1,7 @@
 """Components and communities of the movement graph, both found by coarsening it level by level.
 
-At each level a node may pick one neighbour to join. Each tree of picks becomes a single node, and
-edges between the same two trees are summed. The graph shrinks quickly, so the later levels cost
+At each level a node may pick one neighbour to join. The nodes that join become a single node, and
+edges between the same two of those are summed. The graph shrinks quickly, so the later levels cost
 little, and the levels that a chain needs grow only with the logarithm of its length.
 """
 
@@ -10,53 +10,63 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from navflow.graph import modularity
 from navflow.graph.chains import follow_chains
-from navflow.graph.structure import Graph, both_directions
+from navflow.graph.structure import Graph
 from navflow.operators.skew import skew_join
-from navflow.sources.scratch import checkpoint, checkpoint_measuring
-from navflow.sources.small_tables import broadcast_if_small
+from navflow.sources.scratch import LoopState, materialize_measuring, scratch_scope
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 def navigation_components(releases: DataFrame) -> DataFrame:
     """Each title's island of the movement graph, named by its smallest title, with its size."""
-    return _coarsen(Graph.of_movement(releases), _pick_smallest, "component")
+    members = _coarsen(Graph.of_movement(releases), _pick_smallest, follow_chains)
+    return _name_groups(members, "component")
 
 
 def navigation_communities(releases: DataFrame) -> DataFrame:
     """Each title's group of titles within which readers mostly move, with the group's size.
 
-    Groups merge greedily by modularity, until no two neighbours would gain by merging. They grow
-    only along edges, so each is connected.
+    Groups merge greedily by modularity, until no two neighbours would gain by merging. Single
+    titles then move to neighbouring groups for as long as that helps. Both happen only along
+    edges, so no group spans two islands.
     """
     graph = Graph.of_movement(releases)
-    volumes = broadcast_if_small(
-        graph.edges.groupBy(F.col("src").alias("id"))
-        .agg(F.sum("weight").alias("weight"))
-        .join(graph.nodes, "id")
-        .groupBy("lang")
-        .agg((2 * F.sum("weight")).alias("volume"))
+    nodes = modularity.weigh_nodes(graph)
+    merged = _coarsen(
+        Graph(nodes, graph.edges),
+        lambda edges: modularity.pick_merges(edges, nodes),
+        modularity.accept_merges,
     )
-    node_volumes = graph.nodes.join(volumes, "lang").select("id", "volume")
-    return _coarsen(graph, lambda edges: _pick_by_modularity(edges, node_volumes), "community")
+    return _name_groups(modularity.move_nodes(merged, graph.edges), "community")
+
 
+def _coarsen(graph: Graph, pick: Step, settle: Step) -> DataFrame:
+    """The nodes with their ``group``, after merging for as long as ``pick`` finds anything.
 
-def _coarsen(graph: Graph, pick: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
-    """Merge nodes while ``pick`` finds pointers (``id``, ``next``) in the undirected edges."""
-    edges = _undirected(graph.edges)
-    members = graph.nodes.withColumnRenamed("id", "group")
+    ``pick`` turns undirected edges into pointers from an ``id`` to its ``next``. ``settle`` turns
+    those into the ``end`` that each ``id`` joins.
+    """
+    edges = graph.edges
+    members = graph.nodes.withColumn("group", F.col("id"))
+    stored_edges, stored_members = LoopState(), LoopState()
+    edges = stored_edges.advance(_undirected(edges))
     while True:
-        picks, n_picks = checkpoint_measuring(pick(edges), F.count("*"))
-        if not n_picks:
-            return _name_groups(checkpoint(members), name)
-        roots = follow_chains(picks).select("id", "end")
-        members = _move_to_root(members, roots, "group")
-        edges = _undirected(_move_to_root(_move_to_root(edges, roots, "src"), roots, "dst"))
+        with scratch_scope():
+            picks, n_picks = materialize_measuring(pick(edges), F.count("*"))
+            if not n_picks:
+                return members
+            roots = settle(picks).select("id", "end")
+            members = stored_members.advance(_move_to_root(members, roots, "group"))
+            moved = _move_to_root(_move_to_root(edges, roots, "src"), roots, "dst")
+            edges = stored_edges.advance(_undirected(moved))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
     """One edge per pair, from the smaller id. A loop holds the weight inside a merged node."""
     ends = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
-    return checkpoint(edges.groupBy(*ends).agg(F.sum("weight").alias("weight")))
+    return edges.groupBy(*ends).agg(F.sum("weight").alias("weight"))
 
 
 def _move_to_root(rows: DataFrame, roots: DataFrame, column: str) -> DataFrame:
@@ -69,35 +79,9 @@ def _pick_smallest(edges: DataFrame) -> DataFrame:
     return between_two.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("next"))
 
 
-def _pick_by_modularity(edges: DataFrame, node_volumes: DataFrame) -> DataFrame:
-    """Each node's best merge, if it gains and the partner is stronger, which rules out cycles."""
-    directed = both_directions(edges)
-    strengths = checkpoint(
-        directed.groupBy(F.col("src").alias("id"))
-        .agg(F.sum("weight").alias("strength"))
-        .join(node_volumes, "id")
-    )
-    gain = F.col("weight") - F.col("src_strength") * F.col("dst_strength") / F.col("volume")
-    is_stronger = (F.col("dst_strength") > F.col("src_strength")) | (
-        (F.col("dst_strength") == F.col("src_strength")) & (F.xxhash64("dst") > F.xxhash64("src"))
-    )
-    # Ties go by a hash of the edge. Going by id would chain a whole uniform region together.
-    tie_break = F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst"))
-    merge = F.struct(gain, tie_break, F.col("dst"), is_stronger.alias("is_stronger"))
-    return (
-        directed.where(F.col("src") != F.col("dst"))
-        .join(strengths.toDF("src", "src_strength", "volume"), "src")
-        .join(strengths.drop("volume").toDF("dst", "dst_strength"), "dst")
-        .where(gain > 0)
-        .groupBy(F.col("src").alias("id"))
-        .agg(F.max(merge).alias("best"))
-        .where("best.is_stronger")
-        .select("id", F.col("best.dst").alias("next"))
-    )
-
-
 def _name_groups(members: DataFrame, name: str) -> DataFrame:
-    groups = members.groupBy("group").agg(
+    titles = members.select("lang", "title", "group")
+    groups = titles.groupBy("group").agg(
         F.min("title").alias(name), F.count("*").alias(f"{name}_size")
     )
-    return skew_join(members, groups, ["group"]).select("lang", "title", name, f"{name}_size")
+    return skew_join(titles, groups, ["group"]).select("lang", "title", name, f"{name}_size")

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from navflow.graph.structure import Graph, along_edges
 from navflow.operators.flows import counted
 from navflow.operators.pages import Snapshot
-from navflow.sources.scratch import checkpoint_measuring
+from navflow.sources.scratch import LoopState
 from navflow.sources.small_tables import broadcast_if_small
 
 DAMPING = 0.85
 TOLERANCE = 0.01
-STEPS_PER_CHECKPOINT = 6
+STEPS_PER_PASS = 6
 
 
 def pagerank(graph: Graph, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
@@ -32,7 +32,7 @@ def pagerank(graph: Graph, damping: float = DAMPING, tolerance: float = TOLERANC
     visited = graph.nodes.join(visits, "id")
     totals = broadcast_if_small(visited.groupBy("lang").agg(F.sum("visits").alias("all_visits")))
     score = (F.col("visits") / F.col("all_visits")).alias("score")
-    return visited.join(totals, "lang").select("lang", "id", "title", score)
+    return visited.join(totals, "lang").select(*graph.nodes.columns, score)
 
 
 def traffic_pagerank(releases: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def link_pagerank(snapshot: Snapshot, releases: DataFrame) -> DataFrame:
     )
     return (
         pagerank(Graph.of_links(snapshot))
-        .toDF("lang", "page_id", "page_title", "score")
+        .withColumnRenamed("title", "page_title")
         .join(traffic, ["lang", "page_title"], "left")
         .fillna(0, ["traffic"])
         .select("lang", "page_id", "page_title", "score", "traffic")
@@ -69,13 +69,14 @@ def _count_visits(graph: Graph, damping: float, max_shortfall: float) -> DataFra
         F.max(F.when(F.col("is_own"), visits)).alias("visits_before"),
     ]
     progress = F.array(F.max(1 - F.col("visits_before") / visits), F.max(length / visits))
+    stored = LoopState()
     with along_edges(graph.as_probabilities()) as send:
         n_steps, shortfall = 0, math.inf
         while shortfall > max_shortfall:
-            for _ in range(STEPS_PER_CHECKPOINT):
+            for _ in range(STEPS_PER_PASS):
                 state = send(state).groupBy(F.col("dst").alias("id")).agg(*next_state)
-            n_steps += STEPS_PER_CHECKPOINT
-            state, (growth, mean_length) = checkpoint_measuring(state, progress)
+            n_steps += STEPS_PER_PASS
+            state, (growth, mean_length) = stored.advance_measuring(state, progress)
             shortfall = _shortfall_bound(growth, mean_length, n_steps, n_nodes, damping)
     return state
 

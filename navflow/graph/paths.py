@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from navflow.graph.structure import Graph, along_edges
 from navflow.operators.pages import Snapshot
-from navflow.sources.scratch import checkpoint_measuring
+from navflow.sources.scratch import LoopState
 from navflow.vocabulary import FRONT_PAGE
 
-STEPS_PER_CHECKPOINT = 3
+STEPS_PER_PASS = 2
 
 
 def click_distance(snapshot: Snapshot, start: str = FRONT_PAGE) -> DataFrame:
@@ -18,21 +18,18 @@ def click_distance(snapshot: Snapshot, start: str = FRONT_PAGE) -> DataFrame:
     """
     graph = Graph.of_links(snapshot)
     reached = graph.nodes.where(F.col("title") == start).select("id", F.lit(0).alias("clicks"))
-    offer = F.when(F.col("is_own"), F.col("clicks")).otherwise(F.col("clicks") + 1)
-    with along_edges(graph) as send:
+    state = LoopState()
+    with along_edges(graph, to_self=False) as send:
         depth = deepest = 0
         while deepest == depth:
-            for _ in range(STEPS_PER_CHECKPOINT):
-                reached = (
-                    send(reached)
-                    .where(F.col("is_own") | (F.col("clicks") == depth))
-                    .groupBy(F.col("dst").alias("id"))
-                    .agg(F.min(offer).alias("clicks"))
-                )
+            for _ in range(STEPS_PER_PASS):
+                frontier = reached.where(F.col("clicks") == depth)
+                offers = send(frontier).select("dst", F.col("clicks") + 1)
+                reached = reached.union(offers).groupBy("id").agg(F.min("clicks").alias("clicks"))
                 depth += 1
-            reached, deepest = checkpoint_measuring(reached, F.max("clicks"))
+            reached, deepest = state.advance_measuring(reached, F.max("clicks"))
     return graph.nodes.join(reached, "id", "left").select(
-        "lang", F.col("id").alias("page_id"), F.col("title").alias("page_title"), "clicks"
+        "lang", "page_id", F.col("title").alias("page_title"), "clicks"
     )
 
 
@@ -40,8 +37,9 @@ def likeliest_paths(releases: DataFrame, start: str = FRONT_PAGE) -> DataFrame:
     """Every title that readers reach from ``start``, with its best route's ``probability``.
 
     ``via`` is the title before the end of that route. This is the Bellman-Ford method on
-    negative log probabilities, which do not underflow on long routes. A route is replaced only
-    by a strictly better one, so ``via`` never runs in a circle.
+    negative log probabilities, which do not underflow on long routes. Only the titles whose route
+    improved in the last step send along their edges. A route is replaced only by a strictly better
+    one, so ``via`` never runs in a circle.
     """
     graph = Graph.of_movement(releases)
     best = graph.nodes.where(F.col("title") == start).select(
@@ -50,24 +48,18 @@ def likeliest_paths(releases: DataFrame, start: str = FRONT_PAGE) -> DataFrame:
         F.lit(True).alias("is_new"),
         F.lit(None).cast("bigint").alias("via"),
     )
-    is_own = F.col("is_own")
-    offer = F.struct(
-        F.when(is_own, F.col("cost")).otherwise(F.col("cost") - F.ln("weight")).alias("cost"),
-        (~is_own).alias("is_new"),
-        F.when(is_own, F.col("via")).otherwise(F.col("src")).alias("via"),
-    )
-    with along_edges(graph.as_probabilities()) as send:
+    cheapest = F.min(F.struct("cost", "is_new", "via")).alias("route")
+    state = LoopState()
+    with along_edges(graph.as_probabilities(), to_self=False) as send:
         n_improved = 1
         while n_improved:
-            for _ in range(STEPS_PER_CHECKPOINT):
-                best = (
-                    send(best)
-                    .where(is_own | F.col("is_new"))
-                    .groupBy(F.col("dst").alias("id"))
-                    .agg(F.min(offer).alias("route"))
-                    .select("id", "route.*")
+            for _ in range(STEPS_PER_PASS):
+                offers = send(best.where("is_new")).select(
+                    "dst", F.col("cost") - F.ln("weight"), F.lit(True), "src"
                 )
-            best, n_improved = checkpoint_measuring(best, F.count_if("is_new"))
+                known = best.withColumn("is_new", F.lit(False))
+                best = known.union(offers).groupBy("id").agg(cheapest).select("id", "route.*")
+            best, n_improved = state.advance_measuring(best, F.count_if("is_new"))
     via_titles = graph.nodes.select(F.col("id").alias("via"), F.col("title").alias("via_title"))
     return (
         graph.nodes.join(best, "id")

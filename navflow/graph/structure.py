@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navflow.operators.flows import moves, sum_flows
-from navflow.operators.pages import Snapshot, articles
+from navflow.operators.pages import Snapshot, across_editions, articles
 from navflow.operators.skew import HotKeys, rows_per_shard, skew_join
 from navflow.session import shuffle_partitions
 from navflow.sources.scratch import cached, checkpoint, checkpoint_measuring
@@ -43,10 +43,11 @@ class Graph:
 
     @classmethod
     def of_links(cls, snapshot: Snapshot) -> Graph:
-        """All articles by page id, and the links between them with weight 1."""
-        nodes = articles(snapshot.pages).toDF("lang", "id", "title")
-        edges = snapshot.article_links().select("from_id", "to_id", F.lit(1.0))
-        return cls(nodes, checkpoint(edges.toDF("src", "dst", "weight")))
+        """All articles, also with their ``page_id``, and the links between them with weight 1."""
+        nodes = articles(snapshot.pages).toDF("lang", "page_id", "title")
+        ends = map(across_editions, ("from_id", "to_id"))
+        edges = snapshot.article_links().select(*ends, F.lit(1.0)).toDF("src", "dst", "weight")
+        return cls(nodes.withColumn("id", across_editions("page_id")), checkpoint(edges))
 
     def as_probabilities(self) -> Graph:
         """Divide each weight by the total that leaves its source."""
@@ -70,17 +71,18 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def along_edges(graph: Graph) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def along_edges(graph: Graph, to_self: bool = True) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that sends the state of nodes to their successors and to themselves.
 
     It takes one row per node ``id`` and gives one message per outgoing edge, with ``src``,
     ``dst``, ``weight`` and the state's columns. A node's message to itself has ``is_own`` set
     and weight 0, so grouping messages by ``dst`` gives the next state without another join.
+    Without ``to_self`` there are no such messages, which suits sending from a few nodes only.
 
-    The edges of hubs are spread over many tasks. Checkpoint the state before leaving the block.
+    The edges of hubs are spread over many tasks. Store the state before leaving the block.
     """
-    own = graph.nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"))
-    edges = graph.edges.unionByName(own.withColumn("weight", F.lit(0.0)))
+    own = graph.nodes.select("id", "id", F.lit(0.0)).toDF("src", "dst", "weight")
+    edges = graph.edges.unionByName(own) if to_self else graph.edges
     hubs = HotKeys.find(graph.edges, ["src"])
     with _in_place(hubs.spread(edges), hubs.join_keys) as placed:
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navflow.functions.labels import is_article
@@ -80,6 +80,15 @@ def editions(pages: DataFrame) -> DataFrame:
     return pages.select("lang").distinct()
 
 
+def across_editions(page_id: Column | str) -> Column:
+    """A page's id made distinct from those of other editions, which may use the same numbers.
+
+    It flips the bits that a hash of ``lang`` has set. Two editions whose ids are below 2**32 can
+    clash only if the upper halves of their hashes are equal.
+    """
+    return F.xxhash64("lang").bitwiseXOR(F.col(page_id) if isinstance(page_id, str) else page_id)
+
+
 def filter_main_namespace(pages: DataFrame) -> DataFrame:
     """Keep the pages of the main namespace, redirects included."""
     return pages.where(F.col("page_namespace") == MAIN_NAMESPACE)

@@ -4,6 +4,7 @@ import heapq
 import itertools
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,11 +15,14 @@ from navflow.graph.chains import resolve_redirect_chains
 from navflow.graph.groups import navigation_communities, navigation_components
 from navflow.graph.pagerank import link_pagerank, traffic_pagerank
 from navflow.graph.paths import click_distance, likeliest_paths
+from navflow.models.link_use import predict_link_use
 from navflow.operators.pages import Snapshot
 from navflow.operators.sql import ARTICLE_LINKS, ARTICLES, MOVE_FLOWS
+from navflow.sources import files
 from navflow.sources.inputs import Inputs
+from navflow.sources.scratch import LoopState, shared_folder
 from tests.odd_tables import odd_tables
-from tests.support import moves, rows, run_sql, site
+from tests.support import moves, rows, run_sql, site, stack
 
 
 @pytest.fixture(scope="module")
@@ -197,3 +201,63 @@ def test_communities_come_close_to_louvain(spark, larger_sample_dir):
     for lang, flows in flows_by_edition(larger_sample_dir).items():
         group_of = {title: group for edition, title, group, _ in found if edition == lang}
         assert modularity(flows, group_of) >= 0.9 * modularity(flows, louvain(flows))
+
+
+def test_communities_come_close_to_louvain_on_awkward_shapes(make_inputs):
+    rng = random.Random(0)
+    cells = [(x, y) for x in range(12) for y in range(12)]
+    shapes = {
+        "path": {(no, no + 1): 100 + no for no in range(199)},
+        "grid": {(a, b): 100 + no for no, a in enumerate(cells) for b in cells[no:] if math.dist(a, b) == 1},
+        "hubs": {(leaf % 8, leaf): 11 for leaf in range(8, 168)}
+        | {(a, b): 60 + a for a, b in itertools.combinations(range(8), 2)},
+        "dense": {
+            (a, b): 11
+            for a, b in itertools.combinations(range(120), 2)
+            if rng.random() < (0.6 if a % 2 == b % 2 else 0.25)
+        },
+    }
+    editions = {k: {(str(a), str(b)): n for (a, b), n in v.items()} for k, v in shapes.items()}
+    archive = [
+        row for lang, flows in editions.items() for pair, n in flows.items() for row in moves([(*pair, n)], lang=lang)
+    ]
+    found = rows(navigation_communities(make_inputs(past_releases=archive).releases))
+    for lang, flows in editions.items():
+        group_of = {title: group for edition, title, group, _ in found if edition == lang}
+        assert modularity(flows, group_of) >= 0.9 * modularity(flows, louvain(flows)), lang
+
+
+@pytest.mark.parametrize("search", [click_distance, likeliest_paths])
+def test_a_search_joins_only_its_frontier_and_frees_old_passes(
+    spark, make_inputs, monkeypatch, search
+):
+    titles = ["Front_Page", *"abcdefg"]
+    steps = list(itertools.pairwise(titles))
+    inputs = make_inputs(**site(titles, links=steps), past_releases=moves((*s, 11) for s in steps))
+    plans, n_folders, advance = [], [], LoopState.advance
+
+    def recording(state, table):
+        plans.append(table._jdf.queryExecution().optimizedPlan().toString())
+        stored = advance(state, table)
+        n_folders.append(len(files.list_names(spark, shared_folder(spark))))
+        return stored
+
+    monkeypatch.setattr(LoopState, "advance", recording)
+    search(Snapshot.from_dumps(inputs.dumps) if search is click_distance else inputs.releases)
+    assert len(n_folders) >= 3 and n_folders[-1] <= n_folders[0]
+    assert re.search(r"Filter .*(clicks|is_new)", plans[-1])
+    assert not re.search(r"Join .*(clicks|is_new)", plans[-1])
+
+
+def test_editions_may_use_the_same_page_ids(make_inputs):
+    english = site(["Front_Page", "Ash", "Oak"], {"Tree": "Ash"}, [("Front_Page", "Tree")])
+    persian = site(["Front_Page", "Sarv", "Bid"], {"Old": "Bid"}, [("Front_Page", "Bid")], "fa")
+    inputs = make_inputs(**stack(english, persian))
+    snapshot = Snapshot.from_dumps(inputs.dumps)
+    assert [row[-1] for row in rows(click_distance(snapshot))] == [0, 1, None, 0, None, 1]
+    assert rows(resolve_redirect_chains(inputs.redirects, inputs.pages)) == [
+        ("en", 4, "resolved", 2, "Ash", 1),
+        ("fa", 4, "resolved", 3, "Bid", 1),
+    ]
+    links = rows(predict_link_use(inputs.releases, snapshot))
+    assert [row[:3] for row in links] == [("en", 1, 2), ("fa", 1, 3)]
