@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navflow.functions.aggregates import total, total_if
+from navflow.functions.dates import FILED_MONTH
 from navflow.operators.pages import Snapshot
 from navflow.operators.pairs import apply_min_count
 from navflow.plans.transitions import Lookups, type_transitions
@@ -32,18 +33,18 @@ MAX_FLATNESS_PER_DAY = 3.0
 # A surge has at least this many times the requests expected in its hour.
 SURGE_FACTOR = 10
 
-_ARTICLE = ["lang", "curr_id"]
+_ARTICLE = ["lang", *FILED_MONTH, "curr_id"]
 _PAIR = [*_ARTICLE, "prev", "curr"]
 
 
 def flag_automated_traffic(
     views: DataFrame, snapshot: Snapshot, min_count: int = DEFAULT_MIN_COUNT
 ) -> DataFrame:
-    """The transitions that ``views`` would publish, each with the evidence of automation.
+    """The transitions of every filed month of ``views``, each with the evidence of automation.
 
     Returns:
-        The transition, the log odds for each sign, ``n_suspect`` (the requests that the raised
-        signs put in doubt), the signs as ``reasons``, and ``flagged``.
+        The month and transition, the log odds for each sign, ``n_suspect`` (the requests that the
+        raised signs put in doubt), the signs as ``reasons``, and ``flagged``.
     """
     lookups = Lookups.of(snapshot)
     hours = checkpoint(_hourly_pairs(views, lookups))
@@ -65,6 +66,7 @@ def _hourly_pairs(views: DataFrame, lookups: Lookups) -> DataFrame:
     return (
         views.select(
             "lang",
+            *FILED_MONTH,
             "prev",
             "curr",
             hour_start.alias("served"),
@@ -72,7 +74,7 @@ def _hourly_pairs(views: DataFrame, lookups: Lookups) -> DataFrame:
             F.call_function("shiftleft", one, F.minute("ts")).alias("minutes"),
             F.call_function("shiftleft", one, F.second("ts")).alias("seconds"),
         )
-        .groupBy("lang", "prev", "curr", "served")
+        .groupBy("lang", *FILED_MONTH, "prev", "curr", "served")
         .agg(*combined)
         .join(lookups.targets, ["lang", "curr"])
         .withColumn("curr", F.col("target"))
@@ -153,6 +155,7 @@ def _judge(evidence: DataFrame) -> DataFrame:
     doubts_all = F.greatest("clockwork", "sleepless") > MIN_EVIDENCE
     return evidence.select(
         "lang",
+        *FILED_MONTH,
         "prev",
         "curr",
         "type",

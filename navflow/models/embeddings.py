@@ -1,25 +1,39 @@
-"""Article vectors from reader movement.
+"""Article vectors from reader movement, by orthogonal iteration on the graph.
 
-Random vectors are smoothed over the graph a few times, as in Chen et al., "Fast and Accurate
-Network Embeddings via Very Sparse Random Projection" (CIKM 2019). That is a random projection of
-each article's short-walk neighbourhood. There is no model to hold in one place, and each step is
-one pass over the edges.
+Random vectors are averaged with their neighbours', which pulls joined titles together. After every
+few steps each edition's vectors are centred and whitened, which pushes all titles apart again. The
+last axis holds how well connected a title is. That brings a hub close to each of its neighbours
+without bringing those close to each other. No model is held in one place, and each step is one pass
+over the edges.
 """
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from navflow.arguments import ArgumentError
 from navflow.graph.structure import Graph, along_edges, both_directions
-from navflow.sources.scratch import checkpoint
+from navflow.sources.scratch import LoopState, materialize
+from navflow.sources.small_tables import small_table
+
+STEPS_PER_PASS = 3
+
+# The last axis of a title with the mean number of neighbours; the others together have length 1.
+POPULARITY_WEIGHT = 1.5
+
+# Each edition's whitening matrix goes to every executor.
+MAX_EDITIONS = 10_000
 
 
 def article_embeddings(
-    releases: DataFrame, dimensions: int = 16, steps: int = 4, seed: int = 0
+    releases: DataFrame, dimensions: int = 16, passes: int = 4, seed: int = 0
 ) -> DataFrame:
     """A unit vector for each title, such that titles which are read together lie close."""
     graph = Graph.of_movement(releases)
     neighbours = both_directions(graph.edges.withColumn("weight", F.lit(1.0))).distinct()
-    axes = [f"x{axis}" for axis in range(dimensions)]
+    axes = [f"x{axis}" for axis in range(dimensions - 1)]
     vectors = graph.nodes.select("id", *[_random(axis, seed).alias(axis) for axis in axes])
 
     # A node's message to itself has weight 0, so the weights add up to its neighbours.
@@ -28,20 +42,65 @@ def article_embeddings(
         (F.sum((1 - weight) * x) + F.sum(weight * x) / n_neighbours).alias(axis)
         for axis, x in zip(axes, map(F.col, axes), strict=True)
     ]
-    with along_edges(Graph(graph.nodes, checkpoint(neighbours))) as send:
-        for _ in range(steps):
-            vectors = (
-                send(vectors)
-                .groupBy(F.col("dst").alias("id"))
-                .agg(n_neighbours.cast("bigint").alias("n_neighbours"), *smoothed)
-            )
-        length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in axes))
-        vectors = checkpoint(vectors.withColumn("length", length))
+    state = LoopState()
+    with along_edges(Graph(graph.nodes, materialize(neighbours))) as send:
+        for _ in range(passes):
+            for _ in range(STEPS_PER_PASS):
+                vectors = (
+                    send(vectors)
+                    .groupBy(F.col("dst").alias("id"))
+                    .agg(n_neighbours.cast("bigint").alias("n_neighbours"), *smoothed)
+                )
+            stored = state.advance(_unit(vectors, axes).join(graph.nodes, "id"))
+            vectors = _unit(_whiten(stored, axes), axes)
 
-    embedding = F.array(*[F.col(axis) / F.col("length") for axis in axes]).alias("embedding")
-    return graph.nodes.join(vectors, "id").select("lang", "title", "n_neighbours", embedding)
+    popularity = POPULARITY_WEIGHT * F.sqrt(F.col("n_neighbours") / F.col("mean_neighbours"))
+    all_axes = [*axes, "popularity"]
+    return _unit(vectors.withColumn("popularity", popularity), all_axes).select(
+        "lang", "title", "n_neighbours", F.array(*all_axes).alias("embedding")
+    )
 
 
 def _random(axis: str, seed: int) -> Column:
     """A number between -1 and 1 that depends only on the title, so that reruns agree."""
     return F.xxhash64("title", F.lit(axis), F.lit(seed)) / float(2**63)
+
+
+def _unit(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Scale the vectors to length 1; a zero vector stays zero."""
+    squares = " + ".join(f"{axis} * {axis}" for axis in axes)
+    return (
+        vectors.withColumn("length", F.expr(f"sqrt({squares}) + 1e-300"))
+        .withColumns({axis: F.col(axis) / F.col("length") for axis in axes})
+        .drop("length")
+    )
+
+
+def _whiten(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Give each edition's vectors mean 0 and one spread in all directions; add ``mean_neighbours``."""
+    n = len(axes)
+    products = ", ".join(f"avg({min(a, b)} * {max(a, b)})" for a in axes for b in axes)
+    moments = (
+        vectors.groupBy("lang")
+        .agg(F.avg("n_neighbours"), F.array(*map(F.avg, axes)), F.expr(f"array({products})"))
+        .head(MAX_EDITIONS + 1)
+    )
+    if len(moments) > MAX_EDITIONS:
+        raise ArgumentError(f"embeddings are made for {MAX_EDITIONS} editions at most")
+    maps = small_table(
+        vectors.sparkSession,
+        [(lang, mean_neighbours, *_whitening(*rest)) for lang, mean_neighbours, *rest in moments],
+        "lang string, mean_neighbours double, matrix array<double>, shift array<double>",
+    )
+    rows = (" + ".join(f"matrix[{i * n + j}] * {axes[j]}" for j in range(n)) for i in range(n))
+    mapped = {axes[i]: F.expr(f"{row} - shift[{i}]") for i, row in enumerate(rows)}
+    return vectors.join(F.broadcast(maps), "lang").withColumns(mapped).drop("matrix", "shift")
+
+
+def _whitening(mean: list[float], products: list[float]) -> tuple[list[float], list[float]]:
+    """The inverse square root of the covariance, and what it makes of the mean."""
+    covariance = np.reshape(products, (len(mean), -1)) - np.outer(mean, mean)
+    variances, directions = np.linalg.eigh(covariance)
+    # The floor keeps a direction in which nothing varies from being filled with rounding errors.
+    matrix = directions / np.sqrt(np.maximum(variances, 1e-9)) @ directions.T
+    return matrix.ravel().tolist(), (matrix @ mean).tolist()

@@ -1,7 +1,7 @@
 """Forecasting each pair's count in an edition's latest release from the releases before it."""
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navflow.functions.labels import is_source
@@ -10,19 +10,13 @@ from navflow.operators.flows import RELEASE, arrivals, release_calendar
 from navflow.sources.scratch import checkpoint_measuring
 from navflow.vocabulary import DEFAULT_MIN_COUNT
 
-# The releases before a pair's base month that its features look at.
-HISTORY_MONTHS = 3
-
-# The month-to-month steps before the target that the model learns from.
-TRAINING_STEPS = 3
-
 _PAIR = ("lang", "prev", "curr")
 
 
 def forecast_pair_traffic(releases: DataFrame, floor: int = DEFAULT_MIN_COUNT) -> DataFrame:
     """Forecast the latest count of every pair in the release before the latest.
 
-    The model is a linear regression on log counts, fitted on earlier month-to-month steps only.
+    The model is a linear regression on log counts, fitted on every earlier month-to-month step.
     It mostly learns how fast a peak falls back to the pair's usual level. A pair that is absent
     from a release had at most ``floor`` requests, and counts as having had that many.
 
@@ -54,29 +48,25 @@ def forecast_pair_traffic(releases: DataFrame, floor: int = DEFAULT_MIN_COUNT) -
 
 
 def _steps(releases: DataFrame, floor: int) -> DataFrame:
-    """One row per pair and recent base month that has it, with the month after and those before."""
-    ages = range(2 + TRAINING_STEPS + HISTORY_MONTHS)
-    by_age = (
+    """One row per pair and base month that has it, with the month after and all those before."""
+    in_time = Window.partitionBy(*_PAIR).orderBy("n_earlier")
+    history = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    n, n_months = F.col("n_before"), F.greatest("n_earlier", F.lit(1))
+    is_in_next = F.lead("n_earlier").over(in_time) == F.col("n_earlier") + 1
+    return (
         arrivals(releases)
         .join(release_calendar(releases), [*RELEASE])
-        .groupBy(*_PAIR, (F.col("age") + F.col("n_earlier")).alias("oldest_age"))
-        .agg(*[F.sum(F.when(F.col("age") == age, F.col("n"))).alias(f"n_{age}") for age in ages])
-    )
-    steps = [_step(base_age, floor) for base_age in range(1, 2 + TRAINING_STEPS)]
-    return by_age.select(*_PAIR, F.inline(F.array(*steps))).dropna(subset="n_before")
-
-
-def _step(base_age: int, floor: int) -> Column:
-    history = [F.col(f"n_{base_age + back}") for back in range(1, HISTORY_MONTHS + 1)]
-    n_months = F.least(F.col("oldest_age") - base_age, F.lit(HISTORY_MONTHS))
-    divisor = F.greatest(n_months, F.lit(1))
-    return F.struct(
-        F.lit(base_age).alias("base_age"),
-        F.col(f"n_{base_age}").alias("n_before"),
-        F.col(f"n_{base_age - 1}").alias("n_actual"),
-        (n_months > 0).alias("has_history"),
-        (sum(_level(n, floor) for n in history) / divisor).alias("usual_level"),
-        (sum(n.isNotNull().cast("int") for n in history) / divisor).alias("presence"),
+        .groupBy(*_PAIR, "n_earlier", F.col("age").alias("base_age"))
+        .agg(F.sum("n").alias("n_before"))
+        .withColumns(
+            {
+                "n_actual": F.when(is_in_next, F.lead(n).over(in_time)),
+                "has_history": F.col("n_earlier") > 0,
+                "usual_level": F.nvl(F.sum(_level(n, floor)).over(history), F.lit(0)) / n_months,
+                "presence": F.count(n).over(history) / n_months,
+            }
+        )
+        .where(F.col("base_age") > 0)
     )
 
 

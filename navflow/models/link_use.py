@@ -35,7 +35,8 @@ def predict_link_use(releases: DataFrame, snapshot: Snapshot) -> DataFrame:
     traits = checkpoint(_article_traits(links, archive))
     examples = links.drop("prev", "curr")
     for end in ("from", "to"):
-        examples = examples.join(traits.toDF(*[f"{end}_{c}" for c in traits.columns]), f"{end}_id")
+        of_end = traits.withColumnsRenamed({name: f"{end}_{name}" for name in ("id", *_TRAITS)})
+        examples = examples.join(of_end, ["lang", f"{end}_id"])
     training_rate = F.avg(F.when(~F.col("held_out"), F.col("used").cast("double")))
     examples, rate = checkpoint_measuring(examples, training_rate)
 
@@ -57,7 +58,7 @@ def _article_traits(links: DataFrame, archive: DataFrame) -> DataFrame:
         .agg(F.count_if("out").alias("links_out"), F.count_if(~F.col("out")).alias("links_in"))
         .join(from_outside, ["lang", "title"], "left")
         .fillna(0, list(_TRAITS))
-        .select("id", *[F.log1p(name).alias(name) for name in _TRAITS])
+        .select("lang", "id", *[F.log1p(name).alias(name) for name in _TRAITS])
     )
 
 

@@ -5,9 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from navflow.models import automation, embeddings, forecast, link_use, next_article, source_profiles
 from navflow.operators.pages import Snapshot
 from navflow.operators.pageviews import page_views
-from navflow.plans.queries import JANUARY
 from navflow.sources.inputs import Inputs
-from navflow.sources.request_log import scan_requests
 
 
 def next_article_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +40,7 @@ def article_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_automated_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every edition's transitions of January 2017, flagged where they are timed like a machine."""
+    """Every edition's transitions of each month, flagged where they are timed like a machine."""
     inputs = Inputs(spark, data_dir)
-    views = page_views(scan_requests(inputs.requests, *JANUARY))
+    views = page_views(inputs.requests)
     return automation.flag_automated_traffic(views, Snapshot.from_dumps(inputs.dumps))

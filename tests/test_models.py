@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from navflow.models import queries
 from navflow.models.automation import flag_automated_traffic
 from navflow.models.embeddings import article_embeddings
 from navflow.models.forecast import forecast_pair_traffic
@@ -35,6 +36,12 @@ def odd(make_inputs):
     return make_inputs(**odd_tables())
 
 
+@pytest.fixture(scope="module")
+def three_hubs(make_inputs):
+    edges = [(f"Hub_{hub}", f"Title_{no}", 11) for hub in range(3) for no in range(200)]
+    return make_inputs(past_releases=moves(edges))
+
+
 def area_under_curve(positives, negatives):
     ranks = pd.Series([*positives, *negatives]).rank()
     n = len(positives)
@@ -140,6 +147,19 @@ def test_with_nothing_to_learn_from_the_forecast_is_last_month(make_inputs):
     assert_same_rows(found, [("en", "A", "B", 40, 70, 40.0), ("en", "A", "C", 3, None, 10.0)])
 
 
+def test_the_oldest_of_many_releases_moves_the_forecast(make_inputs):
+    rng = random.Random(0)
+    archive = [
+        row
+        for month in range(1, 13)
+        for row in moves([("A", f"B{no}", rng.randrange(11, 99)) for no in range(30)], f"2016-{month:02}")
+    ]
+    releases = make_inputs(past_releases=archive).releases
+    n = F.when(F.col("release_month") == "2016-01", 1000 * F.col("n")).otherwise(F.col("n"))
+    usual, changed = (rows(forecast_pair_traffic(r)) for r in (releases, releases.withColumn("n", n)))
+    assert [row[5] for row in changed] != pytest.approx([row[5] for row in usual], rel=1e-3)
+
+
 def test_clusters_are_tight_and_settled(sample):
     found = cluster_source_profiles(sample.releases).collect()
     points, labels = np.array([r.shares for r in found]), np.array([r.cluster for r in found])
@@ -157,7 +177,7 @@ def test_profile_shares_follow_the_order_of_the_sources(make_inputs):
     assert row.shares == pytest.approx([n / 21 for n in range(1, 7)])
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd"])
+@pytest.mark.parametrize("tables", ["sample", "odd", "three_hubs"])
 def test_embeddings_are_unit_vectors_and_close_for_neighbours(request, tables):
     inputs = request.getfixturevalue(tables)
     neighbours = defaultdict(set)
@@ -218,3 +238,15 @@ def test_robots_are_flagged_and_readers_and_news_are_not(make_inputs):
         ("other-empty", "Flood"): "lone_surge",
     }
     assert flagged["other-empty", "Flood"].n_suspect == pytest.approx(700, abs=5)
+
+
+def test_every_filed_month_is_judged_on_its_own(make_inputs):
+    # Made-up traffic: a scheduled job in December, and a few readers in January.
+    robot = [datetime(2016, 12, 1) + timedelta(hours=7 * no) for no in range(40)]
+    readers = [datetime(2017, 1, 1) + timedelta(seconds=90_007 * no) for no in range(15)]
+    inputs = make_inputs(**site(["Ash"]), webrequest=[request("Ash", ts=t) for t in robot + readers])
+    judged = queries.flag_automated_traffic(inputs.spark, inputs.folder)
+    assert rows(judged.select("year", "month", "n", "flagged")) == [
+        (2016, 12, 40, True),
+        (2017, 1, 15, False),
+    ]
