@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navflow.graph.chains import follow_chains
-from navflow.sources.scratch import materialize, materialize_measuring
+from navflow.sources.scratch import LoopState, scratch_scope
 
 
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -15,16 +15,19 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     the logarithm of a component's size. A hub's links are combined before they are shuffled, and
     every join is one that adaptive execution can split.
     """
-    while True:
-        ends = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
-        between_two = links.where(F.col("src") != F.col("dst")).select(*ends).distinct()
-        links, n_links = materialize_measuring(between_two, F.count("*"))
-        if not n_links:
-            return materialize(nodes)
-        pointers = links.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("next"))
-        roots = follow_chains(pointers).select("id", "end")
-        nodes = _to_root(nodes, roots, "component")
-        links = _to_root(_to_root(links, roots, "src"), roots, "dst")
+    ends = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
+    result = LoopState()
+    with scratch_scope():
+        remaining = LoopState()
+        while True:
+            between_two = links.where(F.col("src") != F.col("dst")).select(*ends).distinct()
+            links, n_links = remaining.advance_measuring(between_two, F.count("*"))
+            if not n_links:
+                return result.advance(nodes)
+            pointers = links.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("next"))
+            roots = follow_chains(pointers).select("id", "end")
+            nodes = _to_root(nodes, roots, "component")
+            links = _to_root(_to_root(links, roots, "src"), roots, "dst")
 
 
 def _to_root(rows: DataFrame, roots: DataFrame, column: str) -> DataFrame:

@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navflow.arguments import ArgumentError
+from navflow.functions.aggregates import total
 from navflow.llm.columns import row_key, take_rows
 from navflow.llm.components import with_components
+from navflow.llm.pairs import with_both_sides
 from navflow.llm.shingles import shingle_sets
 from navflow.llm.similarity import Threshold
-from navflow.operators.skew import HotKeys, grid_join, skew_join
+from navflow.operators.skew import grid_join, skew_join
 from navflow.sources.scratch import materialize, materialize_measuring
 
 # Leaders are tried again while the full join would make more pairs than this per prefix shingle.
@@ -107,11 +109,13 @@ class _GroupJoin:
     Attributes:
         rows: One row per document, as :func:`shingle_sets` gives them.
         sets: One row per distinct set that may have a link, with its ``first`` document.
+        n_postings: The shingles in all their prefixes.
         threshold: What counts as similar.
     """
 
     rows: DataFrame
     sets: DataFrame
+    n_postings: int
     threshold: Threshold
 
     @classmethod
@@ -128,7 +132,7 @@ class _GroupJoin:
             .agg(F.min(nulls_last).alias("first"), *alike)
             .withColumn("n_shared", F.size("shared").cast("long"))
         )
-        return cls(rows, materialize(sets), threshold)
+        return cls(rows, *materialize_measuring(sets, total(F.size("prefix"))), threshold)
 
     def all_links(self) -> DataFrame:
         """Every similar pair of sets."""
@@ -144,10 +148,9 @@ class _GroupJoin:
         members = self._members(F.col("set_id"))
         members = with_components(members, self._verify(_from_members(led, groups)))
 
-        n_postings = members.agg(F.sum(F.size("prefix"))).first()[0] or 0
         postings, n_pairs = _open_postings(members)
         for attempt in count():
-            if n_pairs <= PAIRS_PER_POSTING * n_postings:
+            if n_pairs <= PAIRS_PER_POSTING * self.n_postings:
                 break
             led = self._to_leaders(postings, F.xxhash64(F.lit(attempt), "head"))
             merged = self._merge(members, _from_members(led, members))
@@ -211,12 +214,7 @@ class _GroupJoin:
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
         """The pairs of sets (``src``, ``dst``) that are similar, with their ``similarity``."""
-        pairs = filled = materialize(candidates)
-        sets = self.sets.select("set_id", "size", "shared")
-        for side in ("dst", "src"):
-            hot = HotKeys.find(pairs, [side])
-            lookup = hot.copy(sets.toDF(side, f"{side}_size", f"{side}_shared"))
-            filled = hot.spread(filled).join(lookup, hot.join_keys).drop(hot.salt)
+        filled = with_both_sides(candidates, self.sets.select("set_id", "size", "shared"))
         overlap, sizes = F.col("overlap"), (F.col("src_size"), F.col("dst_size"))
         return (
             filled.withColumn(
@@ -296,5 +294,4 @@ def _open_postings(members: DataFrame) -> tuple[DataFrame, float]:
     is_outside = F.col("component") != F.col("largest.component")
     marked = skew_join(postings, lists, ["shingle"]).withColumn("is_outside", is_outside)
     pairs = F.when(F.col("is_outside"), F.col("n_sets").cast("double") * F.col("length"))
-    stored, n_pairs = materialize_measuring(marked.drop("largest"), F.sum(pairs))
-    return stored, n_pairs or 0
+    return materialize_measuring(marked.drop("largest"), total(pairs))

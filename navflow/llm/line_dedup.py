@@ -35,9 +35,10 @@ from navflow.llm.line_postings import (
     rarity_classes,
     scan,
 )
+from navflow.llm.pairs import with_both_sides
 from navflow.llm.similarity import Threshold
 from navflow.llm.words import flatten_terminated, hash_words
-from navflow.operators.skew import HotKeys, rows_per_shard
+from navflow.operators.skew import rows_per_shard
 from navflow.sources.scratch import materialize, materialize_measuring
 
 
@@ -76,7 +77,7 @@ def remove_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     undecided, n_undecided = materialize_measuring(undecided.select("place"), F.count("*"))
     if n_undecided:
         lines = _index(suspects.select("place", "text"), rarity, threshold).drop("digest")
-        pairs = materialize(_all_candidates(lines, undecided, threshold))
+        pairs = _all_candidates(lines, undecided, threshold)
         matched = matched.union(_matched(pairs, suspects, threshold))
     return _keep_lines(docs, firsts.select("place").join(matched, "place", "anti"))
 
@@ -221,11 +222,7 @@ def _matched(pairs: DataFrame, lines: DataFrame, threshold: Threshold) -> DataFr
         verdicts = [threshold.is_reached(len(a & b), len(a), len(b)) for a, b in zip(*sets)]
         return pa.array(verdicts, pa.bool_())
 
-    filled = pairs
-    for side in ("other", "place"):
-        hot = HotKeys.find(pairs, [side])
-        lookup = hot.copy(lines.select("place", "text").toDF(side, f"{side}_text"))
-        filled = hot.spread(filled).join(lookup, hot.join_keys).drop(hot.salt)
+    filled = with_both_sides(pairs, lines.select("place", "text"))
     return materialize(filled.where(are_similar("place_text", "other_text")).select("place"))
 
 
