@@ -68,7 +68,7 @@ def documents(spark, records):
 
 
 def with_clashing_columns(table):
-    extras = [f"'extra' AS `{name}`" for name in CLASHING_NAMES]
+    extras = [f"'extra' AS `{name}`" for name in CLASHING_NAMES if name not in table.columns]
     return table.selectExpr("*", *extras, "map('a', 1) AS tags")
 
 
