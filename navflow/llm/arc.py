@@ -41,16 +41,16 @@ _MAX_HEADER_BYTES = 1 << 20
 
 
 def parse_arc(archives: DataFrame) -> DataFrame:
-    """The records of plain or gzipped ARC files, given as ``path`` and ``content``, in WARC's terms.
+    """WARC records for plain or gzipped ARC files, given as ``path`` and ``content``.
 
     The version block becomes a ``warcinfo`` record, HTTP and DNS answers become ``response``, and
     all else ``resource``. A record's id is a name-based UUID of its file's name, its offset and its
     bytes. One that is shorter than declared is marked ``truncated``.
 
     No byte is dropped: a stretch without a valid header line becomes a ``metadata`` record, and
-    reading resumes at the next such line. Where compressed data breaks off, a truncated ``metadata``
-    record ends the file. A null or empty file has no records, a repeated one gives its records
-    again, and other columns are ignored.
+    reading resumes at the next such line. Where compressed data breaks off, a truncated
+    ``metadata`` record ends the file. A null or empty file has no records, a repeated one gives its
+    records again, and other columns are ignored.
     """
     return parse_archives(archives, _parse, RECORDS)
 

@@ -70,11 +70,11 @@ def find_near_duplicate_vectors(
     found = materialize(_compare_in_tiles(points, min_cosine))
     links = found.select(F.col("point").alias("src"), F.col("root").alias("dst"))
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1
-    members = with_components(
-        points.join(found.groupBy("point").agg(F.sum("n_links").alias("n_links")), "point", "left")
-        .select("fingerprint", "first_id", n_links.alias("n_links"), F.col("point").alias("component")),
-        links,
+    degrees = found.groupBy("point").agg(F.sum("n_links").alias("n_links"))
+    nodes = points.join(degrees, "point", "left").select(
+        "fingerprint", "first_id", n_links.alias("n_links"), F.col("point").alias("component")
     )
+    members = with_components(nodes, links)
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     verdicts = skew_join(members, names, ["component"])
     alone = rows.where(~_is_usable()).select("vec_id", F.lit(0), "vec_id")
@@ -147,7 +147,8 @@ def _compare_in_tiles(points: DataFrame, min_cosine: float) -> DataFrame:
         skew_join(entries, buckets, _BUCKET)
         .withColumn("slice", F.pmod(F.xxhash64("point"), F.col("n_slices")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
-        .withColumns({"low_slice": F.least("slice", "other"), "high_slice": F.greatest("slice", "other")})
+        .withColumn("low_slice", F.least("slice", "other"))
+        .withColumn("high_slice", F.greatest("slice", "other"))
         .join(points.select("point", "embedding", "signatures", "n_copies"), "point")
         .drop("n_slices", "other")
         .repartition(shuffle_partitions(spark), *tile)

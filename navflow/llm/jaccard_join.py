@@ -96,7 +96,8 @@ def similar_pairs(
     rows = join.rows.select("row_key.doc_id", "set_id")
     alone = rows.where(F.col("set_id").isNull()).select("doc_id", "doc_id")
     linkable = skew_join(rows.where(F.col("set_id").isNotNull()), firsts, ["set_id"])
-    return pairs, linkable.select("doc_id", F.col("first_id").alias("representative_id")).union(alone)
+    membership = linkable.select("doc_id", "first_id").union(alone)
+    return pairs, membership.toDF("doc_id", "representative_id")
 
 
 @dataclass(frozen=True)
@@ -258,7 +259,7 @@ def _units(members: DataFrame) -> DataFrame:
 
 
 def _postings(members: DataFrame) -> DataFrame:
-    """A row per unit and prefix ``shingle``; ``rest`` counts the set's shingles from that one on."""
+    """A row per unit and prefix ``shingle``; ``rest`` counts the shingles from that one on."""
     return (
         _units(members)
         .select("*", F.posexplode("prefix").alias("place", "shingle"))

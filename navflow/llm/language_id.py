@@ -179,9 +179,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
-    """The rows, unchanged, to which :func:`identify_languages` gives a language and such a score."""
+    """The rows, unchanged, that :func:`identify_languages` gives a language and such a score."""
     prediction = model.predict(docs.sparkSession, F.col("text"))
-    return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
+    has_language = prediction["lang_pred"] != UNDETERMINED
+    return docs.where(has_language & (prediction["score"] >= min_score))
 
 
 def _estimate(counts: np.ndarray, smoothing: float) -> tuple[np.ndarray, np.ndarray]:

@@ -62,8 +62,9 @@ class Lattice:
         is_unknown = (data & 0xC0 != 0x80) & (data != SEPARATOR[0])
         is_unknown[starts] = False
         unknown = np.flatnonzero(is_unknown)
-        n_continuations = np.searchsorted([0xC0, 0xE0, 0xF0], data[unknown], "right")
-        edges = np.concatenate([starts << 32 | pieces, unknown << 32 | len(counts) + n_continuations])
+        # The vocabulary is followed by four stand-ins, for characters of one to four bytes.
+        stand_ins = len(counts) + np.searchsorted([0xC0, 0xE0, 0xF0], data[unknown], "right")
+        edges = np.concatenate([starts << 32 | pieces, unknown << 32 | stand_ins])
         edges.sort()
         starts, pieces = edges >> 32, edges & 0xFFFFFFFF
         return starts, starts + self._lengths.take(pieces), self._ids.take(pieces)
@@ -83,7 +84,8 @@ class Lattice:
             offers = self._weigh(came_by.take(start), piece) + (totals.take(start) if first else 0)
             better = np.flatnonzero(offers > totals.take(stop))
             stop = stop[better]
-            totals[stop], came_from[stop], came_by[stop] = offers[better], start[better], piece[better]
+            totals[stop] = offers[better]
+            came_from[stop], came_by[stop] = start[better], piece[better]
         return came_from, came_by
 
 

@@ -56,7 +56,8 @@ class PieceModel:
         """
         fields = list(_fields(content))
         entries = [dict(_fields(value)) for number, value in fields if number == _PIECE]
-        trainer, normalizer = (dict(_fields(dict(fields).get(n, b""))) for n in (_TRAINER, _NORMALIZER))
+        trainer = dict(_fields(dict(fields).get(_TRAINER, b"")))
+        normalizer = dict(_fields(dict(fields).get(_NORMALIZER, b"")))
         model = cls(
             pieces=[entry[_PIECE_TEXT].decode().replace(WORD_START, " ") for entry in entries],
             scores=np.array([entry.get(_PIECE_SCORE, 0.0) for entry in entries]),
@@ -90,11 +91,13 @@ class PieceModel:
 
     def byte_ids(self) -> dict[int, int]:
         """The id of each byte, written like ``<0x0A>``; empty if the model has no byte fallback."""
-        return {int(self.pieces[i][1:-1], 16): i for i in np.flatnonzero(self.kinds == BYTE).tolist()}
+        ids = np.flatnonzero(self.kinds == BYTE).tolist()
+        return {int(self.pieces[i][1:-1], 16): i for i in ids}
 
     def surfaces(self) -> list[bytes]:
         """What each id decodes to."""
-        surfaces = [p.encode() * (kind == NORMAL) for p, kind in zip(self.pieces, self.kinds.tolist())]
+        entries = zip(self.pieces, self.kinds, strict=True)
+        surfaces = [piece.encode() if kind == NORMAL else b"" for piece, kind in entries]
         surfaces[self.unknown_id] = self.unknown_surface
         for byte, piece in self.byte_ids().items():
             surfaces[piece] = bytes([byte])
@@ -109,7 +112,8 @@ def merge_tables(model: PieceModel) -> dict[str, np.ndarray]:
     steps = [(model.unknown_id, model.unknown_id, -np.inf)]
     for piece, number in ids.items():
         first_steps[number] = len(steps)
-        steps += [(ids[a], ids[b], priority) for a, b, priority in _merges_within(piece, priorities)]
+        for leftmost, rightmost, priority in _merges_within(piece, priorities):
+            steps.append((ids[leftmost], ids[rightmost], priority))
         is_built[number] = steps[-1][0] == number
     merges = sorted(
         (ids[piece[:cut]] * n_ids + ids[piece[cut:]], priority)
@@ -172,7 +176,8 @@ class Neighbours:
         while len(pair):
             border = self.rightmost[left] * n_ids + self.leftmost[right]
             merge = np.searchsorted(self.merge_pairs, border)
-            across = np.where(self.merge_pairs[merge] == border, self.merge_priorities[merge], -np.inf)
+            can_merge = self.merge_pairs[merge] == border
+            across = np.where(can_merge, self.merge_priorities[merge], -np.inf)
             in_left, in_right = self.step_priorities[left], self.step_priorities[right]
             # Of merges with equal priority, the leftmost comes first.
             crosses = (across > in_left) & (across >= in_right)

@@ -54,7 +54,7 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that have 80% of their words in common with an earlier one."""
+    """Each document without the lines that share 80% of their words with an earlier one."""
     return remove_similar_lines(_documents(spark, data_dir).select("doc_id", "text"))
 
 

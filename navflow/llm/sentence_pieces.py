@@ -131,7 +131,8 @@ class _Encoder:
 
         parts = text_portions(words.dictionary, _BYTES_PER_INDEX)
         encoded = [self._encode_words(words.dictionary[part]) for part in parts]
-        by_word = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks().take(words.indices)
+        by_distinct_word = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
+        by_word = by_distinct_word.take(words.indices)
         id_offsets = by_word.offsets.take(np.searchsorted(word_offsets, offsets))
         return pa.ListArray.from_arrays(id_offsets, by_word.values, mask=texts.is_null())
 
@@ -154,10 +155,12 @@ class _Encoder:
         is_unknown = ids == self._model.unknown_id
         if len(self._byte_ids):
             n_ids = np.where(is_unknown, stops - starts, 1)
-            starts, ids, is_unknown = ranges(starts, n_ids), ids.repeat(n_ids), is_unknown.repeat(n_ids)
-            ids[is_unknown] = self._byte_ids[data[starts[is_unknown]]]
+            starts, ids = ranges(starts, n_ids), ids.repeat(n_ids)
+            is_byte = is_unknown.repeat(n_ids)
+            ids[is_byte] = self._byte_ids[data[starts[is_byte]]]
         else:
-            continues = np.append(False, is_unknown[1:] & is_unknown[:-1] & (starts[1:] == stops[:-1]))
+            follows_unknown = np.append(False, is_unknown[:-1] & (starts[1:] == stops[:-1]))
+            continues = is_unknown & follows_unknown
             starts, ids = starts[~continues], ids[~continues]
         return as_lists(ids.astype(np.int32), np.searchsorted(starts, offsets))
 

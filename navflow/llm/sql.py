@@ -20,8 +20,8 @@ WITH RECURSIVE texts AS (
     SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place
     FROM texts
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-        concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
+    SELECT DISTINCT doc_id, concat_ws(' ',
+        word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
     FROM placed
     WINDOW w AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place = 0 OR place + 4 <= n_words
@@ -111,7 +111,8 @@ WITH texts AS (
 )
 SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (goes) AS n_removed,
     count(*) FILTER (opens) AS n_spans,
-    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT goes), ''))) AS kept_sha256
+    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT goes), '')))
+        AS kept_sha256
 FROM documents LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id
 """

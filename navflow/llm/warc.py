@@ -184,7 +184,7 @@ def _format(record: dict) -> bytes:
     if record["record_type"] == "revisit":
         headers["WARC-Profile"] = REVISIT_PROFILE
     headers["WARC-Block-Digest"] = _label(hashlib.sha1(block).digest())
-    lines = (f"{name}: {_escape(value)}\r\n" for name, value in headers.items() if value is not None)
+    lines = (f"{name}: {_escape(text)}\r\n" for name, text in headers.items() if text is not None)
     head = f"WARC/1.1\r\n{''.join(lines)}Content-Length: {len(block)}\r\n\r\n"
     return head.encode() + block + b"\r\n\r\n"
 

@@ -43,7 +43,7 @@ def edited(rng, text, n_edits):
 
 
 def odd_texts(first_id=10_000):
-    """Ids and texts with every awkward case: nulls, empties, repeats, odd bytes and great length."""
+    """Ids and texts with the awkward cases: nulls, empties, repeats, odd bytes and great length."""
     rng = random.Random(first_id)
     repeated, shared, long = prose(rng, 30), prose(rng, 30), prose(rng, 30_000)
     texts = [None, None, "", "", " \t\n\r\x0b\x0c", "\n\n", "12 34 !?", "one", "ONE", "one\ttwo"]
@@ -98,5 +98,6 @@ def components(n_nodes, links):
 
 def smallest_ids(ids, roots):
     """For each row, the smallest id that is not null in its component."""
-    groups = {root: [i for i, r in zip(ids, roots) if r == root and i is not None] for root in roots}
-    return [min(groups[root], default=None) for root in roots]
+    named = [(own, root) for own, root in zip(ids, roots, strict=True) if own is not None]
+    smallest = {root: own for own, root in sorted(named, reverse=True)}
+    return [smallest.get(root) for root in roots]

@@ -14,7 +14,9 @@ from navflow.sources.small_tables import small_table
 from tests.llm.corpus import bag, with_clashing_columns
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
-LOOKS_LIKE_RECORDS = b"\nhttp://a.example/ 0 19960101 text/html 3\n\r\n\r\nWARC/1.1\r\n\x00\xff"
+
+# A payload that looks like the start of records of both formats.
+DECOY = b"\nhttp://a.example/ 0 19960101 text/html 3\n\r\n\r\nWARC/1.1\r\n\x00\xff"
 
 
 def record(version, url, block, date="19961104142103", content_type="text/html"):
@@ -29,7 +31,8 @@ def arc_file(version, *records):
 
 def archives(spark, *contents):
     files = [(f"/old/{number}.arc", content) for number, content in enumerate(contents)]
-    return with_clashing_columns(small_table(spark, files, "path string, content binary")).coalesce(2)
+    table = small_table(spark, files, "path string, content binary")
+    return with_clashing_columns(table).coalesce(2)
 
 
 def converted(spark, folder, table, **options):
@@ -41,20 +44,22 @@ def test_both_versions_give_the_same_records_with_stable_ids(spark):
     def content(version):
         return arc_file(
             version,
-            record(version, "http://a.example/a b 1", HEAD + LOOKS_LIKE_RECORDS),
+            record(version, "http://a.example/a b 1", HEAD + DECOY),
             record(version, "dns:a.example", b"a.example. IN A", "19961104", "text/dns"),
             record(version, "ftp://a.example/f", b"", "199611041421", "text/plain; charset=x"),
         )
 
-    files = archives(spark, content(1), gzip.compress(content(2)), content(2) + content(1), None, b"")
+    old, new = content(1), content(2)
+    files = archives(spark, old, gzip.compress(new), new + old, None, b"")
     records = parse_arc(files)
     columns = ("record_type", "target_uri", "date", "content_type", "http_head", "payload")
-    http = "application/http;msgtype=response"
-    assert bag(records.where("record_type != 'warcinfo'"), *columns) == {
-        ("response", "http://a.example/a b 1", "1996-11-04T14:21:03Z", http, HEAD, LOOKS_LIKE_RECORDS): 4,
-        ("response", "dns:a.example", "1996-11-04T00:00:00Z", "text/dns", b"", b"a.example. IN A"): 4,
-        ("resource", "ftp://a.example/f", "1996-11-04T14:21:00Z", "text/plain; charset=x", b"", b""): 4,
-    }
+    http, text = "application/http;msgtype=response", "text/plain; charset=x"
+    expected = [
+        ("response", "http://a.example/a b 1", "1996-11-04T14:21:03Z", http, HEAD, DECOY),
+        ("response", "dns:a.example", "1996-11-04T00:00:00Z", "text/dns", b"", b"a.example. IN A"),
+        ("resource", "ftp://a.example/f", "1996-11-04T14:21:00Z", text, b"", b""),
+    ]
+    assert bag(records.where("record_type != 'warcinfo'"), *columns) == Counter(expected * 4)
     ids = bag(records, "record_id")
     assert len(ids) == 16 and ids == bag(parse_arc(files.repartition(3)), "record_id")
 
@@ -63,7 +68,8 @@ def test_damage_is_kept_and_reading_resumes(spark):
     good = record(1, "http://a.example/", HEAD + b"whole")
     damaged = arc_file(1, b"no header\nat all\n", good, good[:-3])
     records = parse_arc(archives(spark, damaged, gzip.compress(arc_file(1))[:-9]))
-    assert bag(records.where("record_type != 'warcinfo'"), "record_type", "payload", "truncated") == {
+    captures = records.where("record_type != 'warcinfo'")
+    assert bag(captures, "record_type", "payload", "truncated") == {
         ("metadata", b"no header\nat all\n", None): 1,
         ("response", b"whole", None): 1,
         ("response", b"who", "unspecified"): 1,
@@ -72,7 +78,7 @@ def test_damage_is_kept_and_reading_resumes(spark):
 
 
 def test_equal_payloads_revisit_the_earliest_capture(spark, tmp_path, as_if_large):
-    payloads = [b"h" * 1000] * 20 + [b"s" * 999, b"", LOOKS_LIKE_RECORDS] * 2 + [b"L" * 2**24]
+    payloads = [b"h" * 1000] * 20 + [b"s" * 999, b"", DECOY] * 2 + [b"L" * 2**24]
     captures = [
         record(2, f"http://a.example/{no}", HEAD + payload, f"199601010000{59 - no}")
         for no, payload in enumerate(payloads)
@@ -81,8 +87,9 @@ def test_equal_payloads_revisit_the_earliest_capture(spark, tmp_path, as_if_larg
     rows = converted(spark, tmp_path, files).where("record_type != 'warcinfo'").collect()
     pages = {int(row.target_uri.rpartition("/")[2]): row for row in rows}
     assert len(rows) == len(pages) == len(payloads)
+    revisit = ("revisit", pages[19].record_id, b"")
     for no, page in pages.items():
-        expected = ("revisit", pages[19].record_id, b"") if no < 19 else ("response", None, payloads[no])
+        expected = revisit if no < 19 else ("response", None, payloads[no])
         assert (page.record_type, page.refers_to, page.payload) == expected
         assert page.payload_digest == hashlib.sha1(payloads[no]).hexdigest()
         assert page.is_intact and page.http_head == HEAD and page.ip_address == "192.0.2.7"
@@ -105,16 +112,19 @@ def test_files_hold_one_standard_record_per_gzip_member(spark, tmp_path):
         assert int(headers["Content-Length"]) == len(block) - 4
         digest = base64.b32encode(hashlib.sha1(block[:-4]).digest()).decode()
         assert headers["WARC-Block-Digest"] == f"sha1:{digest}"
-        assert (headers.get("WARC-Profile") == REVISIT_PROFILE) == (headers["WARC-Type"] == "revisit")
-        kinds[headers["WARC-Type"], headers.get("WARC-Target-URI", "")[-1:]] += 1
-    assert kinds == {("warcinfo", ""): 2, ("revisit", "1"): 2, ("revisit", "2"): 2, ("response", "3"): 2}
+        kind = headers["WARC-Type"]
+        assert (headers.get("WARC-Profile") == REVISIT_PROFILE) == (kind == "revisit")
+        kinds[kind + headers.get("WARC-Target-URI", "")[-2:]] += 1
+    assert kinds == {"warcinfo": 2, "revisit/1": 2, "revisit/2": 2, "response/3": 2}
 
 
 def test_a_block_that_does_not_match_its_headers_is_flagged(spark):
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
-    whole = b"WARC/1.0\r\nwarc-block-digest: sha1:%s\r\nContent-Length: 4\r\n\r\nbody\r\n\r\n" % digest
+    head = b"WARC/1.0\r\nwarc-block-digest: sha1:%s\r\nContent-Length: 4\r\n\r\n" % digest
+    whole = head + b"body\r\n\r\n"
     records = parse_warc(archives(spark, whole + whole.replace(b"body", b"bent") + whole[:-6]))
-    assert set(bag(records, "payload", "is_intact")) == {(b"body", True), (b"bent", False), (b"bo", False)}
+    verdicts = dict(records.select("payload", "is_intact").collect())
+    assert verdicts == {b"body": True, b"bent": False, b"bo": False}
 
 
 def test_an_empty_table(spark, tmp_path):

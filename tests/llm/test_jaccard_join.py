@@ -38,7 +38,8 @@ def planted_texts():
 
 def shingles(text, n):
     parts = split_words(text)
-    return frozenset(tuple(parts[at : at + n]) for at in range(max(len(parts) - n + 1, bool(parts))))
+    n_shingles = max(len(parts) - n + 1, bool(parts))
+    return frozenset(tuple(parts[at : at + n]) for at in range(n_shingles))
 
 
 def similar(sets):
@@ -78,7 +79,8 @@ def test_all_pairs_of_representatives(spark):
     pairs, membership = similar_pairs(documents(spark, records), n_words=3)
     representatives = {no: sets.index(own) for no, own in enumerate(sets)}
     assert dict(membership.collect()) == representatives
-    expected = [(*p, s) for p, s in similar(sets).items() if set(p) <= set(representatives.values())]
+    firsts = set(representatives.values())
+    expected = [(*pair, value) for pair, value in similar(sets).items() if set(pair) <= firsts]
     assert 0.8 in [similarity for *_, similarity in expected]
     assert bag(pairs, "*") == Counter(expected)
 

@@ -44,7 +44,7 @@ def posteriors_without_hashing(text):
         total = counts.total() + 0.1 * 2**NGRAMS.bits
         evidence = sum(math.log((counts[gram] + 0.1) / total) for gram in ngrams_of(text))
         logs[lang] = evidence / 2 + math.log(len(texts))
-    return {lang: 1 / sum(math.exp(other - own) for other in logs.values()) for lang, own in logs.items()}
+    return {lang: math.exp(own) / sum(map(math.exp, logs.values())) for lang, own in logs.items()}
 
 
 def test_scores_equal_a_plain_naive_bayes(spark, model):

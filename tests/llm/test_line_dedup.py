@@ -49,7 +49,8 @@ def test_lists_cut_into_shards_lose_no_match(spark, as_if_large):
 
 def test_a_text_of_very_many_lines(spark):
     text = "\n".join(["x", "", "y"] * 100_000)
-    assert deduplicated(spark, [(1, text)], 0.8) == {(1, "x\n\ny" + "\n" * 99_999, 300_000, 199_998): 1}
+    remaining = "x\n\ny" + "\n" * 99_999
+    assert deduplicated(spark, [(1, text)], 0.8) == {(1, remaining, 300_000, 199_998): 1}
 
 
 def test_an_empty_table(spark):

@@ -9,12 +9,13 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents(spark):
     rng = random.Random(0)
     langs = [*SYLLABLES] * 20
     clean = [(no, prose(rng, 200, lang), lang, f"s{no % 4}") for no, lang in enumerate(langs)]
-    letterless, copy, near_copy = (100, "1 2 3"), (-1, clean[0][1].upper()), (101, edited(rng, clean[3][1], 2) + " end")
+    letterless, copy = (100, "1 2 3"), (-1, clean[0][1].upper())
+    near_copy = (101, edited(rng, clean[3][1], 2) + " end")
     odd = [(doc_id, text, "en") for doc_id, text in odd_texts()]
     docs = given = documents(spark, [*clean, letterless, copy, near_copy, *odd])
 
     planted = set(range(len(clean))) | {100, -1, 101}
-    for (_, stage), gone in zip(corpus_pipeline.STAGES, (100, -1, 101)):
+    for (_, stage), gone in zip(corpus_pipeline.STAGES, (100, -1, 101), strict=False):
         docs = materialize(stage(spark, docs, ""))
         planted.remove(gone)
         assert docs.dtypes == given.dtypes

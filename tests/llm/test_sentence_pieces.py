@@ -57,13 +57,13 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, sample_dir, librar
         assert row.round_trip == ("▁" not in (row.text or ""))
 
 
-@pytest.mark.parametrize(("kind", "drops_spaces"), [(UNIGRAM, False), (UNIGRAM, True), (BPE, False)])
-def test_other_models_equal_the_library(spark, tmp_path, kind, drops_spaces):
+@pytest.mark.parametrize(("kind", "trims"), [(UNIGRAM, False), (UNIGRAM, True), (BPE, False)])
+def test_other_models_equal_the_library(spark, tmp_path, kind, trims):
     rng = random.Random(kind)
-    longer = [start + "".join(rest) for start in "▁ab" for n in (1, 2, 3) for rest in product("ab", repeat=n)]
+    longer = ["".join(piece) for n in (1, 2, 3) for piece in product("▁ab", *["ab"] * n)]
     # Ties are wanted between merges; between whole paths, the library breaks them by rounding.
     draw = (lambda: -rng.randrange(6)) if kind == BPE else (lambda: -rng.randrange(1, 9999) / 1024)
-    content = model_file(kind, {p: draw() for p in [*"▁ab", *rng.sample(longer, 28)]}, drops_spaces)
+    content = model_file(kind, {p: draw() for p in [*"▁ab", *rng.sample(longer, 28)]}, trims)
     (tmp_path / "small.model").write_bytes(content)
     library = sentencepiece.SentencePieceProcessor(model_proto=content)
 

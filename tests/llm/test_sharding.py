@@ -31,7 +31,8 @@ def test_loads_are_even_and_keys_pass_only_full_shards(spark, as_if_large):
 
 def test_one_more_shard_moves_little_more_than_its_share(spark):
     rows = spark.range(9000, numPartitions=2).toDF("doc_id")
-    before, after = (dict(assign_shards(rows, n).select("doc_id", "shard").collect()) for n in (8, 9))
+    before = dict(assign_shards(rows, 8).select("doc_id", "shard").collect())
+    after = dict(assign_shards(rows, 9).select("doc_id", "shard").collect())
     assert 1000 <= sum(before[key] != after[key] for key in before) < 1600
 
 
@@ -39,7 +40,7 @@ def test_slack_bounds_the_loads_and_shards_are_written_in_order(spark, tmp_path)
     sharded = assign_shards(spark.range(1000, numPartitions=2), 4, ["id"], 0.1, virtual_nodes=1)
     write_shards(sharded, str(tmp_path / "shards"))
     slots = [
-        [n for file in sorted(folder.glob("part-*")) for n in pq.read_table(file)["slot"].to_pylist()]
+        [n.as_py() for file in sorted(folder.glob("part-*")) for n in pq.read_table(file)["slot"]]
         for folder in Path(tmp_path, "shards").glob("shard=*")
     ]
     assert all(numbers == list(range(len(numbers))) for numbers in slots)
