@@ -73,7 +73,7 @@ def accept_merges(picks: DataFrame) -> DataFrame:
 
 
 def move_nodes(members: DataFrame, edges: DataFrame) -> DataFrame:
-    """Move nodes to the neighbouring ``group`` that suits them; each edition keeps its best pass."""
+    """Move nodes to the best neighbouring ``group``; each edition keeps its best pass."""
     score, best_score = F.col("score"), F.col("best_score")
     has_improved = score > best_score + MIN_IMPROVEMENT * F.greatest(F.abs(score), F.lit(1e-6))
     members = members.withColumns({"best_group": F.col("group"), "best_score": F.lit(-1.0)})

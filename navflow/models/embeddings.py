@@ -77,7 +77,7 @@ def _unit(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
 
 
 def _whiten(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """Give each edition's vectors mean 0 and one spread in all directions; add ``mean_neighbours``."""
+    """Centre each edition's vectors and even out their spread; also add ``mean_neighbours``."""
     n = len(axes)
     products = ", ".join(f"avg({min(a, b)} * {max(a, b)})" for a in axes for b in axes)
     moments = (

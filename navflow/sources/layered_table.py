@@ -33,9 +33,9 @@ class Layer(NamedTuple):
 class LayeredTable:
     """One row per key, stored as layers of changes that are combined when they are read.
 
-    Each batch is a layer. Layers are merged into ever longer ones, so a row is rewritten a number of
-    times that grows with the logarithm of the number of batches, and so do the layers to read. A
-    layer counts once its marker exists and never changes after that. A reader therefore sees a batch
+    Each batch is a layer. Layers are merged into ever longer ones, so the times that a row is
+    rewritten, and the layers to read, grow with the logarithm of the number of batches. A layer
+    counts once its marker exists and never changes after that. A reader therefore sees a batch
     whole or not at all, and a batch that comes again is skipped. A table must have one writer.
 
     Attributes:
@@ -87,7 +87,7 @@ class LayeredTable:
         return live
 
     def superseded(self) -> list[str]:
-        """The folders that merges have replaced. They may be deleted once no reader has them open."""
+        """The folders that merges have replaced. They may be deleted once nobody reads them."""
         replaced = set(self._finished()) - set(self.layers())
         return [f"{self.path}/{layer.name}" for layer in sorted(replaced)]
 

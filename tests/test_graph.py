@@ -205,10 +205,11 @@ def test_communities_come_close_to_louvain(spark, larger_sample_dir):
 
 def test_communities_come_close_to_louvain_on_awkward_shapes(make_inputs):
     rng = random.Random(0)
-    cells = [(x, y) for x in range(12) for y in range(12)]
+    cells = itertools.product(range(12), repeat=2)
+    adjacent = [pair for pair in itertools.combinations(cells, 2) if math.dist(*pair) == 1]
     shapes = {
         "path": {(no, no + 1): 100 + no for no in range(199)},
-        "grid": {(a, b): 100 + no for no, a in enumerate(cells) for b in cells[no:] if math.dist(a, b) == 1},
+        "grid": {pair: 100 + no for no, pair in enumerate(adjacent)},
         "hubs": {(leaf % 8, leaf): 11 for leaf in range(8, 168)}
         | {(a, b): 60 + a for a, b in itertools.combinations(range(8), 2)},
         "dense": {
@@ -219,7 +220,9 @@ def test_communities_come_close_to_louvain_on_awkward_shapes(make_inputs):
     }
     editions = {k: {(str(a), str(b)): n for (a, b), n in v.items()} for k, v in shapes.items()}
     archive = [
-        row for lang, flows in editions.items() for pair, n in flows.items() for row in moves([(*pair, n)], lang=lang)
+        row
+        for lang, flows in editions.items()
+        for row in moves([(*pair, n) for pair, n in flows.items()], lang=lang)
     ]
     found = rows(navigation_communities(make_inputs(past_releases=archive).releases))
     for lang, flows in editions.items():

@@ -150,13 +150,14 @@ def test_with_nothing_to_learn_from_the_forecast_is_last_month(make_inputs):
 def test_the_oldest_of_many_releases_moves_the_forecast(make_inputs):
     rng = random.Random(0)
     archive = [
-        row
+        (f"2016-{month:02}", "en", "A", f"B{no}", "link", rng.randrange(11, 99))
         for month in range(1, 13)
-        for row in moves([("A", f"B{no}", rng.randrange(11, 99)) for no in range(30)], f"2016-{month:02}")
+        for no in range(30)
     ]
     releases = make_inputs(past_releases=archive).releases
     n = F.when(F.col("release_month") == "2016-01", 1000 * F.col("n")).otherwise(F.col("n"))
-    usual, changed = (rows(forecast_pair_traffic(r)) for r in (releases, releases.withColumn("n", n)))
+    usual = rows(forecast_pair_traffic(releases))
+    changed = rows(forecast_pair_traffic(releases.withColumn("n", n)))
     assert [row[5] for row in changed] != pytest.approx([row[5] for row in usual], rel=1e-3)
 
 
@@ -243,8 +244,9 @@ def test_robots_are_flagged_and_readers_and_news_are_not(make_inputs):
 def test_every_filed_month_is_judged_on_its_own(make_inputs):
     # Made-up traffic: a scheduled job in December, and a few readers in January.
     robot = [datetime(2016, 12, 1) + timedelta(hours=7 * no) for no in range(40)]
-    readers = [datetime(2017, 1, 1) + timedelta(seconds=90_007 * no) for no in range(15)]
-    inputs = make_inputs(**site(["Ash"]), webrequest=[request("Ash", ts=t) for t in robot + readers])
+    readers = [datetime(2017, 1, 1) + timedelta(seconds=91_237 * no) for no in range(15)]
+    log = [request("Ash", ts=ts) for ts in robot + readers]
+    inputs = make_inputs(**site(["Ash"]), webrequest=log)
     judged = queries.flag_automated_traffic(inputs.spark, inputs.folder)
     assert rows(judged.select("year", "month", "n", "flagged")) == [
         (2016, 12, 40, True),

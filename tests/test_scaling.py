@@ -200,7 +200,8 @@ def test_lists_of_nothing_but_hubs_are_joined_exactly_and_cheaply(make_inputs, s
     rng = random.Random(0)
     n_titles = 1000 if len(sizes) == 1 else 250
     lists = [set(rng.sample(range(100), rng.choice(sizes))) for _ in range(n_titles)]
-    lists += [set(rng.sample(sorted(own), len(own) // 2 + no % 2)) for no, own in enumerate(lists[:60])]
+    for no, own in enumerate(lists[:60]):
+        lists.append(set(rng.sample(sorted(own), len(own) // 2 + no % 2)))
     edges = [(f"Hub_{hub}", f"{no:04}", 11) for no, hubs in enumerate(lists) for hub in hubs]
     releases = make_inputs(past_releases=moves(edges)).releases
     assert rows(related_articles(releases)) == [
