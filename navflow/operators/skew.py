@@ -23,6 +23,9 @@ from navflow.sources.small_tables import broadcast_unless_empty
 ROWS_PER_SHARD_SETTING = "spark.navflow.rowsPerShard"
 ROWS_PER_SHARD = 50_000
 
+# Fewer rows than this are never worth splitting.
+MIN_ROWS_PER_SHARD = 64
+
 # Where each row has many partners, shards are this many times smaller.
 MANY_TO_MANY_COST = 50
 
@@ -59,6 +62,17 @@ def skew_join(
     return hot.spread(rows).join(hot.copy(lookup), hot.join_keys, how).drop(hot.salt)
 
 
+def even_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As :func:`skew_join`, but a key is also hot once it has more than a task's share of the rows.
+
+    That keeps the tasks even where they are many and small. ``rows`` is read three times.
+    """
+    spark = rows.sparkSession
+    share = max(rows.count() // shuffle_partitions(spark), MIN_ROWS_PER_SHARD)
+    hot = HotKeys.find(rows, keys, row_cost=max(rows_per_shard(spark) // share, 1))
+    return hot.spread(rows).join(hot.copy(lookup), hot.join_keys).drop(hot.salt)
+
+
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A many-to-many inner join that cuts the work of a hot key into a grid of small cells.
 
