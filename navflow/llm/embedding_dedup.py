@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from navflow.arguments import ArgumentError
 from navflow.llm.arrays import as_lists
 from navflow.llm.components import with_components
-from navflow.operators.skew import rows_per_shard, skew_join
+from navflow.operators.skew import even_join, rows_per_shard
 from navflow.session import shuffle_partitions
 from navflow.sources.scratch import materialize
 
@@ -76,10 +76,10 @@ def find_near_duplicate_vectors(
     )
     members = with_components(nodes, links)
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    verdicts = skew_join(members, names, ["component"])
+    verdicts = even_join(members, names, ["component"])
     alone = rows.where(~_is_usable()).select("vec_id", F.lit(0), "vec_id")
     return (
-        skew_join(usable.select("vec_id", "fingerprint"), verdicts, ["fingerprint"])
+        even_join(usable.select("vec_id", "fingerprint"), verdicts, ["fingerprint"])
         .select("vec_id", "n_links", "component_id")
         .union(alone)
         .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
@@ -144,7 +144,7 @@ def _compare_in_tiles(points: DataFrame, min_cosine: float) -> DataFrame:
     )
     tile = [*_BUCKET, "low_slice", "high_slice"]
     return (
-        skew_join(entries, buckets, _BUCKET)
+        even_join(entries, buckets, _BUCKET)
         .withColumn("slice", F.pmod(F.xxhash64("point"), F.col("n_slices")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
         .withColumn("low_slice", F.least("slice", "other"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from navflow.llm.arrays import text_portions
-from navflow.operators.skew import skew_join
+from navflow.operators.skew import even_join
 from navflow.sources import files
 from navflow.sources.scratch import materialize
 
@@ -127,7 +127,7 @@ def mark_revisits(
         .where(F.col("n_copies") > 1)
     )
     revisits = materialize(
-        skew_join(captures, originals, ["content"])
+        even_join(captures, originals, ["content"])
         .select("own.record_id", F.col("first.record_id").alias("original"))
         .where(F.col("record_id") != F.col("original"))
         .dropDuplicates(["record_id"])
