@@ -3,11 +3,11 @@
 1. The words of the whole corpus are counted, which orders them by rarity.
 2. Equal lines are reduced to their first occurrence.
 3. A scan of the prefix index (see :mod:`navflow.llm.line_postings`) gives each line its closest
-   earlier candidate. One match is enough to remove a line, so a cluster costs no more than its size.
+   earlier candidate. One match is enough to remove a line, so a cluster has a linear cost.
 4. The lines that have any candidate are fetched, and the pairs verified on their words.
 5. The few lines that this leaves undecided are scanned again, now against all their candidates.
 
-A long list of the index is cut into shards. The first scan stays within each; the second covers all.
+A long list of the index is cut into shards. The first scan stays within each, the second spans all.
 """
 
 from collections.abc import Iterator
@@ -70,11 +70,13 @@ def remove_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         .agg(F.min("place").alias("place"), F.first("postings").alias("postings"))
         .drop("digest")
     )
-    suspects = materialize(_with_text(_closest_candidates(firsts, threshold), texts))
+    # Storing the candidates frees the index's shuffle before that of the texts begins.
+    suspects = materialize(_with_text(materialize(_closest_candidates(firsts, threshold)), texts))
     matched = _matched(suspects.where("is_earlier").select("place", "other"), suspects, threshold)
 
-    undecided = suspects.where(F.col("is_earlier") | F.col("partial")).join(matched, "place", "anti")
-    undecided, n_undecided = materialize_measuring(undecided.select("place"), F.count("*"))
+    may_match = suspects.where(F.col("is_earlier") | F.col("partial")).select("place")
+    undecided = may_match.join(matched, "place", "anti")
+    undecided, n_undecided = materialize_measuring(undecided, F.count("*"))
     if n_undecided:
         lines = _index(suspects.select("place", "text"), rarity, threshold).drop("digest")
         pairs = _all_candidates(lines, undecided, threshold)
@@ -218,14 +220,18 @@ def _matched(pairs: DataFrame, lines: DataFrame, threshold: Threshold) -> DataFr
 
     @F.arrow_udf("boolean")
     def are_similar(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        sets = ((set(line.lower().split()) for line in side.to_pylist()) for side in (lefts, rights))
-        verdicts = [threshold.is_reached(len(a & b), len(a), len(b)) for a, b in zip(*sets)]
+        sets = zip(*(map(_word_set, side.to_pylist()) for side in (lefts, rights)), strict=True)
+        verdicts = [threshold.is_reached(len(a & b), len(a), len(b)) for a, b in sets]
         return pa.array(verdicts, pa.bool_())
 
     filled = with_both_sides(pairs, lines.select("place", "text"))
     return materialize(filled.where(are_similar("place_text", "other_text")).select("place"))
 
 
+def _word_set(line: bytes) -> set[bytes]:
+    return set(line.lower().split())
+
+
 def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Cut the texts down to their blank lines and those whose ``place`` is in ``kept``."""
 

@@ -35,7 +35,9 @@ PLACE = np.dtype([("doc_id", "<i8"), ("content", "<i8"), ("line_no", "<i4")])
 PLACE_DDL = "struct<doc_id: long, content: long, line_no: int>"
 
 # ``rest`` counts the words of the set from the posted one on.
-POSTING = np.dtype([("word", "<u4"), ("size", "<u2"), ("rest", "<u2"), ("bitmap", "<u8", 2)])
+POSTING = np.dtype(
+    [("word", "<u4"), ("size", "<u2"), ("rest", "<u2"), ("low_bits", "<u8"), ("high_bits", "<u8")]
+)
 
 # The roles of a posting in a scan: it looks for earlier lines, it can be found, and it sees only
 # one shard of its list.
@@ -48,7 +50,14 @@ MAX_LINES = 1 << 64 - _RARITY_BITS - _HASH_BITS
 _WORDS_PER_PART = 128
 _POSTINGS_PER_BUCKET = 400_000
 _PAIRS_PER_STEP = 1 << 17
-_ENTRY = np.dtype([("list", "<u4"), ("role", "<u4"), ("posting", POSTING), ("place", PLACE)])
+
+# What is sent of each posting. Every field is packed on its own, which compresses far better.
+_SENT = {
+    "list": np.uint32,
+    "role": np.uint8,
+    **{name: POSTING[name] for name in POSTING.names[1:]},
+    **{name: PLACE[name] for name in PLACE.names},
+}
 
 _PAIRS = f"place {PLACE_DDL}, other {PLACE_DDL}, is_earlier boolean, distance long, partial boolean"
 
@@ -76,20 +85,15 @@ def post_lines(
 
     # Two lines meet at the level of the longer one, so a line is also posted at its partners'.
     lowest, highest = _level(sizes), _level(threshold.largest_partner(sizes, sizes))
-    posted = [
-        _post_parts(keys[np.repeat((lowest <= level) & (level <= highest), sizes)], level, threshold)
-        for level in range(highest.max(initial=0) + 1)
-    ]
+    posted = []
+    for level in range(highest.max(initial=0) + 1):
+        is_posted = (lowest <= level) & (level <= highest)
+        posted.append(_post_parts(keys[is_posted.repeat(sizes)], level, threshold))
     lines, postings = (np.concatenate(arrays) for arrays in zip(*posted, strict=True))
     by_line = postings.take(np.argsort(lines, kind="stable"))
     return as_binary(by_line, offsets_of(np.bincount(lines, minlength=len(n_words))))
 
 
-def as_places(places: np.ndarray) -> pa.Array:
-    """Places as a struct column."""
-    return pa.StructArray.from_arrays([places[name].copy() for name in PLACE.names], PLACE.names)
-
-
 def scan(
     lines: DataFrame, router: Router, n_postings: float, threshold: Threshold, exhaustive: bool
 ) -> DataFrame:
@@ -106,13 +110,12 @@ def scan(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _entries(batch, router, n_buckets)
+            yield _parcels(batch, router, n_buckets)
 
     def scan_bucket(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries, _ = flatten(pa.chunked_array([batch["entries"] for batch in parcels]), _ENTRY)
-        yield from _Bucket(entries, threshold).scan(exhaustive)
+        yield from _Bucket(pa.Table.from_batches(parcels), threshold).scan(exhaustive)
 
-    parcels = lines.mapInArrow(send, "receiver int, entries binary")
+    parcels = lines.mapInArrow(send, ", ".join(["receiver int", *(f"{f} binary" for f in _SENT)]))
     return deliver(parcels).applyInArrow(scan_bucket, _PAIRS)
 
 
@@ -121,7 +124,9 @@ def _level(sizes: np.ndarray) -> np.ndarray:
     return np.searchsorted(_WORDS_PER_PART * 4 ** np.arange(13), sizes)
 
 
-def _post_parts(keys: np.ndarray, level: int, threshold: Threshold) -> tuple[np.ndarray, np.ndarray]:
+def _post_parts(
+    keys: np.ndarray, level: int, threshold: Threshold
+) -> tuple[np.ndarray, np.ndarray]:
     parts = keys >> _RARITY_BITS + _HASH_BITS
     if level:
         parts = parts << 2 * level | keys & 4**level - 1
@@ -138,37 +143,40 @@ def _post_parts(keys: np.ndarray, level: int, threshold: Threshold) -> tuple[np.
     postings = np.empty(len(part), POSTING)
     postings["word"] = keys[starts[part] + position] + level
     postings["size"], postings["rest"] = sizes[part], sizes[part] - position
-    postings["bitmap"] = np.column_stack([low, high])[part]
+    postings["low_bits"], postings["high_bits"] = low[part], high[part]
     return (parts[starts] >> 2 * level).astype(np.intp)[part], postings
 
 
-def _entries(lines: pa.RecordBatch, router: Router, n_buckets: int) -> pa.RecordBatch:
+def _parcels(lines: pa.RecordBatch, router: Router, n_buckets: int) -> pa.RecordBatch:
     postings, offsets = flatten(lines["postings"], POSTING)
-    fields = [lines["place"].field(name).to_numpy() for name in PLACE.names]
-    places = np.rec.fromarrays(fields, PLACE).view(np.ndarray)
     line = owners(np.diff(offsets))
     copies, shards, roles = router(lines, counter_of(postings["word"]), line)
     lists = postings["word"][copies] + shards.astype(np.uint32) * np.uint32(0x9E3779B1)
-    order = np.argsort(lists)
-    lists, copies = lists[order], copies[order]
-    entries = np.empty(len(copies), _ENTRY)
-    entries["list"], entries["role"] = lists, roles[order]
-    entries["posting"], entries["place"] = postings.take(copies), places.take(line[copies])
-    buckets = (lists.astype(np.int64) * n_buckets >> 32).astype(np.int32)
-    runs = run_offsets(buckets)
-    return pa.record_batch({"receiver": buckets[runs[:-1]], "entries": as_binary(entries, runs)})
+    buckets = (lists.astype(np.int64) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    runs, copies = run_offsets(buckets[order]), copies[order]
+    postings, line = postings.take(copies), line[copies]
+    sent = {
+        "list": lists[order],
+        "role": roles[order].astype(np.uint8),
+        **{name: postings[name] for name in POSTING.names[1:]},
+        **{name: lines["place"].field(name).to_numpy()[line] for name in PLACE.names},
+    }
+    packed = {name: as_binary(values, runs) for name, values in sent.items()}
+    return pa.record_batch({"receiver": buckets[order[runs[:-1]]].astype(np.int32), **packed})
 
 
 class _Bucket:
     """Lists of postings, each in order of size, so that the length filter picks a range."""
 
-    def __init__(self, entries: np.ndarray, threshold: Threshold) -> None:
-        keys = entries["list"].astype(np.int64) << 16 | entries["posting"]["size"]
+    def __init__(self, parcels: pa.Table, threshold: Threshold) -> None:
+        sent = {name: flatten(parcels[name], kind)[0] for name, kind in _SENT.items()}
+        keys = sent["list"].astype(np.int64) << 16 | sent["size"]
         order = np.argsort(keys)
-        entries = entries.take(order)
-        self.keys, self.roles, self.places = keys[order], entries["role"], entries["place"]
-        self.sizes, self.rests = (entries["posting"][f].astype(np.int64) for f in ("size", "rest"))
-        self.low_bits, self.high_bits = np.ascontiguousarray(entries["posting"]["bitmap"].T)
+        self.keys, self.roles = keys[order], sent["role"][order]
+        self.sizes, self.rests = (sent[name][order].astype(np.int64) for name in ("size", "rest"))
+        self.low_bits, self.high_bits = sent["low_bits"][order], sent["high_bits"][order]
+        self.places = {name: sent[name][order] for name in PLACE.names}
         self.threshold = threshold
 
     def scan(self, exhaustive: bool) -> Iterator[pa.RecordBatch]:
@@ -234,11 +242,14 @@ class _Bucket:
             precedes = (a < b) | (a == b) & precedes
         return precedes
 
+    def _place_column(self, postings: np.ndarray) -> pa.Array:
+        return pa.StructArray.from_arrays([f[postings] for f in self.places.values()], PLACE.names)
+
     def _pairs(self, own: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch(
             {
-                "place": as_places(self.places[own]),
-                "other": as_places(self.places[other]),
+                "place": self._place_column(own),
+                "other": self._place_column(other),
                 "is_earlier": self._precedes(other, own),
                 "distance": self._distance(own, other),
                 "partial": self.roles[own] & PARTIAL > 0,
