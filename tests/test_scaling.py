@@ -16,7 +16,13 @@ from navflow.operators.pageviews import page_views
 from navflow.operators.pairs import count_pairs, join_on_prev
 from navflow.operators.range_join import range_join
 from navflow.operators.ranking import rank_all, top_k
-from navflow.operators.skew import HotKeys, grid_join, skew_join
+from navflow.operators.skew import (
+    ROWS_PER_SHARD_SETTING,
+    HotKeys,
+    even_join,
+    grid_join,
+    skew_join,
+)
 from navflow.plans.transitions import Lookups, build_transitions, land_on_articles
 from navflow.registry import ready_made_queries
 from navflow.sources import small_tables
@@ -124,6 +130,13 @@ def test_a_skew_join_is_a_plain_join_with_the_hot_key_spread(spark, separate_tas
     assert busiest_task_share(joined) < 0.3
 
 
+def test_an_even_join_spreads_a_key_that_one_task_could_hold(spark, separate_tasks):
+    facts = spark.range(3000).withColumn("key", F.greatest(F.col("id") - 2000, F.lit(0)))
+    with settings(spark, {ROWS_PER_SHARD_SETTING: "50000"}):
+        joined = even_join(facts, spark.range(1000).toDF("key"), ["key"])
+    assert joined.count() == 3000 and busiest_task_share(joined) < 0.4
+
+
 @pytest.mark.parametrize("max_broadcast_rows", [100_000, 100])
 def test_every_hot_key_is_split_however_many_there_are(
     spark, as_if_large, monkeypatch, max_broadcast_rows
