@@ -24,7 +24,7 @@ from navflow.llm.components import with_components
 from navflow.llm.pairs import with_both_sides
 from navflow.llm.shingles import shingle_sets
 from navflow.llm.similarity import Threshold
-from navflow.operators.skew import grid_join, skew_join
+from navflow.operators.skew import even_join, grid_join, skew_join
 from navflow.sources.scratch import materialize, materialize_measuring
 
 # Leaders are tried again while the full join would make more pairs than this per prefix shingle.
@@ -52,10 +52,10 @@ def find_near_duplicates(docs: DataFrame, n_words: int = 5, similarity: float =
     join = _GroupJoin.of(docs, n_words, similarity)
     members = join.connect()
     firsts = members.groupBy("component").agg(F.min("first").alias("first"))
-    verdicts = skew_join(members.select("set_id", "component"), firsts, ["component"])
+    verdicts = even_join(members.select("set_id", "component"), firsts, ["component"])
     rows = join.rows.select("row_key", "size", "set_id")
     alone = rows.where(F.col("set_id").isNull()).select("row_key", "size", "row_key")
-    linkable = skew_join(rows.where(F.col("set_id").isNotNull()), verdicts, ["set_id"])
+    linkable = even_join(rows.where(F.col("set_id").isNotNull()), verdicts, ["set_id"])
     return (
         linkable.select("row_key", "size", F.col("first.row_key").alias("keeper"))
         .union(alone)
@@ -95,7 +95,7 @@ def similar_pairs(
     )
     rows = join.rows.select("row_key.doc_id", "set_id")
     alone = rows.where(F.col("set_id").isNull()).select("doc_id", "doc_id")
-    linkable = skew_join(rows.where(F.col("set_id").isNotNull()), firsts, ["set_id"])
+    linkable = even_join(rows.where(F.col("set_id").isNotNull()), firsts, ["set_id"])
     membership = linkable.select("doc_id", "first_id").union(alone)
     return pairs, membership.toDF("doc_id", "representative_id")
 
