@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from navflow.arguments import check_num_files
+from navflow.arguments import ArgumentError, check_num_files
 from navflow.functions import tsv
 from navflow.sources import files
 from navflow.sources.scratch import checkpoint_measuring
@@ -14,6 +14,9 @@ from navflow.sources.warehouse import TABLE_NAME
 
 BYTES_PER_FILE = 64 * 1024 * 1024
 
+# What Spark's writer leaves beside the data, when it finishes or is stopped.
+_SPARK_FILES = ("_SUCCESS", "_temporary", ".spark-staging-")
+
 
 def export_release(
     lines: DataFrame,
@@ -31,8 +34,14 @@ def export_release(
             only they and those with lines are replaced, and the exports of other tables stay.
         num_files: Files per table. By default there is one for every ``bytes_per_file``.
         bytes_per_file: The uncompressed size that a file aims at.
+
+    Raises:
+        ArgumentError: If a whole export is to be replaced, but ``path`` holds other things too.
     """
     check_num_files(num_files)
+    found = [] if names else files.list_names(lines.sparkSession, path)
+    if not all(name.startswith((f"{TABLE_NAME}=", *_SPARK_FILES)) for name in found):
+        raise ArgumentError(f"{path} holds more than an export, and is not replaced")
     n_files = F.lit(num_files) if num_files else F.ceil(F.col("bytes") / bytes_per_file)
     layout, n_tasks = checkpoint_measuring(
         _sizes(lines, names).select(TABLE_NAME, n_files.alias("n_files")), F.sum("n_files")

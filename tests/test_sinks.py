@@ -128,6 +128,10 @@ def test_an_export_without_names_replaces_all_of_the_earlier_one(spark, tmp_path
         export_release(small_table(spark, [(name, 1, "x") for name in names], LINES), str(tmp_path))
         assert rows(read_release(spark, str(tmp_path))) == [(name, "x") for name in names]
 
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(ArgumentError, match="more than an export"):
+        export_release(small_table(spark, [], LINES), str(tmp_path))
+
 
 @pytest.mark.parametrize(("name", "view"), [("saved_table", False), ("saved_view", True)])
 def test_saving_a_relation_again_replaces_it(spark, name, view):
