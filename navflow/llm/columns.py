@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Where documents are taken in order of id, a null id counts as this one.
+LAST_ID = 2**63 - 1
+
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 

@@ -28,8 +28,7 @@ from navflow.llm.arrays import (
     words_at,
 )
 from navflow.llm.blocks import KeyCounts
-
-LAST_ID = np.iinfo(np.int64).max
+from navflow.llm.columns import LAST_ID
 
 _WINDOWS_PER_STEP = 1 << 15
 _BYTES_PER_BATCH = 1 << 23

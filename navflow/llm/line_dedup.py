@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from navflow.llm.arrays import flatten, owners, portions, ranges, text_portions
-from navflow.llm.columns import whole_row
+from navflow.llm.columns import LAST_ID, whole_row
 from navflow.llm.counters import count_hashed
-from navflow.llm.excerpts import LAST_ID
 from navflow.llm.line_postings import (
     INDEXED,
     MAX_LINES,

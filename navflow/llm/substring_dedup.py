@@ -35,7 +35,8 @@ from navflow.llm.arrays import (
     run_offsets,
 )
 from navflow.llm.blocks import PARCELS, Blocks, KeyCounts, address, deliver, key_cells, pack, unpack
-from navflow.llm.excerpts import LAST_ID, Excerpts, TextBlock, combine_equal
+from navflow.llm.columns import LAST_ID
+from navflow.llm.excerpts import Excerpts, TextBlock, combine_equal
 from navflow.llm.suffix_sort import rank_suffixes
 from navflow.operators.skew import rows_per_shard
 from navflow.sources.scratch import materialize
