@@ -62,13 +62,17 @@ def skew_join(
     return hot.spread(rows).join(hot.copy(lookup), hot.join_keys, how).drop(hot.salt)
 
 
-def even_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def even_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], n_rows: int | None = None
+) -> DataFrame:
     """As :func:`skew_join`, but a key is also hot once it has more than a task's share of the rows.
 
-    That keeps the tasks even where they are many and small. ``rows`` is read three times.
+    That keeps the tasks even where they are many and small. ``rows`` is read twice, and once more
+    to count them unless ``n_rows`` says about how many there are.
     """
     spark = rows.sparkSession
-    share = max(rows.count() // shuffle_partitions(spark), MIN_ROWS_PER_SHARD)
+    n_rows = rows.count() if n_rows is None else n_rows
+    share = max(n_rows // shuffle_partitions(spark), MIN_ROWS_PER_SHARD)
     hot = HotKeys.find(rows, keys, row_cost=max(rows_per_shard(spark) // share, 1))
     return hot.spread(rows).join(hot.copy(lookup), hot.join_keys).drop(hot.salt)
 
