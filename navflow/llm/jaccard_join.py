@@ -24,7 +24,7 @@ from navflow.llm.components import with_components
 from navflow.llm.pairs import with_both_sides
 from navflow.llm.shingles import shingle_sets
 from navflow.llm.similarity import Threshold
-from navflow.operators.skew import even_join, grid_join, skew_join
+from navflow.operators.skew import even_join, grid_join
 from navflow.sources.scratch import materialize, materialize_measuring
 
 # Leaders are tried again while the full join would make more pairs than this per prefix shingle.
@@ -149,7 +149,7 @@ class _GroupJoin:
         members = self._members(F.col("set_id"))
         members = with_components(members, self._verify(_from_members(led, groups)))
 
-        postings, n_pairs = _open_postings(members)
+        postings, n_pairs = self._open_postings(members)
         for attempt in count():
             if n_pairs <= PAIRS_PER_POSTING * self.n_postings:
                 break
@@ -158,7 +158,7 @@ class _GroupJoin:
             if merged is members:
                 break
             members, n_pairs_before = merged, n_pairs
-            postings, n_pairs = _open_postings(members)
+            postings, n_pairs = self._open_postings(members)
             if 2 * n_pairs > n_pairs_before:
                 break
         if not n_pairs:
@@ -183,12 +183,33 @@ class _GroupJoin:
             .where(F.col("n") > 1)
             .select("shingle", "top.other")
         )
+        own = postings.select("shingle", _posting("own"))
         return (
-            skew_join(postings.select("shingle", _posting("own")), leaders, ["shingle"])
+            even_join(own, leaders, ["shingle"], self.n_postings)
             .where((F.col("own.component") != F.col("other.component")) & self._may_be_similar())
             .select("own.unit", F.col("other.head").alias("dst"))
         )
 
+    def _open_postings(self, members: DataFrame) -> tuple[DataFrame, float]:
+        """The lists that span several components, and a bound on the pairs of sets that they hold.
+
+        Of two sets in different components, one ``is_outside`` the largest component of the list.
+        """
+        largest = F.max(F.struct("count", "component")).alias("largest")
+        lists = (
+            members.select("component", F.explode("prefix").alias("shingle"))
+            .groupBy("shingle", "component")
+            .count()
+            .groupBy("shingle")
+            .agg(largest, F.sum("count").alias("length"))
+            .where(F.col("length") > F.col("largest.count"))
+        )
+        is_outside = F.col("component") != F.col("largest.component")
+        postings = even_join(_postings(members), lists, ["shingle"], self.n_postings)
+        marked = postings.withColumn("is_outside", is_outside)
+        pairs = F.when(F.col("is_outside"), F.col("n_sets").cast("double") * F.col("length"))
+        return materialize_measuring(marked.drop("largest"), total(pairs))
+
     def _filter(self, own: DataFrame, others: DataFrame, condition: Column) -> DataFrame:
         """The pairs of units that share a prefix shingle and pass the filters, each once."""
         pairs = grid_join(
@@ -276,23 +297,3 @@ def _from_members(led: DataFrame, members: DataFrame) -> DataFrame:
         .where(F.col("src") != F.col("dst"))
         .select("src", "dst")
     )
-
-
-def _open_postings(members: DataFrame) -> tuple[DataFrame, float]:
-    """The lists that span several components, and a bound on the pairs of sets that they hold.
-
-    Of two sets in different components, one ``is_outside`` the largest component of the list.
-    """
-    postings = _postings(members)
-    lists = (
-        members.select("component", F.explode("prefix").alias("shingle"))
-        .groupBy("shingle", "component")
-        .count()
-        .groupBy("shingle")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("length"))
-        .where(F.col("length") > F.col("largest.count"))
-    )
-    is_outside = F.col("component") != F.col("largest.component")
-    marked = skew_join(postings, lists, ["shingle"]).withColumn("is_outside", is_outside)
-    pairs = F.when(F.col("is_outside"), F.col("n_sets").cast("double") * F.col("length"))
-    return materialize_measuring(marked.drop("largest"), total(pairs))
