@@ -1,5 +1,6 @@
 """Counting keys over a whole table in a fixed number of hashed counters."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -10,8 +11,6 @@ from navflow.llm.arrays import as_binary, flatten, run_offsets
 
 N_COUNTERS = 1 << 22
 
-_SLICE = 1 << 17
-
 
 def counter_of(keys: np.ndarray) -> np.ndarray:
     """The counter of each hashed key."""
@@ -22,6 +21,9 @@ def count_hashed(
     rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 ) -> np.ndarray:
     """All counters, which take 16 MB for any table. A key's count is never above its counter."""
+    # With a slice of the counters per partition, a slice gets about as much as one partition sends.
+    n_slices = max(rows.rdd.getNumPartitions(), 1)
+    width = math.ceil(N_COUNTERS / n_slices)
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(N_COUNTERS, np.uint32)
@@ -29,30 +31,27 @@ def count_hashed(
             for keys in keys_of(batch):
                 np.add.at(counts, counter_of(keys), np.uint32(1))
         used = np.flatnonzero(counts > 0).astype(np.int32)
-        runs = run_offsets(used // _SLICE)
+        runs = run_offsets(used // width)
         yield pa.record_batch(
             {
-                "slice": used[runs[:-1]] // _SLICE,
-                "counters": as_binary(used % _SLICE, runs),
+                "slice": used[runs[:-1]] // width,
+                "counters": as_binary(used % width, runs),
                 "counts": as_binary(counts[used], runs),
             }
         )
 
-    slices = (
-        rows.mapInArrow(count_partition, "slice int, counters binary, counts binary")
-        .groupBy("slice")
-        .applyInArrow(_add_up, "slice int, totals binary")
-    )
-    totals = np.zeros((N_COUNTERS // _SLICE, _SLICE), np.float32)
-    for number, packed in slices.collect():
-        totals[number] = np.frombuffer(packed, np.float32)
-    return totals.ravel()
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(_SLICE)
-    for batch in batches:
-        counters, counts = flatten(batch["counters"], np.int32), flatten(batch["counts"], np.uint32)
-        totals += np.bincount(counters[0], counts[0], _SLICE)
-        number = batch["slice"][:1]
-    yield pa.record_batch({"slice": number, "totals": [totals.astype(np.float32).tobytes()]})
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(width)
+        for batch in batches:
+            counters, _ = flatten(batch["counters"], np.int32)
+            counts, _ = flatten(batch["counts"], np.uint32)
+            sums += np.bincount(counters, counts, width)
+            number = batch["slice"][:1]
+        yield pa.record_batch({"slice": number, "sums": [sums.astype(np.float32).tobytes()]})
+
+    parts = rows.mapInArrow(count_partition, "slice int, counters binary, counts binary")
+    slices = parts.groupBy("slice").applyInArrow(add_up, "slice int, sums binary")
+    totals = np.zeros((n_slices, width), np.float32)
+    for number, sums in slices.collect():
+        totals[number] = np.frombuffer(sums, np.float32)
+    return totals.ravel()[:N_COUNTERS]
