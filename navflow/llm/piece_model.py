@@ -21,7 +21,7 @@ _PIECE_TEXT, _PIECE_SCORE, _PIECE_KIND = 1, 2, 3
 _MODEL_KIND, _UNKNOWN_SURFACE = 3, 44
 _CHARACTER_MAP, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_SPACES = 2, 3, 4
 
-_REMEMBERED_PAIR_BITS = 21
+_REMEMBERED_PAIR_BITS = 20
 
 
 @dataclass(frozen=True)

@@ -26,6 +26,7 @@ from navflow.llm.arrays import (
     ranges,
     text_portions,
 )
+from navflow.llm.memory import release_memory
 from navflow.llm.piece_lattice import SEPARATOR, Lattice
 from navflow.llm.piece_model import NORMAL, WORD_START, Neighbours, PieceModel, merge_tables
 
@@ -35,7 +36,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 UNKNOWN_PENALTY = 10
 
 _BYTES_PER_BATCH = 1 << 22
-_BYTES_PER_INDEX = 1 << 18
+_BYTES_PER_INDEX = 1 << 17
 _IDS_PER_BATCH = 1 << 19
 
 
@@ -64,6 +65,7 @@ class Tokenizer:
             for texts in batches:
                 for part in text_portions(texts, _BYTES_PER_BATCH):
                     yield encoder.encode(texts[part])
+                    release_memory()
 
         return encode_pieces(F.make_valid_utf8(text))
 
@@ -88,6 +90,7 @@ class Tokenizer:
             for lists in batches:
                 for part in portions(lists.offsets.to_numpy(), _IDS_PER_BATCH):
                     yield _decode(lists[part], table.value, unknown_id)
+                release_memory()
 
         return F.make_valid_utf8(decode_pieces(ids).cast("string"))
 
