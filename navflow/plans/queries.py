@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navflow.operators.pages import Snapshot
 from navflow.operators.pageviews import page_views
-from navflow.plans import backlog, incremental, job, publish, restate, snapshots, transitions
+from navflow.plans import (
+    archive,
+    backlog,
+    incremental,
+    job,
+    publish,
+    restate,
+    snapshots,
+    transitions,
+)
 from navflow.sources.inputs import Inputs
 from navflow.sources.request_log import scan_requests
 from navflow.sources.scratch import output_folder
@@ -83,6 +92,12 @@ def restate_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.fresh(spark).replace_table("restated_releases", restated)
 
 
+def consolidate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the archive and the old text tables into one history, quarantining unfit rows."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.fresh(spark)
+    return archive.consolidate_archive(inputs.releases, inputs.release_lines, warehouse)
+
+
 def decoded_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edition's transitions of January 2017, with percent-decoded referrer titles."""
     inputs = Inputs(spark, data_dir)

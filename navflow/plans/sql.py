@@ -4,8 +4,10 @@ from navflow.operators.sql import (
     CLASSIFY_REFERER,
     HUMAN_VIEWS,
     RESOLVE_LINK_REDIRECTS,
+    SOURCE_LABELS,
     TITLE_LANDINGS,
 )
+from navflow.sources.sql import LOAD_RELEASE_FILES
 
 JANUARY_VIEWS = f"SELECT * FROM ({CLASSIFY_REFERER}) WHERE year = 2017 AND month = 1"
 
@@ -131,3 +133,18 @@ SELECT lang, prev, curr, type, count(*) AS n, count(*) FILTER (prev <> as_sent)
 FROM ({_PUBLISHABLE})
 GROUP BY ALL HAVING count(*) > 10
 """
+
+CONSOLIDATE_ARCHIVE = f"""
+WITH pooled AS (
+    SELECT release_month, lang, prev, curr, type, n FROM past_releases
+    UNION ALL
+    SELECT replace(table_name[:7], '_', '-'), table_name[9:], prev, curr, type, n
+    FROM ({LOAD_RELEASE_FILES})
+    WHERE status = 'ok' AND regexp_full_match(table_name, '(?s)[0-9]{{4}}_[0-9]{{2}}_.+')
+)
+SELECT release_month, lang, prev, curr, min(type) AS type, min(n) AS n, count(*) AS n_copies
+FROM pooled p
+WHERE prev <> '' AND curr <> '' AND prev <> curr AND p.n > 10
+  AND if(prev IN {SOURCE_LABELS}, p.type = 'external', p.type IN ('link', 'other'))
+GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT (p.type, p.n)) = 1
+"""

@@ -20,6 +20,10 @@ class SchemaError(ValueError):
     """A table lacks a required column or holds it with another type."""
 
 
+class IntegrityError(ValueError):
+    """The rows of a table break a rule that later jobs rely on."""
+
+
 def _struct(**fields: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
