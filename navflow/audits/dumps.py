@@ -11,6 +11,8 @@ from navflow.operators.pages import denormalize_redirects
 from navflow.sources.inputs import Dumps
 from navflow.vocabulary import MAIN_NAMESPACE
 
+KEYED_TABLES = ("page_raw", "redirect_raw", "redirect", "pagelinks_raw")
+
 
 def key_uniqueness(table: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Compare the number of rows with the exact number of distinct keys."""
@@ -23,7 +25,7 @@ def key_uniqueness(table: DataFrame, key: Sequence[str], by: Sequence[str] = ())
     )
 
 
-def check_dump_keys(dumps: Dumps) -> DataFrame:
+def check_dump_keys(dumps: Dumps, tables: Sequence[str] = KEYED_TABLES) -> DataFrame:
     """:func:`key_uniqueness` for the three dumps and the matched redirects of every edition.
 
     The job relies on unique pages and redirects, whose repeats would multiply its counts.
@@ -35,8 +37,8 @@ def check_dump_keys(dumps: Dumps) -> DataFrame:
         "pagelinks_raw": (dumps.pagelinks, ["pl_from", "pl_namespace", "pl_title"]),
     }
     checks = [
-        key_uniqueness(table, key, ["lang"]).withColumn("table_name", F.lit(name))
-        for name, (table, key) in keyed.items()
+        key_uniqueness(*keyed[name], ["lang"]).withColumn("table_name", F.lit(name))
+        for name in tables
     ]
     # Going through one row per edition gives zeros for the tables in which it has no rows.
     per_table = [
@@ -44,7 +46,7 @@ def check_dump_keys(dumps: Dumps) -> DataFrame:
             F.lit(name).alias("table_name"),
             *[total_if(F.col("table_name") == name, n).alias(n) for n in ("n_rows", "n_keys")],
         )
-        for name in keyed
+        for name in tables
     ]
     return (
         reduce(DataFrame.unionByName, checks)

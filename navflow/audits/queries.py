@@ -5,16 +5,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navflow.audits import dumps, log, lookups, losses, releases
+from navflow.audits import dumps, log, lookups, losses, month, releases
 from navflow.operators.flows import RELEASE
 from navflow.operators.pages import Snapshot, denormalize_pagelinks, denormalize_redirects
 from navflow.operators.pageviews import page_views
 from navflow.operators.pairs import count_pairs, titles_to_ids
-from navflow.plans.queries import JANUARY
+from navflow.plans.queries import EDITIONS, JANUARY
 from navflow.plans.stages import trace_stages
 from navflow.sources.inputs import Inputs
 from navflow.sources.request_log import scan_requests
 from navflow.sources.scratch import checkpoint
+from navflow.sources.warehouse import Warehouse
+
+
+def audit_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build January 2017 for three editions, and store one report of all the sanity checks."""
+    return month.audit_month(Inputs(spark, data_dir), Warehouse.fresh(spark), "2017-01", EDITIONS)
 
 
 def release_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ from navflow.operators.sql import (
     DENORMALIZE_PAGELINKS,
     DENORMALIZE_REDIRECTS,
     HUMAN_VIEWS,
+    SOURCE_LABELS,
     TITLE_LANDINGS,
     TITLES_TO_IDS,
 )
-from navflow.plans.sql import JANUARY_VIEWS, PUBLISHABLE_VIEWS
+from navflow.plans.sql import JANUARY_VIEWS, PUBLISH_MONTH, PUBLISHABLE_VIEWS
 
 RELEASE_CHECKS = """
 SELECT release_month, lang, count(*) AS n_pairs, coalesce(sum(n), 0)::BIGINT AS n_requests,
@@ -230,3 +231,41 @@ LEFT JOIN pagelinks_raw l
     ON l.lang = a.lang AND pl_from = a.page_id AND pl_namespace = 0 AND pl_title = to_title
 GROUP BY ALL
 """
+
+AUDIT_MONTH = f"""
+WITH results AS MATERIALIZED ({PUBLISH_MONTH}), redirect_titles AS (
+    SELECT [lang, rd_from_page_title] FROM ({DENORMALIZE_REDIRECTS})
+    WHERE rd_from_page_namespace = 0
+), tagged AS (
+    SELECT lang, 'total' AS check_name, 'all' AS item, n FROM results
+    UNION ALL SELECT lang, 'type', type, n FROM results
+    UNION ALL SELECT lang, 'source', prev, n FROM results
+    UNION ALL SELECT lang, 'redirect_leak', 'prev', n FROM results
+        WHERE [lang, prev] IN (FROM redirect_titles)
+    UNION ALL SELECT lang, 'redirect_leak', 'curr', n FROM results
+        WHERE [lang, curr] IN (FROM redirect_titles)
+    UNION ALL SELECT lang, 'namespace_leak', 'Talk:', n FROM results WHERE contains(curr, 'Talk:')
+    UNION ALL SELECT lang, 'namespace_leak', 'User:', n FROM results WHERE contains(curr, 'User:')
+), found AS (
+    SELECT lang, check_name, item, count(*) AS n_rows, sum(n) AS amount FROM tagged GROUP BY ALL
+    UNION ALL SELECT lang, 'keys', table_name, n_rows, n_keys FROM ({KEY_UNIQUENESS})
+), items AS (
+    SELECT 'keys' AS check_name, unnest(['page_raw', 'redirect_raw', 'redirect']) AS item
+    UNION ALL SELECT 'total', 'all'
+    UNION ALL SELECT 'type', unnest(['link', 'other', 'external'])
+    UNION ALL SELECT 'source', unnest(list_value{SOURCE_LABELS})
+    UNION ALL SELECT 'redirect_leak', unnest(['prev', 'curr'])
+    UNION ALL SELECT 'namespace_leak', unnest(['Talk:', 'User:'])
+)
+SELECT lang, check_name, item, NULL::VARCHAR AS prev, NULL::VARCHAR AS curr,
+    coalesce(n_rows, 0) AS n_rows, coalesce(amount, 0)::BIGINT AS amount
+FROM (SELECT unnest(['ar', 'fa', 'en']) AS lang, * FROM items)
+LEFT JOIN found USING (lang, check_name, item)
+UNION ALL
+SELECT lang, 'top_other', rank::VARCHAR, prev, curr, 1, n
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY lang ORDER BY n DESC, prev, curr) AS rank
+    FROM results WHERE type = 'other'
+)
+WHERE rank <= 10
+"""

@@ -22,7 +22,7 @@ from navflow.plans.snapshots import stored_snapshot
 from navflow.sources.inputs import Dumps, Inputs
 from navflow.sources.release_files import export_release, read_release
 from navflow.sources.small_tables import small_table
-from navflow.sources.text_tables import parse_lines, read_tsv_lines, read_tsv_tables
+from navflow.sources.text_tables import parse_lines, read_tsv_lines
 from navflow.sources.warehouse import TABLE_NAME, Warehouse, table_name
 from navflow.vocabulary import DEFAULT_MIN_COUNT
 
@@ -62,19 +62,33 @@ def publish_month(
         The exported files as read back: ``lang``, ``prev``, ``curr``, ``type`` and ``n``.
     """
     check_num_files(num_files)
-    period = Period.month(month)
-    lang_of = {table_name(month, check_edition(lang)): lang for lang in langs}
-    names = list(lang_of)
-    runs = [Run(name, lang, period, min_count, refresh_etl=True) for name, lang in lang_of.items()]
-    execute_runs(inputs, warehouse, runs)
-
-    naming = small_table(warehouse.spark, lang_of.items(), f"{TABLE_NAME} string, lang string")
-    results = read_tsv_tables(warehouse, names).join(naming, TABLE_NAME).drop(TABLE_NAME)
+    results = build_month(inputs, warehouse, month, langs, min_count)
     redirects = stored_snapshot(warehouse, langs).redirects
     _report(results, inputs.dumps.only(langs), redirects, warehouse, month)
 
-    exported = export_tables(warehouse, names, num_files)
-    return parse_lines(exported, "").join(naming, TABLE_NAME).select("lang", *tsv.FIELDS)
+    lang_of = _result_tables(month, langs)
+    exported = export_tables(warehouse, list(lang_of), num_files)
+    return _by_edition(parse_lines(exported, ""), lang_of)
+
+
+def build_month(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    month: str,
+    langs: Sequence[str],
+    min_count: int = DEFAULT_MIN_COUNT,
+) -> DataFrame:
+    """Reload the editions' snapshots and replace their results, such as ``2017_01_en``.
+
+    Returns:
+        The stored results: ``lang``, ``prev``, ``curr``, ``type`` and ``n``.
+    """
+    period = Period.month(month)
+    lang_of = _result_tables(month, langs)
+    runs = [Run(name, lang, period, min_count, refresh_etl=True) for name, lang in lang_of.items()]
+    execute_runs(inputs, warehouse, runs)
+    # A fresh result holds no nulls, so a field that looks like the null mark is a title.
+    return _by_edition(parse_lines(read_tsv_lines(warehouse, list(lang_of))), lang_of)
 
 
 def export_tables(
@@ -87,6 +101,15 @@ def export_tables(
     return lines.where(F.col(TABLE_NAME).isin(*names))
 
 
+def _result_tables(month: str, langs: Sequence[str]) -> dict[str, str]:
+    return {table_name(month, check_edition(lang)): lang for lang in langs}
+
+
+def _by_edition(rows: DataFrame, lang_of: dict[str, str]) -> DataFrame:
+    naming = small_table(rows.sparkSession, lang_of.items(), f"{TABLE_NAME} string, lang string")
+    return rows.join(naming, TABLE_NAME).select("lang", *tsv.FIELDS)
+
+
 def _report(
     results: DataFrame, dumps: Dumps, redirects: DataFrame, warehouse: Warehouse, month: str
 ) -> None:
