@@ -31,6 +31,22 @@ class Dumps:
             self.pages.where(wanted), self.redirects.where(wanted), self.pagelinks.where(wanted)
         )
 
+    def union(self, other: Dumps) -> Dumps:
+        """The rows of both."""
+        return Dumps(
+            self.pages.unionByName(other.pages),
+            self.redirects.unionByName(other.redirects),
+            self.pagelinks.unionByName(other.pagelinks),
+        )
+
+    def ids(self) -> DataFrame:
+        """The ``lang`` and ``id`` of every page, and of the source of every redirect and link."""
+        return (
+            self.pages.select("lang", F.col("page_id").alias("id"))
+            .union(self.redirects.select("lang", "rd_from"))
+            .union(self.pagelinks.select("lang", "pl_from"))
+        )
+
 
 @dataclass(frozen=True)
 class Inputs:
