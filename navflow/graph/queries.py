@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from navflow.graph import attribution, chains, groups, pagerank, paths
+from navflow.graph import attribution, chains, groups, pagerank, paths, walks
 from navflow.operators.pages import Snapshot
 from navflow.operators.pageviews import page_views
 from navflow.sources.inputs import Inputs
@@ -54,3 +54,8 @@ def navigation_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def navigation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles grouped into topics within which readers mostly move."""
     return groups.navigation_communities(Inputs(spark, data_dir).releases)
+
+
+def simulate_reader_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A random reading session from each pair of source and title in the latest releases."""
+    return walks.simulate_reader_journeys(Inputs(spark, data_dir).releases)
