@@ -8,13 +8,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import functions as F
 
 from navflow.arguments import ArgumentError, check_edition
+from navflow.audits.month import audit_month
 from navflow.audits.releases import release_checks
+from navflow.plans.archive import consolidate_archive
 from navflow.plans.backlog import run_backlog
+from navflow.plans.editions import combine_edition_dumps
 from navflow.plans.job import run_job
 from navflow.plans.publish import export_tables, publish_month
 from navflow.plans.snapshots import TABLES, load_report, load_snapshots, stored_snapshot
 from navflow.registry import ready_made_queries
-from navflow.schemas import SchemaError
+from navflow.schemas import IntegrityError, SchemaError
 from navflow.session import build_session
 from navflow.sources.inputs import Inputs
 from navflow.sources.text_tables import read_tsv_tables
@@ -43,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         return args.command(args) or 0
-    except (ArgumentError, SchemaError) as error:
+    except (ArgumentError, IntegrityError, SchemaError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 
@@ -69,6 +72,25 @@ def _load_snapshots(args: argparse.Namespace) -> None:
     load_report(dumps, warehouse, langs, args.tables).sort(TABLE_NAME).show(_SHOWN_ROWS, False)
 
 
+def _combine_dumps(args: argparse.Namespace) -> None:
+    """Combine dumps whose page ids overlap into tables with ids unique across editions."""
+    warehouse = _warehouse(args)
+    editions = [Inputs(warehouse.spark, folder).dumps for folder in args.dumps]
+    combine_edition_dumps(editions, warehouse)
+
+
+def _audit(args: argparse.Namespace) -> None:
+    """Build one month for several editions and report on it, without exporting it."""
+    report = audit_month(_inputs(args), _warehouse(args), args.month, args.langs, args.min_count)
+    report.sort("lang", "check_name", F.desc("amount")).show(_SHOWN_ROWS * len(args.langs), False)
+
+
+def _consolidate(args: argparse.Namespace) -> None:
+    """Merge the archived releases and the old text tables into one clean history."""
+    inputs = _inputs(args)
+    consolidate_archive(inputs.releases, inputs.release_lines, _warehouse(args), args.min_count)
+
+
 def _publish(args: argparse.Namespace) -> None:
     """Load, build, check and export one month for several editions."""
     publish_month(
@@ -175,6 +197,15 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--langs", nargs="+", required=True)
     load.add_argument("--tables", nargs="+", choices=TABLES, default=TABLES)
 
+    combine = command("combine-dumps", _combine_dumps, store)
+    combine.add_argument("--dumps", nargs="+", required=True, help="folders of three dumps each")
+
+    audit = command("audit", _audit, data, store, threshold)
+    audit.add_argument("--month", required=True, help="YYYY-MM")
+    audit.add_argument("--langs", nargs="+", required=True)
+
+    command("consolidate", _consolidate, data, store, threshold)
+
     publish = command("publish", _publish, data, store, threshold)
     publish.add_argument("--month", required=True, help="YYYY-MM")
     publish.add_argument("--langs", nargs="+", required=True)
