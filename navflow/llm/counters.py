@@ -1,16 +1,20 @@
 """Counting keys over a whole table in a fixed number of hashed counters."""
 
 import math
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from navflow.llm.arrays import as_binary, flatten, run_offsets
 
 N_COUNTERS = 1 << 22
 
+_SLICES = "slice int, n_keys double, dtype string, grades binary"
+
 
 def counter_of(keys: np.ndarray) -> np.ndarray:
     """The counter of each hashed key."""
@@ -18,9 +22,16 @@ def counter_of(keys: np.ndarray) -> np.ndarray:
 
 
 def count_hashed(
-    rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]]
-) -> np.ndarray:
-    """All counters, which take 16 MB for any table. A key's count is never above its counter."""
+    rows: DataFrame,
+    keys_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
+    grade: Callable[[np.ndarray], np.ndarray],
+) -> tuple[Broadcast, float]:
+    """The grade of every counter, ready for the executors, and the number of keys counted.
+
+    A key's count is never above its counter. ``grade`` turns counters into small whole numbers,
+    and 0 into 0. It runs where they are summed, so only compressed grades leave the executors.
+    Grades below 256 take 4 MB for any table.
+    """
     # With a slice of the counters per partition, a slice gets about as much as one partition sends.
     n_slices = max(rows.rdd.getNumPartitions(), 1)
     width = math.ceil(N_COUNTERS / n_slices)
@@ -47,11 +58,21 @@ def count_hashed(
             counts, _ = flatten(batch["counts"], np.uint32)
             sums += np.bincount(counters, counts, width)
             number = batch["slice"][:1]
-        yield pa.record_batch({"slice": number, "sums": [sums.astype(np.float32).tobytes()]})
+        grades = grade(sums)
+        narrow = grades.astype(np.min_scalar_type(int(grades.max())))
+        yield pa.record_batch(
+            {
+                "slice": number,
+                "n_keys": [sums.sum()],
+                "dtype": [narrow.dtype.name],
+                "grades": [zlib.compress(narrow, 1)],
+            }
+        )
 
     parts = rows.mapInArrow(count_partition, "slice int, counters binary, counts binary")
-    slices = parts.groupBy("slice").applyInArrow(add_up, "slice int, sums binary")
-    totals = np.zeros((n_slices, width), np.float32)
-    for number, sums in slices.collect():
-        totals[number] = np.frombuffer(sums, np.float32)
-    return totals.ravel()[:N_COUNTERS]
+    slices = parts.groupBy("slice").applyInArrow(add_up, _SLICES).collect()
+    table = np.zeros((n_slices, width), np.result_type("uint8", *{part.dtype for part in slices}))
+    for part in slices:
+        table[part.slice] = np.frombuffer(zlib.decompress(part.grades), part.dtype)
+    shared = rows.sparkSession.sparkContext.broadcast(table.ravel()[:N_COUNTERS])
+    return shared, sum(part.n_keys for part in slices)

@@ -61,8 +61,7 @@ def remove_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     threshold = Threshold.of(similarity)
     texts = docs.select(_start_of_text().alias("place"), F.col("text").cast("binary").alias("text"))
-    word_counts = count_hashed(texts.select("text"), _words)
-    rarity = docs.sparkSession.sparkContext.broadcast(rarity_classes(word_counts))
+    rarity, _ = count_hashed(texts.select("text"), _words, rarity_classes)
     firsts = materialize(
         _index(texts, rarity, threshold)
         .groupBy("digest")
@@ -138,11 +137,8 @@ def _index_texts(
 
 def _count_shards(lines: DataFrame) -> tuple[Broadcast, float]:
     """The number of shards for the lists of each counter, and the number of all postings."""
-    spark = lines.sparkSession
-    counts = count_hashed(lines.select("postings"), _posted_words)
-    n_shards = np.ceil(counts / rows_per_shard(spark))
-    narrow = n_shards.astype(np.min_scalar_type(int(n_shards.max())))
-    return spark.sparkContext.broadcast(narrow), counts.sum(dtype=np.float64)
+    shard_size = rows_per_shard(lines.sparkSession)
+    return count_hashed(lines.select("postings"), _posted_words, lambda n: np.ceil(n / shard_size))
 
 
 def _with_salt(lines: DataFrame) -> DataFrame:
