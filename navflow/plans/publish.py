@@ -64,7 +64,8 @@ def publish_month(
     check_num_files(num_files)
     results = build_month(inputs, warehouse, month, langs, min_count)
     redirects = stored_snapshot(warehouse, langs).redirects
-    _report(results, inputs.dumps.only(langs), redirects, warehouse, month)
+    dumps = inputs.dumps.only(langs)
+    _report(results.select(*tsv.FIELDS, "lang"), dumps, redirects, warehouse, month)
 
     lang_of = _result_tables(month, langs)
     exported = export_tables(warehouse, list(lang_of), num_files)
