@@ -7,7 +7,7 @@ path. Either way the ids are those that the SentencePiece library gives.
 """
 
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -37,7 +37,7 @@ UNKNOWN_PENALTY = 10
 
 _BYTES_PER_BATCH = 1 << 22
 _BYTES_PER_INDEX = 1 << 17
-_IDS_PER_BATCH = 1 << 19
+_IDS_PER_BATCH = 1 << 17
 
 
 class Tokenizer:
@@ -55,19 +55,25 @@ class Tokenizer:
         No ids are added for a text's start or end, and strings such as ``<s>`` are ordinary text.
         Bytes that are not UTF-8 are read as the replacement character.
         """
-        merges = merge_tables(self._model) if self._model.is_bpe else None
-        shipped = self._spark.sparkContext.broadcast((vars(self._model), merges, self._content))
+        return self._with_encoder(text, _Encoder.encode, "array<int>")
 
-        @F.arrow_udf("array<int>")
-        def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            settings, *rest = shipped.value
-            encoder = _Encoder(PieceModel(**settings), *rest)
-            for texts in batches:
-                for part in text_portions(texts, _BYTES_PER_BATCH):
-                    yield encoder.encode(texts[part])
-                    release_memory()
+    def encode_checked(self, text: Column) -> Column:
+        """A struct of the ``token_ids`` of :meth:`encode`, and whether they make a ``round_trip``.
 
-        return encode_pieces(F.make_valid_utf8(text))
+        Decoding them where they are made takes one Python worker per task, where :meth:`decode`
+        beside :meth:`encode` takes two. A null text counts as restored.
+        """
+        table = self._spark.sparkContext.broadcast(_decoding_table(self._model))
+        unknown_id = self._model.unknown_id
+
+        def encode_and_decode(encoder: _Encoder, texts: pa.Array) -> pa.Array:
+            ids = encoder.encode(texts)
+            decoded = pa.concat_arrays(_decode_in_portions(ids, table.value, unknown_id))
+            is_restored = pc.equal(decoded, texts.cast(pa.binary())).fill_null(True)
+            return pa.StructArray.from_arrays([ids, is_restored], ["token_ids", "round_trip"])
+
+        checked = "token_ids array<int>, round_trip boolean"
+        return self._with_encoder(text, encode_and_decode, checked)
 
     def decode(self, ids: Column) -> Column:
         """The text of each array of ids: null for null, and empty for none.
@@ -76,24 +82,34 @@ class Tokenizer:
         byte fallback and no normalisation, decoding undoes encoding, but that U+2581 becomes a
         space.
         """
-        model = self._model
-        surfaces, unknown_id = model.surfaces(), model.unknown_id
-        # An id that opens a text is looked up in the table's second half, without its added space.
-        opening = [
-            surface.removeprefix(b" ") if model.adds_space and kind == NORMAL else surface
-            for surface, kind in zip(surfaces, model.kinds, strict=True)
-        ]
-        table = self._spark.sparkContext.broadcast(pa.array(surfaces + opening))
+        table = self._spark.sparkContext.broadcast(_decoding_table(self._model))
+        unknown_id = self._model.unknown_id
 
         @F.arrow_udf("binary")
         def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for lists in batches:
-                for part in portions(lists.offsets.to_numpy(), _IDS_PER_BATCH):
-                    yield _decode(lists[part], table.value, unknown_id)
+                yield from _decode_in_portions(lists, table.value, unknown_id)
                 release_memory()
 
         return F.make_valid_utf8(decode_pieces(ids).cast("string"))
 
+    def _with_encoder(
+        self, text: Column, work: Callable[["_Encoder", pa.Array], pa.Array], result_type: str
+    ) -> Column:
+        merges = merge_tables(self._model) if self._model.is_bpe else None
+        shipped = self._spark.sparkContext.broadcast((vars(self._model), merges, self._content))
+
+        @F.arrow_udf(result_type)
+        def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            settings, *rest = shipped.value
+            encoder = _Encoder(PieceModel(**settings), *rest)
+            for texts in batches:
+                for part in text_portions(texts, _BYTES_PER_BATCH):
+                    yield work(encoder, texts[part])
+                    release_memory()
+
+        return encode_pieces(F.make_valid_utf8(text))
+
 
 def tokenize(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add the ``token_ids`` of each ``text``, ``n_tokens``, and whether they decode to it again.
@@ -101,12 +117,13 @@ def tokenize(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     A null text has null ids, no tokens and a good ``round_trip``. Each row is encoded on its own.
     Columns with the names of the three new ones are replaced, and an empty table gives no rows.
     """
-    tokenizer = Tokenizer(docs.sparkSession, model_path)
-    ids = F.col("token_ids")
-    return docs.withColumn("token_ids", tokenizer.encode(F.col("text"))).withColumns(
+    checked = Tokenizer(docs.sparkSession, model_path).encode_checked(F.col("text"))
+    was_valid = F.coalesce(F.is_valid_utf8("text"), F.lit(True))
+    return docs.withColumns(
         {
-            "n_tokens": F.coalesce(F.array_size(ids), F.lit(0)).cast("long"),
-            "round_trip": tokenizer.decode(ids).eqNullSafe(F.col("text")),
+            "token_ids": checked["token_ids"],
+            "n_tokens": F.coalesce(F.array_size(checked["token_ids"]), F.lit(0)).cast("long"),
+            "round_trip": checked["round_trip"] & was_valid,
         }
     )
 
@@ -168,6 +185,21 @@ class _Encoder:
         return as_lists(ids.astype(np.int32), np.searchsorted(starts, offsets))
 
 
+def _decoding_table(model: PieceModel) -> pa.Array:
+    """What each id decodes to, and then again for an id that opens a text, with no added space."""
+    surfaces = model.surfaces()
+    opening = [
+        surface.removeprefix(b" ") if model.adds_space and kind == NORMAL else surface
+        for surface, kind in zip(surfaces, model.kinds, strict=True)
+    ]
+    return pa.array(surfaces + opening)
+
+
+def _decode_in_portions(lists: pa.Array, table: pa.Array, unknown_id: int) -> Iterator[pa.Array]:
+    for part in portions(lists.offsets.to_numpy(), _IDS_PER_BATCH):
+        yield _decode(lists[part], table, unknown_id)
+
+
 def _decode(lists: pa.Array, table: pa.Array, unknown_id: int) -> pa.Array:
     n_ids = len(table) // 2
     offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())

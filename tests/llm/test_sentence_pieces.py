@@ -76,6 +76,19 @@ def test_other_models_equal_the_library(spark, tmp_path, kind, trims):
         assert decoded == library.decode(encoded)
 
 
+def test_a_task_encodes_and_checks_in_one_python_worker(spark, capsys):
+    tokenize(documents(spark, [(1, "one")])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == plan.count("encode_pieces") == 1
+
+
+def test_bytes_that_are_not_utf8_make_no_round_trip(spark, library):
+    # The broken byte is made up for the test.
+    docs = small_table(spark, [(b"a\xffb",)], "raw binary").selectExpr("string(raw) AS text")
+    row = tokenize(docs).drop("text").first()
+    assert (row.token_ids, row.round_trip) == (library.encode("a\ufffdb"), False)
+
+
 def test_any_ids_decode(spark, library):
     known = [[], [1, 272, 2], [0, 272], [35, 272], [28705, 28705], [243, 162, 155, 131], [258, 264]]
     lists = small_table(spark, zip([*known, None, [None, -1, 32_000]]), "ids array<int>")
