@@ -1,6 +1,7 @@
 """Importing the raw dumps into the per-edition tables that the main job reads."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -30,16 +31,23 @@ _SOURCE_COLUMNS = {"page": "page_id", "redirect": "rd_from_page_id", "pagelinks"
 def load_snapshots(
     dumps: Dumps, warehouse: Warehouse, langs: Sequence[str], tables: Sequence[str] = TABLES
 ) -> None:
-    """Replace ``<lang>_<table>`` for each edition and table, with one write per kind of table."""
+    """Replace ``<lang>_<table>`` for each edition and table, with one write per kind of table.
+
+    The writes run side by side, so the small tables use the cores that the links leave idle.
+    """
     unknown = sorted(set(tables) - set(TABLES))
     if unknown:
         raise ArgumentError(f"unknown snapshot tables {unknown}; choose from {TABLES}")
     rows = _by_table(Snapshot.from_dumps(dumps.only(langs)))
-    for table in tables:
+
+    def load(table: str) -> None:
         names = _names(langs, table)
         routed = rows[table].withColumn(TABLE_NAME, _look_up(names, "lang")).drop("lang")
         warehouse.replace_tables(list(names.values()), routed)
 
+    with ThreadPoolExecutor(len(TABLES)) as pool:
+        list(pool.map(load, dict.fromkeys(tables)))
+
 
 def has_snapshot(warehouse: Warehouse, lang: str) -> bool:
     """Whether all three tables of an edition have been loaded."""
