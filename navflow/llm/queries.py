@@ -12,7 +12,9 @@ from navflow.llm.mixing import plan_mix
 from navflow.llm.sentence_pieces import tokenize
 from navflow.llm.sharding import assign_shards
 from navflow.llm.substring_dedup import remove_repeated_substrings
+from navflow.llm.token_files import read_token_files, write_token_files
 from navflow.sources.partitions import use_all_cores
+from navflow.sources.scratch import scratch_folder
 
 # The standard mix: sources weigh 3, 1 and 2 in turn, and fill one and a half times the corpus.
 MIX_WEIGHTS = (3, 1, 2)
@@ -88,5 +90,14 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_duplicates(_documents(spark, data_dir)).drop("row_key")
 
 
+def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in binary files of byte-level BPE ids, and a checksum of its ids."""
+    path = f"{scratch_folder(spark).path}/stream"
+    write_token_files(_documents(spark, data_dir), path)
+    return read_token_files(spark, path, as_bytes=True).select(
+        "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
