@@ -14,6 +14,16 @@ SEPARATOR = "\t"
 NULL_MARK = "\\N"
 HEADER = SEPARATOR.join(FIELDS)
 
+# Spark's line reader drops a byte order mark from the start of a file. Lines that start with marks
+# are therefore kept in files of their own, whose names say how many each line has.
+BYTE_ORDER_MARK = "\ufeff"
+RESTORED_LINE = f"""
+CASE WHEN contains(_metadata.file_name, '.marks-') THEN
+    repeat('{BYTE_ORDER_MARK}', int(regexp_extract(_metadata.file_name, '[.]marks-([0-9]+)')))
+    || trim(LEADING '{BYTE_ORDER_MARK}' FROM value)
+ELSE value END
+"""
+
 _NULL_FIELD = r"(?<![^\t])\\N(?![^\t])"
 
 
@@ -48,3 +58,14 @@ def typed_fields(fields: Column, *null_marks: str) -> dict[str, Column]:
 def blank_nulls(line: Column) -> Column:
     """Empty each field that is exactly the null mark; the mark inside a title stays."""
     return F.when(line.contains(NULL_MARK), F.regexp_replace(line, _NULL_FIELD, "")).otherwise(line)
+
+
+def table_query(folder: str) -> str:
+    """A query over a text table's files. Spark's CSV reader would take an empty title for null."""
+    columns = ", ".join(
+        f"try_cast(nullif(get(fields, {place}), r'{NULL_MARK}') "
+        f"AS {column.dataType.simpleString()}) AS {column.name}"
+        for place, column in enumerate(RESULT)
+    )
+    fields = f"split({RESTORED_LINE}, '{SEPARATOR}') AS fields"
+    return f"SELECT {columns} FROM (SELECT {fields} FROM text.`{folder.replace('`', '``')}`)"

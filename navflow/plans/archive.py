@@ -44,7 +44,7 @@ def consolidate_archive(
         The history as stored: the archive's columns and ``n_copies``.
 
     Raises:
-        IntegrityError: If the two stored tables do not account for every input row.
+        IntegrityError: If the two tables do not account for every input row. Neither is replaced.
     """
     n_read = releases.count() + lines.count()
     pooled = (
@@ -53,14 +53,14 @@ def consolidate_archive(
         .withColumn("reason", F.coalesce("reason", _row_fault(min_count)))
     )
     sound = pooled.where(F.col("reason").isNull())
-    with temporary(_compare_copies(sound)) as pairs:
+    with temporary(_compare_copies(sound)) as pairs, warehouse.transaction() as change:
         disputed = sound.join(pairs.where(~F.col("agree")), [*_PAIR], "semi")
         rejected = pooled.where(F.col("reason").isNotNull()).unionByName(
             disputed.withColumn("reason", F.lit("disagreement"))
         )
-        quarantine = warehouse.replace_table(QUARANTINE_TABLE, rejected)
-        history = warehouse.replace_table(HISTORY_TABLE, pairs.where("agree").drop("agree"))
-    check_balance(n_read, history, quarantine)
+        quarantine = change.write_table(QUARANTINE_TABLE, rejected)
+        history = change.write_table(HISTORY_TABLE, pairs.where("agree").drop("agree"))
+        check_balance(n_read, history, quarantine)
     return history
 
 

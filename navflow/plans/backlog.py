@@ -81,7 +81,8 @@ def _execute_unfinished(
     pending = [
         (run_id, run)
         for run_id, run in sorted(runs.items(), key=lambda entry: entry[1].period.start)
-        if not files.exists(warehouse.spark, _receipt(warehouse, run_id, run))
+        if not warehouse.has_table(run.table, "text")
+        or not files.exists(warehouse.spark, _receipt(warehouse, run_id, run))
     ]
     stale = {r.lang for _, r in pending if r.refresh_etl or not has_snapshot(warehouse, r.lang)}
     if stale:
@@ -95,5 +96,5 @@ def _execute_unfinished(
 
 
 def _receipt(warehouse: Warehouse, run_id: int, run: Run) -> str:
-    """The marker of a finished run. It lies in the table's folder, and is replaced with it."""
+    """The marker of a finished run. It lies with the version of the table that the run wrote."""
     return f"{warehouse.location(run.table, 'text')}/_run_{run_id}"

@@ -39,8 +39,8 @@ def combine_edition_dumps(editions: Sequence[Dumps], warehouse: Warehouse) -> Da
         What was stored under each id; see :func:`describe_ids`.
 
     Raises:
-        IntegrityError: Before anything is written, if a row has no edition or an id that does not
-            fit into a block. Afterwards, if a stored id belongs to two editions.
+        IntegrityError: If a row has no edition or an id that does not fit into a block, or if a
+            stored id belongs to two editions. No table is replaced then.
     """
     if not editions:
         raise ArgumentError("need the dumps of at least one edition")
@@ -50,15 +50,16 @@ def combine_edition_dumps(editions: Sequence[Dumps], warehouse: Warehouse) -> Da
     def store(name: str, dump: DataFrame) -> DataFrame:
         page_id, *others = _LAYOUTS[name].fieldNames()
         global_id = (F.col("block_start") + F.col(page_id)).alias(page_id)
-        return warehouse.replace_table(name, dump.join(blocks, "lang").select(global_id, *others))
+        return change.write_table(name, dump.join(blocks, "lang").select(global_id, *others))
 
-    stored = Dumps(*map(store, _LAYOUTS, (local.pages, local.redirects, local.pagelinks)))
     local_id = (F.col("id") % IDS_PER_EDITION).alias("local_id")
-    id_map = warehouse.replace_table(
-        ID_MAP_TABLE,
-        stored.ids().distinct().select("lang", local_id, F.col("id").alias("global_id")),
-    )
-    check_ids_are_unshared(id_map)
+    with warehouse.transaction() as change:
+        stored = Dumps(*map(store, _LAYOUTS, (local.pages, local.redirects, local.pagelinks)))
+        id_map = change.write_table(
+            ID_MAP_TABLE,
+            stored.ids().distinct().select("lang", local_id, F.col("id").alias("global_id")),
+        )
+        check_ids_are_unshared(id_map)
     return describe_ids(id_map, stored)
 
 

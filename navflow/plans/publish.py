@@ -23,7 +23,7 @@ from navflow.sources.inputs import Dumps, Inputs
 from navflow.sources.release_files import export_release, read_release
 from navflow.sources.small_tables import small_table
 from navflow.sources.text_tables import parse_lines, read_tsv_lines
-from navflow.sources.warehouse import TABLE_NAME, Warehouse, table_name
+from navflow.sources.warehouse import TABLE_NAME, Tables, Warehouse, table_name
 from navflow.vocabulary import DEFAULT_MIN_COUNT
 
 log = logging.getLogger(__name__)
@@ -67,7 +67,7 @@ def publish_month(
     dumps = inputs.dumps.only(langs)
     _report(results.select(*tsv.FIELDS, "lang"), dumps, redirects, warehouse, month)
 
-    lang_of = _result_tables(month, langs)
+    lang_of = result_tables(month, langs)
     exported = export_tables(warehouse, list(lang_of), num_files)
     return _by_edition(parse_lines(exported, ""), lang_of)
 
@@ -85,11 +85,17 @@ def build_month(
         The stored results: ``lang``, ``prev``, ``curr``, ``type`` and ``n``.
     """
     period = Period.month(month)
-    lang_of = _result_tables(month, langs)
+    lang_of = result_tables(month, langs)
     runs = [Run(name, lang, period, min_count, refresh_etl=True) for name, lang in lang_of.items()]
     execute_runs(inputs, warehouse, runs)
-    # A fresh result holds no nulls, so a field that looks like the null mark is a title.
-    return _by_edition(parse_lines(read_tsv_lines(warehouse, list(lang_of))), lang_of)
+    return read_month(warehouse.current(), month, langs)
+
+
+def read_month(tables: Tables, month: str, langs: Sequence[str]) -> DataFrame:
+    """The editions' results of one month: ``lang``, ``prev``, ``curr``, ``type`` and ``n``."""
+    lang_of = result_tables(month, langs)
+    # A built result holds no nulls, so a field that looks like the null mark is a title.
+    return _by_edition(parse_lines(read_tsv_lines(tables, list(lang_of))), lang_of)
 
 
 def export_tables(
@@ -102,7 +108,8 @@ def export_tables(
     return lines.where(F.col(TABLE_NAME).isin(*names))
 
 
-def _result_tables(month: str, langs: Sequence[str]) -> dict[str, str]:
+def result_tables(month: str, langs: Sequence[str]) -> dict[str, str]:
+    """The name of each edition's result table for a month, with the edition."""
     return {table_name(month, check_edition(lang)): lang for lang in langs}
 
 

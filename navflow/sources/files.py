@@ -1,19 +1,21 @@
 """Markers and folders on whichever file system a path names: HDFS, an object store or local."""
 
+from collections.abc import Sequence
+from contextlib import closing
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
 class ScratchFolder:
-    """A new folder with a random name, which goes away when the application ends at the latest.
+    """A new folder with a random name, which goes away when the application ends unless kept.
 
     These are the only folders that the library ever removes.
     """
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent}/scratch-{uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "scratch-") -> None:
+        self.path = f"{parent}/{prefix}{uuid4().hex}"
         self._file_system, self._location = _resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
@@ -23,6 +25,10 @@ class ScratchFolder:
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
 
+    def keep(self) -> None:
+        """Let the folder outlive the application."""
+        self._file_system.cancelDeleteOnExit(self._location)
+
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the root, as the catalog needs it."""
@@ -70,6 +76,49 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
+def can_concat(spark: SparkSession, path: str) -> bool:
+    """Whether the file system of ``path`` offers :func:`concat`."""
+    file_system, location = _resolve(spark, path)
+    return file_system.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+def concat(spark: SparkSession, path: str, others: Sequence[str]) -> None:
+    """Let the file system move the contents of other files of its folder to the end of a file."""
+    file_system, location = _resolve(spark, path)
+    sources = spark.sparkContext._gateway.new_array(_path_class(spark), len(others))
+    sources[:] = list(map(_path_class(spark), others))
+    file_system.concat(location, sources)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_whole(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear with all its content at once. False if its name is taken."""
+    drafts = ScratchFolder(spark, path.rpartition("/")[0])
+    draft = f"{drafts.path}/draft"
+    file_system, location = _resolve(spark, draft)
+    try:
+        with closing(file_system.create(location)) as stream:
+            stream.write(text.encode())
+        rename(spark, draft, path)
+    except OSError:
+        if exists(spark, path):
+            return False
+        raise
+    finally:
+        drafts.remove()
+    return True
+
+
+def _path_class(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

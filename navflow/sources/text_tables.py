@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from navflow.functions import tsv
-from navflow.schemas import RESULT
 from navflow.sources import files
 from navflow.sources.small_tables import broadcast_if_small, small_table
-from navflow.sources.warehouse import TABLE_NAME, Warehouse, table_name
+from navflow.sources.warehouse import TABLE_NAME, Tables, Transaction, Warehouse, table_name
 
 log = logging.getLogger(__name__)
 
@@ -19,16 +18,6 @@ UNWRITABLE_ROWS_TABLE = "unwritable_release_rows"
 LOADED_ROWS_TABLE = "loaded_release_rows"
 QUARANTINE_TABLE = "quarantined_release_lines"
 
-# Spark's line reader drops a byte order mark from the start of a file. Lines that start with marks
-# are therefore kept in files of their own, whose names say how many each line has.
-_MARK = "\ufeff"
-_RESTORED_LINE = f"""
-CASE WHEN contains(_metadata.file_name, '.marks-') THEN
-    repeat('{_MARK}', int(regexp_extract(_metadata.file_name, '[.]marks-([0-9]+)')))
-    || trim(LEADING '{_MARK}' FROM value)
-ELSE value END
-"""
-
 _LINE_KEY = (TABLE_NAME, "file_name", "line_no")
 
 
@@ -37,36 +26,40 @@ def write_tsv_table(result: DataFrame, warehouse: Warehouse, name: str) -> int:
     return write_tsv_tables(result.withColumn(TABLE_NAME, F.lit(name)), warehouse, [name])
 
 
-def write_tsv_tables(results: DataFrame, warehouse: Warehouse, names: Sequence[str]) -> int:
-    """Replace the named text tables; each row goes to the table in its ``table_name``.
+def write_tsv_tables(
+    results: DataFrame, warehouse: Warehouse, names: Sequence[str], note: str = ""
+) -> int:
+    """Replace the named text tables all at once; each row goes to the table in its ``table_name``.
+
+    The new versions carry the ``note``.
 
     Returns:
         The number of rows left out because a field holds a tab or a line break.
     """
     lines = results.select(TABLE_NAME, tsv.to_line().alias("value"), tsv.fits_line().alias("fits"))
-    is_marked = F.col("fits") & F.col("value").startswith(_MARK)
+    is_marked = F.col("fits") & F.col("value").startswith(tsv.BYTE_ORDER_MARK)
     seen = Observation()
     observed = lines.observe(
         seen, F.count_if(~F.col("fits")).alias("left_out"), F.count_if(is_marked).alias("marked")
     )
-    warehouse.write_folders(names, observed.where(F.col("fits") & ~is_marked).drop("fits"), "text")
-    if seen.get["marked"]:
-        _add_marked_lines(lines.where(is_marked).drop("fits"), warehouse)
-    for name in names:
-        warehouse.register_view(name, _as_four_columns(warehouse, name))
+    with warehouse.transaction() as change:
+        plain = observed.where(F.col("fits") & ~is_marked).drop("fits")
+        change.write_tables(names, plain, "text", note=note)
+        if seen.get["marked"]:
+            _add_marked_lines(lines.where(is_marked).drop("fits"), change)
     n_left_out = seen.get["left_out"]
     if n_left_out:
         log.warning("%d rows hold a tab or a line break and were not stored", n_left_out)
     return n_left_out
 
 
-def read_tsv_lines(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
+def read_tsv_lines(warehouse: Warehouse | Tables, names: Sequence[str]) -> DataFrame:
     """The stored text of the named tables, as ``table_name`` and ``line``."""
     stored = warehouse.read_tables(names, StructType().add("value", "string"), "text")
-    return stored.select(TABLE_NAME, F.expr(_RESTORED_LINE if names else "value").alias("line"))
+    return stored.select(TABLE_NAME, F.expr(tsv.RESTORED_LINE if names else "value").alias("line"))
 
 
-def read_tsv_tables(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
+def read_tsv_tables(warehouse: Warehouse | Tables, names: Sequence[str]) -> DataFrame:
     """The rows of the named text tables, each with its ``table_name``."""
     return parse_lines(read_tsv_lines(warehouse, names), tsv.NULL_MARK)
 
@@ -135,28 +128,16 @@ def load_release_files(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _add_marked_lines(lines: DataFrame, warehouse: Warehouse) -> None:
-    spark = warehouse.spark
-    n_marks = F.length("value") - F.length(F.ltrim("value", F.lit(_MARK)))
-    staging = files.ScratchFolder(spark, warehouse.root)
+def _add_marked_lines(lines: DataFrame, change: Transaction) -> None:
+    spark = change.spark
+    n_marks = F.length("value") - F.length(F.ltrim("value", F.lit(tsv.BYTE_ORDER_MARK)))
+    staging = files.ScratchFolder(spark, change.root)
     try:
         writer = lines.withColumn("marks", n_marks).write.mode("append")
         writer.partitionBy(TABLE_NAME, "marks").text(staging.path)
         for path in files.glob(spark, f"{staging.path}/*/*/part-*"):
             name, marks, file = (part.rpartition("=")[2] for part in path.split("/")[-3:])
             renamed = file.replace(".txt", f".marks-{marks}.txt")
-            files.rename(spark, path, f"{warehouse.location(name, 'text')}/{renamed}")
+            files.rename(spark, path, f"{change.location(name, 'text')}/{renamed}")
     finally:
         staging.remove()
-
-
-def _as_four_columns(warehouse: Warehouse, name: str) -> str:
-    """A query over a text table's files. Spark's CSV reader would take an empty title for null."""
-    folder = files.absolute(warehouse.spark, warehouse.location(name, "text")).replace("`", "``")
-    columns = ", ".join(
-        f"try_cast(nullif(get(fields, {place}), r'{tsv.NULL_MARK}') "
-        f"AS {column.dataType.simpleString()}) AS {column.name}"
-        for place, column in enumerate(RESULT)
-    )
-    fields = f"split({_RESTORED_LINE}, '{tsv.SEPARATOR}') AS fields"
-    return f"SELECT {columns} FROM (SELECT {fields} FROM text.`{folder}`)"

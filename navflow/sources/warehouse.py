@@ -1,28 +1,36 @@
-"""Named tables under one folder, registered in the session's catalog."""
+"""Named tables under one folder, each a run of numbered versions of which one is current.
+
+A write goes to a new folder that no reader knows of. One entry in the commit log then makes it
+current, together with the other writes of its transaction. A reader therefore sees one whole
+version at every moment, and goes on seeing it for as long as they read. A write that fails part-way
+changes nothing. Earlier versions stay readable, and can be made current again.
+"""
 
 from __future__ import annotations
 
 import re
-import threading
-from collections.abc import Sequence
+from collections import ChainMap
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from navflow.arguments import ArgumentError, check_table_name
-from navflow.sources import files
-from navflow.sources.partitions import replace_partitions
+from navflow.functions import tsv
+from navflow.sources import catalog, files
+from navflow.sources.buckets import Buckets
+from navflow.sources.commit_log import CommitLog, State, Version
 from navflow.sources.scratch import output_folder
 from navflow.sources.small_tables import small_table
 
 TABLE_NAME = "table_name"
 
-# Text tables have a folder of their own, so no result can overwrite a snapshot of the same name.
+# Text tables have a folder of their own, so no result can replace a snapshot of the same name.
 _FOLDERS = {"parquet": "tables", "text": "results"}
-
-# Replacing a catalog entry takes two steps, which jobs in other threads must not come between.
-_CATALOG_LOCK = threading.Lock()
+_WRITE = "write_id"
 
 
 def save_relation(
@@ -30,14 +38,16 @@ def save_relation(
 ) -> None:
     """Replace the table or temporary view ``name``, so that a rerun leaves the same rows.
 
-    A table is stored in ``<folder>/<name>``, or else in the catalog's own location.
+    A table becomes the next version in the warehouse at ``folder``, by default one within the
+    catalog's own location. ``rows`` may read the version before.
     """
     check_table_name(name)
+    spark = rows.sparkSession
     if view:
         rows.createOrReplaceTempView(f"`{name}`")
     else:
-        options = {"path": f"{folder}/{name}"} if folder else {}
-        rows.write.saveAsTable(f"`{name}`", format="parquet", mode="overwrite", **options)
+        root = folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/navflow-versions"
+        Warehouse(spark, root).replace_table(name, rows)
 
 
 def table_name(*parts: str) -> str:
@@ -46,13 +56,110 @@ def table_name(*parts: str) -> str:
     return spelled.replace("-", "_")
 
 
+class Tables:
+    """One fixed version of each of a warehouse's tables, whatever is committed meanwhile."""
+
+    def __init__(self, spark: SparkSession, root: str, versions: State) -> None:
+        self.spark, self.root, self._versions = spark, root, versions
+
+    def has_table(self, name: str, file_format: str = "parquet") -> bool:
+        """Whether the table has been stored."""
+        return _key(name, file_format) in self._versions
+
+    def version(self, name: str, file_format: str = "parquet") -> Version:
+        """What is known of a table."""
+        if not self.has_table(name, file_format):
+            raise ArgumentError(f"{self.root} has no table {name}")
+        return self._versions[_key(name, file_format)]
+
+    def location(self, name: str, file_format: str = "parquet") -> str:
+        """The folder of a table's files."""
+        return f"{self.root}/{self.version(name, file_format).folder}"
+
+    def read_table(self, name: str) -> DataFrame:
+        """The rows of a Parquet table; the planner knows of its buckets, if it has any."""
+        version, location = self.version(name), self.location(name)
+        if version.buckets:
+            return version.buckets.read(self.spark, location, version.schema)
+        return self.spark.read.schema(version.schema).parquet(location)
+
+    def read_alike(self, names: Iterable[str]) -> DataFrame:
+        """The rows of one or more Parquet tables. If their buckets agree, the union keeps them."""
+        return reduce(DataFrame.union, map(self.read_table, names))
+
+    def read_tables(
+        self, names: Sequence[str], schema: StructType, file_format: str = "parquet"
+    ) -> DataFrame:
+        """The rows of tables that share a schema, in one scan, each with its ``table_name``."""
+        named_schema = StructType([*schema]).add(TABLE_NAME, "string")
+        if not names:
+            return small_table(self.spark, [], named_schema.toDDL())
+        return (
+            self.spark.read.schema(named_schema.add(_WRITE, "string"))
+            .option("basePath", f"{self.root}/{_FOLDERS[file_format]}")
+            .load([self.location(name, file_format) for name in names], file_format)
+            .drop(_WRITE)
+        )
+
+
+class Transaction(Tables):
+    """Writes that become current together. Several threads may add to it.
+
+    It reads what it has written, and all other tables as they were when it began.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, committed: State) -> None:
+        self.written: dict[str, Version] = {}
+        self.folders: list[files.ScratchFolder] = []
+        super().__init__(spark, root, ChainMap(self.written, committed))
+
+    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write the next version of one Parquet table, and return it as stored."""
+        self._begin_write([name], "parquet", schema=rows.schema.toNullable().toDDL())
+        rows.write.parquet(self.location(name))
+        return self.read_table(name)
+
+    def write_tables(
+        self,
+        names: Sequence[str],
+        rows: DataFrame,
+        file_format: str = "parquet",
+        buckets: Buckets | None = None,
+        note: str = "",
+    ) -> None:
+        """Write the next version of several tables in one job.
+
+        Each row goes to the table in its ``table_name``, and a table that gets none is empty.
+        """
+        schema = rows.drop(TABLE_NAME).schema.toNullable().toDDL()
+        folder = self._begin_write(names, file_format, schema=schema, buckets=buckets, note=note)
+        if buckets:
+            buckets.write(rows, folder, TABLE_NAME)
+        else:
+            rows.write.save(folder, file_format, "append", TABLE_NAME)
+        for name in names:
+            if not files.exists(self.spark, location := self.location(name, file_format)):
+                files.make_folder(self.spark, location)
+                # Readers expect at least one file, but an empty one would belong to no bucket.
+                if not buckets:
+                    rows.drop(TABLE_NAME).limit(0).write.save(location, file_format, "append")
+
+    def _begin_write(self, names: Sequence[str], file_format: str, **described: object) -> str:
+        keys = {name: _key(name, file_format) for name in names}
+        parent = f"{self.root}/{_FOLDERS[file_format]}"
+        self.folders.append(folder := files.ScratchFolder(self.spark, parent, f"{_WRITE}="))
+        relative = folder.path.removeprefix(f"{self.root}/")
+        for name, key in keys.items():
+            self.written[key] = Version(f"{relative}/{TABLE_NAME}={name}", **described)
+        return folder.path
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Where jobs keep their output.
 
-    A table's folder is named ``table_name=<name>``, so one Spark job can write the tables of
-    many editions at once. Jobs read them by path, which needs no lasting metastore; the catalog
-    entries are there for SQL users.
+    Jobs find the tables through the commit log, which needs no lasting metastore. The catalog
+    entries are there for SQL users, and follow each commit.
 
     Attributes:
         spark: The session to read, write and register with.
@@ -74,71 +181,107 @@ class Warehouse:
         return cls(spark, output_folder(spark))
 
     def folder(self, name: str) -> str:
-        """The path of a folder directly under the root."""
+        """The path of a folder under the root."""
         return f"{self.root}/{name}"
 
-    def location(self, name: str, file_format: str = "parquet") -> str:
-        """The folder of a named table."""
-        return f"{self.folder(_FOLDERS[file_format])}/{TABLE_NAME}={check_table_name(name)}"
+    def current(self) -> Tables:
+        """All tables as they are now."""
+        return Tables(self.spark, self.root, self._log.current())
+
+    def as_of(self, numbers: Mapping[str, int], file_format: str = "parquet") -> Tables:
+        """The named tables in the versions with these numbers."""
+        return Tables(self.spark, self.root, self._find(numbers, file_format))
+
+    def versions(self, name: str, file_format: str = "parquet") -> list[Version]:
+        """Every version that a table has had, the oldest first."""
+        return self._log.history(_key(name, file_format))
 
     def has_table(self, name: str, file_format: str = "parquet") -> bool:
         """Whether the table has been stored."""
-        return files.exists(self.spark, self.location(name, file_format))
+        return self.current().has_table(name, file_format)
 
-    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace one Parquet table and return it as stored."""
-        location = self.location(name)
-        rows.write.mode("overwrite").parquet(location)
-        self._register(name, rows.schema)
-        return self.spark.read.schema(rows.schema).parquet(location)
-
-    def replace_tables(self, names: Sequence[str], rows: DataFrame) -> None:
-        """Replace several Parquet tables; each row goes to the table in its ``table_name``."""
-        self.write_folders(names, rows, "parquet")
-        schema = rows.drop(TABLE_NAME).schema
-        for name in names:
-            self._register(name, schema)
-
-    def write_folders(self, names: Sequence[str], rows: DataFrame, file_format: str) -> None:
-        """Replace the files of the named tables; a table that gets no rows ends up empty."""
-        checked = [check_table_name(name) for name in names]
-        folder = self.folder(_FOLDERS[file_format])
-        replace_partitions(rows, folder, TABLE_NAME, checked, file_format)
+    def location(self, name: str, file_format: str = "parquet") -> str:
+        """The folder of a table's current version."""
+        return self.current().location(name, file_format)
 
     def read_tables(
         self, names: Sequence[str], schema: StructType, file_format: str = "parquet"
     ) -> DataFrame:
-        """The rows of tables that share a schema, each with its ``table_name``."""
-        missing = [name for name in names if not self.has_table(name, file_format)]
-        if missing:
-            raise ArgumentError(f"{self.root} has no table {', '.join(missing)}")
-        named_schema = StructType([*schema]).add(TABLE_NAME, "string")
-        if not names:
-            return small_table(self.spark, [], named_schema.toDDL())
-        return (
-            self.spark.read.schema(named_schema)
-            .option("basePath", self.folder(_FOLDERS[file_format]))
-            .load([self.location(name, file_format) for name in names], file_format)
-        )
+        """The current rows of tables that share a schema, each with its ``table_name``."""
+        return self.current().read_tables(names, schema, file_format)
 
-    def register_view(self, name: str, query: str) -> None:
-        """Make ``name`` in the catalog stand for a query."""
-        with _CATALOG_LOCK:
-            self.spark.sql(f"CREATE VIEW {self._vacate(name)} AS {query}")
+    @contextmanager
+    def transaction(self) -> Iterator[Transaction]:
+        """Commit what the block writes when it ends. If it fails, its files are removed again."""
+        change = Transaction(self.spark, self.root, self._log.current())
+        try:
+            yield change
+        except Exception:
+            for folder in change.folders:
+                folder.remove()
+            raise
+        for folder in change.folders:
+            folder.keep()
+        self._log.add(change.written)
+        self.register(change.written)
 
-    def _register(self, name: str, schema: StructType) -> None:
-        """Point the catalog table ``name`` at its Parquet files."""
-        location = files.absolute(self.spark, self.location(name))
-        with _CATALOG_LOCK:
-            self.spark.catalog.createTable(self._vacate(name), location, "parquet", schema)
+    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace one Parquet table and return it as stored."""
+        with self.transaction() as change:
+            return change.write_table(name, rows)
 
-    def _vacate(self, name: str) -> str:
-        """Drop any catalog entry of this name, and return the name as SQL needs it."""
-        qualified = f"`{check_table_name(name)}`"
-        if self.database is not None:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-            qualified = f"`{self.database}`.{qualified}"
-        if self.spark.catalog.tableExists(qualified):
-            is_view = self.spark.catalog.getTable(qualified).tableType == "VIEW"
-            self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {qualified}")
-        return qualified
+    def roll_back(self, numbers: Mapping[str, int], file_format: str = "parquet") -> None:
+        """Make the numbered versions of some tables current, all at once. No data is written."""
+        earlier = self._find(numbers, file_format)
+        self._log.restore(earlier)
+        self.register(earlier)
+
+    def register(self, keys: Iterable[str] | None = None) -> None:
+        """Point the catalog at the current versions, by default of all tables.
+
+        A commit does this for its own tables. Call it in a new session without a lasting metastore.
+        """
+        prefix = f"`{self.database}`." if self.database else ""
+        with catalog.LOCK:
+            if self.database:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+            state = self._log.current()
+            for key in state if keys is None else keys:
+                (kind, bare_name), version = key.split("/"), state[key]
+                name, folder = f"{prefix}`{bare_name}`", self.folder(version.folder)
+                if kind == _FOLDERS["text"]:
+                    query = tsv.table_query(files.absolute(self.spark, folder))
+                    catalog.point_view(self.spark, name, query)
+                else:
+                    layout = version.buckets.clause if version.buckets else ""
+                    catalog.point_table(self.spark, name, folder, version.schema, layout)
+
+    def superseded(self, n_kept: int = 2) -> list[str]:
+        """The folders of the versions that are neither current nor among a table's newest.
+
+        The library deletes none of them. A retention job may, once nobody reads them.
+        """
+        folders = [
+            self.folder(version.folder)
+            for key, current in self._log.current().items()
+            for version in self._log.history(key)
+            if version.number != current.number and version.number <= current.n_versions - n_kept
+        ]
+        return [folder for folder in folders if files.exists(self.spark, folder)]
+
+    @cached_property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, self.folder("_commits"))
+
+    def _find(self, numbers: Mapping[str, int], file_format: str) -> State:
+        found = {}
+        for name, number in numbers.items():
+            version = {v.number: v for v in self.versions(name, file_format)}.get(number)
+            if version is None or not files.exists(self.spark, self.folder(version.folder)):
+                raise ArgumentError(f"{self.root} has no version {number} of {name}")
+            found[_key(name, file_format)] = version
+        return found
+
+
+def _key(name: str, file_format: str) -> str:
+    return f"{_FOLDERS[file_format]}/{check_table_name(name)}"
