@@ -5,57 +5,130 @@ Every table has a ``lang`` column, and editions never mix.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navflow.functions.labels import is_article
+from navflow.operators.bloom import thin_out
+from navflow.operators.skew import lookup_join
 from navflow.schemas import PAGE
+from navflow.session import shuffle_partitions
+from navflow.sources.buckets import Buckets
 from navflow.sources.inputs import Dumps
+from navflow.sources.scratch import scratch_folder
 from navflow.vocabulary import MAIN_NAMESPACE, SOURCE_IDS
 
 PAGE_COLUMNS = tuple(PAGE.fieldNames())
+TITLE_KEY = ("lang", "title")
+LINK_KEY = ("lang", "pl_from_page_id", "pl_to_page_id")
+
+
+@dataclass(frozen=True)
+class SnapshotIndex:
+    """What the main job looks up in a snapshot, stored in buckets by the keys that it joins on.
+
+    Attributes:
+        titles: The rows of :meth:`Snapshot.titles`, by ``TITLE_KEY``.
+        links: The rows of :meth:`Snapshot.links`, by ``LINK_KEY``.
+    """
+
+    titles: DataFrame
+    links: DataFrame
 
 
 @dataclass(frozen=True)
 class Snapshot:
     """The site at one time: its pages, and the redirects and links whose two ends exist.
 
-    A snapshot that has not been stored also keeps its ``raw_pagelinks``.
+    Its links are either ``stored_pagelinks`` or, until somebody asks for all of them,
+    ``raw_pagelinks``. A snapshot that has been loaded into a warehouse also has an ``index``.
     """
 
     pages: DataFrame
     redirects: DataFrame
-    pagelinks: DataFrame
+    stored_pagelinks: DataFrame | None = None
     raw_pagelinks: DataFrame | None = None
+    index: SnapshotIndex | None = None
 
     @classmethod
     def from_dumps(cls, dumps: Dumps) -> Snapshot:
         """Match raw dumps to each other; nothing is stored."""
-        return cls(
-            dumps.pages,
-            denormalize_redirects(dumps.redirects, dumps.pages),
-            denormalize_pagelinks(dumps.pagelinks, dumps.pages),
-            dumps.pagelinks,
+        redirects = denormalize_redirects(dumps.redirects, dumps.pages)
+        return cls(dumps.pages, redirects, raw_pagelinks=dumps.pagelinks)
+
+    @cached_property
+    def pagelinks(self) -> DataFrame:
+        """The links with both their pages."""
+        if self.raw_pagelinks is None:
+            return self.stored_pagelinks
+        return denormalize_pagelinks(self.raw_pagelinks, self.pages)
+
+    def indexed(self) -> Snapshot:
+        """The snapshot with an index; if it has none, one that lasts as long as the application."""
+        if self.index:
+            return self
+        spark = self.pages.sparkSession
+
+        def store(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+            buckets, folder = Buckets(key, shuffle_partitions(spark)), scratch_folder(spark).path
+            buckets.write(rows, folder)
+            return buckets.read(spark, folder, rows.schema.toNullable().toDDL())
+
+        index = SnapshotIndex(store(self.titles(), TITLE_KEY), store(self.links(), LINK_KEY))
+        return replace(self, index=index)
+
+    def titles(self) -> DataFrame:
+        """What each main-namespace ``title`` or source label means at either end of a pair.
+
+        ``prev_id`` is its own id if a pair may start there. ``curr_id`` is the id of the article
+        that its readers land on, if they land on one, and ``target`` is that page's title.
+        """
+        if self.index:
+            return self.index.titles
+        article_id = F.when(is_article(), F.col("page_id"))
+        asked = filter_main_namespace(add_sentinel_pages(self.pages)).withColumns(
+            {"title": F.col("page_title"), "prev_id": article_id}
+        )
+        return follow_redirects(asked, self.redirects).select(
+            *TITLE_KEY, "prev_id", article_id.alias("curr_id"), F.col("page_title").alias("target")
         )
 
     def links(self) -> DataFrame:
         """The distinct links as readers experience them, by page id."""
-        return distinct_links(resolve_link_redirects(self.pagelinks, self.redirects))
+        return self.index.links if self.index else distinct_links(self._resolved_links())
 
     def links_for_lookup(self) -> DataFrame:
         """All of :meth:`links`, and perhaps some whose source is no page and so matches nothing.
 
-        Leaving sources unchecked lets a raw link dump get by with one join in place of three.
+        Leaving sources unchecked lets a raw link dump get by with one join.
         """
-        if self.raw_pagelinks is None:
+        if self.index or self.raw_pagelinks is None:
             return self.links()
-        as_linked = {"pl_namespace": F.col("page_namespace"), "pl_title": F.col("page_title")}
-        targets = follow_redirects(self.pages.withColumns(as_linked), self.redirects)
-        ids = {"pl_from": "pl_from_page_id", "page_id": "pl_to_page_id"}
-        resolved = self.raw_pagelinks.join(targets, ["lang", *as_linked])
-        return distinct_links(resolved.withColumnsRenamed(ids))
+        return distinct_links(self._resolve_targets(self.raw_pagelinks))
+
+    def links_among(self, pairs: DataFrame, n_pairs: int, n_sources: int) -> DataFrame:
+        """All of :meth:`links` that are among ``pairs``, and few of the others.
+
+        Readers follow few of all links often. So a Bloom filter of the pairs' sources thins the
+        links as they are read, and one of the pairs themselves thins them again after redirects.
+
+        Args:
+            pairs: The edition, the source's id and the target's id, in this order.
+            n_pairs: About how many there are.
+            n_sources: About how many different sources they have.
+        """
+        sources = pairs.select(*pairs.columns[:2])
+        if self.raw_pagelinks is None:
+            leaving = thin_out(self.pagelinks, LINK_KEY[:2], sources, n_sources)
+            resolved = resolve_link_redirects(leaving, self.redirects, self.pagelinks)
+        else:
+            leaving = thin_out(self.raw_pagelinks, ["lang", "pl_from"], sources, n_sources)
+            resolved = self._resolve_targets(leaving)
+        return distinct_links(thin_out(resolved, LINK_KEY, pairs, n_pairs))
 
     def article_links(self, with_titles: bool = False) -> DataFrame:
         """Those of :meth:`links` that join two different articles.
@@ -66,7 +139,7 @@ class Snapshot:
         if with_titles:
             names |= {"pl_from_page_title": "prev", "pl_to_page_title": "curr"}
         return (
-            resolve_link_redirects(self.pagelinks, self.redirects)
+            self._resolved_links()
             .where(is_article("pl_from_") & is_article("pl_to_"))
             .withColumnsRenamed(names)
             .where(F.col("from_id") != F.col("to_id"))
@@ -74,6 +147,21 @@ class Snapshot:
             .distinct()
         )
 
+    def _resolved_links(self) -> DataFrame:
+        """The rows of :attr:`pagelinks` after redirects."""
+        if self.raw_pagelinks is None:
+            return resolve_link_redirects(self.pagelinks, self.redirects)
+        resolved = self._resolve_targets(self.raw_pagelinks)
+        return _attach_sources(resolved, self.raw_pagelinks, self.pages)
+
+    def _resolve_targets(self, raw: DataFrame) -> DataFrame:
+        """Give raw links the page that they lead to. Redirects are followed on the pages' side."""
+        as_linked = {"pl_namespace": F.col("page_namespace"), "pl_title": F.col("page_title")}
+        targets = follow_redirects(self.pages.withColumns(as_linked), self.redirects)
+        ends = _as_end_of("pl_to", targets, *as_linked)
+        resolved = lookup_join(raw, ends, ["lang", *as_linked], measured=self.raw_pagelinks)
+        return resolved.withColumnRenamed("pl_from", "pl_from_page_id")
+
 
 def editions(pages: DataFrame) -> DataFrame:
     """The editions that have pages."""
@@ -131,18 +219,27 @@ def denormalize_redirects(raw: DataFrame, pages: DataFrame, how: str = "inner")
     A redirect with an unknown end drops out. With ``how="left"`` it stays, and that end has a
     null ``page_is_redirect``.
     """
-    return _denormalize(raw, pages, "rd", how)
+    edges = _attach_targets(raw, pages, "rd", how)
+    joined = edges.join(_as_end_of("rd_from", pages), ["lang", "rd_from_page_id"], how)
+    return joined.select("lang", *_both_ends("rd"))
 
 
 def denormalize_pagelinks(raw: DataFrame, pages: DataFrame) -> DataFrame:
     """Attach both pages to each raw link, as ``pl_from_page_*`` and ``pl_to_page_*``.
 
-    A link with an unknown end drops out, and repeated links stay repeated.
+    A link with an unknown end drops out, and repeated links stay repeated. The links of a page that
+    very many lead to, or start from, are not gathered in one task.
     """
-    return _denormalize(raw, pages, "pl", "inner")
+    links = _attach_sources(_attach_targets(raw, pages, "pl", "inner"), raw, pages)
+    return links.select("lang", *_both_ends("pl"))
 
 
-def follow_redirects(rows: DataFrame, redirects: DataFrame, prefix: str = "") -> DataFrame:
+def follow_redirects(
+    rows: DataFrame,
+    redirects: DataFrame,
+    prefix: str = "",
+    join: Callable[[DataFrame, DataFrame, list[str], str], DataFrame] = DataFrame.join,
+) -> DataFrame:
     """Replace the page in the ``<prefix>page_*`` columns with its redirect target, one hop.
 
     The redirect table decides and not the page's flag, since the two can disagree.
@@ -153,7 +250,7 @@ def follow_redirects(rows: DataFrame, redirects: DataFrame, prefix: str = "") ->
         *[f"rd_to_{name}" for name in PAGE_COLUMNS],
     )
     moved = {prefix + name: F.coalesce(f"rd_to_{name}", prefix + name) for name in PAGE_COLUMNS}
-    joined = rows.join(targets, ["lang", f"{prefix}page_id"], "left")
+    joined = join(rows, targets, ["lang", f"{prefix}page_id"], "left")
     return joined.withColumns(moved).select(*rows.columns)
 
 
@@ -166,31 +263,36 @@ def landing_pages(pages: DataFrame, redirects: DataFrame) -> DataFrame:
     return follow_redirects(asked, redirects)
 
 
-def resolve_link_redirects(pagelinks: DataFrame, redirects: DataFrame) -> DataFrame:
-    """Turn each link to a redirect into a link to the redirect's target, one hop."""
-    return follow_redirects(pagelinks, redirects, "pl_to_")
+def resolve_link_redirects(
+    pagelinks: DataFrame, redirects: DataFrame, measured: DataFrame | None = None
+) -> DataFrame:
+    """Turn each link to a redirect into a link to the redirect's target, one hop.
+
+    Hot targets are found in ``measured``, or else in the links themselves.
+    """
+    return follow_redirects(pagelinks, redirects, "pl_to_", partial(lookup_join, measured=measured))
 
 
 def distinct_links(pagelinks: DataFrame) -> DataFrame:
     """Reduce links to distinct id pairs, so that joining to them cannot multiply rows."""
-    return pagelinks.select("lang", "pl_from_page_id", "pl_to_page_id").distinct()
-
-
-def _denormalize(raw: DataFrame, pages: DataFrame, kind: str, how: str) -> DataFrame:
-    source = {name: f"{kind}_from_{name}" for name in PAGE_COLUMNS}
-    target = {name: f"{kind}_to_{name}" for name in PAGE_COLUMNS}
-    pages = pages.select("lang", *PAGE_COLUMNS)
-    by_title = ["lang", target["page_namespace"], target["page_title"]]
-    return (
-        raw.select(
-            "lang",
-            F.col(f"{kind}_from").alias(source["page_id"]),
-            F.col(f"{kind}_namespace").alias(target["page_namespace"]),
-            F.col(f"{kind}_title").alias(target["page_title"]),
-        )
-        .join(pages.withColumnsRenamed(source), ["lang", source["page_id"]], how)
-        # The title join comes last. A later join by id then shuffles this side afresh, without
-        # which adaptive execution could not split a hot page.
-        .join(pages.withColumnsRenamed(target), by_title, how)
-        .select("lang", *source.values(), *target.values())
-    )
+    return pagelinks.select(*LINK_KEY).distinct()
+
+
+def _as_end_of(end: str, pages: DataFrame, *others: str) -> DataFrame:
+    return pages.select("lang", *others, *(F.col(c).alias(f"{end}_{c}") for c in PAGE_COLUMNS))
+
+
+def _both_ends(kind: str) -> list[str]:
+    return [f"{kind}_{end}_{name}" for end in ("from", "to") for name in PAGE_COLUMNS]
+
+
+def _attach_targets(raw: DataFrame, pages: DataFrame, kind: str, how: str) -> DataFrame:
+    by_title = ["lang", f"{kind}_to_page_namespace", f"{kind}_to_page_title"]
+    edges = raw.select("lang", f"{kind}_namespace", f"{kind}_title", f"{kind}_from")
+    named = edges.toDF(*by_title, f"{kind}_from_page_id")
+    return lookup_join(named, _as_end_of(f"{kind}_to", pages), by_title, how)
+
+
+def _attach_sources(links: DataFrame, raw: DataFrame, pages: DataFrame) -> DataFrame:
+    measured = raw.withColumnRenamed("pl_from", "pl_from_page_id")
+    return lookup_join(links, _as_end_of("pl_from", pages), LINK_KEY[:2], measured=measured)

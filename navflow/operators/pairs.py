@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from navflow.functions.labels import is_source
 from navflow.operators.pages import add_sentinel_pages, articles, as_end, filter_main_namespace
 from navflow.operators.skew import salted_join
-from navflow.vocabulary import DEFAULT_MIN_COUNT, EXTERNAL, LINK, OTHER
+from navflow.vocabulary import DEFAULT_MIN_COUNT, EXTERNAL, LINK, OTHER, SOURCE_IDS
 
 
 def count_pairs(views: DataFrame, *by: str | Column) -> DataFrame:
@@ -25,6 +25,22 @@ def join_on_prev(pairs: DataFrame, origins: DataFrame, how: str = "inner") -> Da
     return salted_join(pairs, origins, ["lang", "prev"], is_source("prev"), how)
 
 
+def join_on_prev_in_place(pairs: DataFrame, origins: DataFrame) -> DataFrame:
+    """As :func:`join_on_prev` for bucketed ``origins``, which salting would have to move.
+
+    A label's id needs no lookup, so its pairs pass through the bucket of their ``curr`` instead.
+    """
+    named = origins.select("lang", "prev", "prev_id").toDF("origin_lang", "origin", "origin_id")
+    place = F.when(is_source("prev"), F.col("curr")).otherwise(F.col("prev"))
+    meets = (F.col("lang") == F.col("origin_lang")) & (place == F.col("origin"))
+    label_ids = [F.when(F.col("prev") == label, own_id) for label, own_id in SOURCE_IDS.items()]
+    return (
+        pairs.join(named, meets & ~is_source("prev"), "left")
+        .select(*pairs.columns, F.coalesce("origin_id", *label_ids).alias("prev_id"))
+        .where(F.col("prev_id").isNotNull())
+    )
+
+
 def titles_to_ids(pairs: DataFrame, pages: DataFrame) -> DataFrame:
     """Replace both titles with main-namespace page ids, and source labels with negative ids.
 

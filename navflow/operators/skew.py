@@ -2,8 +2,8 @@
 
 Adaptive execution splits a hot partition by itself when both sides of a join come straight from
 a shuffle, and plain lookups rely on that. The joins here are for the other cases: keys that are
-always hot, a side that is an aggregate on the join key, a side that keeps its partitioning
-through a loop, and joins whose output is much larger than their input.
+always hot, a side that is an aggregate on the join key, a side that is bucketed or keeps its
+partitioning through a loop, and joins whose output is much larger than their input.
 
 A salt is a hash of the row, so a task that is run again sends every row to the same place.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navflow.session import shuffle_partitions
-from navflow.sources.small_tables import broadcast_unless_empty
+from navflow.sources.small_tables import broadcast_if_small, broadcast_unless_empty
 
 # The session setting for the number of rows of one key that a task may take, and its default.
 ROWS_PER_SHARD_SETTING = "spark.navflow.rowsPerShard"
@@ -29,6 +29,9 @@ MIN_ROWS_PER_SHARD = 64
 # Where each row has many partners, shards are this many times smaller.
 MANY_TO_MANY_COST = 50
 
+# A sample has about so many rows of the smallest key that counts as heavy.
+_SAMPLED_ROWS_PER_KEY = 50
+
 _SALT = "salt"
 _SHARDS = "n_shards"
 
@@ -77,6 +80,49 @@ def even_join(
     return hot.spread(rows).join(hot.copy(lookup), hot.join_keys).drop(hot.salt)
 
 
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    measured: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left or anti join in which the rows of hot keys are not shuffled at all.
+
+    They stay in the tasks that read them, and meet a broadcast of the few rows that they match. The
+    other side is left as it is, so it may be bucketed, and no session setting has to allow this.
+
+    Args:
+        rows: Read up to three times, so store them if they are costly.
+        lookup: Has about one row per key, and the same types of keys.
+        keys: The columns to join on.
+        how: The kind of join.
+        measured: A cheaper table than ``rows`` to find the hot keys in.
+    """
+    hashes = heavy_key_hashes(rows if measured is None else measured, keys)
+    if not hashes:
+        return rows.join(lookup, [*keys], how)
+    is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{h}L' for h in hashes)})")
+    answered = rows.where(is_hot).join(broadcast_if_small(lookup.where(is_hot)), [*keys], how)
+    return rows.where(~is_hot).join(lookup, [*keys], how).union(answered)
+
+
+def heavy_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that, by a sample, hold more than half of a task's share of the rows.
+
+    There can be at most twice as many as there are tasks. Keys with few rows are left out.
+    """
+    spark = rows.sparkSession
+    n_most, least_rows = 2 * shuffle_partitions(spark), rows_per_shard(spark) // 10 + 1
+    rate = min(_SAMPLED_ROWS_PER_KEY / least_rows, 1.0)
+    # Each row also counts for the null hash, which gives the size of the sample.
+    hashes = F.explode(F.array(F.xxhash64(*keys), F.lit(None))).alias("hash")
+    sampled = rows.sample(rate, seed=0).select(hashes).groupBy("hash").count()
+    counts = dict(sampled.orderBy(F.desc("count")).limit(n_most + 1).collect())
+    limit = max(counts.pop(None, 0) / n_most, least_rows * rate)
+    return sorted(key for key, n_rows in counts.items() if n_rows > limit)
+
+
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A many-to-many inner join that cuts the work of a hot key into a grid of small cells.
 

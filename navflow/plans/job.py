@@ -15,6 +15,7 @@ from navflow.operators.pairs import count_pairs
 from navflow.plans.snapshots import load_snapshots, stored_snapshot
 from navflow.plans.transitions import to_transitions
 from navflow.sources.inputs import Inputs
+from navflow.sources.scratch import scratch_scope
 from navflow.sources.text_tables import read_tsv_tables, write_tsv_tables
 from navflow.sources.warehouse import TABLE_NAME, Warehouse
 from navflow.vocabulary import DEFAULT_MIN_COUNT
@@ -32,7 +33,8 @@ def run_job(
 ) -> DataFrame:
     """Build one edition's transitions and replace the text table ``table`` with them.
 
-    Every step replaces its output, so a run that stopped is recovered by running it again.
+    Readers see the earlier table until the new one is whole, and a run that stopped is recovered by
+    running it again.
 
     Args:
         inputs: The request log, and the dumps if they are to be reloaded.
@@ -76,5 +78,6 @@ def execute_runs(inputs: Inputs, warehouse: Warehouse, runs: Sequence[Run]) -> N
     )
     min_count = F.coalesce(*[F.when(F.col(TABLE_NAME) == run.table, run.min_count) for run in runs])
     pairs = count_pairs(views, TABLE_NAME)
-    results = to_transitions(pairs, stored_snapshot(warehouse, langs), min_count)
-    write_tsv_tables(results, warehouse, names)
+    with scratch_scope():
+        results = to_transitions(pairs, stored_snapshot(warehouse, langs), min_count)
+        write_tsv_tables(results, warehouse, names)

@@ -28,5 +28,6 @@ def restate_releases(releases: DataFrame, snapshot: Snapshot) -> DataFrame:
         .drop("prev", "curr")
         .withColumnsRenamed({"origin": "prev", "target": "curr"})
     )
-    typed = annotate_link_type(merge_pairs(drop_self_loops(moved), _COUNTS), lookups.links)
+    merged = merge_pairs(drop_self_loops(moved), _COUNTS)
+    typed = annotate_link_type(merged, snapshot.links_for_lookup())
     return typed.select(*RELEASE, "prev", "curr", "type", *_COUNTS)

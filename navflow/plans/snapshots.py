@@ -1,7 +1,8 @@
 """Importing the raw dumps into the per-edition tables that the main job reads."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,14 +11,23 @@ from pyspark.sql.types import StructField, StructType
 
 from navflow.arguments import ArgumentError
 from navflow.functions.aggregates import total
-from navflow.operators.pages import Snapshot
+from navflow.operators.pages import LINK_KEY, TITLE_KEY, Snapshot, SnapshotIndex
 from navflow.schemas import PAGE
+from navflow.session import shuffle_partitions
+from navflow.sources.buckets import Buckets
 from navflow.sources.inputs import Dumps
 from navflow.sources.small_tables import small_table
-from navflow.sources.warehouse import TABLE_NAME, Warehouse, table_name
+from navflow.sources.warehouse import TABLE_NAME, Tables, Transaction, Warehouse, table_name
 
 TABLES = ("page", "redirect", "pagelinks")
 
+_INDEX = ("title-index", "link-index")
+_ATTRIBUTES = {"page": "pages", "redirect": "redirects", "pagelinks": "pagelinks"}
+
+# What an index calls ``lang``. Spark sees that the buckets in a union of several tables agree only
+# once their keys have been renamed.
+_EDITION = "edition"
+
 
 def _both_ends(kind: str) -> StructType:
     ends = ("from", "to")
@@ -29,50 +39,70 @@ _SOURCE_COLUMNS = {"page": "page_id", "redirect": "rd_from_page_id", "pagelinks"
 
 
 def load_snapshots(
-    dumps: Dumps, warehouse: Warehouse, langs: Sequence[str], tables: Sequence[str] = TABLES
+    dumps: Dumps,
+    warehouse: Warehouse,
+    langs: Sequence[str],
+    tables: Sequence[str] = TABLES,
+    n_buckets: int | None = None,
 ) -> None:
     """Replace ``<lang>_<table>`` for each edition and table, with one write per kind of table.
 
-    The writes run side by side, so the small tables use the cores that the links leave idle.
+    An edition that then has all three tables also gets its index, ``<lang>_title_index`` and
+    ``<lang>_link_index``, which every later run joins without moving. Everything becomes current at
+    once, so no run sees new pages with old links. The writes run side by side, so the small tables
+    use the cores that the links leave idle.
+
+    Args:
+        dumps: The raw dumps.
+        warehouse: Receives the tables.
+        langs: The editions.
+        tables: Which of their tables to replace.
+        n_buckets: The files of an index table, and the tasks of a join with it. By default as many
+            as there are shuffle partitions. Editions that run together should have the same number.
     """
     unknown = sorted(set(tables) - set(TABLES))
     if unknown:
         raise ArgumentError(f"unknown snapshot tables {unknown}; choose from {TABLES}")
-    rows = _by_table(Snapshot.from_dumps(dumps.only(langs)))
+    matched = Snapshot.from_dumps(dumps.only(langs))
+    n_buckets = n_buckets or shuffle_partitions(warehouse.spark)
 
-    def load(table: str) -> None:
-        names = _names(langs, table)
-        routed = rows[table].withColumn(TABLE_NAME, _look_up(names, "lang")).drop("lang")
-        warehouse.replace_tables(list(names.values()), routed)
+    with warehouse.transaction() as change, ThreadPoolExecutor(len(TABLES)) as pool:
+
+        def load(table: str) -> None:
+            _write(change, langs, table, getattr(matched, _ATTRIBUTES[table]))
 
-    with ThreadPoolExecutor(len(TABLES)) as pool:
         list(pool.map(load, dict.fromkeys(tables)))
+        complete = [lang for lang in langs if has_snapshot(change, lang)]
+        if complete:
+            loaded = _read_tables(change, complete)
+
+            def index(table: str, rows: Callable[[], DataFrame], key: Sequence[str]) -> None:
+                _write(change, complete, table, rows(), Buckets([_EDITION, *key[1:]], n_buckets))
 
+            list(pool.map(index, _INDEX, (loaded.titles, loaded.links), (TITLE_KEY, LINK_KEY)))
 
-def has_snapshot(warehouse: Warehouse, lang: str) -> bool:
+
+def has_snapshot(warehouse: Warehouse | Tables, lang: str) -> bool:
     """Whether all three tables of an edition have been loaded."""
     return all(warehouse.has_table(table_name(lang, table)) for table in TABLES)
 
 
 def stored_snapshot(warehouse: Warehouse, langs: Sequence[str]) -> Snapshot:
-    """The loaded snapshots of the given editions."""
-    missing = [lang for lang in langs if not has_snapshot(warehouse, lang)]
-    if missing:
+    """The loaded snapshots of one or more editions. A later load does not change it."""
+    tables = warehouse.current()
+    missing = [lang for lang in langs if not has_snapshot(tables, lang)]
+    if missing or not langs:
         raise ArgumentError(f"no snapshot has been loaded for {missing}; use refresh_etl")
-
-    def read(table: str) -> DataFrame:
-        lang_of = {name: lang for lang, name in _names(langs, table).items()}
-        stored = warehouse.read_tables(list(lang_of), _SCHEMAS[table])
-        return stored.withColumn("lang", _look_up(lang_of, TABLE_NAME)).drop(TABLE_NAME)
-
-    return Snapshot(*map(read, TABLES))
+    stored = (tables.read_alike(_names(langs, table).values()) for table in _INDEX)
+    index = SnapshotIndex(*(rows.withColumnRenamed(_EDITION, "lang") for rows in stored))
+    return replace(_read_tables(tables, langs), index=index)
 
 
 def load_report(
     dumps: Dumps, warehouse: Warehouse, langs: Sequence[str], tables: Sequence[str] = TABLES
 ) -> DataFrame:
     """Per loaded table: its rows in the dump, its stored rows and its distinct source pages."""
-    raw = _by_table(dumps.only(langs))
+    raw = {table: getattr(dumps.only(langs), _ATTRIBUTES[table]) for table in tables}
     parts = []
     for table in tables:
         names = _names(langs, table)
@@ -95,8 +125,27 @@ def load_report(
     )
 
 
-def _by_table(tables: Dumps | Snapshot) -> dict[str, DataFrame]:
-    return {"page": tables.pages, "redirect": tables.redirects, "pagelinks": tables.pagelinks}
+def _write(
+    change: Transaction,
+    langs: Sequence[str],
+    table: str,
+    rows: DataFrame,
+    buckets: Buckets | None = None,
+) -> None:
+    """Write one table per edition. ``lang`` is stored only as part of the key of buckets."""
+    names = _names(langs, table)
+    routed = rows.withColumn(TABLE_NAME, _look_up(names, "lang"))
+    stored = routed.withColumnRenamed("lang", _EDITION) if buckets else routed.drop("lang")
+    change.write_tables(list(names.values()), stored, buckets=buckets)
+
+
+def _read_tables(tables: Tables, langs: Sequence[str]) -> Snapshot:
+    def read(table: str) -> DataFrame:
+        lang_of = {name: lang for lang, name in _names(langs, table).items()}
+        stored = tables.read_tables(list(lang_of), _SCHEMAS[table])
+        return stored.withColumn("lang", _look_up(lang_of, TABLE_NAME)).drop(TABLE_NAME)
+
+    return Snapshot(*map(read, TABLES))
 
 
 def _names(langs: Sequence[str], table: str) -> dict[str, str]:

@@ -3,20 +3,23 @@
 The log is read once and counted before anything is joined. Titles, redirects and flags are
 worked out on the page tables, which are far smaller, so the full set of pairs goes through a
 single lookup. The threshold then removes the long tail before origins and links are looked up.
+
+The links are the largest table after the log. A stored snapshot has them, like its titles, in
+buckets that the pairs come to, so none of it is shuffled. From raw dumps, only the links that pass
+Bloom filters of the frequent pairs are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navflow.functions.labels import is_article
 from navflow.functions.urls import percent_decode
-from navflow.operators.pages import Snapshot, add_sentinel_pages, articles, as_end, landing_pages
+from navflow.operators.pages import Snapshot, add_sentinel_pages, articles, as_end
 from navflow.operators.pageviews import page_views
 from navflow.operators.pairs import (
     annotate_link_type,
@@ -24,10 +27,12 @@ from navflow.operators.pairs import (
     count_pairs,
     drop_self_loops,
     join_on_prev,
+    join_on_prev_in_place,
     merge_pairs,
 )
+from navflow.operators.skew import lookup_join
 from navflow.sources.request_log import scan_requests
-from navflow.sources.scratch import materialize
+from navflow.sources.scratch import materialize, materialize_measuring
 from navflow.vocabulary import DEFAULT_MIN_COUNT, DEFAULT_SITE, Site
 
 
@@ -39,28 +44,24 @@ class Lookups:
         targets: For each title asked for (``curr``) that leads to an article, the article's
             ``curr_id`` and its title as ``target``.
         origins: The articles and sources that a pair may start from, as ``prev`` and ``prev_id``.
-        links: The distinct links after redirects.
+        snapshot: Has the links, and says whether the lookups come from its index.
     """
 
     targets: DataFrame
     origins: DataFrame
-    links: DataFrame
+    snapshot: Snapshot
 
     @classmethod
     def of(cls, snapshot: Snapshot) -> Lookups:
         """Derive the lookups from a snapshot; nothing is stored."""
-        targets = (
-            landing_pages(snapshot.pages, snapshot.redirects)
-            .where(is_article())
-            .select("lang", "curr", "page_id", "page_title")
-            .withColumnsRenamed({"page_id": "curr_id", "page_title": "target"})
-        )
-        origins = as_end(articles(add_sentinel_pages(snapshot.pages)), "prev")
-        return cls(targets, origins, snapshot.links_for_lookup())
-
-    def materialized(self) -> Lookups:
-        """The same lookups computed once, for a job that uses them again and again."""
-        return Lookups(*map(materialize, (self.targets, self.origins, self.links)))
+        titles = snapshot.titles()
+        targets = titles.select("lang", F.col("title").alias("curr"), "curr_id", "target")
+        if snapshot.index:
+            named = titles.select("lang", F.col("title").alias("prev"), "prev_id")
+            origins = named.where(F.col("prev_id").isNotNull())
+        else:
+            origins = as_end(articles(add_sentinel_pages(snapshot.pages)), "prev")
+        return cls(targets.where(F.col("curr_id").isNotNull()), origins, snapshot)
 
 
 def build_transitions(
@@ -103,13 +104,6 @@ def to_transitions(
     """
     lookups = Lookups.of(snapshot)
     frequent = apply_min_count(land_on_articles(pairs, lookups, counts), min_count)
-    if snapshot.raw_pagelinks is None:
-        # Stored links name their source, so those that no frequent pair starts from can go before
-        # redirects are followed.
-        frequent = materialize(frequent)
-        sources = frequent.select("lang", F.col("prev").alias("pl_from_page_title")).distinct()
-        needed = snapshot.pagelinks.join(sources, sources.columns, "semi")
-        lookups = Lookups.of(replace(snapshot, pagelinks=needed))
     keys = [name for name in pairs.columns if name not in counts]
     return type_transitions(frequent, lookups).select(*keys, "type", *counts)
 
@@ -121,13 +115,28 @@ def land_on_articles(
 
     Pairs drop out if the title is unknown or leads to no article within one redirect.
     """
-    landed = pairs.join(lookups.targets, ["lang", "curr"]).withColumn("curr", F.col("target"))
-    return merge_pairs(landed.drop("target"), counts)
+    if lookups.snapshot.index:
+        # Adaptive execution cannot split a hot title in a join with buckets.
+        landed = lookup_join(materialize(pairs), lookups.targets, ["lang", "curr"])
+    else:
+        landed = pairs.join(lookups.targets, ["lang", "curr"])
+    return merge_pairs(landed.withColumn("curr", F.col("target")).drop("target"), counts)
 
 
 def type_transitions(landed: DataFrame, lookups: Lookups) -> DataFrame:
     """Keep the landed pairs that start on a source or on another article, and add ``type``."""
-    return annotate_link_type(drop_self_loops(join_on_prev(landed, lookups.origins)), lookups.links)
+    snapshot = lookups.snapshot
+    if snapshot.index:
+        placed = drop_self_loops(join_on_prev_in_place(landed, lookups.origins))
+        return annotate_link_type(placed, snapshot.links())
+    from_article = F.col("prev_id") >= 0
+    source = F.when(from_article, F.xxhash64("lang", "prev_id"))
+    placed, sizes = materialize_measuring(
+        drop_self_loops(join_on_prev(landed, lookups.origins)),
+        F.struct(F.count(source), F.approx_count_distinct(source, 0.2)),
+    )
+    wanted = placed.where(from_article).select("lang", "prev_id", "curr_id")
+    return annotate_link_type(placed, snapshot.links_among(wanted, *sizes))
 
 
 def decoded_transitions(

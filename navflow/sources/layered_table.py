@@ -42,8 +42,8 @@ class LayeredTable:
         spark: The session to read and write with.
         path: The table's folder.
         schema: Its columns, as DDL.
-        key: The columns that identify a row; null is a value like any other. Merged layers are
-            sorted by the first, so that a filter on it skips most of their data.
+        key: The columns that identify a row; null is a value like any other. Layers are sorted
+            by the first two, so that a filter on those skips most of their pages.
         additive: Whether the other columns of a key's rows are summed. If not, the newest row wins.
     """
 
@@ -62,8 +62,7 @@ class LayeredTable:
         first = batch_no + 1 - span
         if span > 1:
             covered = [layer for layer in self.layers() if first <= layer.last <= batch_no]
-            merged = self._combine(self._rows(covered)).sortWithinPartitions(self.key[0])
-            self._write(merged, first, batch_no)
+            self._write(self._combine(self._rows(covered)), first, batch_no)
 
     def read(self, where: Column | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The rows as they are now, or those whose key meets ``where`` and is among ``keys``."""
@@ -101,7 +100,8 @@ class LayeredTable:
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         layer = Layer(first, last)
         if not files.exists(self.spark, self._marker(layer)):
-            rows.write.mode("overwrite").parquet(f"{self.path}/{layer.name}")
+            clustered = rows.sortWithinPartitions(*self.key[:2])
+            clustered.write.mode("overwrite").parquet(f"{self.path}/{layer.name}")
             files.touch(self.spark, self._marker(layer))
 
     def _rows(self, layers: Sequence[Layer]) -> DataFrame:

@@ -1,9 +1,8 @@
 """Live tables of origin and title pairs."""
 
-from datetime import date
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.internal import InternalFunction
 
@@ -13,12 +12,15 @@ from navflow.operators.pairs import apply_min_count, count_pairs
 from navflow.plans.incremental import DAILY_PAIRS
 from navflow.plans.transitions import Lookups, land_on_articles, type_transitions
 from navflow.sources.layered_table import LayeredTable
-from navflow.sources.scratch import materialize_measuring, scratch_scope
+from navflow.sources.scratch import materialize, scratch_scope
 from navflow.streaming.live_job import LiveJob
 from navflow.vocabulary import DEFAULT_MIN_COUNT, DEFAULT_SITE, Site
 
 _PAIR = ("lang", "prev", "curr")
 
+# A batch with more articles than this would touch most pages of its month's counts anyway.
+_MAX_NAMED_ARTICLES = 1000
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -56,7 +58,9 @@ class MonthToDateTransitions(LiveJob):
     """Each edition's transitions for every filed month so far, against one fixed snapshot.
 
     Counts at or below the threshold stay in a table of their own and are never published. A batch
-    looks up the totals of its own pairs in its own months, and writes rows for those pairs only.
+    looks up the totals of its own pairs, and writes rows for those pairs only. The counts are
+    sorted by article, so a small batch reads only the pages that hold its articles. The snapshot
+    lies in buckets, and is never shuffled.
     """
 
     def __init__(
@@ -69,12 +73,12 @@ class MonthToDateTransitions(LiveJob):
     ) -> None:
         super().__init__(spark, root, site)
         self.min_count = min_count
-        self.lookups = Lookups.of(snapshot).materialized()
+        self.lookups = Lookups.of(snapshot.indexed())
         self.key = ["filed_month", *_PAIR]
         self.counts = self._table(
             "month_counts",
             "lang string, prev string, curr string, curr_id bigint, n bigint, filed_month date",
-            [*self.key, "curr_id"],
+            ["filed_month", "curr_id", *_PAIR],
         )
         self.published = self._table(
             "transitions",
@@ -88,13 +92,9 @@ class MonthToDateTransitions(LiveJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            landed, months = materialize_measuring(
-                land_on_articles(count_pairs(batch, "filed_month"), self.lookups),
-                F.collect_set(F.col("filed_month").cast("string")),
-            )
+            landed = materialize(land_on_articles(count_pairs(batch, "filed_month"), self.lookups))
             self.counts.append(landed, batch_id)
-            in_months = F.col("filed_month").isin([date.fromisoformat(day) for day in months])
-            frequent = apply_min_count(self.counts.read(in_months, landed), self.min_count)
+            frequent = apply_min_count(self.counts.read(_pages_of(landed), landed), self.min_count)
             typed = type_transitions(frequent, self.lookups)
             self.published.append(typed.select(*self.key, "type", "n"), batch_id)
 
@@ -154,3 +154,13 @@ class ThresholdCrossings(LiveJob):
 
     def result(self) -> DataFrame:
         return self.crossings.read()
+
+
+def _pages_of(landed: DataFrame) -> Column:
+    """A filter that Parquet can skip by, and that the stored counts of all these pairs pass."""
+    first, last = landed.agg(F.min("filed_month"), F.max("filed_month")).first()
+    in_months = F.col("filed_month").between(first, last)
+    named = landed.select("curr_id").distinct().limit(_MAX_NAMED_ARTICLES + 1).collect()
+    if len(named) > _MAX_NAMED_ARTICLES:
+        return in_months
+    return in_months & F.col("curr_id").isin([row.curr_id for row in named])

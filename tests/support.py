@@ -148,6 +148,30 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_nodes(frame):
+    """Run ``frame``, and give every node of its plan with the nodes above it."""
+
+    def walk(node, above):
+        yield node, above
+        if node.nodeName() == "AdaptiveSparkPlan":
+            children = [node.executedPlan()]
+        elif node.nodeName().endswith("QueryStage"):
+            children = [node.plan()]
+        else:
+            children = [node.children().apply(no) for no in range(node.children().size())]
+        for child in children:
+            yield from walk(child, [node, *above])
+
+    frame.collect()
+    return list(walk(frame._jdf.queryExecution().executedPlan(), []))
+
+
+def metric(frame, node_name, name):
+    """Run ``frame``, and add up one of Spark's metrics over the nodes of one kind."""
+    nodes = [node for node, _ in plan_nodes(frame) if node.nodeName().startswith(node_name)]
+    return sum(node.metrics().apply(name).value() for node in nodes)
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

@@ -23,6 +23,7 @@ from navflow.operators.skew import (
     grid_join,
     skew_join,
 )
+from navflow.plans import transitions
 from navflow.plans.transitions import Lookups, build_transitions, land_on_articles
 from navflow.registry import ready_made_queries
 from navflow.sources import small_tables
@@ -45,16 +46,25 @@ def busiest_task_share(frame):
     return max(sizes) / sum(sizes)
 
 
-def test_the_main_plan_reads_the_log_once_and_stays_in_the_jvm(spark, sample_dir, as_if_large):
-    inputs = Inputs(spark, sample_dir)
+def test_the_main_plan_reads_the_log_once_and_stays_in_the_jvm(spark, sample_dir, monkeypatch):
+    inputs, plans, store = Inputs(spark, sample_dir), [], transitions.materialize_measuring
+
+    def note_and_store(rows, aggregate):
+        plans.append(final_plan(rows))
+        return store(rows, aggregate)
+
+    monkeypatch.setattr(transitions, "materialize_measuring", note_and_store)
     snapshot = Snapshot.from_dumps(inputs.dumps)
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000", **no_broadcasts}):
         result = build_transitions(inputs.requests, snapshot, "en", "2017-01-01", "2017-01-31")
-        plan = final_plan(result)
+        plan = "".join([*plans, final_plan(result)])
     (scan,) = [line for line in plan.splitlines() if LOG_SCAN.search(line)]
     assert "EqualTo(normalized_host.project,en)" in scan and "EqualTo(agent_type,user)" in scan
     assert "uri_path" not in scan and "request_id" not in scan
-    assert not re.search("Python|Cartesian|Broadcast", plan)
+    assert not re.search("Python|Cartesian", plan)
+    broadcast_keys = re.findall(r"Broadcast\w+Join \[.*\], \[(\w+)#", plan)
+    assert broadcast_keys == ["word", "word"], "only the two Bloom filters are broadcast"
     assert len(re.findall(r"Join \[[^\]]*pl_", plan)) == 1, "the link dump is joined more than once"
     assert not re.search(r"Filter .*(RLIKE|regexp_)", plan), "referrers are parsed twice"
 
