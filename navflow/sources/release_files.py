@@ -1,6 +1,8 @@
 """Downloadable releases: gzip files with a header line and blank nulls."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from navflow.arguments import ArgumentError, check_num_files
 from navflow.functions import tsv
 from navflow.sources import files
+from navflow.sources.joined_files import can_join, join_files
+from navflow.sources.partitions import use_all_cores
 from navflow.sources.scratch import checkpoint_measuring
 from navflow.sources.small_tables import broadcast_if_small, small_table
 from navflow.sources.warehouse import TABLE_NAME
@@ -33,7 +37,8 @@ def export_release(
         names: Tables that get a file with the header even if they have no lines. If any are given,
             only they and those with lines are replaced, and the exports of other tables stay.
         num_files: Files per table. By default there is one for every ``bytes_per_file``.
-        bytes_per_file: The uncompressed size that a file aims at.
+        bytes_per_file: The uncompressed size that a file aims at. If ``num_files`` makes files
+            larger, they are compressed in parts and joined, where the file system can do that.
 
     Raises:
         ArgumentError: If a whole export is to be replaced, but ``path`` holds other things too.
@@ -43,34 +48,28 @@ def export_release(
     if not all(name.startswith((f"{TABLE_NAME}=", *_SPARK_FILES)) for name in found):
         raise ArgumentError(f"{path} holds more than an export, and is not replaced")
     n_files = F.lit(num_files) if num_files else F.ceil(F.col("bytes") / bytes_per_file)
-    layout, n_tasks = checkpoint_measuring(
-        _sizes(lines, names).select(TABLE_NAME, n_files.alias("n_files")), F.sum("n_files")
+    measures = F.struct(F.sum("n_files"), F.max(F.col("bytes") / F.col("n_files")))
+    layout, (n_tasks, largest_file) = checkpoint_measuring(
+        _sizes(lines, names).withColumn("n_files", n_files), measures
     )
-    n_tasks = n_tasks or 1
     headers = layout.select(
         TABLE_NAME,
         F.explode(F.sequence(F.lit(0), F.col("n_files") - 1)).alias("file_no"),
         F.lit(False).alias("is_body"),
         F.lit(tsv.HEADER).alias("value"),
     )
-    body = lines.join(broadcast_if_small(layout), TABLE_NAME).select(
+    body = lines.join(broadcast_if_small(layout.drop("bytes")), TABLE_NAME).select(
         TABLE_NAME,
         F.pmod(F.xxhash64(*lines.columns), "n_files").alias("file_no"),
         F.lit(True).alias("is_body"),
         tsv.blank_nulls(F.col("line")).alias("value"),
     )
-    # A task writes one file per table, so the files of a table must go to different tasks.
-    task = F.pmod(F.hash(TABLE_NAME).cast("bigint") + F.col("file_no"), n_tasks).cast("int")
-    (
-        body.unionByName(headers)
-        .repartitionById(n_tasks, task)
-        .sortWithinPartitions(TABLE_NAME, "is_body")
-        .select(TABLE_NAME, "value")
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic" if names else "static", maxRecordsPerFile=0)
-        .partitionBy(TABLE_NAME)
-        .text(path, compression="gzip")
-    )
+    replace_export = partial(_write_files, path=path, n_tasks=n_tasks or 1, keep_others=bool(names))
+    is_large = num_files and (largest_file or 0) > bytes_per_file
+    if is_large and can_join(lines.sparkSession, path):
+        _join_members(headers, body, path, replace_export)
+    else:
+        replace_export(body.unionByName(headers))
 
 
 def read_release(spark: SparkSession, path: str, keep_stray_headers: bool = True) -> DataFrame:
@@ -98,6 +97,52 @@ def read_release(spark: SparkSession, path: str, keep_stray_headers: bool = True
     return lines.where(~is_header).unionByName(strays.drop("copy_no")).drop("file")
 
 
+def _write_files(rows: DataFrame, path: str, n_tasks: int, keep_others: bool) -> None:
+    """Replace the export with these rows, each file written by one task."""
+    # A task writes one file per table, so the files of a table must go to different tasks.
+    task = F.pmod(F.hash(TABLE_NAME).cast("bigint") + F.col("file_no"), n_tasks).cast("int")
+    (
+        rows.repartitionById(n_tasks, task)
+        .sortWithinPartitions(TABLE_NAME, "is_body")
+        .select(TABLE_NAME, "value")
+        .write.mode("overwrite")
+        .options(partitionOverwriteMode="dynamic" if keep_others else "static", maxRecordsPerFile=0)
+        .partitionBy(TABLE_NAME)
+        .text(path, compression="gzip")
+    )
+
+
+def _join_members(
+    headers: DataFrame, body: DataFrame, path: str, replace_export: Callable[[DataFrame], None]
+) -> None:
+    """Replace the export with files that many tasks have compressed.
+
+    Gzip members laid end to end are one valid file. Each task compresses the lines that it reads,
+    so they need no shuffle. The earlier export stays until all files are whole. Spark then replaces
+    it with files of just the header, and the whole files take their places.
+    """
+    spark = body.sparkSession
+    # Beside the export, so that both are on one file system.
+    beside = files.absolute(spark, path).rpartition("/")[0]
+    staging = files.ScratchFolder(spark, beside, ".members-")
+    try:
+        # The header's task comes first, and with it the name of its member.
+        members = headers.coalesce(1).unionByName(use_all_cores(body)).drop("is_body")
+        writer = members.write.mode("append").option("maxRecordsPerFile", 0)
+        writer.partitionBy(TABLE_NAME, "file_no").text(staging.path, compression="gzip")
+        folders = files.glob(spark, f"{staging.path}/{TABLE_NAME}=*/file_no=*")
+        wholes = join_files(spark, [sorted(files.glob(spark, f"{at}/part-*")) for at in folders])
+
+        replace_export(headers)
+        for table, group in groupby(sorted(wholes), lambda whole: whole.split("/")[-3]):
+            places = files.glob(spark, f"{path}/{table}/part-*")
+            for whole, place in zip(group, places, strict=True):
+                files.rename(spark, place, f"{whole}.placeholder")
+                files.rename(spark, whole, place)
+    finally:
+        staging.remove()
+
+
 def _sizes(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """The ``bytes`` of each table; a named one has at least one."""
     named = [(name, 1) for name in names]

@@ -1,10 +1,13 @@
 """The bytes of text tables and release files, and replacing what was stored before."""
 
+import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from navflow.arguments import ArgumentError
+from navflow.sources import joined_files, release_files
 from navflow.sources.release_files import export_release, read_release
 from navflow.sources.small_tables import small_table
 from navflow.sources.text_tables import (
@@ -14,7 +17,7 @@ from navflow.sources.text_tables import (
     write_tsv_table,
 )
 from navflow.sources.warehouse import Warehouse, save_relation, table_name
-from tests.support import data_files, in_order, rows, settings
+from tests.support import Stopped, data_files, in_order, rows, settings, stop_at_call
 
 RESULT = "prev string, curr string, type string, n bigint"
 LINES = "table_name string, line_no int, line string"
@@ -94,7 +97,14 @@ def test_malformed_lines_are_quarantined_with_their_text(spark, make_inputs, war
 
 @pytest.mark.parametrize(
     ("options", "n_files"),
-    [({}, 1), ({"bytes_per_file": 100}, 21), ({"num_files": 1}, 1), ({"num_files": 11}, 11)],
+    [
+        ({}, 1),
+        ({"bytes_per_file": 100}, 21),
+        ({"num_files": 1}, 1),
+        ({"num_files": 11}, 11),
+        ({"num_files": 1, "bytes_per_file": 100}, 1),
+        ({"num_files": 11, "bytes_per_file": 100}, 11),
+    ],
 )
 def test_every_release_file_starts_with_the_header(spark, tmp_path, options, n_files):
     texts = ["\\N\ta\\Nb\t\\N\t\\N", "", HEADER.strip(), '"x\t y \t\t1'] * 50
@@ -113,6 +123,53 @@ def test_every_release_file_starts_with_the_header(spark, tmp_path, options, n_f
     assert Counter(line for _, line in read_back) == expected + expected
 
 
+def gzip_members(content):
+    members = []
+    while content:
+        reader = zlib.decompressobj(wbits=31)
+        members.append(reader.decompress(content).decode())
+        content = reader.unused_data
+    return members
+
+
+@pytest.fixture(params=["mounted folder", "file system that concatenates"])
+def either_way_to_join(request, spark, monkeypatch):
+    """Hadoop's raw local file system concatenates files, and stands in for HDFS."""
+    hadoop = spark._jsc.hadoopConfiguration()
+    raw = "org.apache.hadoop.fs.RawLocalFileSystem"
+    uncached = {"fs.file.impl": raw, "fs.file.impl.disable.cache": "true"}
+    changed = {} if request.param == "mounted folder" else uncached
+    for key, value in changed.items():
+        hadoop.set(key, value)
+        monkeypatch.setattr(joined_files, "_is_mounted", lambda spark, path: False)
+    yield
+    for key in changed:
+        hadoop.unset(key)
+
+
+def test_one_large_file_is_compressed_by_many_tasks(spark, tmp_path, either_way_to_join):
+    path, name = tmp_path / "my exports", "2017 01: [en]"
+    lines = spark.range(0, 4000, 1, 40).select(F.lit(name), F.concat(F.lit("Ash\t\\N\t"), "id"))
+    for n_files in (3, 1):
+        export_release(lines.toDF("table_name", "line"), str(path), ["none"], n_files, 1000)
+
+    (file,) = path.glob("table_name=2017*/part-*")
+    header, *body = gzip_members(file.read_bytes())
+    expected = sorted(f"Ash\t\t{no}" for no in range(4000))
+    assert header == HEADER and len(body) == 40 and sorted("".join(body).splitlines()) == expected
+    assert rows(read_release(spark, str(path))) == [(name, line) for line in expected]
+    assert data_files(path / "table_name=none") == [HEADER]
+    assert list(tmp_path.iterdir()) == [path]
+
+
+def test_the_earlier_export_outlasts_a_failure_in_joining(spark, tmp_path, monkeypatch):
+    export_release(small_table(spark, [("a", 1, "old")], LINES), str(tmp_path))
+    stop_at_call(monkeypatch, release_files, "join_files")
+    with pytest.raises(Stopped):
+        export_release(small_table(spark, [("a", 1, "new")], LINES), str(tmp_path), (), 1, 1)
+    assert data_files(tmp_path / "table_name=a") == [HEADER + "old\n"]
+
+
 def test_an_export_replaces_the_earlier_one_of_its_tables_only(spark, tmp_path):
     old = [(name, no, "old") for name in ("kept", "replaced", "emptied") for no in range(9)]
     export_release(small_table(spark, old, LINES), str(tmp_path), num_files=3)
@@ -140,8 +197,10 @@ def test_saving_a_relation_again_replaces_it(spark, name, view):
     assert rows(spark.table(name)) == [(0,), (1,)]
 
 
-def test_table_names_are_safe_and_keep_texts_apart(warehouse):
+def test_table_names_are_safe_and_keep_texts_apart(spark, warehouse):
     names = {table_name("2017-01", lang) for lang in ("en", "EN", "../en", "e n", "")}
+    for name in names:
+        warehouse.replace_table(name, spark.range(0))
     assert len({warehouse.location(name) for name in names}) == 5
     with pytest.raises(ArgumentError):
         warehouse.location("../outside")
