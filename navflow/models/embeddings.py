@@ -23,6 +23,10 @@ STEPS_PER_PASS = 3
 # The last axis of a title with the mean number of neighbours; the others together have length 1.
 POPULARITY_WEIGHT = 1.5
 
+# The last pass whitens only so far. In full, the few axes that tell topics apart would end up
+# weighing no more than each axis that holds only noise.
+LAST_WHITENING = 0.5
+
 # Each edition's whitening matrix goes to every executor.
 MAX_EDITIONS = 10_000
 
@@ -44,7 +48,7 @@ def article_embeddings(
     ]
     state = LoopState()
     with along_edges(Graph(graph.nodes, materialize(neighbours))) as send:
-        for _ in range(passes):
+        for pass_no in range(1, passes + 1):
             for _ in range(STEPS_PER_PASS):
                 vectors = (
                     send(vectors)
@@ -52,7 +56,8 @@ def article_embeddings(
                     .agg(n_neighbours.cast("bigint").alias("n_neighbours"), *smoothed)
                 )
             stored = state.advance(_unit(vectors, axes).join(graph.nodes, "id"))
-            vectors = _unit(_whiten(stored, axes), axes)
+            strength = LAST_WHITENING if pass_no == passes else 1.0
+            vectors = _unit(_whiten(stored, axes, strength), axes)
 
     popularity = POPULARITY_WEIGHT * F.sqrt(F.col("n_neighbours") / F.col("mean_neighbours"))
     all_axes = [*axes, "popularity"]
@@ -76,7 +81,7 @@ def _unit(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
     )
 
 
-def _whiten(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
+def _whiten(vectors: DataFrame, axes: Sequence[str], strength: float) -> DataFrame:
     """Centre each edition's vectors and even out their spread; also add ``mean_neighbours``."""
     n = len(axes)
     products = ", ".join(f"avg({min(a, b)} * {max(a, b)})" for a in axes for b in axes)
@@ -89,7 +94,7 @@ def _whiten(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
         raise ArgumentError(f"embeddings are made for {MAX_EDITIONS} editions at most")
     maps = small_table(
         vectors.sparkSession,
-        [(lang, mean_neighbours, *_whitening(*rest)) for lang, mean_neighbours, *rest in moments],
+        [(*row[:2], *_whitening(*row[2:], strength)) for row in moments],
         "lang string, mean_neighbours double, matrix array<double>, shift array<double>",
     )
     rows = (" + ".join(f"matrix[{i * n + j}] * {axes[j]}" for j in range(n)) for i in range(n))
@@ -97,10 +102,12 @@ def _whiten(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
     return vectors.join(F.broadcast(maps), "lang").withColumns(mapped).drop("matrix", "shift")
 
 
-def _whitening(mean: list[float], products: list[float]) -> tuple[list[float], list[float]]:
-    """The inverse square root of the covariance, and what it makes of the mean."""
+def _whitening(
+    mean: list[float], products: list[float], strength: float
+) -> tuple[list[float], list[float]]:
+    """A power of the covariance's inverse square root, and what it makes of the mean."""
     covariance = np.reshape(products, (len(mean), -1)) - np.outer(mean, mean)
     variances, directions = np.linalg.eigh(covariance)
     # The floor keeps a direction in which nothing varies from being filled with rounding errors.
-    matrix = directions / np.sqrt(np.maximum(variances, 1e-9)) @ directions.T
+    matrix = directions / np.maximum(variances, 1e-9) ** (strength / 2) @ directions.T
     return matrix.ravel().tolist(), (matrix @ mean).tolist()

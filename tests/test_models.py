@@ -178,8 +178,19 @@ def test_profile_shares_follow_the_order_of_the_sources(make_inputs):
     assert row.shares == pytest.approx([n / 21 for n in range(1, 7)])
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd", "three_hubs"])
-def test_embeddings_are_unit_vectors_and_close_for_neighbours(request, tables):
+@pytest.fixture(scope="module")
+def two_topics(make_inputs):
+    """Two dense topics. Vectors that held nothing but the topic would reach 0.84."""
+    rng = random.Random(0)
+    pairs = [(a, b) for a in range(300) for b in range(a)]
+    joined = [(a, b) for a, b in pairs if rng.random() < (0.02 if (a + b) % 2 else 0.6)]
+    return make_inputs(past_releases=moves([(f"T{a}", f"T{b}", 11) for a, b in joined]))
+
+
+@pytest.mark.parametrize(
+    ("tables", "least"), [("sample", 0.9), ("odd", 0.9), ("three_hubs", 0.9), ("two_topics", 0.85)]
+)
+def test_embeddings_are_unit_vectors_and_close_for_neighbours(request, tables, least):
     inputs = request.getfixturevalue(tables)
     neighbours = defaultdict(set)
     for lang, prev, curr, _ in run_sql(inputs.folder, MOVE_FLOWS)[1]:
@@ -196,7 +207,7 @@ def test_embeddings_are_unit_vectors_and_close_for_neighbours(request, tables):
             cosines = np.array(vectors) @ np.array(vectors).T
             joined = np.array([[b in neighbours[lang, a] for b in titles] for a in titles])
             apart = ~joined & ~np.eye(size, dtype=bool)
-            assert area_under_curve(cosines[joined], cosines[apart]) > 0.9
+            assert area_under_curve(cosines[joined], cosines[apart]) > least
 
 
 def test_robots_are_flagged_and_readers_and_news_are_not(make_inputs):
