@@ -4,24 +4,34 @@ The moves out of a title take up adjoining stretches of the range from 0 to 1, a
 leave over means stopping. That range is cut into as many equal cells as the title has flows, and
 a move is listed under the cells that it touches. A reader's draw names a cell, so a click is one
 join that meets two moves at most on average, and the readers on a hub spread over many tasks.
+
+Nearly all journeys end within a few clicks. The rest go round among titles where readers seldom
+stop, so they get a bounded map of such titles, and walk on it without a join until they leave it.
 """
 
+from bisect import bisect_right
+from collections import defaultdict
 from functools import reduce
+from itertools import count
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navflow.functions.labels import is_source
 from navflow.operators.flows import arrivals, sum_flows, with_release_age
 from navflow.operators.skew import rows_per_shard, skew_join
-from navflow.sources.scratch import materialize, materialize_measuring
+from navflow.sources.scratch import LoopState, materialize, materialize_measuring
+
+# A new map of at most so many moves is drawn after every so many passes.
+MOVES_PER_MAP = 100_000
+PASSES_PER_MAP = 8
 
-# A reader remembers this many moves, and repeats them up to this often between two joins.
-REMEMBERED_MOVES = 32
-REPEATS_PER_PASS = 2048
+# Between two joins, a journey grows to at most so many times its length, and by so many clicks.
+GROWTH_PER_PASS = 16
+CLICKS_PER_PASS = 1 << 16
 
 _JOURNEY = ("lang", "source", "first_title", "weight")
-_MOVE_TYPE = "struct<prev: string, curr: string, low: double, high: double, next_n_cells: bigint>"
 
 
 def simulate_reader_journeys(releases: DataFrame, seed: int = 0) -> DataFrame:
@@ -51,26 +61,34 @@ def simulate_reader_journeys(releases: DataFrame, seed: int = 0) -> DataFrame:
         "n_cells",
         F.lit(0).alias("n_clicks"),
         F.array("curr").alias("leg"),
-        F.array().cast(f"array<{_MOVE_TYPE}>").alias("remembered"),
     )
-    legs = []
-    while True:
+    legs, known, stored_legs = [], None, LoopState()
+    for pass_no in count(1):
         readers, n_readers = materialize_measuring(readers, F.count("*"))
-        legs.append(readers)
+        legs.append(readers.select(*_JOURNEY, "leg", "n_clicks"))
         if not n_readers:
-            return _join_legs(reduce(DataFrame.unionByName, legs))
-        readers = _repeat_moves(_click(readers, choices))
+            return _join_legs(reduce(DataFrame.union, legs))
+        if pass_no % PASSES_PER_MAP == 0:
+            legs = [stored_legs.advance(reduce(DataFrame.union, legs))]
+            known = _draw_map(choices, legs[0].join(readers, [*_JOURNEY], "semi"))
+        readers = _click(readers, choices)
+        if known:
+            readers = _walk_on_map(readers, known)
 
 
 def _title_totals(flows: DataFrame) -> DataFrame:
-    """Each ``title`` with the larger of its ``traffic`` in and out, and a cell for each flow."""
+    """Each title's cells, the larger of its ``traffic`` in and out, and its ``onward`` share."""
     ends = F.stack(F.lit(2), "prev", F.lit(False), "curr", F.lit(True)).alias("title", "is_arrival")
     into, out_of = (F.sum(F.when(F.col("is_arrival") == side, _count())) for side in (True, False))
     return (
         flows.select("lang", "n", ends)
         .where(~is_source("title"))
         .groupBy("lang", "title")
-        .agg(F.greatest(into, out_of).alias("traffic"), F.count("*").alias("n_cells"))
+        .agg(
+            F.count("*").alias("n_cells"),
+            F.greatest(into, out_of).alias("traffic"),
+            (out_of.cast("double") / F.greatest(into, out_of)).alias("onward"),
+        )
     )
 
 
@@ -89,7 +107,7 @@ def _choices(moves: DataFrame, titles: DataFrame) -> DataFrame:
         }
     )
     cells = F.explode(F.sequence(_cell("low"), _cell("high"))).alias("cell")
-    return stretches.select("lang", "prev", cells, "curr", "low", "high", "next_n_cells")
+    return stretches.select("lang", "prev", cells, "curr", "low", "high", "next_n_cells", "onward")
 
 
 def _with_running_total(moves: DataFrame) -> DataFrame:
@@ -116,39 +134,55 @@ def _click(readers: DataFrame, choices: DataFrame) -> DataFrame:
     drawn = readers.withColumns(
         {"prev": F.element_at("leg", -1), "draw": _uniform(F.col("seed"), F.col("n_clicks"))}
     ).withColumn("cell", _cell("draw"))
-    move = F.struct("prev", "curr", "low", "high", "next_n_cells")
-    remembered = F.slice(F.array_union(F.array(move), "remembered"), 1, REMEMBERED_MOVES)
     return (
         drawn.join(choices, ["lang", "prev", "cell"])
-        .where(_is_picked(move, F.col("draw")))
+        .where((F.col("low") <= F.col("draw")) & (F.col("draw") < F.col("high")))
         .select(
             *_JOURNEY,
             "seed",
+            F.col("next_n_cells").alias("n_cells"),
             (F.col("n_clicks") + 1).alias("n_clicks"),
             F.array("curr").alias("leg"),
-            remembered.alias("remembered"),
         )
     )
 
 
-def _repeat_moves(readers: DataFrame) -> DataFrame:
-    """Extend each leg for as long as the draws pick remembered moves, which needs no join.
-
-    Long journeys go round among a few titles. Such a journey doubles in length with each pass,
-    and takes the same path as it would click by click. Adds the ``n_cells`` of the title reached.
-    """
-
-    def extend(leg: Column, _: Column) -> Column:
-        here = F.element_at(leg, -1)
-        draw = _uniform(F.col("seed"), F.col("n_clicks") + F.size(leg) - 1)
-        picked = F.filter("remembered", lambda move: (move.prev == here) & _is_picked(move, draw))
-        return F.concat(leg, picked.curr)
-
-    tries = F.array_repeat(F.lit(True), F.least("n_clicks", F.lit(REPEATS_PER_PASS)))
-    ways_here = F.filter("remembered", lambda move: move.curr == F.element_at("leg", -1))
-    return readers.withColumn("leg", F.aggregate(tries, "leg", extend)).withColumns(
-        {"n_clicks": F.col("n_clicks") + F.size("leg") - 1, "n_cells": ways_here[0].next_n_cells}
+def _draw_map(choices: DataFrame, legs: DataFrame) -> Broadcast:
+    """The moves out of the titles on ``legs``, and out of those where the fewest readers stop."""
+    visited = legs.select("lang", F.explode("leg").alias("prev"), F.lit(True).alias("is_visited"))
+    likeliest = (
+        choices.join(visited.distinct(), ["lang", "prev"], "left")
+        .orderBy(F.desc("is_visited"), F.desc("onward"), "lang", "prev", "low")
+        .limit(MOVES_PER_MAP)
+        .select("lang", "prev", "low", "high", "curr", "next_n_cells")
     )
+    moves = defaultdict(list)
+    for lang, prev, *move in likeliest.collect():
+        moves[lang, prev].append(tuple(move))
+    return choices.sparkSession.sparkContext.broadcast({k: sorted(v) for k, v in moves.items()})
+
+
+def _walk_on_map(readers: DataFrame, known: Broadcast) -> DataFrame:
+    """Extend each leg for as long as its draws pick moves on the map, as the joins would."""
+
+    @F.udf("struct<leg: array<string>, n_cells: long>", useArrow=True)
+    def walk(lang: str, title: str, n_cells: int, draws: list[float]) -> tuple[list[str], int]:
+        leg = [title]
+        for draw in draws:
+            moves = known.value.get((lang, leg[-1]), ())
+            place = bisect_right(moves, draw, key=lambda move: move[0]) - 1
+            if place < 0 or draw >= moves[place][1]:
+                break
+            _, _, title, n_cells = moves[place]
+            leg.append(title)
+        return leg, n_cells
+
+    done = F.col("n_clicks")
+    n_draws = F.least(done, F.lit(CLICKS_PER_PASS // GROWTH_PER_PASS)) * GROWTH_PER_PASS
+    draws = F.transform(F.sequence(done, done + n_draws), lambda no: _uniform(F.col("seed"), no))
+    walked = readers.withColumn("walked", walk("lang", F.col("leg")[0], "n_cells", draws))
+    n_clicks = (done + F.size("walked.leg") - 1).alias("n_clicks")
+    return walked.select(*_JOURNEY, "seed", "walked.n_cells", n_clicks, "walked.leg")
 
 
 def _join_legs(legs: DataFrame) -> DataFrame:
@@ -170,7 +204,3 @@ def _uniform(*values: Column) -> Column:
 
 def _cell(position: str) -> Column:
     return F.floor(F.col(position) * F.col("n_cells"))
-
-
-def _is_picked(move: Column, draw: Column) -> Column:
-    return (move.low <= draw) & (draw < move.high)

@@ -76,13 +76,25 @@ def ring(n, n_readers=5):
 
 def test_journeys_of_thousands_of_clicks_are_whole(make_inputs):
     journeys = rows(simulate_reader_journeys(make_inputs(past_releases=ring(4000)).releases))
-    assert max(journey[-1] for journey in journeys) > 2 * walks.REPEATS_PER_PASS
+    assert max(journey[-1] for journey in journeys) > 4096
     assert_follow_the_flows(journeys, ring(4000))
 
 
-def test_repeating_remembered_moves_changes_no_path(make_inputs, monkeypatch):
+def test_a_wide_ring_is_walked_in_few_passes(make_inputs, monkeypatch):
+    edges = [(f"T{no}", f"T{(no + 1) % 333}", 300) for no in range(333)]
+    archive = moves([("other-search", "T0", 1), *edges])
+    passes, click = [], walks._click
+    monkeypatch.setattr(walks, "_click", lambda *args: passes.append(1) or click(*args))
+    journeys = rows(simulate_reader_journeys(make_inputs(past_releases=archive).releases))
+    assert_follow_the_flows(journeys, archive)
+    assert journeys[0][-1] > 3000 and len(passes) < 30
+
+
+def test_walking_on_a_map_changes_no_path(make_inputs, monkeypatch):
+    monkeypatch.setattr(walks, "PASSES_PER_MAP", 3)
+    monkeypatch.setattr(walks, "MOVES_PER_MAP", 620)
     releases = make_inputs(past_releases=ring(50, n_readers=200)).releases
     journeys = rows(simulate_reader_journeys(releases))
     assert max(journey[-1] for journey in journeys) > 8
-    monkeypatch.setattr(walks, "REPEATS_PER_PASS", 0)
+    monkeypatch.setattr(walks, "PASSES_PER_MAP", 1000)
     assert rows(simulate_reader_journeys(releases)) == journeys
