@@ -15,11 +15,14 @@ from navflow.plans.backlog import run_backlog
 from navflow.plans.editions import combine_edition_dumps
 from navflow.plans.job import run_job
 from navflow.plans.publish import export_tables, publish_month
+from navflow.plans.reissue import reissue_month
+from navflow.plans.retention import expire_request_log
 from navflow.plans.snapshots import TABLES, load_report, load_snapshots, stored_snapshot
 from navflow.registry import ready_made_queries
 from navflow.schemas import IntegrityError, SchemaError
 from navflow.session import build_session
 from navflow.sources.inputs import Inputs
+from navflow.sources.request_log import store_requests
 from navflow.sources.text_tables import read_tsv_tables
 from navflow.sources.warehouse import TABLE_NAME, Warehouse
 from navflow.streaming.monitors import HourlySources, TrendingTitles
@@ -68,7 +71,7 @@ def _load_snapshots(args: argparse.Namespace) -> None:
     """Import the raw dumps into per-edition tables."""
     langs = [check_edition(lang) for lang in args.langs]
     dumps, warehouse = _inputs(args).dumps, _warehouse(args)
-    load_snapshots(dumps, warehouse, langs, args.tables)
+    load_snapshots(dumps, warehouse, langs, args.tables, args.buckets)
     load_report(dumps, warehouse, langs, args.tables).sort(TABLE_NAME).show(_SHOWN_ROWS, False)
 
 
@@ -98,6 +101,44 @@ def _publish(args: argparse.Namespace) -> None:
     )
 
 
+def _reissue(args: argparse.Namespace) -> None:
+    """Correct a published month for repeated log lines, keeping the earlier version."""
+    changes = reissue_month(_inputs(args), _warehouse(args), args.month, args.langs, args.min_count)
+    changes.groupBy("lang", "change").count().sort("lang", "change").show(_SHOWN_ROWS, False)
+
+
+def _versions(args: argparse.Namespace) -> None:
+    """List the versions of result tables; a star marks the current one."""
+    warehouse = _warehouse(args)
+    for name in args.tables:
+        current = warehouse.current().version(name, "text").number
+        for version in warehouse.versions(name, "text"):
+            mark = "*" if version.number == current else " "
+            print(f"{mark} {name} {version.number:4} {version.note}".rstrip())
+
+
+def _roll_back(args: argparse.Namespace) -> None:
+    """Make an earlier version of result tables current again, all at once."""
+    _warehouse(args).roll_back(dict.fromkeys(args.tables, args.to), "text")
+
+
+def _superseded(args: argparse.Namespace) -> None:
+    """List the folders of old versions, for a retention job to delete."""
+    for folder in _warehouse(args).superseded(args.keep):
+        print(folder)
+
+
+def _store_log(args: argparse.Namespace) -> None:
+    """Store the request log with one folder per day, so that days can expire."""
+    store_requests(_inputs(args).requests, args.log, by_source=False)
+
+
+def _expire_log(args: argparse.Namespace) -> None:
+    """Erase reader details and unneeded rows from the stored log's days before a date."""
+    for day in expire_request_log(build_session(), args.log, args.keep_from, _site(args)):
+        print(day)
+
+
 def _backlog(args: argparse.Namespace) -> None:
     """Work through the queue of runs."""
     run_backlog(_inputs(args), _warehouse(args)).sort("run_id").show(_SHOWN_ROWS, False)
@@ -196,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load-snapshots", _load_snapshots, data, store)
     load.add_argument("--langs", nargs="+", required=True)
     load.add_argument("--tables", nargs="+", choices=TABLES, default=TABLES)
+    load.add_argument("--buckets", type=int, help="of the index; by default one per partition")
 
     combine = command("combine-dumps", _combine_dumps, store)
     combine.add_argument("--dumps", nargs="+", required=True, help="folders of three dumps each")
@@ -211,6 +253,26 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--langs", nargs="+", required=True)
     publish.add_argument("--num-files", type=int, help="files per export; by size if left out")
 
+    reissue = command("reissue", _reissue, data, store, threshold)
+    reissue.add_argument("--month", required=True, help="YYYY-MM")
+    reissue.add_argument("--langs", nargs="+", required=True)
+
+    command("versions", _versions, store).add_argument("--tables", nargs="+", required=True)
+
+    roll_back = command("roll-back", _roll_back, store)
+    roll_back.add_argument("--tables", nargs="+", required=True)
+    roll_back.add_argument("--to", type=int, required=True, help="the version's number")
+
+    superseded = command("superseded", _superseded, store)
+    superseded.add_argument("--keep", type=int, default=2, help="newest versions to leave out")
+
+    store_log = command("store-log", _store_log, data)
+    store_log.add_argument("--log", required=True, help="folder of the stored log")
+
+    expire = command("expire-log", _expire_log, site)
+    expire.add_argument("--log", required=True, help="folder of the stored log")
+    expire.add_argument("--keep-from", required=True, help="first day to keep whole, YYYY-MM-DD")
+
     command("backlog", _backlog, data, store)
 
     check = command("check", _check, store, threshold)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from navflow.graph import attribution, chains, groups, pagerank, paths, walks
+from navflow.graph import attribution, bowtie, chains, groups, pagerank, paths, walks
 from navflow.operators.pages import Snapshot
 from navflow.operators.pageviews import page_views
 from navflow.sources.inputs import Inputs
@@ -36,6 +36,11 @@ def click_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.click_distance(Snapshot.from_dumps(Inputs(spark, data_dir).dumps))
 
 
+def link_bowtie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each edition's core of mutually reachable articles, and what leads into it or out of it."""
+    return bowtie.link_bowtie(Snapshot.from_dumps(Inputs(spark, data_dir).dumps))
+
+
 def likeliest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most probable click route from the front page to each article."""
     return paths.likeliest_paths(Inputs(spark, data_dir).releases)

@@ -46,6 +46,31 @@ reached(page_id, clicks) USING KEY (page_id) AS (
 SELECT lang, page_id, page_title, clicks FROM ({ARTICLES}) LEFT JOIN reached USING (page_id)
 """
 
+LINK_BOWTIE = f"""
+WITH RECURSIVE links AS MATERIALIZED ({ARTICLE_LINKS}),
+reach AS (
+    SELECT page_id AS a, page_id AS b FROM ({ARTICLES})
+    UNION
+    SELECT a, to_id FROM reach JOIN links ON from_id = b
+), grouped AS MATERIALIZED (
+    SELECT lang, page_id, page_title, min(there.b) AS group_id, count(*) AS group_size
+    FROM ({ARTICLES})
+    JOIN reach there ON there.a = page_id
+    JOIN reach back ON back.a = there.b AND back.b = there.a
+    GROUP BY ALL
+), cores AS (
+    SELECT lang, first(group_id ORDER BY group_size DESC, group_id) AS core FROM grouped GROUP BY 1
+)
+SELECT grouped.*,
+    CASE
+        WHEN group_id = core THEN 'core'
+        WHEN page_id IN (SELECT a FROM reach JOIN cores ON b = core) THEN 'in'
+        WHEN page_id IN (SELECT b FROM reach JOIN cores ON a = core) THEN 'out'
+        ELSE 'apart'
+    END AS zone
+FROM grouped JOIN cores USING (lang)
+"""
+
 SOURCE_ATTRIBUTION = f"""
 WITH RECURSIVE shares AS (
     SELECT lang, prev, curr, sum(n) / sum(sum(n)) OVER (PARTITION BY lang, curr) AS share

@@ -6,7 +6,9 @@ Each stores its output in a fresh folder under ``spark.checkpoint.dir``.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from navflow.functions.dates import FILED_DAY
 from navflow.operators.pages import Snapshot
 from navflow.operators.pageviews import page_views
 from navflow.plans import (
@@ -15,13 +17,15 @@ from navflow.plans import (
     incremental,
     job,
     publish,
+    reissue,
     restate,
+    retention,
     snapshots,
     transitions,
 )
 from navflow.sources.inputs import Inputs
-from navflow.sources.request_log import scan_requests
-from navflow.sources.scratch import output_folder
+from navflow.sources.request_log import read_requests, scan_requests, store_requests
+from navflow.sources.scratch import output_folder, scratch_scope
 from navflow.sources.warehouse import Warehouse
 
 EDITIONS = ("ar", "fa", "en")
@@ -32,8 +36,9 @@ def build_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the English transitions of January 2017 and replace the table ``2017_01_en``."""
     inputs = Inputs(spark, data_dir)
     snapshot = Snapshot.from_dumps(inputs.dumps.only(["en"]))
-    result = transitions.build_transitions(inputs.requests, snapshot, "en", *JANUARY)
-    return Warehouse.fresh(spark).replace_table("2017_01_en", result)
+    with scratch_scope():
+        result = transitions.build_transitions(inputs.requests, snapshot, "en", *JANUARY)
+        return Warehouse.fresh(spark).replace_table("2017_01_en", result)
 
 
 def run_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +67,23 @@ def publish_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_month(inputs, Warehouse.fresh(spark), "2017-01", EDITIONS)
 
 
+def reissue_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish January 2017, correct it for repeated log lines, and compare the two versions."""
+    inputs = Inputs(spark, data_dir)
+    return reissue.reissue_month(inputs, Warehouse.fresh(spark), "2017-01", EDITIONS)
+
+
+def expire_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log, erase reader details from the days before 2017-01-16, and read it back."""
+    path = output_folder(spark)
+    store_requests(Inputs(spark, data_dir).requests, path, by_source=False)
+    retention.expire_request_log(spark, path, keep_from="2017-01-16")
+    title = F.col("pageview_info")["page_title"].alias("page_title")
+    return read_requests(spark, path, date.min, date.max).select(
+        "request_id", *FILED_DAY, "ts", "referer", "referer_class", "uri_path", title
+    )
+
+
 def run_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work through the queue of runs and report what became of each."""
     return backlog.run_backlog(Inputs(spark, data_dir), Warehouse.fresh(spark))

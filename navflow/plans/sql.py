@@ -1,6 +1,7 @@
 """DuckDB SQL that states each batch job's result; the tests compare the queries with it."""
 
 from navflow.operators.sql import (
+    CLASSIFIED_VIEWS,
     CLASSIFY_REFERER,
     HUMAN_VIEWS,
     RESOLVE_LINK_REDIRECTS,
@@ -39,6 +40,32 @@ WHERE year = 2017 AND month = 1 AND lang IN ('ar', 'fa', 'en')
 
 BUILD_TRANSITIONS = f"SELECT prev, curr, type, n FROM ({PUBLISH_MONTH}) WHERE lang = 'en'"
 
+REISSUE_MONTH = f"""
+SELECT lang, prev, curr, type, count(*) AS n_before,
+    if(count(DISTINCT request_id) > 10, count(DISTINCT request_id), NULL) AS n_after,
+    if(n_after IS NULL, 'withdrawn', if(n_after < n_before, 'lowered', 'same')) AS change
+FROM ({PUBLISHABLE_VIEWS})
+WHERE year = 2017 AND month = 1 AND lang IN ('ar', 'fa', 'en')
+GROUP BY 1, 2, 3, 4 HAVING count(*) > 10
+"""
+
+EXPIRE_REQUEST_LOG = f"""
+SELECT request_id, year, month, day, ts, referer, referer_class, uri_path,
+    pageview_info['page_title'] AS page_title
+FROM webrequest
+WHERE make_date(year, month, day) >= '2017-01-16'
+UNION ALL
+SELECT request_id, year, month, day, NULL,
+    CASE origin
+        WHEN 'other-empty' THEN NULL
+        WHEN 'page' THEN 'https://' || host || '/wiki/' || prev
+        ELSE 'https://' || host || '/'
+    END,
+    referer_class, NULL, curr
+FROM ({CLASSIFIED_VIEWS})
+WHERE make_date(year, month, day) < '2017-01-16'
+"""
+
 RUN_JOB = f"""
 SELECT prev, curr, type, count(*) AS n
 FROM ({PUBLISHABLE_VIEWS})

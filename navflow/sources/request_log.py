@@ -12,17 +12,20 @@ from navflow.sources import files
 from navflow.sources.partitions import use_all_cores
 from navflow.sources.small_tables import small_table
 
+_ANY_DAY = "year=*/month=*/day=*"
 
-def store_requests(requests: DataFrame, path: str) -> None:
+
+def store_requests(requests: DataFrame, path: str, by_source: bool = True) -> None:
     """Store requests in folders by source and filed day, replacing the folders that they fill.
 
     Log files arrive in time order, so each task sees few days and a large log needs no shuffle.
+    Without ``by_source`` each day is one folder, which a retention date can replace as a whole.
     """
     (
         use_all_cores(requests, *FILED_DAY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("webrequest_source", *FILED_DAY)
+        .partitionBy(["webrequest_source", *FILED_DAY] if by_source else FILED_DAY)
         .parquet(path)
     )
 
@@ -37,7 +40,8 @@ def read_requests(spark: SparkSession, path: str, start: date | str, stop: date
         raise FileNotFoundError(path)
     folders = [
         folder
-        for folder in files.glob(spark, f"{path}/webrequest_source=*/year=*/month=*/day=*")
+        for parent in (path, f"{path}/webrequest_source=*")
+        for folder in files.glob(spark, f"{parent}/{_ANY_DAY}")
         if period.start <= _day_of(folder) <= period.stop
     ]
     if not folders:
@@ -46,6 +50,16 @@ def read_requests(spark: SparkSession, path: str, start: date | str, stop: date
     return stored.select(*schemas.REQUESTS.fieldNames())
 
 
+def stored_days(spark: SparkSession, path: str) -> list[date]:
+    """The days of a log that has one folder per day, in order."""
+    return sorted(map(_day_of, files.glob(spark, f"{path}/{_ANY_DAY}")))
+
+
+def day_folder(path: str, day: date) -> str:
+    """Where a day lies in a log that has one folder per day."""
+    return f"{path}/year={day.year}/month={day.month}/day={day.day}"
+
+
 def scan_requests(requests: DataFrame, start: date | str, stop: date | str) -> DataFrame:
     """The requests filed from ``start`` through ``stop``; other days' folders are not read."""
     return requests.where(filed_within(Period.of(start, stop)))

@@ -45,3 +45,21 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path):
     write_table(inbox / "first.parquet", "webrequest", requests(3, "Ash") * 2)
     main(["stream", "unique-requests", "--inbox", str(inbox), "--warehouse", str(tmp_path)])
     assert spark.read.parquet(str(tmp_path / "live" / "unique-requests" / "views")).count() == 3
+
+
+def test_reissue_list_versions_and_roll_back(data, tmp_path, capsys):
+    store, table = ["--warehouse", str(tmp_path)], ["--tables", "2017_01_en"]
+    main([*"reissue --month 2017-01 --langs en --min-count 0".split(), *data, *store])
+    main(["roll-back", *table, "--to", "1", *store])
+    capsys.readouterr()
+    main(["versions", *table, *store])
+    main(["superseded", "--keep", "0", *store])
+    first, second, folder = capsys.readouterr().out.splitlines()
+    assert (first, second) == ("* 2017_01_en    1", "  2017_01_en    2 repeated log lines removed")
+    assert data_files(folder) == ["other-empty\tAsh\texternal\t3\n"]
+
+
+def test_store_and_expire_the_log(data, tmp_path, capsys):
+    main(["store-log", *data, "--log", str(tmp_path)])
+    main(["expire-log", "--log", str(tmp_path), "--keep-from", "2017-02-01"])
+    assert capsys.readouterr().out == "2017-01-10\n"
