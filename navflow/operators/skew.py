@@ -123,18 +123,25 @@ def heavy_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return sorted(key for key, n_rows in counts.items() if n_rows > limit)
 
 
-def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def grid_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], n_rows: int | None = None
+) -> DataFrame:
     """A many-to-many inner join that cuts the work of a hot key into a grid of small cells.
 
-    Both sides are read twice, so checkpoint them if they are costly.
+    Both sides are read twice, so checkpoint them if they are costly. If ``n_rows`` says about how
+    many rows they have, no cell gets more than a task's share of those either.
     """
-    hot_left = HotKeys.find(left, keys, MANY_TO_MANY_COST, "left_salt")
-    hot_right = HotKeys.find(right, keys, MANY_TO_MANY_COST, "right_salt")
+    spark, row_cost = left.sparkSession, MANY_TO_MANY_COST
+    if n_rows is not None:
+        side = max(n_rows // (2 * shuffle_partitions(spark)), MIN_ROWS_PER_SHARD)
+        row_cost = max(row_cost, rows_per_shard(spark) // side)
+    hot_left = HotKeys.find(left, keys, row_cost, "left_salt")
+    hot_right = HotKeys.find(right, keys, row_cost, "right_salt")
     cell = list(dict.fromkeys(hot_left.join_keys + hot_right.join_keys))
     if cell == [*keys]:
         return left.join(right, cell)
     # The number of tasks is fixed, since the input's size says little about the output's.
-    n_tasks = shuffle_partitions(left.sparkSession)
+    n_tasks = shuffle_partitions(spark)
     left_cells = hot_right.copy(hot_left.spread(left)).repartition(n_tasks, *cell)
     right_cells = hot_left.copy(hot_right.spread(right)).repartition(n_tasks, *cell)
     return left_cells.join(right_cells, cell).drop(hot_left.salt, hot_right.salt)
