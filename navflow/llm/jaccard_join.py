@@ -24,7 +24,7 @@ from navflow.llm.components import with_components
 from navflow.llm.pairs import with_both_sides
 from navflow.llm.shingles import shingle_sets
 from navflow.llm.similarity import Threshold
-from navflow.operators.skew import even_join, grid_join
+from navflow.operators.skew import MANY_TO_MANY_COST, even_join, grid_join, rows_per_shard
 from navflow.sources.scratch import materialize, materialize_measuring
 
 # Leaders are tried again while the full join would make more pairs than this per prefix shingle.
@@ -104,8 +104,8 @@ def similar_pairs(
 class _GroupJoin:
     """The steps of the join.
 
-    The filters run on units: the sets of one group that lie in one component. A posting is a
-    unit's entry in the list of one shingle of its prefix.
+    A posting is a group's entry in the list of one shingle of its prefix. Members are the sets,
+    each with the ``component`` that it has been connected to so far.
 
     Attributes:
         rows: One row per document, as :func:`shingle_sets` gives them.
@@ -137,101 +137,108 @@ class _GroupJoin:
 
     def all_links(self) -> DataFrame:
         """Every similar pair of sets."""
-        groups = self._members(F.col("group"))
-        postings = materialize(_postings(groups))
-        return self._verify(self._expand(self._filter(postings, postings, F.lit(True)), groups))
+        members = self._unconnected()
+        postings = materialize(_postings(members, F.col("typicality")))
+        return self._verify(_expand(self._filter(postings, postings), members))
 
     def connect(self) -> DataFrame:
         """Every set with its ``component``."""
-        groups = self._members(F.col("group"))
-        heads = _units(groups).select("unit", F.col("head").alias("dst"))
-        led = self._to_leaders(_postings(groups), F.col("typicality")).union(heads)
-        members = self._members(F.col("set_id"))
-        members = with_components(members, self._verify(_from_members(led, groups)))
-
-        postings, n_pairs = self._open_postings(members)
-        for attempt in count():
+        members, typicality = self._unconnected(), F.col("typicality")
+        own_heads = _groups(members, typicality).select("group", "head")
+        led = self._to_leaders(_postings(members, typicality)).union(own_heads)
+        members = with_components(members, self._verify(_from_members(led, members)))
+
+        postings, n_pairs = self._open_postings(members, attempt=0)
+        for attempt in count(1):
             if n_pairs <= PAIRS_PER_POSTING * self.n_postings:
                 break
-            led = self._to_leaders(postings, F.xxhash64(F.lit(attempt), "head"))
-            merged = self._merge(members, _from_members(led, members))
+            merged = self._merge(members, _from_members(self._to_leaders(postings), members))
             if merged is members:
                 break
             members, n_pairs_before = merged, n_pairs
-            postings, n_pairs = self._open_postings(members)
+            postings, n_pairs = self._open_postings(members, attempt)
             if 2 * n_pairs > n_pairs_before:
                 break
         if not n_pairs:
             return members
-        apart = F.col("own.component") != F.col("other.component")
-        unit_pairs = self._filter(postings.where("is_outside"), postings, apart)
-        return self._merge(members, self._expand(unit_pairs, members))
+        group_pairs = self._filter(postings.where("is_outside"), postings)
+        return self._merge(members, _expand(group_pairs, members))
+
+    def _unconnected(self) -> DataFrame:
+        return self.sets.drop("shared").withColumn("component", F.col("set_id"))
 
-    def _members(self, component: Column) -> DataFrame:
-        return self.sets.drop("shared").withColumn("component", component)
+    def _may_link(self) -> Column:
+        """Whether the postings ``own`` and ``other`` can have similar sets that are not connected.
+
+        This is the positional filter, which implies the length filter.
+        """
+        overlap, sizes = F.least("own.rest", "other.rest"), (F.col("own.size"), F.col("other.size"))
+        are_apart = F.coalesce(F.col("own.component") != F.col("other.component"), F.lit(True))
+        return are_apart & self.threshold.is_reached(overlap, *sizes)
 
-    def _may_be_similar(self) -> Column:
-        """The positional filter on postings ``own`` and ``other``; it implies the length filter."""
-        overlap = F.least("own.rest", "other.rest")
-        return self.threshold.is_reached(overlap, F.col("own.size"), F.col("other.size"))
+    def _is_early(self) -> Column:
+        """Whether a posting leaves enough for a set of its own size, as one of each pair must."""
+        return self.threshold.is_reached(F.col("rest"), F.col("size"), F.col("size"))
 
-    def _to_leaders(self, postings: DataFrame, priority: Column) -> DataFrame:
-        """Pair each ``unit`` with the set ``dst`` that heads the top unit of each of its lists."""
+    def _to_leaders(self, postings: DataFrame) -> DataFrame:
+        """Pair each ``group`` with the ``head`` of the top group of each of its lists."""
+        top = F.max(F.struct("priority", _posting("other"))).alias("top")
         leaders = (
             postings.groupBy("shingle")
-            .agg(F.max(F.struct(priority, _posting("other"))).alias("top"), F.count("*").alias("n"))
+            .agg(top, F.count("*").alias("n"))
             .where(F.col("n") > 1)
             .select("shingle", "top.other")
         )
         own = postings.select("shingle", _posting("own"))
-        return (
-            even_join(own, leaders, ["shingle"], self.n_postings)
-            .where((F.col("own.component") != F.col("other.component")) & self._may_be_similar())
-            .select("own.unit", F.col("other.head").alias("dst"))
-        )
+        led = even_join(own, leaders, ["shingle"], self.n_postings).where(self._may_link())
+        return led.select("own.group", "other.head")
 
-    def _open_postings(self, members: DataFrame) -> tuple[DataFrame, float]:
-        """The lists that span several components, and a bound on the pairs of sets that they hold.
+    def _open_postings(self, members: DataFrame, attempt: int) -> tuple[DataFrame, float]:
+        """The lists that could still join components, and a bound on the pairs of sets in them.
 
-        Of two sets in different components, one ``is_outside`` the largest component of the list.
+        Of two sets in different components, one has a group that ``is_outside`` the largest
+        component of the list. Each attempt draws other heads.
         """
-        largest = F.max(F.struct("count", "component")).alias("largest")
+        postings = _postings(members, F.xxhash64(F.lit(attempt), "set_id"))
+        n_sets = F.col("n_sets").cast("double")
+        n_early = total(F.when(self._is_early(), n_sets))
+        in_one = F.when(F.col("component").isNotNull(), F.struct("length", "component"))
         lists = (
-            members.select("component", F.explode("prefix").alias("shingle"))
-            .groupBy("shingle", "component")
-            .count()
+            postings.groupBy("shingle", "component")
+            .agg(F.sum(n_sets).alias("length"), n_early.alias("early"))
             .groupBy("shingle")
-            .agg(largest, F.sum("count").alias("length"))
-            .where(F.col("length") > F.col("largest.count"))
+            .agg(F.max(in_one).alias("largest"), *(F.sum(c).alias(c) for c in ("length", "early")))
+            .where(~F.col("length").eqNullSafe(F.col("largest.length")) & (F.col("early") > 0))
         )
-        is_outside = F.col("component") != F.col("largest.component")
-        postings = even_join(_postings(members), lists, ["shingle"], self.n_postings)
-        marked = postings.withColumn("is_outside", is_outside)
-        pairs = F.when(F.col("is_outside"), F.col("n_sets").cast("double") * F.col("length"))
-        return materialize_measuring(marked.drop("largest"), total(pairs))
-
-    def _filter(self, own: DataFrame, others: DataFrame, condition: Column) -> DataFrame:
-        """The pairs of units that share a prefix shingle and pass the filters, each once."""
-        pairs = grid_join(
-            own.select("shingle", _posting("own")),
-            others.select("shingle", _posting("other")),
-            ["shingle"],
+        is_outside = F.coalesce(F.col("component") != F.col("largest.component"), F.lit(True))
+        listed = even_join(postings, lists, ["shingle"], self.n_postings)
+        n_partners = F.when(self._is_early(), F.col("length")).otherwise(F.col("early"))
+        return materialize_measuring(
+            listed.withColumn("is_outside", is_outside).drop("largest"),
+            total(F.when(F.col("is_outside"), n_sets * n_partners)),
         )
-        units = ("own.unit", "other.unit")
+
+    def _filter(self, own: DataFrame, others: DataFrame) -> DataFrame:
+        """The pairs of groups that share a prefix shingle and pass the filters, each once."""
+        groups = ("own.group", "other.group")
         return (
-            pairs.where(condition & self._may_be_similar())
-            .select(F.least(*units).alias("unit"), F.greatest(*units).alias("other_unit"))
+            self._meetings(own, others)
+            .where(self._may_link())
+            .select(
+                F.least(*groups).alias("group"),
+                F.greatest(*groups).alias("other_group"),
+                (F.col("own.n_sets").cast("double") * F.col("other.n_sets")).alias("n_pairs"),
+            )
             .distinct()
         )
 
-    @staticmethod
-    def _expand(unit_pairs: DataFrame, members: DataFrame) -> DataFrame:
-        sets = members.select(_unit(), "set_id")
-        return (
-            unit_pairs.join(sets.toDF("unit", "src"), "unit")
-            .join(sets.toDF("other_unit", "dst"), "other_unit")
-            .where((F.col("unit") != F.col("other_unit")) | (F.col("src") < F.col("dst")))
-            .select("src", "dst")
+    def _meetings(self, own: DataFrame, others: DataFrame) -> DataFrame:
+        """The pairs of postings to filter. Two late ones never meet, however long their list is."""
+        met_by = F.when(self._is_early(), F.lit([True, False])).otherwise(F.lit([True]))
+        return grid_join(
+            own.select("shingle", self._is_early().alias("is_early"), _posting("own")),
+            others.select("shingle", F.explode(met_by).alias("is_early"), _posting("other")),
+            ["shingle", "is_early"],
         )
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
@@ -261,28 +268,27 @@ class _GroupJoin:
         return with_components(members, between)
 
 
-def _unit() -> Column:
-    return F.concat("group", "component").alias("unit")
-
-
 def _posting(name: str) -> Column:
-    return F.struct("unit", "component", "head", "size", "rest").alias(name)
+    return F.struct("group", "component", "head", "n_sets", "size", "rest").alias(name)
 
 
-def _units(members: DataFrame) -> DataFrame:
-    """Each unit with its most typical set as ``head``."""
-    return members.groupBy(_unit(), "component").agg(
-        F.max(F.struct("typicality", "set_id"))["set_id"].alias("head"),
-        F.max("typicality").alias("typicality"),
+def _groups(members: DataFrame, priority: Column) -> DataFrame:
+    """Each group with its top member as ``head``, and its ``component`` if it lies in just one."""
+    lowest, highest = F.min("component"), F.max("component")
+    ranked = F.struct(priority.alias("priority"), F.struct("set_id", "component").alias("head"))
+    groups = members.groupBy("group").agg(
+        F.max(ranked).alias("top"),
+        F.when(lowest == highest, lowest).alias("component"),
         F.count("*").alias("n_sets"),
         *(F.first(name).alias(name) for name in ("size", "n_shared", "prefix")),
     )
+    return groups.select("*", "top.*").drop("top")
 
 
-def _postings(members: DataFrame) -> DataFrame:
-    """A row per unit and prefix ``shingle``; ``rest`` counts the shingles from that one on."""
+def _postings(members: DataFrame, priority: Column) -> DataFrame:
+    """A row per group and prefix ``shingle``; ``rest`` counts the shingles from that one on."""
     return (
-        _units(members)
+        _groups(members, priority)
         .select("*", F.posexplode("prefix").alias("place", "shingle"))
         .withColumn("rest", F.col("n_shared") - F.col("place"))
         .drop("prefix", "place", "n_shared")
@@ -290,10 +296,28 @@ def _postings(members: DataFrame) -> DataFrame:
 
 
 def _from_members(led: DataFrame, members: DataFrame) -> DataFrame:
-    """Expand pairs of a ``unit`` and a set ``dst`` to all sets of the unit."""
+    """Expand pairs of a ``group`` and a ``head`` to the group's sets in other components."""
     return (
-        led.distinct()
-        .join(members.select(_unit(), F.col("set_id").alias("src")), "unit")
-        .where(F.col("src") != F.col("dst"))
-        .select("src", "dst")
+        even_join(members.select("group", "set_id", "component"), led.distinct(), ["group"])
+        .where(F.col("component") != F.col("head.component"))
+        .select(F.col("set_id").alias("src"), F.col("head.set_id").alias("dst"))
+    )
+
+
+def _expand(group_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Expand pairs of groups to their pairs of different components, and those to their sets."""
+    pairs, n_pairs = materialize_measuring(group_pairs, total("n_pairs"))
+    are_few = n_pairs * MANY_TO_MANY_COST <= rows_per_shard(pairs.sparkSession)
+
+    def fan_out(rows: DataFrame, parts: DataFrame, *names: str) -> DataFrame:
+        named, keys = parts.toDF(*names), [*names[:-1]]
+        return rows.join(named, keys) if are_few else grid_join(materialize(rows), named, keys)
+
+    sets = members.select("group", "component", "set_id")
+    components = sets.drop("set_id").distinct()
+    own, other = ("group", "component"), ("other_group", "other_component")
+    pairs = fan_out(fan_out(pairs, components, *own), components, *other)
+    apart = pairs.where(
+        (F.col("component") != F.col("other_component")) & (F.array(*own) < F.array(*other))
     )
+    return fan_out(fan_out(apart, sets, *own, "src"), sets, *other, "dst").select("src", "dst")

@@ -1,10 +1,11 @@
 """Documents as sets of word shingles, each with its prefix in the corpus-wide order of rarity.
 
-Shingles are held as 64-bit hashes. One that no other document has cannot add to any overlap, so it
-is counted but not kept. A document with too many of those cannot be similar to any other.
+Shingles are held as 64-bit hashes, under a key that each run draws, so that no text can be written
+to collide with another. A shingle that no other document has cannot add to any overlap, so it is
+counted but not kept. A document with too many of those cannot be similar to any other.
 """
 
-from functools import partial
+import secrets
 from itertools import pairwise
 
 import numpy as np
@@ -46,36 +47,36 @@ def shingle_sets(docs: DataFrame, n_words: int, threshold: Threshold) -> DataFra
         of documents with each shingle; among near copies, the original's is highest.
     """
     blocks = Blocks.of(docs)
-    n_blocks = blocks.n_blocks
+    n_blocks, key = blocks.n_blocks, np.uint64(secrets.randbits(64) | 1)
 
     def describe_block(block: pa.Table, parcels: pa.Table) -> pa.Table:
-        shingles, offsets = hash_shingles(block["text"], n_words)
+        shingles, offsets = hash_shingles(block["text"], n_words, key)
         counts = KeyCounts(parcels, n_blocks).of(shingles)
         parts = [_shared_part(shingles[a:b], counts[a:b], threshold) for a, b in pairwise(offsets)]
         described = pa.Table.from_pylist(parts, _SHARED_PART)
         sized = described.add_column(0, "size", pa.array(np.diff(offsets)))
         return sized.add_column(0, "row_key", block["row_key"].cast(_ROW_KEY))
 
-    counts = blocks.count_keys(partial(_block_shingles, n_words=n_words))
+    counts = blocks.count_keys(lambda block: hash_shingles(block["text"], n_words, key)[0])
     return blocks.apply(counts, describe_block, _SETS)
 
 
-def hash_shingles(texts: pa.ChunkedArray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+def hash_shingles(
+    texts: pa.ChunkedArray, n_words: int, key: np.uint64
+) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text in ascending order, and their offsets.
 
     A text with fewer than ``n_words`` words has them all as one shingle, or none if it has no word.
     """
-    parts = [_hash_portion(texts[part], n_words) for part in text_portions(texts, _PORTION_BYTES)]
+    parts = [_hash_portion(texts[at], n_words, key) for at in text_portions(texts, _PORTION_BYTES)]
     shingles, sizes = (np.concatenate(arrays) for arrays in zip(*parts, strict=True))
     return shingles, offsets_of(sizes)
 
 
-def _block_shingles(block: pa.Table, n_words: int) -> np.ndarray:
-    return hash_shingles(block["text"], n_words)[0]
-
-
-def _hash_portion(texts: pa.ChunkedArray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    words, word_offsets = hash_words(*flatten_terminated(texts))
+def _hash_portion(
+    texts: pa.ChunkedArray, n_words: int, key: np.uint64
+) -> tuple[np.ndarray, np.ndarray]:
+    words, word_offsets = hash_words(*flatten_terminated(texts), key)
     lengths = np.diff(word_offsets)
     # Zeros after each text keep the next one out of the shingle of a short text.
     starts = offsets_of(lengths + n_words)

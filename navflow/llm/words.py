@@ -14,11 +14,14 @@ def flatten_terminated(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, n
     return flatten(pc.binary_join_element_wise(content, nothing, line_break))
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(
+    data: np.ndarray, offsets: np.ndarray, key: np.uint64 = GOLDEN
+) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and the offsets of each text's words.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. Every text must
-    end with white space. ``offsets`` may cover just a stretch of ``data``.
+    end with white space. ``offsets`` may cover just a stretch of ``data``. Words that collide can
+    be made only by somebody who knows ``key``, which must be odd.
     """
     data = data[offsets[0] : offsets[-1]]
     in_word = np.zeros(len(data) + 1, bool)
@@ -28,14 +31,16 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
     is_upper = (data - ord("A") < 26).view(np.uint8)
     eights = words_at(data + is_upper * np.uint8(ord("a") - ord("A")))
-    hashes = _hash_eight(eights[starts], lengths, lengths)
+    hashes = _hash_eight(eights[starts], lengths, lengths, key)
     long = np.flatnonzero(lengths > 8)
     n_more = (lengths[long] - 1) >> 3
     word, skipped = np.repeat(long, n_more), 8 * ranges(1, n_more)
-    more = _hash_eight(eights[starts[word] + skipped], lengths[word] - skipped, skipped)
+    more = _hash_eight(eights[starts[word] + skipped], lengths[word] - skipped, skipped, key)
     hashes[long] += np.add.reduceat(more, offsets_of(n_more)[:-1])
     return hashes, np.searchsorted(starts, offsets - offsets[0])
 
 
-def _hash_eight(eights: np.ndarray, n_bytes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    return mix((eights & BYTE_MASKS.take(n_bytes, mode="clip")) + seeds.view(np.uint64) * GOLDEN)
+def _hash_eight(
+    eights: np.ndarray, n_bytes: np.ndarray, seeds: np.ndarray, key: np.uint64
+) -> np.ndarray:
+    return mix((eights & BYTE_MASKS.take(n_bytes, mode="clip")) + seeds.view(np.uint64) * key)

@@ -100,6 +100,28 @@ def test_a_cluster_of_near_copies_costs_few_comparisons(spark, monkeypatch):
     assert sum(n_compared) < 10_000
 
 
+def test_pages_of_one_template_are_filtered_as_groups(spark, monkeypatch):
+    rng = random.Random(2)
+    template, n_meetings, meetings = prose(rng, 93), [], jaccard_join._GroupJoin._meetings
+
+    def counting(*arguments):
+        n_meetings.append(meetings(*arguments).count())
+        return meetings(*arguments)
+
+    monkeypatch.setattr(jaccard_join._GroupJoin, "_meetings", counting)
+    # Only the last two pages have so few words of their own that they link.
+    own_words = [range(10 + no % 3) for no in range(4000)] + [range(7)] * 2
+    texts = [template + "".join(f" {no}.{n}" for n in own) for no, own in enumerate(own_words)]
+    found = find_near_duplicates(documents(spark, enumerate(texts)), 4, 0.85)
+    assert bag(found.where("doc_id <> component_id"), "doc_id", "component_id") == {(4001, 4000): 1}
+    assert 0 < sum(n_meetings) < 1000
+
+
+def test_words_that_collide_under_a_known_key_stay_apart(spark):
+    docs = documents(spark, [(1, "the same three p乼乞"), (2, "the same three [ho=+@gb")])
+    assert bag(find_near_duplicates(docs, n_words=4), "component_id") == {(1,): 1, (2,): 1}
+
+
 def test_an_empty_table_and_a_bad_threshold(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="similarity"):
