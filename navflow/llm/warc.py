@@ -11,6 +11,7 @@ import io
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -44,7 +45,11 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 # What reading raises when a compressed archive is cut short or corrupt.
 DAMAGE = (EOFError, gzip.BadGzipFile, zlib.error)
 
+# A task reads a file as one value, so files stay far below Spark's limit of 2 GB.
+BYTES_PER_FILE = 100 << 20
+
 _BYTES_PER_BATCH = 1 << 22
+_PARALLEL_RENAMES = 32
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CONTROL_CHARACTER = re.compile(r"[\x00-\x1f\x7f]")
 _BASE32_SHA1 = re.compile(r"sha1:([A-Z2-7]{32})", re.IGNORECASE)
@@ -142,24 +147,37 @@ def mark_revisits(
     )
 
 
-def write_warc(records: DataFrame, path: str, records_per_file: int = 20_000) -> None:
+def write_warc(records: DataFrame, path: str, bytes_per_file: int = BYTES_PER_FILE) -> None:
     """Write ``.warc.gz`` files with each record compressed on its own; ``path`` must not exist.
 
-    A null header is left out, a null head or payload is empty, and control characters in a header
-    are percent-encoded. Spark's writer commits the files, so a task that runs twice adds nothing.
+    Only a file of a single record can be larger than ``bytes_per_file``. A null header is left out,
+    a null head or payload is empty, and control characters in a header are percent-encoded. Spark's
+    writer commits the files, so a task that runs twice adds nothing.
     """
 
     def format_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_no = n_bytes = 0
         for batch in batches:
             for part in text_portions(batch["payload"], _BYTES_PER_BATCH):
                 members = [_compress(_format(record)) for record in batch[part].to_pylist()]
-                yield pa.record_batch({"member": pa.array(members, pa.binary())})
-
-    members = records.select(*RECORDS.names).mapInArrow(format_partition, "member binary")
-    writer = members.select(F.col("member").cast("string")).write
-    writer.option("maxRecordsPerFile", records_per_file).text(path, "none", lineSep="\0")
-    for part in files.glob(records.sparkSession, f"{path}/part-*.txt"):
-        files.rename(records.sparkSession, part, f"{part.removesuffix('.txt')}.warc.gz")
+                numbers = []
+                for size in (len(member) + 1 for member in members):
+                    if n_bytes + size > bytes_per_file:
+                        file_no, n_bytes = file_no + 1, 0
+                    n_bytes += size
+                    numbers.append(file_no)
+                yield pa.record_batch({"file_no": numbers, "member": members})
+
+    spark, schema = records.sparkSession, "file_no long, member binary"
+    members = records.select(*RECORDS.names).mapInArrow(format_partition, schema)
+    writer = members.withColumn("member", F.col("member").cast("string")).write
+    writer.partitionBy("file_no").text(path, "none", lineSep="\0")
+
+    def name_as_archive(part: str) -> None:
+        files.rename(spark, part, f"{part.removesuffix('.txt')}.warc.gz")
+
+    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+        list(pool.map(name_as_archive, files.glob(spark, f"{path}/file_no=*/part-*.txt")))
 
 
 def _open(content: bytes) -> BinaryIO:

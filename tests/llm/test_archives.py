@@ -3,13 +3,14 @@
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from navflow.llm.arc import convert_arc_to_warc, parse_arc
-from navflow.llm.warc import REVISIT_PROFILE, parse_warc, read_archives
+from navflow.llm.warc import REVISIT_PROFILE, parse_warc, read_archives, write_warc
 from navflow.sources.small_tables import small_table
 from tests.llm.corpus import bag, with_clashing_columns
 
@@ -102,7 +103,7 @@ def test_files_hold_one_standard_record_per_gzip_member(spark, tmp_path):
     converted(spark, tmp_path, files.union(files), min_revisit_bytes=1, precedence=last_first)
 
     kinds = Counter()
-    content = b"".join(path.read_bytes() for path in tmp_path.glob("warc/*.warc.gz"))
+    content = b"".join(path.read_bytes() for path in tmp_path.glob("warc/*/*.warc.gz"))
     while content:
         member = zlib.decompressobj(31)
         head, _, block = member.decompress(content).partition(b"\r\n\r\n")
@@ -127,5 +128,22 @@ def test_a_block_that_does_not_match_its_headers_is_flagged(spark):
     assert verdicts == {b"body": True, b"bent": False, b"bo": False}
 
 
+def test_a_url_of_megabytes_gives_one_record(spark, tmp_path):
+    url = "http://a.example/" + "%C3%A9" * 350_000
+    records = converted(spark, tmp_path, archives(spark, arc_file(2, record(2, url, HEAD))))
+    expected = [("warcinfo", None), ("response", url)]
+    assert bag(records, "record_type", "target_uri") == Counter(expected)
+
+
+def test_files_are_cut_by_their_bytes(spark, tmp_path):
+    payloads = [random.Random(no).randbytes(50 * no) for no in range(60)]
+    captures = [record(1, "http://a.example/", HEAD + payload) for payload in payloads]
+    write_warc(parse_arc(archives(spark, b"".join(captures))), str(tmp_path / "warc"), 10_000)
+    sizes = [path.stat().st_size for path in tmp_path.glob("warc/*/*.warc.gz")]
+    assert max(sizes) <= 10_000 and 10 < len(sizes) < 20
+    stored = parse_warc(read_archives(spark, str(tmp_path / "warc")))
+    assert bag(stored, "payload") == Counter(zip(payloads))
+
+
 def test_an_empty_table(spark, tmp_path):
     assert converted(spark, tmp_path, archives(spark)).isEmpty()
