@@ -41,8 +41,16 @@ def whole_row(rows: DataFrame) -> Column:
 
 def row_hash(rows: DataFrame) -> Column:
     """A hash of every column that Spark can hash, to break ties alike in every run."""
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    return F.xxhash64(*("`" + name.replace("`", "``") + "`" for name in hashable))
+    return F.xxhash64(*(_named(name) for name, kind in rows.dtypes if _is_hashable(kind)))
+
+
+def row_identity(rows: DataFrame) -> Column:
+    """A hash that tells rows apart by any column, also by a map or by which ones are null."""
+    values = [
+        _named(name) if _is_hashable(kind) else _named(name).cast("string")
+        for name, kind in rows.dtypes
+    ]
+    return F.xxhash64(*values, *(value.isNull() for value in values))
 
 
 def take_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
@@ -56,5 +64,14 @@ def take_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
         keyed.withColumn("place", place)
         .where(F.col("place") == 1)
         .join(wanted, "row_key")
-        .select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
+        .select("row", F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int"))))
+        .select("row.*")
     )
+
+
+def _named(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _is_hashable(kind: str) -> bool:
+    return "map<" not in kind and "variant" not in kind

@@ -10,11 +10,11 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navflow.arguments import ArgumentError
-from navflow.llm.columns import row_key, take_rows, word_count
+from navflow.llm.columns import row_identity, row_key, take_rows, word_count
 from navflow.llm.running_totals import with_total_before
 from navflow.sources.scratch import materialize
 from navflow.sources.small_tables import MAX_BROADCAST_ROWS, small_table
@@ -51,21 +51,54 @@ def plan_mix(
     Raises:
         ArgumentError: For a negative argument, or more sources than a table of weights may have.
     """
+    return _plan(docs, row_key("source"), weights, share, max_repeats, seed)
+
+
+def mix_sources(
+    docs: DataFrame, weights: Weights, share: float = 1.0, max_repeats: int = 2, seed: int = 0
+) -> DataFrame:
+    """The mix that :func:`plan_mix` plans: each row, unchanged, once per copy."""
+    key = row_key("source").withField("identity", row_identity(docs))
+    plan = _plan(docs, key, weights, share, max_repeats, seed)
+    wanted = plan.where(F.col("copies") > 0).groupBy("row_key").agg(F.sum("copies").alias("copies"))
+    return take_rows(docs, key, materialize(wanted))
+
+
+def share_out(
+    total: Fraction, weights: Mapping[Source, float], limits: Mapping[Source, int]
+) -> dict[Source, float]:
+    """Share ``total`` by weight, passing on to the others what exceeds a source's limit."""
+    weighted = {source: Fraction(weights[source]) for source in limits if weights.get(source)}
+    weight_left = sum(weighted.values())
+    shares = dict.fromkeys(limits, 0.0)
+    # The sources that reach their limit first are served first, so one pass settles them all.
+    for source in sorted(weighted, key=lambda source: limits[source] / weighted[source]):
+        given = min(limits[source], total * weighted[source] / weight_left)
+        shares[source] = float(given)
+        total -= given
+        weight_left -= weighted[source]
+    return shares
+
+
+def _plan(
+    docs: DataFrame, key: Column, weights: Weights, share: float, max_repeats: int, seed: int
+) -> DataFrame:
     listed = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not listed or min(*listed, share, max_repeats) < 0:
         raise ArgumentError("a mix needs weights, and none of its numbers may be negative")
     sizes = materialize(
-        docs.select(row_key("source"), "source", word_count(F.col("text")).alias("size"))
+        docs.select(key.alias("row_key"), "source", word_count(F.col("text")).alias("size"))
     )
     targets = F.broadcast(_source_table(sizes, weights, share, max_repeats))
     rate = F.round(F.col("target") / F.col("source_size") * _ONE_COPY).cast("long")
     lined_up = sizes.join(targets, F.col("source").eqNullSafe(F.col("name"))).withColumns(
         {
             "expected": F.when(F.col("size") > 0, rate).otherwise(0),
-            "shuffled": F.xxhash64(F.lit(seed), "row_key"),
+            "shuffled": F.xxhash64(F.lit(seed), "row_key.doc_id", "row_key.content"),
         }
     )
-    summed = with_total_before(lined_up, "source_no", ["size", "shuffled"], F.col("expected"))
+    order = ["size", "shuffled", "row_key"]
+    summed = with_total_before(lined_up, "source_no", order, F.col("expected"))
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(_ONE_COPY))
     past_boundary = (F.col("total_before") + offset) % _ONE_COPY
     copies = F.floor((past_boundary + F.col("expected")) / _ONE_COPY)
@@ -81,31 +114,6 @@ def plan_mix(
     )
 
 
-def mix_sources(
-    docs: DataFrame, weights: Weights, share: float = 1.0, max_repeats: int = 2, seed: int = 0
-) -> DataFrame:
-    """The mix that :func:`plan_mix` plans: each row, unchanged, once per copy."""
-    plan = plan_mix(docs, weights, share, max_repeats, seed)
-    wanted = plan.where(F.col("copies") > 0).groupBy("row_key").agg(F.sum("copies").alias("copies"))
-    return take_rows(docs, row_key("source"), wanted)
-
-
-def share_out(
-    total: Fraction, weights: Mapping[Source, float], limits: Mapping[Source, int]
-) -> dict[Source, float]:
-    """Share ``total`` by weight, passing on to the others what exceeds a source's limit."""
-    weighted = {source: Fraction(weights[source]) for source in limits if weights.get(source)}
-    weight_left = sum(weighted.values())
-    shares = dict.fromkeys(limits, 0.0)
-    # The sources that reach their limit first are served first, so one pass settles them all.
-    for source in sorted(weighted, key=lambda source: limits[source] / weighted[source]):
-        given = min(limits[source], total * weighted[source] / weight_left)
-        shares[source] = float(given)
-        total -= given
-        weight_left -= weighted[source]
-    return shares
-
-
 def _source_table(sizes: DataFrame, weights: Weights, share: float, max_repeats: int) -> DataFrame:
     totals = dict(sizes.groupBy("source").agg(F.sum("size")).head(MAX_BROADCAST_ROWS + 1))
     if len(totals) > MAX_BROADCAST_ROWS:

@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from navflow.arguments import ArgumentError
 from navflow.llm.mixing import mix_sources, plan_mix, share_out
@@ -41,6 +42,20 @@ def reshared_targets():
         full |= above
 
 
+def test_copies_equal_those_of_one_sequential_pass(spark, plan):
+    one, drawn = 1 << 24, F.xxhash64(F.lit(0), "doc_id", F.xxhash64("text", "source"))
+    offset = F.pmod(F.xxhash64(F.lit(0), "source"), F.lit(one))
+    docs = documents(spark, RECORDS).select("doc_id", "text", "source", drawn, offset).collect()
+    lined_up = sorted((len(split_words(doc.text)), doc[3], no) for no, doc in enumerate(docs))
+    rates = {row.source: round(one * row.target / row.source_size) for row in plan if row.size}
+    reached, expected = {doc.source: doc[4] for doc in docs}, Counter()
+    for size, _, no in lined_up:
+        doc_id, _, source, *_ = docs[no]
+        copies, reached[source] = divmod(reached[source] + (size and rates[source]), one)
+        expected[doc_id, size, copies] += 1
+    assert Counter((row.doc_id, row.size, row.copies) for row in plan) == expected
+
+
 def test_sizes_and_targets(plan):
     assert Counter((row.doc_id, row.size) for row in plan) == Counter(
         (doc_id, len(split_words(text))) for doc_id, text, *_ in RECORDS
