@@ -1,8 +1,8 @@
 """From raw documents to a tokenized training mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder. All
-but the last return rows of their input unchanged. Nulls, empty and very long texts, repeated rows
-and ids, empty tables and extra columns get the results that each stage's operator states.
+but the last return rows of their input. Nulls, empty and very long texts, repeated rows and ids,
+empty tables and extra columns get the results that each stage's operator states.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +13,14 @@ from navflow.llm.language_id import keep_identified, train_language_model
 from navflow.llm.mixing import mix_sources
 from navflow.llm.queries import MIX_SHARE, MIX_WEIGHTS
 from navflow.llm.sentence_pieces import tokenize
-from navflow.sources.scratch import materialize
+from navflow.sources.scratch import LoopState, scratch_scope
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or whose language stays unclear.
 
-    The languages are learned from the documents' own ``lang``; if none has one, none is kept.
+    The languages are learned from the documents' own ``lang``, and a null ``lang`` becomes the
+    prediction. If no document has one, a warning is logged and every text with a letter stays.
     """
     return keep_identified(docs, train_language_model(docs))
 
@@ -54,8 +55,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``; each result is stored as Parquet in the shared folder."""
+    """Apply the stages to ``documents``; each result is stored as Parquet in the shared folder.
+
+    A stage's files are removed once the next has been stored, so only the last ones stay.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    stored = LoopState()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = stored.advance(stage(spark, docs, sf_dir))
     return docs

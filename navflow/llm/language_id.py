@@ -5,9 +5,10 @@ size depends on the numbers of languages and features alone. Scoring broadcasts
 probabilities, multiplies each batch's sparse count matrix with it, and shuffles nothing.
 """
 
+import logging
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 
 from navflow.arguments import ArgumentError
 from navflow.llm.arrays import flatten, offsets_of, run_offsets, text_portions
+from navflow.llm.columns import whole_row
+
+log = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
 
@@ -178,11 +182,29 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
-    """The rows, unchanged, that :func:`identify_languages` gives a language and such a score."""
-    prediction = model.predict(docs.sparkSession, F.col("text"))
-    has_language = prediction["lang_pred"] != UNDETERMINED
-    return docs.where(has_language & (prediction["score"] >= min_score))
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.65,
+    languages: Sequence[str] | None = None,
+) -> DataFrame:
+    """The rows that :func:`identify_languages` gives such a score, and one of ``languages`` or any.
+
+    A null ``lang`` becomes the prediction, and nothing else changes. A model that knows no language
+    can reject none, so with a warning it keeps every text that has a letter.
+    """
+    if not model.languages:
+        log.warning("no language has been learned, so only texts without a letter are dropped")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    prediction = F.inline(F.array(model.predict(docs.sparkSession, F.col("text"))))
+    is_wanted = F.col("lang_pred").isin([*(model.languages if languages is None else languages)])
+    labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")
+    return (
+        docs.select(whole_row(docs), prediction)
+        .where(is_wanted & (F.col("score") >= min_score))
+        .select(labelled if "lang" in docs.columns else "row")
+        .select("row.*")
+    )
 
 
 def _estimate(counts: np.ndarray, smoothing: float) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from navflow.llm import queries
 from navflow.llm.language_id import (
@@ -76,6 +77,7 @@ def test_the_filter_drops_undetermined_and_unclear_texts(spark, model):
     kept = keep_identified(docs, model)
     assert kept.dtypes == docs.dtypes
     assert bag(kept, "doc_id", "score") == {(0, "extra"): 1, (1, "extra"): 1}
+    assert bag(keep_identified(docs, model, languages=["de"]), "doc_id", "lang") == {(1, "de"): 1}
 
 
 def test_held_out_accuracy(spark, larger_sample_dir):
@@ -90,3 +92,18 @@ def test_a_model_without_labels_determines_nothing(spark):
     assert identify_languages(documents(spark, []), empty).isEmpty()
     judged = identify_languages(documents(spark, [(1, "word")]), empty)
     assert bag(judged, "lang_pred", "score") == {("und", 0.0): 1}
+
+
+def test_the_labels_of_held_out_documents_change_no_prediction(spark, sample_dir, tmp_path):
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    scrambled = docs.withColumn("lang", F.when(is_held_out, "xx").otherwise(F.col("lang")))
+    scrambled.write.parquet(str(tmp_path / "documents.parquet"))
+    found, again = (queries.document_languages(spark, str(at)) for at in (sample_dir, tmp_path))
+    assert bag(found, "*") == bag(again, "*")
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    twins = documents(spark, [(1, "same words", "nl"), (2, "same words", "af")])
+    predicted = identify_languages(twins, train_language_model(twins))
+    assert bag(predicted, "lang_pred", "score") == {("af", 0.5): 2}
