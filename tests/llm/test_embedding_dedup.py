@@ -3,7 +3,9 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 
+from navflow.llm import embedding_dedup, queries
 from navflow.llm.embedding_dedup import find_near_duplicate_vectors
 from navflow.operators.skew import ROWS_PER_SHARD_SETTING
 from navflow.sources.small_tables import small_table
@@ -60,7 +62,9 @@ def test_links_and_components_equal_brute_force_when_buckets_are_tiled(spark, as
         assert bag(found, "*") == brute_force(records)
 
 
-def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
+@pytest.mark.parametrize("n_bits", [6, 14])
+def test_recall_just_above_the_threshold_and_no_link_just_below(spark, monkeypatch, n_bits):
+    monkeypatch.setattr(embedding_dedup, "BITS_RANGE", (n_bits, n_bits))
     rng = np.random.default_rng(1)
     records = []
     for pair in range(600):
@@ -71,5 +75,17 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert len(dropped) >= 498 and all(row.component_id + 1 == row.vec_id < 1000 for row in dropped)
 
 
+def test_the_query_finds_planted_links_and_one_exactly_at_the_threshold(spark, tmp_path):
+    # The second vector has length 100, so its cosine with the first is 0.93 without rounding.
+    planted = [[1.0, 0, 0, 0, 0], [93.0, 35, 11, 2, 1], [80.0, 50, 11, 2, 1], [0, 0, 0, 0, 1.0]]
+    records = [(no, vector, 0) for no, vector in enumerate(planted)] + [(4, planted[0], 1)]
+    vectors(spark, records).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = queries.near_duplicate_vectors(spark, str(tmp_path))
+    assert sorted(bag(found, *found.columns[:3])) == [
+        *[(0, 1, 0), (1, 2, 0), (2, 1, 0)],
+        *[(3, 0, 3), (4, 0, 4)],
+    ]
+
+
 def test_an_empty_table(spark):
     assert find_near_duplicate_vectors(vectors(spark, [])).isEmpty()

@@ -49,3 +49,19 @@ def test_slack_bounds_the_loads_and_shards_are_written_in_order(spark, tmp_path)
 
 def test_an_empty_table(spark):
     assert assign_shards(documents(spark, []), 8).isEmpty()
+
+
+def test_shards_and_slots_equal_walking_the_ring_row_by_row(spark):
+    sharded = assign_shards(spark.range(803).toDF("doc_id"), 8, virtual_nodes=4)
+    rows = sharded.withColumn("hash", F.xxhash64("doc_id")).collect()
+    points, owners = build_ring(8, 4)
+    waiting = sorted((bisect_left(points, row.hash) % 32, row.hash, row.doc_id, 0) for row in rows)
+    loads, expected = Counter(), {}
+    for home, position, doc_id, hops in waiting:
+        shard = owners[(home + hops) % 32]
+        if loads[shard] < 100 + (shard < 3):
+            expected[doc_id] = (shard, loads[shard], hops)
+            loads[shard] += 1
+        else:
+            waiting.append((home, position, doc_id, hops + 1))
+    assert {row.doc_id: (row.shard, row.slot, row.hops) for row in rows} == expected
