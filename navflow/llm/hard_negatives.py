@@ -208,7 +208,7 @@ class Index:
                     is_best = np.arange(bounds.shape[1]) == bounds.argmax(axis=1)[:, None]
                     may_add = bounds >= floors[part].to_numpy()[:, None]
                     chosen = may_add & (is_best == is_first_visit)
-                    yield as_lists(np.nonzero(chosen)[1].copy(), offsets_of(chosen.sum(axis=1)))
+                    yield as_lists(np.nonzero(chosen)[1], offsets_of(chosen.sum(axis=1)))
 
         shards = choose_shards("vector", F.array_min("windows.low"))
         return materialize(queries.withColumn("shards", shards))
@@ -330,7 +330,7 @@ def _search_tile(
         )
         window, scores, row = shard.search(vectors(batch, "anchor"), lows, highs, k, same_label)
         query, slot = np.divmod(window, lows.shape[1])
-        columns = [batch["anchor"].take(query), slot, scores.copy(), rows["vec_id"].take(row.copy())]
+        columns = [batch["anchor"].take(query), slot, scores, rows["vec_id"].take(row)]
         found.append(pa.table(columns, schema=found[0].schema))
     return pa.concat_tables(found)
 
