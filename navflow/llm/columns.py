@@ -58,7 +58,9 @@ def take_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
 
     ``wanted`` has one row per key. Where several documents share a key, one stands for them all.
     """
-    keyed = docs.select(key, row_hash(docs).alias("tie"), whole_row(docs))
+    # With the very type that a stored key has, the window and the join share one shuffle.
+    as_stored = key.cast(wanted.schema["row_key"].dataType.simpleString()).alias("row_key")
+    keyed = docs.select(as_stored, row_hash(docs).alias("tie"), whole_row(docs))
     place = F.row_number().over(Window.partitionBy("row_key").orderBy("tie"))
     return (
         keyed.withColumn("place", place)

@@ -1,8 +1,10 @@
 import random
 
 import corpus_pipeline
-from navflow.sources.scratch import materialize
+from navflow.sources import files
+from navflow.sources.scratch import materialize, shared_folder
 from tests.llm.corpus import SYLLABLES, bag, documents, edited, odd_texts, prose
+from tests.support import plan_nodes
 
 
 def test_each_stage_removes_its_own_cases_and_leaves_clean_documents(spark):
@@ -30,6 +32,22 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents(spark):
     assert bag(encoded, "doc_id") == bag(mixed, "doc_id")
 
 
-def test_an_empty_table(spark, tmp_path):
+def test_a_corpus_without_labels_keeps_its_texts_with_a_warning(spark, caplog):
+    docs = documents(spark, [(1, "some words"), (2, "1 2 3"), (3, None)])
+    assert bag(corpus_pipeline.filter_languages(spark, docs, ""), "doc_id") == {(1,): 1}
+    assert "no language" in caplog.text
+
+
+def test_the_mix_tells_rows_apart_by_every_column_in_one_shuffle(spark, as_if_large):
+    docs = documents(spark, [(None, "equal text", lang, "web") for lang in ("en", "de")])
+    mixed = corpus_pipeline.mix(spark, materialize(docs), "")
+    assert sorted(bag(mixed, "lang").values()) == [1, 2]
+    shuffles = [node for node, _ in plan_nodes(mixed) if node.nodeName() == "Exchange"]
+    assert sum("row#" in node.output().toString() for node in shuffles) == 1
+
+
+def test_an_empty_table_goes_through_and_only_the_last_files_stay(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    before = files.glob(spark, f"{shared_folder(spark)}/scratch-*")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert len(files.glob(spark, f"{shared_folder(spark)}/scratch-*")) == len(before) + 1
