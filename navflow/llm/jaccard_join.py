@@ -239,6 +239,7 @@ class _GroupJoin:
             own.select("shingle", self._is_early().alias("is_early"), _posting("own")),
             others.select("shingle", F.explode(met_by).alias("is_early"), _posting("other")),
             ["shingle", "is_early"],
+            others.count(),
         )
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
