@@ -13,7 +13,7 @@ from navflow.plans.job import execute_runs
 from navflow.plans.snapshots import has_snapshot, load_snapshots
 from navflow.sources import files
 from navflow.sources.inputs import Inputs
-from navflow.sources.small_tables import small_table
+from navflow.sources.small_tables import collect_few, small_table
 from navflow.sources.text_tables import read_tsv_tables
 from navflow.sources.warehouse import TABLE_NAME, Warehouse
 from navflow.vocabulary import DEFAULT_MIN_COUNT
@@ -41,7 +41,7 @@ def run_backlog(
         Each run's ``status``, and for stored runs the pairs and requests in their table.
     """
     known = editions(inputs.pages).withColumn("has_pages", F.lit(True))
-    queue = inputs.job_runs.join(known, "lang", "left").collect()
+    queue = collect_few(inputs.job_runs.join(known, "lang", "left"), "queued runs")
     queue.sort(key=lambda row: row.run_id)
     valid = {row.run_id: run for row in queue if (run := _to_run(row))}
     last_run_of = {run.table: run_id for run_id, run in valid.items()}

@@ -11,6 +11,7 @@ from navflow.plans.transitions import to_transitions
 from navflow.sources.keyed_table import KeyedTable
 from navflow.sources.partitions import replace_partitions
 from navflow.sources.scratch import checkpoint
+from navflow.sources.small_tables import collect_few
 from navflow.vocabulary import DEFAULT_MIN_COUNT, DEFAULT_SITE, Site
 
 DAILY_PAIRS = "lang string, prev string, curr string, n bigint, filed_date date"
@@ -23,7 +24,7 @@ def deliver_days(requests: DataFrame, path: str, site: Site = DEFAULT_SITE) -> N
     A day that is delivered again replaces its earlier counts, even with none, so a delivery can
     be repeated or overlap another.
     """
-    days = requests.select(*FILED_DAY).distinct().select(filed_date()).collect()
+    days = collect_few(requests.select(*FILED_DAY).distinct().select(filed_date()), "days")
     counts = count_pairs(page_views(requests, site=site), *FILED_DAY)
     dated = counts.withColumn("filed_date", filed_date()).drop(*FILED_DAY)
     replace_partitions(

@@ -74,6 +74,8 @@ def expire_request_log(
         _write_journal(reduce_requests(_read(spark, path, days), site), days, journal)
         expired += _apply(spark, journal.path, path)
         journal.remove()
+    for leftover in files.glob(spark, f"{path}/.spark-staging-*"):
+        log.warning("%s is left from a write that was killed, and may hold whole rows", leftover)
     return sorted(expired)
 
 

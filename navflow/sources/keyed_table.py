@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from navflow.sources import files
 from navflow.sources.partitions import replace_partitions
+from navflow.sources.small_tables import collect_few
 
 _PENDING = "_pending-"
 
@@ -119,7 +120,7 @@ class KeyedTable:
         return rows.hint("rebalance", self.partition)
 
     def _partitions_of(self, rows: DataFrame) -> list:
-        return [row[0] for row in rows.select(self.partition).distinct().collect()]
+        return [row[0] for row in collect_few(rows.select(self.partition).distinct(), "partitions")]
 
     def _values(self, changes: DataFrame) -> list[str]:
         return [name for name in changes.columns if name not in self.key]

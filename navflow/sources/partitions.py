@@ -16,11 +16,7 @@ def use_all_cores(scanned: DataFrame, *by: str) -> DataFrame:
 
 
 def replace_partitions(
-    rows: DataFrame,
-    path: str,
-    column: str,
-    values: Collection[str | date] = (),
-    file_format: str = "parquet",
+    rows: DataFrame, path: str, column: str, values: Collection[str | date] = ()
 ) -> None:
     """Replace the folders ``<path>/<column>=<value>`` that ``rows`` fill; the others stay.
 
@@ -34,9 +30,9 @@ def replace_partitions(
         observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
-        .save(path, file_format)
+        .parquet(path)
     )
     if values:
         nothing = rows.drop(column).limit(0)
         for value in set(values) - set(filled.get["values"]):
-            nothing.write.mode("overwrite").save(f"{path}/{column}={value}", file_format)
+            nothing.write.mode("overwrite").parquet(f"{path}/{column}={value}")

@@ -3,11 +3,12 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from navflow.arguments import ArgumentError
 from navflow.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 100_000
@@ -20,6 +21,18 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
+def collect_few(rows: DataFrame, what: str) -> list[Row]:
+    """Fetch a list that a job is steered by, such as its days.
+
+    Raises:
+        ArgumentError: If there are more than ``MAX_BROADCAST_ROWS`` of them.
+    """
+    head = rows.head(MAX_BROADCAST_ROWS + 1)
+    if len(head) > MAX_BROADCAST_ROWS:
+        raise ArgumentError(f"one run can take {MAX_BROADCAST_ROWS} {what} at most")
+    return head
+
+
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a narrow summary, such as one row per edition, and ready it for joining.
 

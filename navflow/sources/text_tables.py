@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from navflow.functions import tsv
 from navflow.sources import files
-from navflow.sources.small_tables import broadcast_if_small, small_table
+from navflow.sources.small_tables import broadcast_if_small, collect_few, small_table
 from navflow.sources.warehouse import TABLE_NAME, Tables, Transaction, Warehouse, table_name
 
 log = logging.getLogger(__name__)
@@ -82,7 +82,8 @@ def store_releases_as_text(releases: DataFrame, warehouse: Warehouse) -> DataFra
         The stored text, as ``release_month``, ``lang`` and ``line``.
     """
     release = ["release_month", "lang"]
-    names = {table_name(*key): key for key in releases.select(*release).distinct().collect()}
+    keys = collect_few(releases.select(*release).distinct(), "releases")
+    names = {table_name(*key): key for key in keys}
     naming = broadcast_if_small(
         small_table(
             warehouse.spark,

@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from navflow.operators.pages import Snapshot
+from navflow.operators.pageviews import page_views
 from navflow.sources.layered_table import LayeredTable
 from navflow.sources.request_log import store_requests
-from navflow.streaming import sql
+from navflow.streaming import pairs, sql
 from navflow.streaming.monitors import HourlySources, TrendingTitles
 from navflow.streaming.pairs import MonthToDateTransitions, PairCounts, ThresholdCrossings
 from navflow.streaming.replay import replay
@@ -19,10 +20,12 @@ from tests.odd_tables import odd_tables
 from tests.support import (
     Stopped,
     assert_same_rows,
+    metric,
     request,
     requests,
     rows,
     run_sql,
+    settings,
     site,
     stop_at_call,
     write_table,
@@ -96,6 +99,24 @@ def test_a_transition_is_published_only_above_the_threshold(
     assert rows(restarted.result()) == [("en", 2017, 1, "other-empty", "Ash", "external", 11)]
 
 
+def test_a_batch_of_one_line_reads_little_of_its_month(spark, make_inputs, tmp_path, monkeypatch):
+    titles = [f"Title_{no}" for no in range(4000)]
+    inputs = make_inputs(**site(titles), webrequest=[request(title) for title in titles])
+    job, n_read = make_job(MonthToDateTransitions, inputs, tmp_path), []
+    lines = job.transform(page_views(inputs.requests))
+    with settings(spark, {"parquet.page.row.count.limit": "100"}):
+        job.store(lines, 0)
+
+    def note_rows_read(totals, min_count):
+        n_read.append(metric(totals, "Scan", "numOutputRows"))
+        return totals
+
+    monkeypatch.setattr(pairs, "apply_min_count", note_rows_read)
+    job.store(lines.where("curr = 'Title_77'"), 1)
+    assert rows(job.result()) == [("en", 2017, 1, "other-empty", "Title_77", "external", 2)]
+    assert n_read[0] < len(titles) / 4
+
+
 def test_a_crossing_is_emitted_at_once_and_corrected_by_late_lines(spark, deliver, tmp_path):
     job = ThresholdCrossings(spark, str(tmp_path / "job"), min_count=2)
     day = {no: datetime(2017, 1, no) for no in range(1, 6)}
