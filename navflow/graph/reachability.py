@@ -19,6 +19,9 @@ LOWEST_LABEL = -(2**63)
 
 STEPS_PER_PASS = 2
 
+# What a task may finish doubles with each pass, up to so many times its usual number of rows.
+MAX_TASK_GROWTH = 32
+
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """The ``id`` and ``component`` of every node on a cycle, and of some that are alone in theirs.
@@ -69,11 +72,12 @@ def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     each_way = F.explode(F.array(F.lit(True), F.lit(False))).alias("is_forward")
     labels = seeds.select(each_way, "id", "label", F.lit(True).alias("is_new"))
     stored_arcs, stored_labels, hubs = LoopState(), LoopState(), None
-    while True:
+    for pass_no in count():
         settled = labels.where(F.col("label") == LOWEST_LABEL).withColumnRenamed("id", "dst")
         arcs = stored_arcs.advance(lookup_join(arcs, settled, ["is_forward", "dst"], "anti"))
         sizes = arcs.groupBy("is_forward", "part").count()
-        if sizes.where(F.col("count") > rows_per_shard(edges.sparkSession)).isEmpty():
+        most_arcs = rows_per_shard(edges.sparkSession) * min(2**pass_no, MAX_TASK_GROWTH)
+        if sizes.where(F.col("count") > most_arcs).isEmpty():
             labels = labels.drop("is_new").union(_finish_in_tasks(arcs, labels))
             break
         hubs = hubs or HotKeys.find(arcs, ["is_forward", "src"])

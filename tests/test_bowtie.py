@@ -42,7 +42,7 @@ def assert_like_brute_force(make_inputs, **editions):
     assert rows(found) == [row for lang in editions for row in brute_force(lang, *editions[lang])]
 
 
-@pytest.mark.parametrize("rows_per_task", [50_000, 100])
+@pytest.mark.parametrize("rows_per_task", [50_000, 10])
 def test_sparse_graphs_with_many_groups(spark, make_inputs, rows_per_task):
     rng = random.Random(0)
     sparse = [(rng.randrange(150), rng.randrange(150)) for _ in range(250)]
