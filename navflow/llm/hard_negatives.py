@@ -181,7 +181,7 @@ class Index:
             return _window(F.greatest(window.low, F.col("floors")[slot]), window.high)
 
         queries = queries.select("anchor", "label", "vector", "windows")
-        routed = self.route(queries, is_first_visit=True)
+        routed = self.route(queries, F.lit(None))
         hits = self._visit(routed, k, same_label)
         if self.n_shards == 1:
             return best_of(hits)
@@ -191,26 +191,24 @@ class Index:
         informed = routed.join(full, "anchor", "left").withColumn(
             "windows", F.transform("windows", raised)
         )
-        further = self.route(informed.select(*queries.columns), is_first_visit=False)
+        further = self.route(informed.drop("floors"), F.get("shards", 0))
         return best_of(hits.union(self._visit(further, k, same_label)))
 
-    def route(self, queries: DataFrame, is_first_visit: bool) -> DataFrame:
-        """Add ``shards``: that with the highest bound, or all the others that could add a hit."""
+    def route(self, queries: DataFrame, visited: Column) -> DataFrame:
+        """Set ``shards`` to those that could add a hit, but for the one ``visited``.
+
+        Where that is null, only the shard with the highest bound is chosen.
+        """
         directory = self.directory
 
         @F.arrow_udf("array<long>")
-        def choose_shards(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        def choose_shards(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             router = _Router(*directory.value)
-            for vectors, floors in batches:
-                for start in range(0, len(vectors), router.batch_size):
-                    part = slice(start, start + router.batch_size)
-                    bounds = router.bounds(vectors[part])
-                    is_best = np.arange(bounds.shape[1]) == bounds.argmax(axis=1)[:, None]
-                    may_add = bounds >= floors[part].to_numpy()[:, None]
-                    chosen = may_add & (is_best == is_first_visit)
-                    yield as_lists(np.nonzero(chosen)[1], offsets_of(chosen.sum(axis=1)))
-
-        shards = choose_shards("vector", F.array_min("windows.low"))
+            for columns in batches:
+                for start in range(0, len(columns[0]), router.batch_size):
+                    yield router.choose(*(c.slice(start, router.batch_size) for c in columns))
+
+        shards = choose_shards("vector", F.array_min("windows.low"), visited.cast("long"))
         return materialize(queries.withColumn("shards", shards))
 
     def _visit(self, routed: DataFrame, k: int, same_label: bool) -> DataFrame:
@@ -255,10 +253,14 @@ class _Router:
         self._starts = run_offsets(ranges(first_shards, n_spanned))[:-1]
         self.batch_size = VALUES_PER_SHARD // (len(self._firsts) + self._codebooks.width) + 1
 
-    def bounds(self, vectors: pa.Array) -> np.ndarray:
+    def choose(self, vectors: pa.Array, floors: pa.Array, visited: pa.Array) -> pa.Array:
         first, second = self._codebooks.bounds(_matrix(vectors, self._codebooks.width), self._radii)
         by_cell = first[:, self._firsts] + second[:, self._seconds]
-        return np.maximum.reduceat(by_cell, self._starts, axis=1)
+        bounds = np.maximum.reduceat(by_cell, self._starts, axis=1)
+        shards, before = np.arange(bounds.shape[1]), visited.fill_null(-1).to_numpy()[:, None]
+        chosen = np.where(before < 0, shards == bounds.argmax(axis=1)[:, None], shards != before)
+        chosen &= bounds >= floors.to_numpy()[:, None]
+        return as_lists(np.nonzero(chosen)[1], offsets_of(chosen.sum(axis=1)))
 
 
 def _scale(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:

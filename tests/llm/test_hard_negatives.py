@@ -87,7 +87,7 @@ def test_a_query_is_sent_only_to_shards_that_can_reach_its_window(spark, monkeyp
     vectors = small_table(spark, records, "no long, vec_id long, label int, vector array<int>")
     index = Index.build(vectors, 16, 1000, rows_per_shard=100)
     queries = vectors.withColumn("windows", F.array(F.struct(F.lit(60_000).alias("low"))))
-    (n_visits,) = index.route(queries, False).agg(F.avg(F.size("shards"))).first()
+    (n_visits,) = index.route(queries, F.lit(0)).agg(F.avg(F.size("shards"))).first()
     assert index.n_shards == 30 and 0 < n_visits < 10
 
 
