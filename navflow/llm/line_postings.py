@@ -6,6 +6,10 @@ least as many words as their maps differ in bits.
 
 A long line would fill its map, so its words are split by hash into parts that are indexed on their
 own. That loses nothing, since two similar lines are at least as similar in one of their parts.
+
+As a corpus grows, even a line's rarest words get long lists. Such a word is posted once with each
+later word of a prefix that is one longer, since the first two words that similar lines share both
+lie there. That takes more postings, but their lists are short again.
 """
 
 import math
@@ -19,6 +23,7 @@ from navflow.llm.arrays import (
     as_binary,
     changes,
     flatten,
+    mix,
     offsets_of,
     owners,
     portions,
@@ -47,6 +52,9 @@ PROBES, INDEXED, PARTIAL = 1, 2, 4
 _RARITY_BITS, _HASH_BITS = 6, 40
 MAX_LINES = 1 << 64 - _RARITY_BITS - _HASH_BITS
 
+# From about so many occurrences on, scanning a word's list costs more than posting it in pairs.
+PAIRED_WORD_COUNT = 8192
+
 _WORDS_PER_PART = 128
 _POSTINGS_PER_BUCKET = 400_000
 _PAIRS_PER_STEP = 1 << 17
@@ -140,9 +148,19 @@ def _post_parts(
 
     prefix_lengths = sizes - threshold.least_overlap(sizes) + 1
     part, position = owners(prefix_lengths), ranges(0, prefix_lengths)
+    word = keys[starts[part] + position] & (1 << _HASH_BITS + _RARITY_BITS) - 1
+    is_common = word >> _HASH_BITS >= rarity_classes(np.array(PAIRED_WORD_COUNT))
+    # A set that one shared word can make similar has to be found by single words too.
+    alone = ~is_common | (prefix_lengths == sizes)[part]
+    n_seconds = (np.minimum(prefix_lengths, sizes - 1)[part] - position) * is_common
+    first, second = owners(n_seconds), ranges(position + 1, n_seconds)
+    pairs = mix(word[first]) + keys[starts[part[first]] + second]
+
+    skipped = np.concatenate([position[alone], second - 1])
+    part = np.concatenate([part[alone], part[first]])
     postings = np.empty(len(part), POSTING)
-    postings["word"] = keys[starts[part] + position] + level
-    postings["size"], postings["rest"] = sizes[part], sizes[part] - position
+    postings["word"] = np.concatenate([word[alone], pairs]) + level
+    postings["size"], postings["rest"] = sizes[part], sizes[part] - skipped
     postings["low_bits"], postings["high_bits"] = low[part], high[part]
     return (parts[starts] >> 2 * level).astype(np.intp)[part], postings
 

@@ -1,7 +1,14 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pytest
+
+from navflow.llm import line_postings
+from navflow.llm.arrays import flatten, mix
+from navflow.llm.counters import N_COUNTERS
 from navflow.llm.line_dedup import remove_similar_lines
+from navflow.llm.similarity import Threshold
 from tests.llm.corpus import bag, documents, edited, odd_texts, prose, split_words
 
 
@@ -47,6 +54,24 @@ def test_lists_cut_into_shards_lose_no_match(spark, as_if_large):
     assert deduplicated(spark, records, 0.7) == brute_force(records, 0.7)
 
 
+@pytest.mark.parametrize("similarity", [0.5, 0.8])
+def test_posting_common_words_in_pairs_loses_no_match(spark, monkeypatch, similarity):
+    monkeypatch.setattr(line_postings, "PAIRED_WORD_COUNT", 12)
+    records = planted_texts()
+    assert deduplicated(spark, records, similarity) == brute_force(records, similarity)
+
+
+def test_pairs_keep_the_lists_of_common_words_short():
+    def pairs_in_lists(word_count):
+        rarity = np.full(N_COUNTERS, line_postings.rarity_classes(np.array(word_count)))
+        posted = line_postings.post_lines(words, np.full(20_000, 15), rarity, Threshold.of(0.8))
+        lengths = np.unique_counts(flatten(posted, line_postings.POSTING)[0]["word"]).counts
+        return (lengths * (lengths - 1)).sum()
+
+    words = mix(np.random.default_rng(0).integers(1, 5000, 15 * 20_000, np.uint64))
+    assert pairs_in_lists(line_postings.PAIRED_WORD_COUNT) < pairs_in_lists(60) / 100
+
+
 def test_a_text_of_very_many_lines(spark):
     text = "\n".join(["x", "", "y"] * 100_000)
     remaining = "x\n\ny" + "\n" * 99_999
