@@ -10,7 +10,7 @@
 A long list of the index is cut into shards. The first scan stays within each, the second spans all.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from navflow.llm.arrays import flatten, owners, portions, ranges, text_portions
-from navflow.llm.columns import LAST_ID, whole_row
+from navflow.llm.columns import LAST_ID, WORD, ascii_lower, whole_row
 from navflow.llm.counters import count_hashed
 from navflow.llm.line_postings import (
     INDEXED,
@@ -46,7 +46,8 @@ def remove_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     Lines end at a line feed, and are ordered by ``doc_id`` and then by their place in the text. The
     earlier line counts even if it is removed itself. Words are runs of anything but ASCII white
-    space, with A to Z in lower case. Lines without a word stay, and a null text stays null.
+    space, with A to Z in lower case. Lines without a word stay, and a null text stays null. Bytes
+    that are not UTF-8 become the replacement character.
 
     A null id counts as the largest. Different texts with one id are ordered by a hash. Rows with
     the same id and text are one document, and all get its result. An empty table gives no rows.
@@ -60,7 +61,7 @@ def remove_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         Columns of those names are replaced, and all others pass through.
     """
     threshold = Threshold.of(similarity)
-    texts = docs.select(_start_of_text().alias("place"), F.col("text").cast("binary").alias("text"))
+    texts = docs.select(_start_of_text().alias("place"), F.make_valid_utf8("text").alias("text"))
     rarity, _ = count_hashed(texts.select("text"), _words, rarity_classes)
     firsts = materialize(
         _index(texts, rarity, threshold)
@@ -191,74 +192,61 @@ def _all_candidates(lines: DataFrame, probing: DataFrame, threshold: Threshold)
 
 def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the ``text`` of the line at each ``place``."""
-
-    @F.arrow_udf("array<binary>")
-    def pick_lines(contents: pa.Array, numbers: pa.Array) -> pa.Array:
-        split = (content.as_py().split(b"\n") for content in contents)
-        wanted = zip(split, numbers.to_pylist(), strict=True)
-        return pa.array([[text[n] for n in picks] for text, picks in wanted], pa.list_(pa.binary()))
-
     by_text = lines.groupBy(_start_of_its_text("place")).agg(
-        F.collect_list(F.struct(*lines.columns)).alias("line")
-    )
-    return (
-        texts.withColumnRenamed("place", "start")
-        .join(by_text.hint("shuffle_hash"), "start")
-        .withColumn("text", pick_lines("text", "line.place.line_no"))
-        .select(F.inline_outer(F.arrays_zip("line", "text")))
-        .select("line.*", "text")
+        F.collect_list(F.struct(*lines.columns)).alias("wanted")
     )
 
+    def pick(split: Column) -> Column:
+        return F.transform("wanted", lambda line: line.withField("text", split[line.place.line_no]))
+
+    picked = _given(F.split("text", "\n"), pick)
+    joined = texts.withColumnRenamed("place", "start").join(by_text, "start")
+    return joined.select(F.inline_outer(picked))
+
 
 def _matched(pairs: DataFrame, lines: DataFrame, threshold: Threshold) -> DataFrame:
     """Each ``place`` whose words are similar to those of its ``other``."""
 
-    @F.arrow_udf("boolean")
-    def are_similar(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        sets = zip(*(map(_word_set, side.to_pylist()) for side in (lefts, rights)), strict=True)
-        verdicts = [threshold.is_reached(len(a & b), len(a), len(b)) for a, b in sets]
-        return pa.array(verdicts, pa.bool_())
-
-    filled = with_both_sides(pairs, lines.select("place", "text"))
-    return materialize(filled.where(are_similar("place_text", "other_text")).select("place"))
+    def word_set(text: Column) -> Column:
+        return F.array_distinct(F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0))
 
+    def are_similar(sets: Column) -> Column:
+        counted = F.array_intersect(sets[0], sets[1]), sets[0], sets[1]
+        return threshold.is_reached(*(F.size(words).cast("long") for words in counted))
 
-def _word_set(line: bytes) -> set[bytes]:
-    return set(line.lower().split())
+    filled = with_both_sides(pairs, lines.select("place", "text"))
+    is_match = _given(F.transform(F.array("place_text", "other_text"), word_set), are_similar)
+    return materialize(filled.where(is_match).select("place"))
 
 
 def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Cut the texts down to their blank lines and those whose ``place`` is in ``kept``."""
 
-    @F.arrow_udf("text binary, n_lines long, n_lines_removed long")
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        fields = pa.struct({"text": pa.binary(), "n_lines": "int64", "n_lines_removed": "int64"})
-        for contents, numbers in batches:
-            for part in text_portions(contents, 8 * MAX_LINES):
-                rows = map(_cut_text, contents[part].to_pylist(), numbers[part].to_pylist())
-                yield pa.array(list(rows), fields)
+    def cut(lines: Column) -> Column:
+        blanks = F.transform(lines, lambda line, no: F.when(~line.rlike(WORD), no))
+        numbers = F.concat(F.array_compact(blanks), F.coalesce("numbers", F.array()))
+        staying = F.transform(F.sort_array(numbers), lambda no: lines[no])
+        return F.struct(staying.alias("staying"), F.size(lines).cast("long").alias("n_lines"))
 
     by_text = kept.groupBy(_start_of_its_text("place")).agg(
         F.collect_list("place.line_no").alias("numbers")
     )
+    split = F.coalesce(F.split("row.text", "\n"), F.array())
     changed = (
         F.col("row")
-        .withField("text", F.col("cut.text").cast("string"))
+        .withField("text", F.when(F.col("cut.n_lines") > 0, F.array_join("cut.staying", "\n")))
         .withField("n_lines", F.col("cut.n_lines"))
-        .withField("n_lines_removed", F.col("cut.n_lines_removed"))
+        .withField("n_lines_removed", F.col("cut.n_lines") - F.size("cut.staying"))
     )
     return (
         docs.select(_start_of_text().alias("start"), whole_row(docs))
-        .join(by_text.hint("shuffle_hash"), "start", "left")
-        .withColumn("cut", cut(F.col("row.text").cast("binary"), "numbers"))
+        .join(by_text, "start", "left")
+        .withColumn("cut", _given(split, cut))
         .select(changed.alias("row"))
         .select("row.*")
     )
 
 
-def _cut_text(content: bytes | None, numbers: list[int] | None) -> tuple[bytes | None, int, int]:
-    if content is None:
-        return None, 0, 0
-    lines, staying = content.split(b"\n"), set(numbers or ())
-    kept = [line for number, line in enumerate(lines) if number in staying or not line.strip()]
-    return b"\n".join(kept), len(lines), len(lines) - len(kept)
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
