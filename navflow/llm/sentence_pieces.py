@@ -53,7 +53,8 @@ class Tokenizer:
         """The ids of each whole text: null for null, and none for an empty text.
 
         No ids are added for a text's start or end, and strings such as ``<s>`` are ordinary text.
-        Bytes that are not UTF-8 are read as the replacement character.
+        Bytes that are not UTF-8 are read as the replacement character. Of unigram paths that score
+        exactly alike, that with the longer last piece wins.
         """
         return self._with_encoder(text, _Encoder.encode, "array<int>")
 

@@ -76,6 +76,14 @@ def test_other_models_equal_the_library(spark, tmp_path, kind, trims):
         assert decoded == library.decode(encoded)
 
 
+def test_unigram_paths_that_tie_end_in_the_longer_piece(spark, tmp_path):
+    scores = dict.fromkeys(["▁", "a", "b", "c", "ab", "bc"], -1)
+    (tmp_path / "tied.model").write_bytes(model_file(UNIGRAM, scores))
+    ids = Tokenizer(spark, str(tmp_path / "tied.model")).encode(F.col("text"))
+    (encoded,) = documents(spark, [(1, "abc")]).select(ids).first()
+    assert [list(scores)[piece - 3] for piece in encoded] == ["▁", "a", "bc"]
+
+
 def test_a_task_encodes_and_checks_in_one_python_worker(spark, capsys):
     tokenize(documents(spark, [(1, "one")])).explain()
     plan = capsys.readouterr().out

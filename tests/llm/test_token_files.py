@@ -26,7 +26,7 @@ from tests.support import rows
 
 # Pieces whose neighbours decide where a byte-level tokenizer splits.
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85\xa0 　.,!?'-<|>é×ßж漢😀7٣́\x00",
+    *" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000.,!?'-<|>é×ßж漢😀7٣\u0301\x00",
     *["  ", "\n\n", "'s", "'ll", "word", "Word", "x", "42", "<|endoftext|>"],
 ]
 
