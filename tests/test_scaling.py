@@ -46,14 +46,21 @@ def busiest_task_share(frame):
     return max(sizes) / sum(sizes)
 
 
-def test_the_main_plan_reads_the_log_once_and_stays_in_the_jvm(spark, sample_dir, monkeypatch):
-    inputs, plans, store = Inputs(spark, sample_dir), [], transitions.materialize_measuring
+@pytest.fixture
+def plans(monkeypatch):
+    """The plans of what the main job stores on the way to its result."""
+    noted, store = [], transitions.materialize_measuring
 
-    def note_and_store(rows, aggregate):
-        plans.append(final_plan(rows))
-        return store(rows, aggregate)
+    def note_and_store(stored, aggregate):
+        noted.append(final_plan(stored))
+        return store(stored, aggregate)
 
     monkeypatch.setattr(transitions, "materialize_measuring", note_and_store)
+    return noted
+
+
+def test_the_main_plan_reads_the_log_once_and_stays_in_the_jvm(spark, sample_dir, plans):
+    inputs = Inputs(spark, sample_dir)
     snapshot = Snapshot.from_dumps(inputs.dumps)
     no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, {"spark.sql.maxMetadataStringLength": "10000", **no_broadcasts}):
@@ -82,9 +89,9 @@ def test_the_main_plan_reads_the_log_once_and_stays_in_the_jvm(spark, sample_dir
         "approx_heavy_pairs",
     ],
 )
-def test_reports_read_and_parse_the_log_once(spark, sample_dir, name):
+def test_reports_read_and_parse_the_log_once(spark, sample_dir, plans, name):
     report = ready_made_queries()[name](spark, sample_dir)
-    plan = report._jdf.queryExecution().sparkPlan().toString()
+    plan = "".join([*plans, report._jdf.queryExecution().sparkPlan().toString()])
     assert len(LOG_SCAN.findall(plan)) == 1
     assert not re.search(r"Python|Cartesian|NestedLoop|Filter .*(RLIKE|regexp_)", plan)
 

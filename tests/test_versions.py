@@ -100,7 +100,7 @@ def test_tables_of_one_write_switch_together_or_not_at_all(
 ):
     def write(n):
         both = F.explode(F.array(F.lit("one"), F.lit("two")))
-        marked = result(spark, n, prev="﻿Ash").union(result(spark, n))
+        marked = result(spark, n, prev="\ufeffAsh").union(result(spark, n))
         write_tsv_tables(marked.withColumn("table_name", both), warehouse, ["one", "two"])
 
     write(11)
