@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navflow.session import shuffle_partitions
-from navflow.sources.small_tables import broadcast_if_small, broadcast_unless_empty
+from navflow.sources.small_tables import broadcast_if_small, broadcast_unless_empty, reads_little
 
 # The session setting for the number of rows of one key that a task may take, and its default.
 ROWS_PER_SHARD_SETTING = "spark.navflow.rowsPerShard"
@@ -99,7 +99,10 @@ def lookup_join(
         how: The kind of join.
         measured: A cheaper table than ``rows`` to find the hot keys in.
     """
-    hashes = heavy_key_hashes(rows if measured is None else measured, keys)
+    measured = rows if measured is None else measured
+    # Spark joins two small tables by a broadcast, which gathers no key anywhere.
+    is_small = reads_little(measured) and reads_little(lookup)
+    hashes = [] if is_small else heavy_key_hashes(measured, keys)
     if not hashes:
         return rows.join(lookup, [*keys], how)
     is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{h}L' for h in hashes)})")

@@ -42,6 +42,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if the folder is missing."""
     file_system, location = _resolve(spark, folder)

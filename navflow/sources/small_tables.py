@@ -1,6 +1,8 @@
 """Tables that are small enough to send to every executor."""
 
+import re
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -9,10 +11,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from navflow.arguments import ArgumentError
+from navflow.sources import files
 from navflow.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 100_000
 
+_FEW_FILES = 64
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of job arguments. It goes through Arrow, so reading it starts no Python worker."""
@@ -48,6 +53,18 @@ def broadcast_unless_empty(summary: DataFrame) -> DataFrame | None:
     return _ready_to_join(summary, head, MAX_BROADCAST_ROWS) if head.num_rows else None
 
 
+def reads_little(rows: DataFrame) -> bool:
+    """Whether a table is made from a few files that together are under Spark's broadcast limit."""
+    spark = rows.sparkSession
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting).groups()
+    limit = int(number) * 1024 ** " kmgtp".index(unit)
+    paths = rows.inputFiles() if limit > 0 else []
+    if not 0 < len(paths) <= _FEW_FILES:
+        return False
+    return sum(files.size(spark, unquote(path)) for path in paths) <= limit
+
+
 def _ready_to_join(summary: DataFrame, head: pa.Table, max_rows: int) -> DataFrame:
     if head.num_rows > max_rows:
         return materialize(summary)

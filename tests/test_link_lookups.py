@@ -17,6 +17,7 @@ from navflow.plans.snapshots import load_snapshots, stored_snapshot
 from navflow.plans.transitions import Lookups, to_transitions
 from navflow.sources.inputs import Dumps
 from navflow.sources.scratch import materialize
+from navflow.sources.small_tables import reads_little
 from navflow.sources.warehouse import Warehouse
 from tests.support import Stopped, metric, plan_nodes, rows, settings, site, stop_at_call
 
@@ -166,6 +167,15 @@ def test_a_lookup_join_is_a_plain_join_that_leaves_hot_rows_in_place(plain, how)
     assert n_shuffled(joined, "id") == 24_000
 
 
+def test_a_table_reads_little_only_under_the_broadcast_limit(plain, tmp_path):
+    path = str(tmp_path / "100% of a table")
+    plain.range(10_000).write.parquet(path)
+    for limit, is_small in {"10485760b": True, "1MB": True, "1k": False, "-1": False}.items():
+        with settings(plain, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            assert reads_little(plain.read.parquet(path)) == is_small
+            assert not reads_little(plain.range(10**12))
+
+
 def test_a_target_with_a_fifth_of_all_links_is_not_gathered(dumps):
     links = denormalize_pagelinks(dumps.pagelinks, dumps.pages)
     as_redirects = dumps.pagelinks.toDF(*dumps.redirects.columns)
