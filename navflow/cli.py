@@ -14,13 +14,15 @@ from navflow.plans.archive import consolidate_archive
 from navflow.plans.backlog import run_backlog
 from navflow.plans.editions import combine_edition_dumps
 from navflow.plans.job import run_job
-from navflow.plans.publish import export_tables, publish_month
+from navflow.plans.publish import publish_archive, publish_month
 from navflow.plans.reissue import reissue_month
 from navflow.plans.retention import expire_request_log
 from navflow.plans.snapshots import TABLES, load_report, load_snapshots, stored_snapshot
 from navflow.registry import ready_made_queries
 from navflow.schemas import IntegrityError, SchemaError
 from navflow.session import build_session
+from navflow.sources.commit_log import ConflictError
+from navflow.sources.exports import download_files, export_tables, roll_back_results, verify_exports
 from navflow.sources.inputs import Inputs
 from navflow.sources.request_log import store_requests
 from navflow.sources.text_tables import read_tsv_tables
@@ -49,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         return args.command(args) or 0
-    except (ArgumentError, IntegrityError, SchemaError) as error:
+    except (ArgumentError, ConflictError, IntegrityError, SchemaError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 
@@ -96,9 +98,14 @@ def _consolidate(args: argparse.Namespace) -> None:
 
 def _publish(args: argparse.Namespace) -> None:
     """Load, build, check and export one month for several editions."""
-    publish_month(
-        _inputs(args), _warehouse(args), args.month, args.langs, args.min_count, args.num_files
-    )
+    options = args.min_count, args.num_files, args.strict
+    publish_month(_inputs(args), _warehouse(args), args.month, args.langs, *options)
+
+
+def _publish_archive(args: argparse.Namespace) -> None:
+    """Store, export and verify every archived release."""
+    manifest = publish_archive(_inputs(args).releases, _warehouse(args), args.num_files)
+    manifest.sort(TABLE_NAME).show(_SHOWN_ROWS, False)
 
 
 def _reissue(args: argparse.Namespace) -> None:
@@ -118,8 +125,20 @@ def _versions(args: argparse.Namespace) -> None:
 
 
 def _roll_back(args: argparse.Namespace) -> None:
-    """Make an earlier version of result tables current again, all at once."""
-    _warehouse(args).roll_back(dict.fromkeys(args.tables, args.to), "text")
+    """Make an earlier version of result tables and their downloads current again, all at once."""
+    roll_back_results(_warehouse(args), dict.fromkeys(args.tables, args.to))
+
+
+def _commits(args: argparse.Namespace) -> None:
+    """List the newest commits, with the version that each made current."""
+    for commit, changes in _warehouse(args).commits(args.newest).items():
+        for key, version in sorted(changes.items()):
+            print(f"{commit:4} {key} {'withdrawn' if version.is_withdrawn else version.number}")
+
+
+def _undo(args: argparse.Namespace) -> None:
+    """Take back one commit, such as the publication of a month."""
+    _warehouse(args).undo(args.commit)
 
 
 def _superseded(args: argparse.Namespace) -> None:
@@ -157,6 +176,20 @@ def _export(args: argparse.Namespace) -> None:
     export_tables(_warehouse(args), args.tables, args.num_files)
 
 
+def _downloads(args: argparse.Namespace) -> None:
+    """List the current release files of result tables."""
+    tables = _warehouse(args).current()
+    for name in args.tables:
+        print(*download_files(tables, name), sep="\n")
+
+
+def _verify(args: argparse.Namespace) -> int:
+    """Check that the release files of result tables hold exactly their current rows."""
+    manifest = verify_exports(_warehouse(args).current(), args.tables).cache()
+    manifest.sort(TABLE_NAME).show(_SHOWN_ROWS, False)
+    return 0 if manifest.where(F.col("status") != "ok").isEmpty() else 1
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Keep a live table up to date from arriving log files."""
     warehouse, job_class = _warehouse(args), _LIVE_JOBS[args.job]
@@ -252,6 +285,10 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--month", required=True, help="YYYY-MM")
     publish.add_argument("--langs", nargs="+", required=True)
     publish.add_argument("--num-files", type=int, help="files per export; by size if left out")
+    publish.add_argument("--strict", action="store_true", help="publish nothing if a check fails")
+
+    archive = command("publish-archive", _publish_archive, data, store)
+    archive.add_argument("--num-files", type=int, help="files per export; by size if left out")
 
     reissue = command("reissue", _reissue, data, store, threshold)
     reissue.add_argument("--month", required=True, help="YYYY-MM")
@@ -263,6 +300,9 @@ def _parser() -> argparse.ArgumentParser:
     roll_back.add_argument("--tables", nargs="+", required=True)
     roll_back.add_argument("--to", type=int, required=True, help="the version's number")
 
+    command("commits", _commits, store).add_argument("--newest", type=int, default=20)
+    command("undo", _undo, store).add_argument("--commit", type=int, required=True)
+
     superseded = command("superseded", _superseded, store)
     superseded.add_argument("--keep", type=int, default=2, help="newest versions to leave out")
 
@@ -282,6 +322,9 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--tables", nargs="+", required=True)
     export.add_argument("--num-files", type=int, help="files per export; by size if left out")
 
+    command("downloads", _downloads, store).add_argument("--tables", nargs="+", required=True)
+    command("verify", _verify, store).add_argument("--tables", nargs="+", required=True)
+
     stream = command("stream", _stream, site, store)
     stream.add_argument("job", choices=_LIVE_JOBS)
     stream.add_argument("--inbox", required=True, help="folder in which log files arrive")

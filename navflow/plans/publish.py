@@ -19,16 +19,19 @@ from navflow.audits.releases import (
 from navflow.functions import tsv
 from navflow.plans.job import execute_runs
 from navflow.plans.snapshots import stored_snapshot
+from navflow.schemas import IntegrityError
+from navflow.sources.exports import export_tables, read_exports, verify_exports
 from navflow.sources.inputs import Dumps, Inputs
-from navflow.sources.release_files import export_release, read_release
 from navflow.sources.small_tables import small_table
-from navflow.sources.text_tables import parse_lines, read_tsv_lines
+from navflow.sources.text_tables import parse_lines, read_tsv_lines, store_releases
 from navflow.sources.warehouse import TABLE_NAME, Tables, Warehouse, table_name
 from navflow.vocabulary import DEFAULT_MIN_COUNT
 
 log = logging.getLogger(__name__)
 
-EXPORTS = "exports"
+ARCHIVE_MANIFEST = "archive_manifest"
+
+_QUOTED_FINDINGS = 3
 
 
 def publish_month(
@@ -38,11 +41,13 @@ def publish_month(
     langs: Sequence[str],
     min_count: int = DEFAULT_MIN_COUNT,
     num_files: int | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Load the snapshots, then build, check and export one release per edition.
 
-    All editions share one pass over the log. For ``2017-01`` the job replaces the tables
-    ``2017_01_<lang>``, their exports under ``<root>/exports``, and these reports:
+    All editions share one pass over the log, and everything appears in one commit, which
+    :meth:`Warehouse.undo` can take back. For ``2017-01`` the job replaces the snapshots, the tables
+    ``2017_01_<lang>``, their exports, and these reports:
 
     * ``keys_2017_01``: whether the keys of each edition's dumps are unique.
     * ``totals_2017_01``: pairs and requests per edition and type.
@@ -57,19 +62,54 @@ def publish_month(
         langs: The editions.
         min_count: A pair needs strictly more requests than this.
         num_files: Files per export; by default it follows the size.
+        strict: Publish nothing if a page or redirect key is repeated, a row leaks, or a download
+            does not read back as its table. Otherwise the first two are only logged.
 
     Returns:
         The exported files as read back: ``lang``, ``prev``, ``curr``, ``type`` and ``n``.
+
+    Raises:
+        IntegrityError: If a strict run has findings.
+        ConflictError: If another job has meanwhile changed one of the same tables.
     """
     check_num_files(num_files)
-    results = build_month(inputs, warehouse, month, langs, min_count)
-    redirects = stored_snapshot(warehouse, langs).redirects
-    dumps = inputs.dumps.only(langs)
-    _report(results.select(*tsv.FIELDS, "lang"), dumps, redirects, warehouse, month)
-
     lang_of = result_tables(month, langs)
-    exported = export_tables(warehouse, list(lang_of), num_files)
-    return _by_edition(parse_lines(exported, ""), lang_of)
+    with warehouse.draft() as draft:
+        results = build_month(inputs, draft, month, langs, min_count).select(*tsv.FIELDS, "lang")
+        redirects = stored_snapshot(draft, langs).redirects
+        for finding in _report(results, inputs.dumps.only(langs), redirects, draft, month):
+            if strict:
+                raise IntegrityError(f"the release of {month} is not published: {finding}")
+            log.warning("the release of %s needs a look: %s", month, finding)
+        export_tables(draft, list(lang_of), num_files)
+        published = draft.current()
+        if strict:
+            _require_intact(verify_exports(published, list(lang_of)))
+    return _by_edition(parse_lines(read_exports(published, list(lang_of)), ""), lang_of)
+
+
+def publish_archive(
+    releases: DataFrame, warehouse: Warehouse, num_files: int | None = None
+) -> DataFrame:
+    """Store and export every archived release, and publish them together once all read back right.
+
+    Rows that a line cannot hold go to the table ``unwritable_release_rows``.
+
+    Returns:
+        The table ``archive_manifest``, by which those who download can check their copies: each
+        ``release_month`` and ``lang`` with the figures of :func:`verify_exports`.
+
+    Raises:
+        IntegrityError: If a download differs from its table. Nothing is published then.
+    """
+    check_num_files(num_files)
+    with warehouse.draft() as draft:
+        names, naming = store_releases(releases, draft)
+        export_tables(draft, names, num_files)
+        figures = naming.join(verify_exports(draft.current(), names), TABLE_NAME)
+        manifest = draft.replace_table(ARCHIVE_MANIFEST, figures)
+        _require_intact(manifest)
+    return manifest
 
 
 def build_month(
@@ -98,16 +138,6 @@ def read_month(tables: Tables, month: str, langs: Sequence[str]) -> DataFrame:
     return _by_edition(parse_lines(read_tsv_lines(tables, list(lang_of))), lang_of)
 
 
-def export_tables(
-    warehouse: Warehouse, names: Sequence[str], num_files: int | None = None
-) -> DataFrame:
-    """Export stored text tables to ``<root>/exports``, and return their rows as lines read back."""
-    exports = warehouse.folder(EXPORTS)
-    export_release(read_tsv_lines(warehouse, names), exports, names, num_files)
-    lines = read_release(warehouse.spark, exports, keep_stray_headers=False)
-    return lines.where(F.col(TABLE_NAME).isin(*names))
-
-
 def result_tables(month: str, langs: Sequence[str]) -> dict[str, str]:
     """The name of each edition's result table for a month, with the edition."""
     return {table_name(month, check_edition(lang)): lang for lang in langs}
@@ -118,9 +148,16 @@ def _by_edition(rows: DataFrame, lang_of: dict[str, str]) -> DataFrame:
     return rows.join(naming, TABLE_NAME).select("lang", *tsv.FIELDS)
 
 
+def _require_intact(manifest: DataFrame) -> None:
+    faulty = manifest.where(F.col("status") != "ok").first()
+    if faulty:
+        raise IntegrityError(f"the export of {faulty[TABLE_NAME]} does not read back as its table")
+
+
 def _report(
     results: DataFrame, dumps: Dumps, redirects: DataFrame, warehouse: Warehouse, month: str
-) -> None:
+) -> list[str]:
+    """Store the reports, and describe each one that has findings."""
     redirect_leaks = find_redirect_leaks(results, redirects).select(
         F.concat(F.lit("redirect as "), "side").alias("leak"), *results.columns
     )
@@ -139,6 +176,9 @@ def _report(
 
     # Repeated links are harmless, but repeated pages and redirects multiply counts.
     repeated = keys.where(~F.col("is_unique") & (F.col("table_name") != "pagelinks_raw"))
-    for name, findings in zip(names, (repeated, leaks), strict=False):
-        if not findings.isEmpty():
-            log.warning("the release of %s needs a look; see the table %s", month, name)
+    examples = (findings.head(_QUOTED_FINDINGS) for findings in (repeated, leaks))
+    return [
+        f"{name} has rows such as {[tuple(row) for row in quoted]}"
+        for name, quoted in zip(names, examples, strict=False)
+        if quoted
+    ]

@@ -26,7 +26,7 @@ from navflow.plans import (
 from navflow.sources.inputs import Inputs
 from navflow.sources.request_log import read_requests, scan_requests, store_requests
 from navflow.sources.scratch import output_folder, scratch_scope
-from navflow.sources.warehouse import Warehouse
+from navflow.sources.warehouse import TABLE_NAME, Warehouse
 
 EDITIONS = ("ar", "fa", "en")
 JANUARY = ("2017-01-01", "2017-01-31")
@@ -67,6 +67,12 @@ def publish_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_month(inputs, Warehouse.fresh(spark), "2017-01", EDITIONS)
 
 
+def publish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every archived release as verified downloads, and return their manifest."""
+    manifest = publish.publish_archive(Inputs(spark, data_dir).releases, Warehouse.fresh(spark))
+    return manifest.drop(TABLE_NAME)
+
+
 def reissue_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish January 2017, correct it for repeated log lines, and compare the two versions."""
     inputs = Inputs(spark, data_dir)

@@ -14,6 +14,7 @@ from navflow.operators.repeats import count_pairs_once
 from navflow.plans.publish import read_month, result_tables
 from navflow.plans.snapshots import has_snapshot, stored_snapshot
 from navflow.plans.transitions import to_transitions
+from navflow.sources.exports import refresh_exports
 from navflow.sources.inputs import Inputs
 from navflow.sources.scratch import materialize, scratch_scope
 from navflow.sources.small_tables import small_table
@@ -35,10 +36,11 @@ def reissue_month(
     """Rebuild a month counting each request once, and switch all its editions over together.
 
     The result tables, such as ``2017_01_en``, each get a new version. The earlier ones stay, for
-    :meth:`Warehouse.roll_back`. An edition that was never published is first published as the
+    :func:`roll_back_results`. An edition that was never published is first published as the
     monthly routine would, from the same count of the log. One that is corrected already is left
     alone, so a run that stopped is recovered by running it again. The stored snapshots are used if
-    all editions have one, and otherwise the dumps. Exports are not renewed.
+    all editions have one, and otherwise the dumps. Where a table has an export, the corrected one
+    appears in the same commit.
 
     Args:
         inputs: The request log, and the dumps if they are needed.
@@ -68,7 +70,9 @@ def reissue_month(
                 as_logged = counted.where(F.col(TABLE_NAME).isin(unpublished))
                 write_tsv_tables(as_logged, warehouse, unpublished)
             corrected = apply_min_count(counted.withColumn("n", F.col("n_once")), min_count)
-            write_tsv_tables(corrected, warehouse, list(due), CORRECTION)
+            with warehouse.draft() as draft:
+                write_tsv_tables(corrected, draft, list(due), CORRECTION)
+                refresh_exports(draft, list(due))
 
     uncorrected = {
         name: max(v.number for v in warehouse.versions(name, "text") if v.note != CORRECTION)

@@ -8,7 +8,7 @@ from navflow.operators.sql import (
     SOURCE_LABELS,
     TITLE_LANDINGS,
 )
-from navflow.sources.sql import LOAD_RELEASE_FILES
+from navflow.sources.sql import LOAD_RELEASE_FILES, WRITE_TSV_TABLE
 
 JANUARY_VIEWS = f"SELECT * FROM ({CLASSIFY_REFERER}) WHERE year = 2017 AND month = 1"
 
@@ -40,6 +40,20 @@ WHERE year = 2017 AND month = 1 AND lang IN ('ar', 'fa', 'en')
 
 BUILD_TRANSITIONS = f"SELECT prev, curr, type, n FROM ({PUBLISH_MONTH}) WHERE lang = 'en'"
 
+PUBLISH_ARCHIVE = rf"""
+WITH exported AS (
+    SELECT release_month, lang,
+        array_to_string([if(f = '\N', '', f) FOR f IN string_split(line, chr(9))], chr(9)) AS line
+    FROM ({WRITE_TSV_TABLE})
+)
+SELECT release_month, lang, count(line) AS n_lines,
+    coalesce(sum(strlen(line) + 1), 0)::BIGINT AS n_bytes,
+    coalesce(sum(('0x' || md5(line)[:12])::BIGINT), 0)::VARCHAR AS checksum, 'ok' AS status
+FROM (SELECT DISTINCT release_month, lang FROM past_releases)
+LEFT JOIN exported USING (release_month, lang)
+GROUP BY release_month, lang
+"""
+
 REISSUE_MONTH = f"""
 SELECT lang, prev, curr, type, count(*) AS n_before,
     if(count(DISTINCT request_id) > 10, count(DISTINCT request_id), NULL) AS n_after,

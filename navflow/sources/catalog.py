@@ -38,6 +38,14 @@ def point_view(spark: SparkSession, name: str, query: str) -> None:
             spark.sql(f"CREATE VIEW {name} AS {query}")
 
 
+def forget(spark: SparkSession, name: str, is_view: bool) -> None:
+    """Take a view or a table out of the catalog, if it is there as such. Its files stay."""
+    with LOCK:
+        entry = _entry(spark, name)
+        if entry and entry.tableType == ("VIEW" if is_view else "EXTERNAL"):
+            _drop(spark, name, entry)
+
+
 def create_table(spark: SparkSession, name: str, folder: str, schema: str, layout: str) -> None:
     """Enter Parquet files under a free name, as an external table."""
     spark.sql(

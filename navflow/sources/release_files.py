@@ -79,17 +79,19 @@ def read_release(spark: SparkSession, path: str, keep_stray_headers: bool = True
     """
     if not files.glob(spark, f"{path}/{TABLE_NAME}=*"):
         return small_table(spark, [], f"{TABLE_NAME} string, line string")
-    lines = (
-        spark.read.schema(f"value string, {TABLE_NAME} string")
-        .text(path, lineSep="\n")
-        .select(
-            F.coalesce(TABLE_NAME, F.lit("")).alias(TABLE_NAME),
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("file"),
-        )
+    scanned = spark.read.schema(f"value string, {TABLE_NAME} string").text(path, lineSep="\n")
+    return drop_headers(scanned, keep_stray_headers)
+
+
+def drop_headers(scanned: DataFrame, keep_strays: bool) -> DataFrame:
+    """Turn a scan of release files into ``table_name`` and ``line``; see :func:`read_release`."""
+    lines = scanned.select(
+        F.coalesce(TABLE_NAME, F.lit("")).alias(TABLE_NAME),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
     )
     is_header = F.col("line") == tsv.HEADER
-    if not keep_stray_headers:
+    if not keep_strays:
         return lines.where(~is_header).drop("file")
     # Dropping any one of a file's copies of the header drops its first line.
     copy_no = F.row_number().over(Window.partitionBy(TABLE_NAME, "file").orderBy("line"))

@@ -18,6 +18,7 @@ UNWRITABLE_ROWS_TABLE = "unwritable_release_rows"
 LOADED_ROWS_TABLE = "loaded_release_rows"
 QUARANTINE_TABLE = "quarantined_release_lines"
 
+_RELEASE = ["release_month", "lang"]
 _LINE_KEY = (TABLE_NAME, "file_name", "line_no")
 
 
@@ -81,8 +82,17 @@ def store_releases_as_text(releases: DataFrame, warehouse: Warehouse) -> DataFra
     Returns:
         The stored text, as ``release_month``, ``lang`` and ``line``.
     """
-    release = ["release_month", "lang"]
-    keys = collect_few(releases.select(*release).distinct(), "releases")
+    names, naming = store_releases(releases, warehouse)
+    return read_tsv_lines(warehouse, names).join(naming, TABLE_NAME).select(*_RELEASE, "line")
+
+
+def store_releases(releases: DataFrame, warehouse: Warehouse) -> tuple[list[str], DataFrame]:
+    """Do the writing of :func:`store_releases_as_text`, in one commit.
+
+    Returns:
+        The tables' names, and the ``release_month`` and ``lang`` of each ``table_name``.
+    """
+    keys = collect_few(releases.select(*_RELEASE).distinct(), "releases")
     names = {table_name(*key): key for key in keys}
     naming = broadcast_if_small(
         small_table(
@@ -91,10 +101,11 @@ def store_releases_as_text(releases: DataFrame, warehouse: Warehouse) -> DataFra
             f"{TABLE_NAME} string, release_month string, lang string",
         )
     )
-    n_left_out = write_tsv_tables(releases.join(naming, release), warehouse, list(names))
-    unwritable = releases.where(~tsv.fits_line()) if n_left_out else releases.limit(0)
-    warehouse.replace_table(UNWRITABLE_ROWS_TABLE, unwritable)
-    return read_tsv_lines(warehouse, list(names)).join(naming, TABLE_NAME).select(*release, "line")
+    with warehouse.draft() as draft:
+        n_left_out = write_tsv_tables(releases.join(naming, _RELEASE), draft, list(names))
+        unwritable = releases.where(~tsv.fits_line()) if n_left_out else releases.limit(0)
+        draft.replace_table(UNWRITABLE_ROWS_TABLE, unwritable)
+    return list(names), naming
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -118,10 +129,11 @@ def load_release_files(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     checked = check_lines(lines)
     ok = F.col("status") == "ok"
-    loaded = warehouse.replace_table(
-        LOADED_ROWS_TABLE, parse_lines(checked.where(ok).drop("status"), "", tsv.NULL_MARK)
-    )
-    quarantined = warehouse.replace_table(QUARANTINE_TABLE, checked.where(~ok))
+    with warehouse.transaction() as change:
+        loaded = change.write_table(
+            LOADED_ROWS_TABLE, parse_lines(checked.where(ok).drop("status"), "", tsv.NULL_MARK)
+        )
+        quarantined = change.write_table(QUARANTINE_TABLE, checked.where(~ok))
     return (
         loaded.withColumn("status", F.lit("ok"))
         .unionByName(quarantined, allowMissingColumns=True)

@@ -4,6 +4,9 @@ A write goes to a new folder that no reader knows of. One entry in the commit lo
 current, together with the other writes of its transaction. A reader therefore sees one whole
 version at every moment, and goes on seeing it for as long as they read. A write that fails part-way
 changes nothing. Earlier versions stay readable, and can be made current again.
+
+A draft does the same for whole jobs: they run in it as in any warehouse, their output can be
+checked, and all of it then appears in one commit, which can later be undone as one.
 """
 
 from __future__ import annotations
@@ -22,14 +25,17 @@ from navflow.arguments import ArgumentError, check_table_name
 from navflow.functions import tsv
 from navflow.sources import catalog, files
 from navflow.sources.buckets import Buckets
-from navflow.sources.commit_log import CommitLog, State, Version
+from navflow.sources.commit_log import CommitLog, ConflictError, DraftLog, State, Version
 from navflow.sources.scratch import output_folder
 from navflow.sources.small_tables import small_table
 
 TABLE_NAME = "table_name"
 
+# The format of release files, beside "parquet" and "text".
+EXPORT = "export"
+
 # Text tables have a folder of their own, so no result can replace a snapshot of the same name.
-_FOLDERS = {"parquet": "tables", "text": "results"}
+_FOLDERS = {"parquet": "tables", "text": "results", EXPORT: "exports"}
 _WRITE = "write_id"
 
 
@@ -63,8 +69,9 @@ class Tables:
         self.spark, self.root, self._versions = spark, root, versions
 
     def has_table(self, name: str, file_format: str = "parquet") -> bool:
-        """Whether the table has been stored."""
-        return _key(name, file_format) in self._versions
+        """Whether the table has been stored, and not withdrawn."""
+        version = self._versions.get(_key(name, file_format))
+        return version is not None and not version.is_withdrawn
 
     def version(self, name: str, file_format: str = "parquet") -> Version:
         """What is known of a table."""
@@ -94,10 +101,11 @@ class Tables:
         named_schema = StructType([*schema]).add(TABLE_NAME, "string")
         if not names:
             return small_table(self.spark, [], named_schema.toDDL())
+        locations = [self.location(name, file_format) for name in names]
         return (
             self.spark.read.schema(named_schema.add(_WRITE, "string"))
             .option("basePath", f"{self.root}/{_FOLDERS[file_format]}")
-            .load([self.location(name, file_format) for name in names], file_format)
+            .load(locations, "text" if file_format == EXPORT else file_format)
             .drop(_WRITE)
         )
 
@@ -115,7 +123,7 @@ class Transaction(Tables):
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write the next version of one Parquet table, and return it as stored."""
-        self._begin_write([name], "parquet", schema=rows.schema.toNullable().toDDL())
+        self.begin_write([name], "parquet", schema=rows.schema.toNullable().toDDL())
         rows.write.parquet(self.location(name))
         return self.read_table(name)
 
@@ -132,7 +140,7 @@ class Transaction(Tables):
         Each row goes to the table in its ``table_name``, and a table that gets none is empty.
         """
         schema = rows.drop(TABLE_NAME).schema.toNullable().toDDL()
-        folder = self._begin_write(names, file_format, schema=schema, buckets=buckets, note=note)
+        folder = self.begin_write(names, file_format, schema=schema, buckets=buckets, note=note)
         if buckets:
             buckets.write(rows, folder, TABLE_NAME)
         else:
@@ -144,13 +152,21 @@ class Transaction(Tables):
                 if not buckets:
                     rows.drop(TABLE_NAME).limit(0).write.save(location, file_format, "append")
 
-    def _begin_write(self, names: Sequence[str], file_format: str, **described: object) -> str:
+    def begin_write(
+        self,
+        names: Sequence[str],
+        file_format: str,
+        sources: Mapping[str, str] | None = None,
+        **described: object,
+    ) -> str:
+        """A new folder, in which the caller must fill ``table_name=<name>`` for each table."""
         keys = {name: _key(name, file_format) for name in names}
         parent = f"{self.root}/{_FOLDERS[file_format]}"
         self.folders.append(folder := files.ScratchFolder(self.spark, parent, f"{_WRITE}="))
         relative = folder.path.removeprefix(f"{self.root}/")
         for name, key in keys.items():
-            self.written[key] = Version(f"{relative}/{TABLE_NAME}={name}", **described)
+            own, source = f"{relative}/{TABLE_NAME}={name}", sources[name] if sources else ""
+            self.written[key] = Version(own, source=source, **described)
         return folder.path
 
 
@@ -192,6 +208,15 @@ class Warehouse:
         """The named tables in the versions with these numbers."""
         return Tables(self.spark, self.root, self._find(numbers, file_format))
 
+    def at_commit(self, commit: int) -> Tables:
+        """All tables as a commit left them."""
+        return Tables(self.spark, self.root, self._log.at(commit))
+
+    def commits(self, n_newest: int = 20) -> dict[int, State]:
+        """What each of the newest commits changed, by its number and the oldest first."""
+        numbers = range(self._log.newest(), 0, -1)[:n_newest]
+        return {commit: self._log.changed_by(commit) for commit in reversed(numbers)}
+
     def versions(self, name: str, file_format: str = "parquet") -> list[Version]:
         """Every version that a table has had, the oldest first."""
         return self._log.history(_key(name, file_format))
@@ -220,11 +245,36 @@ class Warehouse:
             for folder in change.folders:
                 folder.remove()
             raise
-        for folder in change.folders:
-            folder.keep()
+        self._keep(change.folders)
         self._log.add(change.written)
         self.register(change.written)
 
+    @contextmanager
+    def draft(self) -> Iterator[Warehouse]:
+        """A private view to run jobs in. All that they commit appears together as the block ends.
+
+        It starts from the tables as they are now. If the block fails, its files are removed again.
+
+        Raises:
+            ConflictError: If another writer has meanwhile changed a table that the draft changes.
+                Nothing of the draft is kept then.
+        """
+        draft = _Draft(self)
+        try:
+            yield draft
+        except Exception:
+            draft.discard()
+            raise
+        changes = draft._log.changes()
+        in_use = {self.folder(version.folder).rpartition("/")[0] for version in changes.values()}
+        self._keep([folder for folder in draft.folders if folder.path in in_use])
+        try:
+            draft._log.merge()
+        except ConflictError:
+            draft.discard()
+            raise
+        self.register(changes)
+
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one Parquet table and return it as stored."""
         with self.transaction() as change:
@@ -233,9 +283,25 @@ class Warehouse:
     def roll_back(self, numbers: Mapping[str, int], file_format: str = "parquet") -> None:
         """Make the numbered versions of some tables current, all at once. No data is written."""
         earlier = self._find(numbers, file_format)
-        self._log.restore(earlier)
+        self._log.add(earlier)
         self.register(earlier)
 
+    def undo(self, commit: int) -> None:
+        """Take back all that one commit changed, by a new commit. No data is written or deleted.
+
+        The tables that it replaced return to their versions before it, and those that it brought in
+        are withdrawn. Undoing the new commit brings everything back.
+
+        Raises:
+            ArgumentError: If there is no such commit, or the files to return to are gone.
+            ConflictError: If a later commit has changed one of the same tables.
+        """
+        changed, before = self._log.changed_by(commit), self._log.at(commit - 1)
+        for version in (before[key] for key in changed.keys() & before.keys()):
+            if not (version.is_withdrawn or files.exists(self.spark, self.folder(version.folder))):
+                raise ArgumentError(f"{self.folder(version.folder)} is gone")
+        self.register(self._log.undo(commit))
+
     def register(self, keys: Iterable[str] | None = None) -> None:
         """Point the catalog at the current versions, by default of all tables.
 
@@ -249,7 +315,11 @@ class Warehouse:
             for key in state if keys is None else keys:
                 (kind, bare_name), version = key.split("/"), state[key]
                 name, folder = f"{prefix}`{bare_name}`", self.folder(version.folder)
-                if kind == _FOLDERS["text"]:
+                if kind == _FOLDERS[EXPORT]:
+                    continue
+                if version.is_withdrawn:
+                    catalog.forget(self.spark, name, is_view=kind == _FOLDERS["text"])
+                elif kind == _FOLDERS["text"]:
                     query = tsv.table_query(files.absolute(self.spark, folder))
                     catalog.point_view(self.spark, name, query)
                 else:
@@ -273,6 +343,10 @@ class Warehouse:
     def _log(self) -> CommitLog:
         return CommitLog(self.spark, self.folder("_commits"))
 
+    def _keep(self, folders: Iterable[files.ScratchFolder]) -> None:
+        for folder in folders:
+            folder.keep()
+
     def _find(self, numbers: Mapping[str, int], file_format: str) -> State:
         found = {}
         for name, number in numbers.items():
@@ -283,5 +357,25 @@ class Warehouse:
         return found
 
 
+class _Draft(Warehouse):
+    """A warehouse whose commits stay in memory, and out of the catalog."""
+
+    def __init__(self, parent: Warehouse) -> None:
+        super().__init__(parent.spark, parent.root, parent.database)
+        self._log = DraftLog(parent._log)
+        self.folders: list[files.ScratchFolder] = []
+
+    def register(self, keys: Iterable[str] | None = None) -> None:
+        """Leave the catalog as it is; it follows once the draft is committed."""
+
+    def discard(self) -> None:
+        """Remove the files that the draft has written."""
+        for folder in self.folders:
+            folder.remove()
+
+    def _keep(self, folders: Iterable[files.ScratchFolder]) -> None:
+        self.folders.extend(folders)
+
+
 def _key(name: str, file_format: str) -> str:
     return f"{_FOLDERS[file_format]}/{check_table_name(name)}"

@@ -18,7 +18,8 @@ def test_run_check_and_export(data, tmp_path):
     assert main(["check", "--tables", "trial", "--min-count", "0", *store]) == 0
     assert main(["check", "--tables", "trial", *store]) == 1
     assert main(["export", "--tables", "trial", "--num-files", "1", *store]) == 0
-    assert data_files(tmp_path / "exports" / "table_name=trial") == [
+    (export,) = tmp_path.glob("exports/*/table_name=trial")
+    assert data_files(export) == [
         "prev\tcurr\ttype\tn\nother-empty\tAsh\texternal\t3\n"
     ]
 

@@ -107,7 +107,7 @@ def test_publishing_after_a_stop_leaves_tables_reports_and_files(
     assert rows(spark.table("top_other_2017_01")) == []
     assert ("en", "page_raw", True) in rows(spark.table("keys_2017_01").drop("n_rows", "n_keys"))
     header = "prev\tcurr\ttype\tn\n"
-    exports = Path(warehouse.folder("exports"))
+    exports = Path(warehouse.location("2017_01_en", "export")).parent
     assert data_files(exports / "table_name=2017_01_en") == [header + "Ash\tOak\tlink\t11\n"]
     assert data_files(exports / "table_name=2017_01_fa") == [header]
 
