@@ -1,39 +1,59 @@
 """Near-duplicate vectors, by random-hyperplane hashing and exact cosines.
 
-Each table hashes a vector to the sides of a few random hyperplanes that it lies on. Vectors that
-share a bucket are compared exactly, in the first table where they do, so each link counts once. A
-large bucket is cut into tiles. A tile reports only each vector's number of links and a spanning
-forest, never the pairs, and the forests are joined by distributed connected components.
+The hashing is that of :mod:`navflow.llm.sign_hashes`. Only sketches travel to the buckets, a few
+tables at a time, and a large bucket is cut into tiles. Vectors are fetched only for the rows that
+have a candidate in their tile. A pair is compared in the first table where it meets, so each link
+counts once. A task reports each vector's number of links and a spanning forest, never the pairs,
+and the forests are joined by distributed connected components.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from navflow.arguments import ArgumentError
 from navflow.llm.arrays import as_lists
 from navflow.llm.components import with_components
-from navflow.operators.skew import even_join, rows_per_shard
+from navflow.llm.sign_hashes import BOTH, HIGH, LOW, Scheme
+from navflow.operators.skew import even_join, rows_per_shard, skew_join
 from navflow.session import shuffle_partitions
-from navflow.sources.scratch import materialize
+from navflow.sources.scratch import materialize, materialize_measuring
+from navflow.sources.small_tables import MAX_BROADCAST_ROWS
 
-# The hyperplanes per table follow the number of vectors, so that a bucket holds about this many.
-VECTORS_PER_BUCKET = 64
+# The hyperplanes per table are chosen from this range, by the angles within a sample.
 BITS_RANGE = (6, 30)
+SAMPLE_SIZE = 2048
+
+# Sending a sketch to a bucket costs about as much as comparing so many pairs of sketches.
+_ENTRY_COST = 200
 
 # A tile compares all with all, so its side is this many times shorter than a shard of a join.
 _TILE_COST = 50
 
-_BUCKET = ["label", "n_dimensions", "table", "signature"]
+# One shuffle takes the sketches of at most so many tables, and its files are then freed.
+_TABLES_PER_WAVE = 16
+
+# Tiles are packed together until they hold about so many numbers.
+_VALUES_PER_PACK = 1 << 21
+
+# One matrix product beats picking out rows pair by pair if the pairs fill this share of it.
+_DENSE_SHARE = 1 / 16
+
+_TILE = ["table", "tile", "side"]
 
 
 def find_near_duplicate_vectors(
-    vectors: DataFrame, min_cosine: float = 0.93, miss_rate: float = 1e-4, seed: int = 0
+    vectors: DataFrame,
+    min_cosine: float = 0.93,
+    miss_rate: float = 1e-4,
+    seed: int = 0,
+    sample_size: int = SAMPLE_SIZE,
 ) -> DataFrame:
     """Link vectors of one label and length whose cosine, in double precision, is high enough.
 
@@ -44,9 +64,11 @@ def find_near_duplicate_vectors(
     Args:
         vectors: ``vec_id``, ``embedding`` and ``label``.
         min_cosine: No pair below it is linked; one exactly at it may be.
-        miss_rate: The chance that a pair at the threshold shares no bucket. Closer pairs are missed
+        miss_rate: The chance that a pair at the threshold is not compared. Closer pairs are missed
             far more rarely. The number of tables follows from it.
         seed: Picks the hyperplanes.
+        sample_size: The most vectors by which the size of the hashes is chosen. Every vector is
+            hashed, and the miss rate is the same at every size.
 
     Returns:
         For every row: ``vec_id``, ``n_links`` to other rows, the smallest id that it reaches as
@@ -54,20 +76,26 @@ def find_near_duplicate_vectors(
     """
     if not (0 < min_cosine < 1 and 0 < miss_rate < 1):
         raise ArgumentError("min_cosine and miss_rate must be between 0 and 1")
+    if sample_size < 1:
+        raise ArgumentError("the sample must hold a vector")
     fingerprint = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding") for half in (0, 1)))
     rows = vectors.select("vec_id", "label", "embedding", fingerprint.alias("fingerprint"))
     usable = rows.where(_is_usable())
-    points = materialize(
-        usable.groupBy("fingerprint")
-        .agg(
-            *(F.first(name).alias(name) for name in ("label", "embedding")),
-            F.count("*").alias("n_copies"),
-            F.min("vec_id").alias("first_id"),
-        )
-        .withColumn("point", F.monotonically_increasing_id())
-        .withColumn("signatures", _signatures(*_shape(vectors, min_cosine, miss_rate), seed))
+    distinct = usable.groupBy("fingerprint").agg(
+        *(F.first(name).alias(name) for name in ("label", "embedding")),
+        F.count("*").alias("n_copies"),
+        F.min("vec_id").alias("first_id"),
     )
-    found = materialize(_compare_in_tiles(points, min_cosine))
+    points, (n_points, width) = materialize_measuring(
+        distinct.withColumn("point", F.monotonically_increasing_id()),
+        F.struct(F.count("*"), F.max(F.size("embedding"))),
+    )
+    schemes = [
+        Scheme.design(n_bits, min_cosine, miss_rate, seed)
+        for n_bits in range(BITS_RANGE[0], BITS_RANGE[1] + 1)
+    ]
+    scheme = _cheapest(list(filter(None, schemes)), points, n_points, sample_size)
+    found = _compare(*_find_candidates(points, n_points, scheme), width or 1, scheme, min_cosine)
     links = found.select(F.col("point").alias("src"), F.col("root").alias("dst"))
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1
     degrees = found.groupBy("point").agg(F.sum("n_links").alias("n_links"))
@@ -86,75 +114,139 @@ def find_near_duplicate_vectors(
     )
 
 
-def tables_needed(n_bits: int, min_cosine: float, miss_rate: float) -> int:
-    """The tables after which a pair at the threshold has met, but for ``miss_rate``."""
-    same_side = 1 - math.acos(min_cosine) / math.pi
-    return math.ceil(math.log(miss_rate) / math.log1p(-(same_side**n_bits)))
-
-
 def _is_usable() -> Column:
     is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     has_length = F.exists("embedding", lambda x: x != 0)
     return F.coalesce(F.col("label").isNotNull() & is_finite & has_length, F.lit(False))
 
 
-def _shape(vectors: DataFrame, min_cosine: float, miss_rate: float) -> tuple[int, int]:
-    n_in_largest_label = vectors.groupBy("label").count().agg(F.max("count")).first()[0] or 1
-    n_bits = math.ceil(math.log2(n_in_largest_label / VECTORS_PER_BUCKET))
-    n_bits = int(np.clip(n_bits, *BITS_RANGE))
-    return tables_needed(n_bits, min_cosine, miss_rate), n_bits
+def _space() -> Column:
+    """A hash of what two vectors must have in common to be compared."""
+    return F.xxhash64("label", F.size("embedding")).alias("space")
+
 
+def _cheapest(schemes: list[Scheme], points: DataFrame, n_points: int, sample_size: int) -> Scheme:
+    """Weigh the sketches to send against the pairs that will share a bucket.
 
-def _signatures(n_tables: int, n_bits: int, seed: int) -> Column:
-    @F.arrow_udf("array<int>")
-    def sign_hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    Vectors that share a direction fill few buckets, and so need longer hashes than their number
+    alone suggests.
+    """
+    chance = F.pmod(F.xxhash64("fingerprint"), F.lit(max(n_points, 1))).alias("chance")
+    drawn = points.select(chance, "fingerprint", _space(), "embedding")
+    first = drawn.where(F.col("chance") < 2 * sample_size).orderBy("chance", "fingerprint")
+    sample = first.limit(sample_size).select("space", "embedding").toArrow()
+    spaces, same_side = sample["space"].to_numpy(), [np.zeros(0)]
+    for space in np.unique(spaces):
+        matrix = _as_matrix(sample["embedding"].filter(spaces == space))
+        units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        cosines = (units @ units.T)[np.triu_indices(len(units), 1)]
+        same_side.append(1 - np.arccos(cosines.clip(-1, 1)) / np.pi)
+    n_pairs, edges = np.histogram(np.concatenate(same_side), 1000, (0, 1))
+    partners = n_pairs * n_points / max(len(sample), 1) ** 2
+    return min(schemes, key=lambda s: s.n_tables * (_ENTRY_COST + partners @ edges[1:] ** s.n_bits))
+
+
+def _sketch(scheme: Scheme) -> Column:
+    @F.arrow_udf("array<long>")
+    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for embeddings in batches:
             lengths = pc.list_value_length(embeddings).to_numpy()
-            signatures = np.empty((len(embeddings), n_tables), np.int32)
+            words = np.empty((len(embeddings), scheme.n_words), np.uint64)
             for length in np.unique(lengths):
-                matrix = _as_matrix(embeddings.filter(lengths == length))
-                planes = np.random.default_rng(seed).standard_normal((n_tables, length, n_bits))
-                sides = (matrix @ table > 0 for table in planes)
-                hashes = [side @ (1 << np.arange(n_bits)) for side in sides]
-                signatures[lengths == length] = np.column_stack(hashes)
-            yield as_lists(signatures.ravel(), n_tables * np.arange(len(embeddings) + 1))
+                is_as_long = lengths == length
+                words[is_as_long] = scheme.sketch(_as_matrix(embeddings.filter(is_as_long)))
+            yield as_lists(words.view(np.int64).ravel(), scheme.n_words * np.arange(len(words) + 1))
+
+    return sketch("embedding").alias("sketch")
+
+
+def _find_candidates(points: DataFrame, n_points: int, scheme: Scheme) -> tuple[DataFrame, int]:
+    """The rows of tiles that are part of a candidate pair, with their vectors, and their number."""
+
+    def keep_candidates(pack: pa.Table) -> pa.Table:
+        pack = _in_tile_order(pack)
+        is_kept = np.zeros(len(pack), bool)
+        for a, b in _candidates(pack, scheme):
+            is_kept[a] = is_kept[b] = True
+        return pack.filter(is_kept).drop_columns("pack")
+
+    sketches = materialize(points.select("point", _space(), _sketch(scheme)))
+    n_waves, kept = math.ceil(scheme.n_tables / _TABLES_PER_WAVE), []
+    for tables in np.array_split(np.arange(scheme.n_tables), n_waves):
+        tiles, n_added = _cut_into_tiles(_hash(sketches, scheme, tables.tolist()))
+        packs = _in_packs(tiles, (n_points * len(tables) + n_added) * (scheme.n_words + 8))
+        candidates = packs.applyInArrow(keep_candidates, tiles.schema.toNullable())
+        kept.append(materialize_measuring(candidates, F.count("*")))
+    waves, sizes = zip(*kept, strict=True)
+    vectors = points.select("point", "label", "embedding", "n_copies")
+    return reduce(DataFrame.union, waves).join(vectors, "point"), sum(sizes)
+
+
+def _hash(sketches: DataFrame, scheme: Scheme, tables: list[int]) -> DataFrame:
+    """Each sketch once per ``table``, with its ``bucket`` there."""
+    masks = ", ".join(f"'{word}'" for word in scheme.masks().view(np.int64)[tables].ravel())
+    mask = F.expr(f"array({masks})").cast("array<long>")
+    start = (F.col("table") - tables[0]) * scheme.n_words
+    signature = [F.col("sketch")[no].bitwiseAND(mask[start + no]) for no in range(scheme.n_words)]
+    return sketches.withColumn("table", F.explode(F.lit(tables))).select(
+        "point", "sketch", "table", F.xxhash64("space", "table", *signature).alias("bucket")
+    )
 
-    return sign_hashes("embedding")
 
+def _cut_into_tiles(entries: DataFrame) -> tuple[DataFrame, int]:
+    """Give each pair of slices of a bucket a ``tile``, and count the rows that this adds."""
+    slice_size = max(rows_per_shard(entries.sparkSession) // _TILE_COST, 2)
+    sizes = entries.groupBy("bucket").count().where(F.col("count") > slice_size)
+    crowded, (n_crowded, n_added) = materialize_measuring(
+        sizes.withColumn("n_slices", F.ceil(F.col("count") / slice_size)),
+        F.struct(F.count("*"), F.sum(F.col("count") * (F.col("n_slices") - 1))),
+    )
+    if n_crowded <= MAX_BROADCAST_ROWS:
+        entries = entries.join(F.broadcast(crowded), "bucket", "left")
+    else:
+        entries = skew_join(entries, crowded, ["bucket"], "left")
+    n_slices, other = F.coalesce("n_slices", F.lit(1)), F.col("other")
+    own = F.pmod(F.xxhash64("point"), n_slices)
+    tiles = entries.withColumn("other", F.explode(F.sequence(F.lit(0), n_slices - 1))).select(
+        "point",
+        "sketch",
+        "table",
+        F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
+        F.when(own == other, BOTH).when(own < other, LOW).otherwise(HIGH).alias("side"),
+    )
+    return tiles, n_added or 0
 
-def _compare_in_tiles(points: DataFrame, min_cosine: float) -> DataFrame:
-    """For each tile and linked ``point``: its ``n_links`` there, and the ``root`` of its tree."""
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, min_cosine)
+def _in_packs(tiles: DataFrame, n_values: int) -> GroupedData:
+    """Group whole tiles into packs, so that one call to Python handles many small ones."""
+    n_tasks = shuffle_partitions(tiles.sparkSession)
+    n_packs = n_tasks * (n_values // (n_tasks * _VALUES_PER_PACK) + 1)
+    packed = tiles.withColumn("pack", F.pmod("tile", F.lit(n_packs)).cast("int"))
+    return packed.repartitionById(n_tasks, "pack").groupBy("pack")
+
+
+def _in_tile_order(pack: pa.Table) -> pa.Table:
+    return pack.take(np.lexsort([pack[name].to_numpy() for name in reversed(_TILE)]))
+
+
+def _candidates(pack: pa.Table, scheme: Scheme) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    sketches = _as_rows(pack["sketch"]).view(np.uint64)
+    return scheme.candidates(sketches, *(pack[name].to_numpy() for name in _TILE))
 
-    spark = points.sparkSession
-    entries = points.select(
-        "point",
-        "label",
-        F.size("embedding").alias("n_dimensions"),
-        F.posexplode("signatures").alias("table", "signature"),
-    )
-    side = max(rows_per_shard(spark) // _TILE_COST, 2)
-    buckets = (
-        entries.groupBy(*_BUCKET)
-        .count()
-        .where(F.col("count") > 1)
-        .select(*_BUCKET, F.ceil(F.col("count") / side).alias("n_slices"))
-    )
-    tile = [*_BUCKET, "low_slice", "high_slice"]
-    return (
-        even_join(entries, buckets, _BUCKET)
-        .withColumn("slice", F.pmod(F.xxhash64("point"), F.col("n_slices")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
-        .withColumn("low_slice", F.least("slice", "other"))
-        .withColumn("high_slice", F.greatest("slice", "other"))
-        .join(points.select("point", "embedding", "signatures", "n_copies"), "point")
-        .drop("n_slices", "other")
-        .repartition(shuffle_partitions(spark), *tile)
-        .groupBy(*tile)
-        .applyInArrow(compare, "point long, n_links long, root long")
-    )
+
+def _compare(
+    candidates: DataFrame, n_rows: int, width: int, scheme: Scheme, min_cosine: float
+) -> DataFrame:
+    """For each pack and ``point``: its ``n_links`` and ``n_cosines``, and its tree's ``root``."""
+
+    def compare(pack: pa.Table) -> pa.Table:
+        lengths = pc.list_value_length(pack["embedding"]).to_numpy()
+        parts = (_in_tile_order(pack.filter(lengths == length)) for length in np.unique(lengths))
+        return pa.concat_tables(_link(part, scheme, min_cosine) for part in parts)
+
+    packs = _in_packs(candidates, n_rows * (width + scheme.n_words))
+    schema = "point long, n_links long, n_cosines long, root long"
+    return materialize(packs.applyInArrow(compare, schema))
 
 
 def _as_rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -168,39 +260,41 @@ def _as_matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(matrix, -exponents)
 
 
-def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
-    table, low, high = (tile[name][0].as_py() for name in ("table", "low_slice", "high_slice"))
-    matrix, slices = _as_matrix(tile["embedding"]), tile["slice"].to_numpy()
+def _link(pack: pa.Table, scheme: Scheme, min_cosine: float) -> pa.Table:
+    matrix, n_copies = _as_matrix(pack["embedding"]), pack["n_copies"].to_numpy()
     norms = np.linalg.norm(matrix, axis=1)
-    lows, highs = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
-    is_close = matrix[lows] @ matrix[highs].T / np.outer(norms[lows], norms[highs]) >= min_cosine
-    in_lows, in_highs = np.nonzero(np.triu(is_close, 1) if low == high else is_close)
-    a, b = lows[in_lows], highs[in_highs]
-    for earlier in _as_rows(tile["signatures"]).T[:table]:
-        is_new = earlier[a] != earlier[b]
-        a, b = a[is_new], b[is_new]
-
-    points, n_copies = tile["point"].to_numpy(), tile["n_copies"].to_numpy()
-    n_links = np.bincount(a, n_copies[b], len(points)) + np.bincount(b, n_copies[a], len(points))
-    linked = np.flatnonzero(n_links)
-    # Naming each tree by its smallest point makes the forests of different tiles line up.
-    roots, smallest = _roots(len(points), a, b), points.copy()
-    np.minimum.at(smallest, roots, points)
-    return pa.table(
-        {
-            "point": points[linked],
-            "n_links": n_links[linked].astype(np.int64),
-            "root": smallest[roots[linked]],
-        }
-    )
-
-
-def _roots(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    roots = np.arange(n_nodes)
-    while len(a):
+    labels = pc.index_in(pack["label"], pack["label"].unique()).to_numpy()
+    points, nodes = np.unique_inverse(pack["point"].to_numpy())
+    n_links, n_cosines = np.zeros((2, len(points)), np.int64)
+    # Each tree is rooted at its smallest point, so the forests of different packs line up.
+    roots = np.arange(len(points))
+    for a, b in _candidates(pack, scheme):
+        np.add.at(n_cosines, nodes[a], 1)
+        is_close = _products(matrix, a, b) / (norms[a] * norms[b]) >= min_cosine
+        is_link = is_close & (labels[a] == labels[b])
+        a, b = a[is_link], b[is_link]
+        np.add.at(n_links, nodes[a], n_copies[b])
+        np.add.at(n_links, nodes[b], n_copies[a])
+        roots = _merge(roots, nodes[a], nodes[b])
+    columns = [points, n_links, n_cosines, points[roots]]
+    return pa.table(columns, ["point", "n_links", "n_cosines", "root"])
+
+
+def _products(matrix: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The inner products of pairs of rows."""
+    left, right = matrix[a.min() : a.max() + 1], matrix[b.min() : b.max() + 1]
+    if len(a) >= _DENSE_SHARE * len(left) * len(right):
+        return (left @ right.T)[a - a.min(), b - b.min()]
+    n_steps = len(a) * matrix.shape[1] // _VALUES_PER_PACK + 1
+    steps = zip(np.array_split(a, n_steps), np.array_split(b, n_steps), strict=True)
+    return np.concatenate([np.vecdot(matrix[rows], matrix[others]) for rows, others in steps])
+
+
+def _merge(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join the trees of each pair of nodes, in a forest where every node points to its root."""
+    while (is_apart := roots[a] != roots[b]).any():
+        a, b = roots[a[is_apart]], roots[b[is_apart]]
         np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
         while (roots[roots] != roots).any():
             roots = roots[roots]
-        a, b = roots[a], roots[b]
-        a, b = a[a != b], b[a != b]
     return roots

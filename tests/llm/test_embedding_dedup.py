@@ -3,10 +3,12 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from navflow.llm import embedding_dedup, queries
 from navflow.llm.embedding_dedup import find_near_duplicate_vectors
+from navflow.llm.sign_hashes import Scheme
 from navflow.operators.skew import ROWS_PER_SHARD_SETTING
 from navflow.sources.small_tables import small_table
 from tests.llm.corpus import bag, components, smallest_ids, with_clashing_columns
@@ -87,5 +89,45 @@ def test_the_query_finds_planted_links_and_one_exactly_at_the_threshold(spark, t
     ]
 
 
+def test_vectors_that_share_a_direction_need_few_exact_cosines(spark, monkeypatch):
+    rng, n_vectors = np.random.default_rng(2), 6000
+    matrix = np.array([at_cosine(rng, np.eye(64)[0], math.sqrt(0.7)) for _ in range(n_vectors)])
+    matrix[:100] = [at_cosine(rng, vector, 0.94) for vector in matrix[100:200]]
+    compare, seen = embedding_dedup._compare, []
+
+    def watch(*arguments):
+        seen.append(compare(*arguments))
+        return seen[0]
+
+    monkeypatch.setattr(embedding_dedup, "_compare", watch)
+    records = [(no, vector, 0) for no, vector in enumerate(matrix.tolist())]
+    found = find_near_duplicate_vectors(vectors(spark, records)).sort("vec_id").toArrow()
+    assert found["n_links"].to_pylist() == ((matrix @ matrix.T >= 0.93).sum(axis=1) - 1).tolist()
+    assert seen[0].groupBy().sum("n_cosines").first()[0] < 0.1 * math.comb(n_vectors, 2)
+
+
+def test_vectors_that_share_a_direction_get_longer_hashes(spark):
+    schemes = [Scheme.design(n_bits, 0.93, 1e-4, seed=0) for n_bits in range(6, 31)]
+    spread, numbers = np.random.default_rng(4).standard_normal((50_000, 64)) / 8, np.arange(50_000)
+
+    def n_bits_for(matrix):
+        table = pa.table({"fingerprint": numbers, "label": 0 * numbers, "embedding": list(matrix)})
+        points = spark.createDataFrame(table)
+        return embedding_dedup._cheapest(schemes, points, len(matrix), sample_size=500).n_bits
+
+    assert n_bits_for(spread) < 11 < n_bits_for(spread + 1.5 * np.eye(64)[0])
+
+
+@pytest.mark.parametrize("n_bits", [6, 14, 20])
+def test_a_scheme_misses_as_many_pairs_as_it_was_designed_to(n_bits):
+    rng, scheme = np.random.default_rng(3), Scheme.design(n_bits, 0.93, miss_rate=0.1, seed=0)
+    firsts = np.array([unit(rng.standard_normal(512).tolist()) for _ in range(4000)])
+    seconds = np.array([at_cosine(rng, first, 0.93) for first in firsts])
+    differences = scheme.sketch(firsts) ^ scheme.sketch(seconds)
+    meets = ((differences[:, None] & scheme.masks()) == 0).all(axis=2).any(axis=1)
+    is_near = np.bitwise_count(differences).sum(axis=1) <= scheme.max_distance
+    assert 0.87 < (meets & is_near).mean() < 0.95
+
+
 def test_an_empty_table(spark):
     assert find_near_duplicate_vectors(vectors(spark, [])).isEmpty()
