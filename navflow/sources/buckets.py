@@ -29,7 +29,13 @@ class Buckets:
 
     def write(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
         """Fill an empty folder, with one file per bucket in each partition."""
-        writer = rows.repartition(self.n_buckets, *self.columns).write
+        self.write_in_place(rows.repartition(self.n_buckets, *self.columns), folder, *partition_by)
+
+    def write_in_place(
+        self, rows: DataFrame, folder: str, *partition_by: str, **options: str
+    ) -> None:
+        """As :meth:`write`, with no shuffle: a task writes a file for each bucket that it holds."""
+        writer = rows.write.options(**options)
         writer.bucketBy(self.n_buckets, *self.columns).sortBy(*self.columns)
         path = files.absolute(rows.sparkSession, folder)
         with _passing_entry(rows.sparkSession) as name:

@@ -42,6 +42,13 @@ def scratch_folder(spark: SparkSession) -> ScratchFolder:
     return ScratchFolder(spark, shared_folder(spark))
 
 
+def scoped_folder(spark: SparkSession) -> ScratchFolder:
+    """As :func:`scratch_folder`, but it goes away with the enclosing :func:`scratch_scope`."""
+    folder = scratch_folder(spark)
+    _scope.get([]).append(folder)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -55,9 +62,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     checkpoint keeps the estimate, which squares with every pass of a loop that joins a table
     to itself.
     """
-    folder = scratch_folder(rows.sparkSession)
-    _scope.get([]).append(folder)
-    return _store(rows, folder)
+    return _store(rows, scoped_folder(rows.sparkSession))
 
 
 def checkpoint_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
