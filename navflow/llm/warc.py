@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from navflow.llm.arrays import text_portions
+from navflow.llm.resident import HOME, ResidentTable
 from navflow.operators.skew import even_join
 from navflow.sources import files
 from navflow.sources.scratch import materialize
@@ -114,18 +115,18 @@ def mark_revisits(
 
     A revisit keeps its HTTP head and the digest, loses the payload, and ``refers_to`` the response.
     That is the record with the smallest ``precedence``, by default the earliest. Nulls come last,
-    and ties go by record id. Rows with one id are one record. Only ids and digests are grouped, so
-    a payload's copies never meet in a task. ``records`` is read twice.
+    and ties go by record id. Rows with one id are one record. ``records`` is computed once and
+    stored. Only ids and digests are shuffled, however many revisits there are.
     """
     rank = F.col("date") if precedence is None else precedence
     can_revisit = (F.col("record_type") == "response") & (F.length("payload") >= min_bytes)
     # SHA-1 collisions can be made on purpose, so equality is judged by a stronger digest.
-    captures = materialize(
-        records.where(can_revisit & F.col("record_id").isNotNull()).select(
-            F.unhex(F.sha2("payload", 256)).alias("content"),
-            F.struct(rank.isNull().alias("is_last"), rank.alias("rank"), "record_id").alias("own"),
-        )
+    content = F.when(can_revisit & F.col("record_id").isNotNull(), F.unhex(F.sha2("payload", 256)))
+    stored = ResidentTable.store(
+        records.select(*RECORDS.names, content.alias("content"), rank.alias("rank"))
     )
+    own = F.struct(F.col("rank").isNull().alias("is_last"), "rank", "record_id")
+    captures = stored.rows.dropna(subset=["content"]).select(HOME, "content", own.alias("own"))
     originals = (
         captures.groupBy("content")
         .agg(F.min("own").alias("first"), F.count("*").alias("n_copies"))
@@ -133,15 +134,14 @@ def mark_revisits(
     )
     revisits = materialize(
         even_join(captures, originals, ["content"])
-        .select("own.record_id", F.col("first.record_id").alias("original"))
+        .select(HOME, "content", "own.record_id", F.col("first.record_id").alias("original"))
         .where(F.col("record_id") != F.col("original"))
-        .dropDuplicates(["record_id"])
+        .distinct()
     )
     is_revisit = F.col("original").isNotNull()
     changes = {"record_type": F.lit("revisit"), "refers_to": F.col("original"), "payload": b""}
     return (
-        records.select(*RECORDS.names)
-        .join(revisits, "record_id", "left")
+        stored.with_facts(revisits, ["record_id", "content"])
         .withColumns({c: F.when(is_revisit, new).otherwise(F.col(c)) for c, new in changes.items()})
         .select(*RECORDS.names)
     )

@@ -10,9 +10,10 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from navflow.llm.arc import convert_arc_to_warc, parse_arc
-from navflow.llm.warc import REVISIT_PROFILE, parse_warc, read_archives, write_warc
+from navflow.llm.warc import REVISIT_PROFILE, mark_revisits, parse_warc, read_archives, write_warc
 from navflow.sources.small_tables import small_table
 from tests.llm.corpus import bag, with_clashing_columns
+from tests.support import plan_nodes
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
 
@@ -96,6 +97,25 @@ def test_equal_payloads_revisit_the_earliest_capture(spark, tmp_path, as_if_larg
         assert page.is_intact and page.http_head == HEAD and page.ip_address == "192.0.2.7"
 
 
+def test_many_revisits_shuffle_no_payload_and_parse_no_file_twice(spark, as_if_large):
+    payloads = [str(no % 7).encode() * 1000 for no in range(50)]
+    content = b"".join(record(1, "http://a.example/", HEAD + payload) for payload in payloads)
+    n_opened = spark.sparkContext.accumulator(0)
+
+    def count_files(batches):
+        for batch in batches:
+            n_opened.add(len(batch))
+            yield batch
+
+    files = archives(spark, *[content] * 4).select("path", "content")
+    marked = mark_revisits(parse_arc(files.mapInArrow(count_files, files.schema)))
+    exchanges = [node for node, _ in plan_nodes(marked) if "Exchange" in node.nodeName()]
+    assert [node.nodeName() for node in exchanges] == ["Exchange"]
+    assert "payload" not in exchanges[0].schema().toDDL()
+    assert bag(marked, "record_type") == {("response",): 7, ("revisit",): 193}
+    assert n_opened.value == 4
+
+
 def test_files_hold_one_standard_record_per_gzip_member(spark, tmp_path):
     captures = [record(1, f"http://a.example/{no}", HEAD + b"same") for no in (1, 2, 3)]
     files = archives(spark, arc_file(1, *captures))
