@@ -21,17 +21,19 @@ from navflow.arguments import ArgumentError
 from navflow.llm.arrays import as_lists
 from navflow.llm.components import with_components
 from navflow.llm.sign_hashes import BOTH, HIGH, LOW, Scheme
-from navflow.operators.skew import even_join, rows_per_shard, skew_join
+from navflow.operators.skew import MIN_ROWS_PER_SHARD, even_join, rows_per_shard, skew_join
 from navflow.session import shuffle_partitions
 from navflow.sources.scratch import materialize, materialize_measuring
 from navflow.sources.small_tables import MAX_BROADCAST_ROWS
 
-# The hyperplanes per table are chosen from this range, by the angles within a sample.
+# The hyperplanes per table and the words per sketch are chosen by the angles within a sample.
 BITS_RANGE = (6, 30)
+SKETCH_WORDS = (4, 8, 16)
 SAMPLE_SIZE = 2048
 
-# Sending a sketch to a bucket costs about as much as comparing so many pairs of sketches.
-_ENTRY_COST = 200
+# Against comparing one word of two sketches, the rough cost of sending a word to a bucket, and of
+# fetching and comparing a pair of vectors.
+_SENDING_COST, _CANDIDATE_COST = 200, 1000
 
 # A tile compares all with all, so its side is this many times shorter than a shard of a join.
 _TILE_COST = 50
@@ -91,8 +93,9 @@ def find_near_duplicate_vectors(
         F.struct(F.count("*"), F.max(F.size("embedding"))),
     )
     schemes = [
-        Scheme.design(n_bits, min_cosine, miss_rate, seed)
+        Scheme.design(n_bits, min_cosine, miss_rate, seed, n_words)
         for n_bits in range(BITS_RANGE[0], BITS_RANGE[1] + 1)
+        for n_words in SKETCH_WORDS
     ]
     scheme = _cheapest(list(filter(None, schemes)), points, n_points, sample_size)
     found = _compare(*_find_candidates(points, n_points, scheme), width or 1, scheme, min_cosine)
@@ -126,24 +129,30 @@ def _space() -> Column:
 
 
 def _cheapest(schemes: list[Scheme], points: DataFrame, n_points: int, sample_size: int) -> Scheme:
-    """Weigh the sketches to send against the pairs that will share a bucket.
+    """Weigh the sketches to send against the pairs that will share a bucket or be candidates.
 
-    Vectors that share a direction fill few buckets, and so need longer hashes than their number
-    alone suggests.
+    Vectors that share a direction fill few buckets and have alike sketches, so they need longer
+    hashes and sketches than their number alone suggests.
     """
     chance = F.pmod(F.xxhash64("fingerprint"), F.lit(max(n_points, 1))).alias("chance")
     drawn = points.select(chance, "fingerprint", _space(), "embedding")
     first = drawn.where(F.col("chance") < 2 * sample_size).orderBy("chance", "fingerprint")
     sample = first.limit(sample_size).select("space", "embedding").toArrow()
-    spaces, same_side = sample["space"].to_numpy(), [np.zeros(0)]
+    spaces, angles = sample["space"].to_numpy(), [np.zeros(0)]
     for space in np.unique(spaces):
         matrix = _as_matrix(sample["embedding"].filter(spaces == space))
         units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
         cosines = (units @ units.T)[np.triu_indices(len(units), 1)]
-        same_side.append(1 - np.arccos(cosines.clip(-1, 1)) / np.pi)
-    n_pairs, edges = np.histogram(np.concatenate(same_side), 1000, (0, 1))
-    partners = n_pairs * n_points / max(len(sample), 1) ** 2
-    return min(schemes, key=lambda s: s.n_tables * (_ENTRY_COST + partners @ edges[1:] ** s.n_bits))
+        angles.append(np.arccos(cosines.clip(-1, 1)) / np.pi)
+    n_pairs, edges = np.histogram(np.concatenate(angles), 200, (0, 1))
+    partners, middles = n_pairs * n_points / max(len(sample), 1) ** 2, (edges[1:] + edges[:-1]) / 2
+
+    def cost_per_vector(scheme: Scheme) -> float:
+        per_word = _SENDING_COST + partners @ (1 - middles) ** scheme.n_bits
+        n_candidates = partners @ scheme.pass_rates(middles)
+        return scheme.n_tables * scheme.n_words * per_word + _CANDIDATE_COST * n_candidates
+
+    return min(schemes, key=cost_per_vector)
 
 
 def _sketch(scheme: Scheme) -> Column:
@@ -173,7 +182,7 @@ def _find_candidates(points: DataFrame, n_points: int, scheme: Scheme) -> tuple[
     sketches = materialize(points.select("point", _space(), _sketch(scheme)))
     n_waves, kept = math.ceil(scheme.n_tables / _TABLES_PER_WAVE), []
     for tables in np.array_split(np.arange(scheme.n_tables), n_waves):
-        tiles, n_added = _cut_into_tiles(_hash(sketches, scheme, tables.tolist()))
+        tiles, n_added = _cut_into_tiles(_hash(sketches, scheme, tables.tolist()), n_points)
         packs = _in_packs(tiles, (n_points * len(tables) + n_added) * (scheme.n_words + 8))
         candidates = packs.applyInArrow(keep_candidates, tiles.schema.toNullable())
         kept.append(materialize_measuring(candidates, F.count("*")))
@@ -193,9 +202,11 @@ def _hash(sketches: DataFrame, scheme: Scheme, tables: list[int]) -> DataFrame:
     )
 
 
-def _cut_into_tiles(entries: DataFrame) -> tuple[DataFrame, int]:
+def _cut_into_tiles(entries: DataFrame, n_points: int) -> tuple[DataFrame, int]:
     """Give each pair of slices of a bucket a ``tile``, and count the rows that this adds."""
-    slice_size = max(rows_per_shard(entries.sparkSession) // _TILE_COST, 2)
+    spark = entries.sparkSession
+    task_share = max(n_points // shuffle_partitions(spark), MIN_ROWS_PER_SHARD)
+    slice_size = min(max(rows_per_shard(spark) // _TILE_COST, 2), task_share)
     sizes = entries.groupBy("bucket").count().where(F.col("count") > slice_size)
     crowded, (n_crowded, n_added) = materialize_measuring(
         sizes.withColumn("n_slices", F.ceil(F.col("count") / slice_size)),

@@ -22,7 +22,6 @@ from navflow.llm.arrays import offsets_of, portions, ranges, run_offsets
 # A row of a tile is compared with the later rows of side BOTH, or from side LOW with side HIGH.
 BOTH, LOW, HIGH = range(3)
 
-_MIN_WORDS = 4
 _MAX_TABLES = 1 << 16
 _PAIRS_PER_STEP = 1 << 17
 
@@ -46,18 +45,17 @@ class Scheme:
     seed: int
 
     @classmethod
-    def design(cls, n_bits: int, min_cosine: float, miss_rate: float, seed: int) -> Scheme | None:
+    def design(
+        cls, n_bits: int, min_cosine: float, miss_rate: float, seed: int, n_words: int = 4
+    ) -> Scheme | None:
         """The fewest tables that miss a pair at ``min_cosine`` with at most this chance.
 
         The distance of its sketches is binomial, and at a given distance the tables are
         independent, so the chance is exact. None if no practical number of tables is enough.
         """
-        n_words = max(_MIN_WORDS, math.ceil(n_bits / 2))
-        n_planes, differs = 64 * n_words, math.acos(min_cosine) / math.pi
+        n_planes = 64 * n_words
         distances = np.arange(n_planes + 1)
-        log_ways = np.array([math.log(math.comb(n_planes, d)) for d in range(n_planes + 1)])
-        log_each = distances * math.log(differs) + (n_planes - distances) * math.log1p(-differs)
-        chances = np.exp(log_ways + log_each)
+        (chances,) = _binomial(n_planes, np.array([math.acos(min_cosine) / math.pi]))
         is_near = np.cumsum(chances[::-1])[::-1] > miss_rate / 2
         left = n_planes - np.arange(n_bits)
         meets = np.prod(np.maximum(left - distances[:, None], 0) / left, axis=1) * is_near
@@ -70,6 +68,10 @@ class Scheme:
             return None
         return cls(n_bits, n_words, n_tables, int(is_near.sum()) - 1, seed)
 
+    def pass_rates(self, angles: np.ndarray) -> np.ndarray:
+        """The chance that two sketches are near, for each angle as a share of pi."""
+        return _binomial(64 * self.n_words, angles)[:, : self.max_distance + 1].sum(axis=1)
+
     def masks(self) -> np.ndarray:
         """The bits that each table hashes by, in shape (tables, words)."""
         chosen = np.tile(np.arange(64 * self.n_words) < self.n_bits, (self.n_tables, 1))
@@ -104,6 +106,14 @@ class Scheme:
                 yield a[is_first], b[is_first]
 
 
+def _binomial(n_trials: int, chances: np.ndarray) -> np.ndarray:
+    """For each chance, a row with the probability of every number of successes."""
+    counts = np.arange(n_trials + 1)
+    log_ways = np.append(0, np.log(counts[:0:-1] / counts[1:]).cumsum())
+    log_each = np.outer(np.log(chances), counts) + np.outer(np.log1p(-chances), counts[::-1])
+    return np.exp(log_ways + log_each)
+
+
 def _meet_first_in(tables: np.ndarray, differences: np.ndarray, masks: np.ndarray) -> np.ndarray:
     """Whether each pair's table is the first whose bits are the same in both sketches."""
     first, unmet = np.full(len(tables), -1), np.arange(len(tables))

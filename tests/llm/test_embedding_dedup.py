@@ -103,11 +103,11 @@ def test_vectors_that_share_a_direction_need_few_exact_cosines(spark, monkeypatc
     records = [(no, vector, 0) for no, vector in enumerate(matrix.tolist())]
     found = find_near_duplicate_vectors(vectors(spark, records)).sort("vec_id").toArrow()
     assert found["n_links"].to_pylist() == ((matrix @ matrix.T >= 0.93).sum(axis=1) - 1).tolist()
-    assert seen[0].groupBy().sum("n_cosines").first()[0] < 0.1 * math.comb(n_vectors, 2)
+    assert seen[0].groupBy().sum("n_cosines").first()[0] < 0.02 * math.comb(n_vectors, 2)
 
 
 def test_vectors_that_share_a_direction_get_longer_hashes(spark):
-    schemes = [Scheme.design(n_bits, 0.93, 1e-4, seed=0) for n_bits in range(6, 31)]
+    schemes = [Scheme.design(n_bits, 0.93, 1e-4, seed=0, n_words=8) for n_bits in range(6, 31)]
     spread, numbers = np.random.default_rng(4).standard_normal((50_000, 64)) / 8, np.arange(50_000)
 
     def n_bits_for(matrix):
