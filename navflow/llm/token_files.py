@@ -17,6 +17,7 @@ files ``.txt``. A file is a run of blocks, which can be decoded one by one. All
 import os
 import struct
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -32,6 +33,7 @@ from navflow.llm import stream_vbyte
 from navflow.llm.arrays import as_binary, as_lists, offsets_of, portions, text_portions
 from navflow.llm.memory import release_memory
 from navflow.llm.word_encoder import WordEncoder
+from navflow.schemas import IntegrityError
 from navflow.session import shuffle_partitions
 from navflow.sources import files
 from navflow.sources.scratch import temporary
@@ -111,6 +113,50 @@ def read_token_files(spark: SparkSession, path: str, as_bytes: bool = False) ->
         ``doc_id``, the ``start`` of its ids in the stream, ``n_tokens`` and the ``token_ids``, both
         with the end id. With ``as_bytes`` the ids are little-endian 32-bit numbers in one value.
     """
+    return _read_files(spark, path, [f"{path}/tokens"], as_bytes)
+
+
+def read_token_span(
+    spark: SparkSession, path: str, start: int, stop: int, as_bytes: bool = False
+) -> DataFrame:
+    """The whole documents that hold an id from position ``start`` up to, but without, ``stop``.
+
+    Only the files that hold them are opened, so a training run can resume in the middle of the
+    stream, or look up what it saw at some step. The columns are those of :func:`read_token_files`.
+
+    Raises:
+        ArgumentError: If the span is empty or starts below zero.
+    """
+    if not 0 <= start < stop:
+        raise ArgumentError("a span must hold a position, and none is negative")
+    listed = files.list_names(spark, f"{path}/tokens")
+    names = [name for name in listed if name.startswith("start=")]
+    starts = [int(name.removeprefix("start=")) for name in names]
+    wanted = names[max(bisect_right(starts, start) - 1, 0) : bisect_left(starts, stop)]
+    folders = [f"{path}/tokens/{name}" for name in wanted] or [f"{path}/tokens"]
+    overlaps = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)
+    return _read_files(spark, path, folders, as_bytes).where(overlaps)
+
+
+def check_token_files(spark: SparkSession, path: str) -> None:
+    """Decode a whole folder, and make sure that no block of it was lost or is there twice.
+
+    Checksums cover only the blocks that are there. So the documents must also add up to the ids
+    that the ranking counted, both in number and in the sum of their positions.
+
+    Raises:
+        IntegrityError: If they do not.
+    """
+    n_written = spark.read.parquet(f"{path}/ranking").agg(F.sum("n")).first()[0] or 0
+    start, length = (F.col(name).cast("decimal(16, 0)") for name in ("start", "n_tokens"))
+    # Along an unbroken stream, the differences of the squares of each end and start telescope.
+    totals = F.sum("n_tokens"), F.sum(length * (start + start + length))
+    n_found, squares = read_token_files(spark, path, as_bytes=True).agg(*totals).fillna(0).first()
+    if (n_found, squares) != (n_written, n_written**2):
+        raise IntegrityError(f"{path} is not the stream of {n_written} ids; it holds {n_found}")
+
+
+def _read_files(spark: SparkSession, path: str, folders: list[str], as_bytes: bool) -> DataFrame:
     ranking = spark.read.parquet(f"{path}/ranking").toArrow().sort_by("rank")
     id_of = spark.sparkContext.broadcast(ranking["token_id"].to_numpy().astype("<i4"))
 
@@ -125,7 +171,7 @@ def read_token_files(spark: SparkSession, path: str, as_bytes: bool = False) ->
                     yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "token_ids"])
         release_memory()
 
-    stored = spark.read.load(f"{path}/tokens", "binaryFile", recursiveFileLookup=True)
+    stored = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
     ids_type = "binary" if as_bytes else "array<int>"
     schema = f"doc_id long, start long, n_tokens long, token_ids {ids_type}"
     return stored.select("content").mapInArrow(decode_files, schema)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -17,10 +18,13 @@ from navflow.arguments import ArgumentError
 from navflow.llm import queries, stream_vbyte, word_encoder
 from navflow.llm.token_files import (
     DEFAULT_TOKENIZER,
+    check_token_files,
     parse_blocks,
     read_token_files,
+    read_token_span,
     write_token_files,
 )
+from navflow.schemas import IntegrityError
 from tests.llm.corpus import documents, odd_texts, prose
 from tests.support import rows
 
@@ -102,9 +106,28 @@ def test_a_damaged_file_is_noticed(spark, tmp_path):
         write_token_files(documents(spark, []), str(tmp_path / "stream"))
 
 
+def test_a_span_opens_few_files_and_a_lost_file_is_noticed(spark, tmp_path):
+    path = str(tmp_path / "stream")
+    records = [(no, "word " * (no % 9)) for no in range(80)]
+    write_token_files(documents(spark, records), path, tokens_per_file=30)
+    whole = read_token_files(spark, path).sort("start").collect()
+    for start, stop in [(0, 1), (whole[40].start, whole[43].start), (200, 230), (10**6, 10**7)]:
+        span = read_token_span(spark, path, start, stop)
+        expected = [row for row in whole if start - row.n_tokens < row.start < stop]
+        assert span.sort("start").collect() == expected and len(span.inputFiles()) <= 3
+    check_token_files(spark, path)
+
+    lost = sorted(tmp_path.glob("stream/tokens/start=*"))[7].name
+    shutil.copytree(path, tmp_path / "copy", ignore=shutil.ignore_patterns(lost))
+    with pytest.raises(IntegrityError):
+        check_token_files(spark, str(tmp_path / "copy"))
+
+
 def test_an_empty_table_gives_an_empty_stream(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path / "stream"))
     assert rows(read_token_files(spark, str(tmp_path / "stream"))) == []
+    assert rows(read_token_span(spark, str(tmp_path / "stream"), 0, 1)) == []
+    check_token_files(spark, str(tmp_path / "stream"))
 
 
 def test_the_query_equals_encoding_one_document_after_another(spark, sample_dir, ids_of):
