@@ -54,13 +54,14 @@ def mine_hard_negatives(
     scale: int = 256,
     sample_size: int = SAMPLE_SIZE,
     rows_per_shard: int | None = None,
+    most_share: float = 1.0,
 ) -> DataFrame:
     """For each anchor and each of its positives, the best rows of other labels just below it.
 
     A component ``x`` becomes ``floor(scale * x)``, and a score is the integer inner product. Higher
     scores come first, then smaller ids, then null ids. An anchor's positives are its first other
-    rows of the same label. A negative scores from ``least_share`` times the positive's score up to
-    that score, both included, so a positive below zero has none.
+    rows of the same label. A negative scores from ``least_share`` to ``most_share`` times the
+    positive's score, both included, so a positive below zero has none.
 
     A row takes no part if its label or vector is null, if a component is null or not finite, or if
     its scaled length is 2**31 or more, where scores could overflow. Shorter and empty vectors are
@@ -77,14 +78,16 @@ def mine_hard_negatives(
         sample_size: The most rows that the codebooks are fitted on. Every row is indexed.
         rows_per_shard: By default it follows the number of tasks and the width of the vectors.
             Neither this nor the sample changes the result.
+        most_share: The upper end of the window. Rows that score nearly as high as a positive are
+            often mislabelled positives, and a value such as 0.95 passes over them.
 
     Returns:
         ``anchor_id``, ``positive_id``, ``rank`` from 1, ``negative_id``, ``positive_score`` and
         ``negative_score``.
     """
-    share = Fraction(least_share).limit_denominator(10_000)
-    if min(n_positives, n_negatives, sample_size) < 1 or not 0 <= share <= 1:
-        raise ArgumentError("counts must be positive, and least_share from 0 to 1")
+    least, most = (Fraction(share).limit_denominator(10_000) for share in (least_share, most_share))
+    if min(n_positives, n_negatives, sample_size) < 1 or not 0 <= least <= most <= 1:
+        raise ArgumentError("counts must be positive, and 0 <= least_share <= most_share <= 1")
     result = LoopState()
     with scratch_scope():
         extent = F.struct(F.count_if("is_anchor"), F.max(F.size("vector")))
@@ -102,7 +105,7 @@ def mine_hard_negatives(
         positives = materialize(
             index.search(anchors.withColumn("windows", any_score), n_positives, same_label=True)
         )
-        queries = anchors.join(_windows_below(positives, share), "anchor")
+        queries = anchors.join(_windows_below(positives, least, most), "anchor")
         negatives = index.search(queries, n_negatives, same_label=False)
         named = positives.join(anchors.select("anchor", F.col("vec_id").alias("id")), "anchor")
         pairs = named.select("anchor", F.col("rank") - 1, "id", "vec_id", "score").toDF(
@@ -299,10 +302,11 @@ def _window(low: Column, high: Column) -> Column:
     return F.struct(low.cast("long").alias("low"), high.cast("long").alias("high"))
 
 
-def _windows_below(positives: DataFrame, share: Fraction) -> DataFrame:
+def _windows_below(positives: DataFrame, least: Fraction, most: Fraction) -> DataFrame:
     """Each anchor's ``windows``, by rank. Positives below zero rank last, and have none."""
-    low = F.ceil(F.col("score").cast("decimal(19, 0)") * share.numerator / share.denominator)
-    ranked = F.struct("rank", _window(low, F.col("score")).alias("ends"))
+    score = F.col("score").cast("decimal(19, 0)")
+    low, high = (score * share.numerator / share.denominator for share in (least, most))
+    ranked = F.struct("rank", _window(F.ceil(low), F.floor(high)).alias("ends"))
     windows = F.sort_array(F.collect_list(ranked))["ends"].alias("windows")
     return positives.where(F.col("score") >= 0).groupBy("anchor").agg(windows)
 

@@ -123,3 +123,11 @@ def test_the_smallest_tables(spark, records):
     mined = mine_hard_negatives(table(spark, records), F.col("vec_id") == 0)
     assert rows(mined) == brute_force(records, 10)
     assert [kind for _, kind in mined.dtypes] == ["bigint", "bigint", "int", *["bigint"] * 3]
+
+
+def test_a_margin_passes_over_rows_that_score_nearly_as_high_as_the_positive(spark):
+    scores = [100, 96, 95, 90, 80, 79]
+    records = [(0, [1.0], 0), (1, [100.0], 0), *((score, [float(score)], 1) for score in scores)]
+    table = small_table(spark, records, "vec_id long, embedding array<double>, label int")
+    mined = mine_hard_negatives(table, table.vec_id == 0, scale=1, most_share=0.95)
+    assert [row.negative_score for row in mined.sort("rank").collect()] == [95, 90, 80]
