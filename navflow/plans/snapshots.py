@@ -15,6 +15,7 @@ from navflow.operators.pages import LINK_KEY, TITLE_KEY, Snapshot, SnapshotIndex
 from navflow.schemas import PAGE
 from navflow.session import shuffle_partitions
 from navflow.sources.buckets import Buckets
+from navflow.sources.commit_log import retried
 from navflow.sources.inputs import Dumps
 from navflow.sources.small_tables import small_table
 from navflow.sources.warehouse import TABLE_NAME, Tables, Transaction, Warehouse, table_name
@@ -38,6 +39,7 @@ _SCHEMAS = {"page": PAGE, "redirect": _both_ends("rd"), "pagelinks": _both_ends(
 _SOURCE_COLUMNS = {"page": "page_id", "redirect": "rd_from_page_id", "pagelinks": "pl_from_page_id"}
 
 
+@retried
 def load_snapshots(
     dumps: Dumps,
     warehouse: Warehouse,
@@ -50,7 +52,8 @@ def load_snapshots(
     An edition that then has all three tables also gets its index, ``<lang>_title_index`` and
     ``<lang>_link_index``, which every later run joins without moving. Everything becomes current at
     once, so no run sees new pages with old links. The writes run side by side, so the small tables
-    use the cores that the links leave idle.
+    use the cores that the links leave idle. If another load replaces one of the remaining tables
+    meanwhile, this one starts again, so the index always agrees with all three.
 
     Args:
         dumps: The raw dumps.

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from navflow.functions import tsv
 from navflow.sources import files
+from navflow.sources.commit_log import retried
 from navflow.sources.release_files import drop_headers, export_release
 from navflow.sources.small_tables import small_table
 from navflow.sources.text_tables import read_tsv_lines
@@ -21,8 +22,12 @@ from navflow.sources.warehouse import EXPORT, TABLE_NAME, Tables, Warehouse
 _LINE = StructType().add("value", "string")
 
 
+@retried
 def export_tables(warehouse: Warehouse, names: Sequence[str], num_files: int | None = None) -> None:
-    """Replace the exports of stored text tables, all at once."""
+    """Replace the exports of stored text tables, all at once.
+
+    A table that is replaced meanwhile is exported again, so a slow export never hides a newer one.
+    """
     with warehouse.transaction() as change:
         sources = {name: change.version(name, "text").folder for name in names}
         folder = change.begin_write(names, EXPORT, sources, schema=_LINE.toDDL())

@@ -7,13 +7,16 @@ changes nothing. Earlier versions stay readable, and can be made current again.
 
 A draft does the same for whole jobs: they run in it as in any warehouse, their output can be
 checked, and all of it then appears in one commit, which can later be undone as one.
+
+Both remember which tables they have read, and are refused if another writer has changed one of
+those. So no index or export is ever committed over tables that it was not made from.
 """
 
 from __future__ import annotations
 
 import re
 from collections import ChainMap
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -25,7 +28,7 @@ from navflow.arguments import ArgumentError, check_table_name
 from navflow.functions import tsv
 from navflow.sources import catalog, files
 from navflow.sources.buckets import Buckets
-from navflow.sources.commit_log import CommitLog, ConflictError, DraftLog, State, Version
+from navflow.sources.commit_log import CommitLog, ConflictError, DraftLog, State, Version, retried
 from navflow.sources.scratch import output_folder
 from navflow.sources.small_tables import small_table
 
@@ -65,8 +68,11 @@ def table_name(*parts: str) -> str:
 class Tables:
     """One fixed version of each of a warehouse's tables, whatever is committed meanwhile."""
 
-    def __init__(self, spark: SparkSession, root: str, versions: State) -> None:
-        self.spark, self.root, self._versions = spark, root, versions
+    def __init__(
+        self, spark: SparkSession, root: str, versions: State, log: CommitLog | None = None
+    ) -> None:
+        """``log`` is told of each table that is opened."""
+        self.spark, self.root, self._versions, self._log = spark, root, versions, log
 
     def has_table(self, name: str, file_format: str = "parquet") -> bool:
         """Whether the table has been stored, and not withdrawn."""
@@ -75,9 +81,10 @@ class Tables:
 
     def version(self, name: str, file_format: str = "parquet") -> Version:
         """What is known of a table."""
+        self._note_read(key := _key(name, file_format))
         if not self.has_table(name, file_format):
             raise ArgumentError(f"{self.root} has no table {name}")
-        return self._versions[_key(name, file_format)]
+        return self._versions[key]
 
     def location(self, name: str, file_format: str = "parquet") -> str:
         """The folder of a table's files."""
@@ -109,22 +116,38 @@ class Tables:
             .drop(_WRITE)
         )
 
+    def _note_read(self, key: str) -> None:
+        if self._log:
+            self._log.note_read(key)
+
 
 class Transaction(Tables):
     """Writes that become current together. Several threads may add to it.
 
-    It reads what it has written, and all other tables as they were when it began.
+    It reads what it has written, and all other tables as they were when it began. It relies on each
+    of those that it asks for, even if the answer is that there is no such table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, committed: State) -> None:
+    def __init__(self, spark: SparkSession, root: str, log: CommitLog) -> None:
         self.written: dict[str, Version] = {}
+        self.relied_on: set[str] = set()
         self.folders: list[files.ScratchFolder] = []
-        super().__init__(spark, root, ChainMap(self.written, committed))
+        self.seen, committed = log.head()
+        super().__init__(spark, root, ChainMap(self.written, committed), log)
 
-    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
+    def has_table(self, name: str, file_format: str = "parquet") -> bool:
+        """Whether the table was there when the transaction began, or has been written by it."""
+        self._note_read(_key(name, file_format))
+        return super().has_table(name, file_format)
+
+    def write_table(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Write the next version of one Parquet table, and return it as stored."""
-        self.begin_write([name], "parquet", schema=rows.schema.toNullable().toDDL())
-        rows.write.parquet(self.location(name))
+        schema = rows.schema.toNullable().toDDL()
+        self.begin_write([name], "parquet", schema=schema, buckets=buckets)
+        if buckets:
+            buckets.write(rows, self.location(name))
+        else:
+            rows.write.parquet(self.location(name))
         return self.read_table(name)
 
     def write_tables(
@@ -169,6 +192,16 @@ class Transaction(Tables):
             self.written[key] = Version(own, source=source, **described)
         return folder.path
 
+    def discard(self) -> None:
+        """Remove the files that the transaction has written."""
+        for folder in self.folders:
+            folder.remove()
+
+    def _note_read(self, key: str) -> None:
+        if key not in self.written:
+            self.relied_on.add(key)
+            super()._note_read(key)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -202,7 +235,7 @@ class Warehouse:
 
     def current(self) -> Tables:
         """All tables as they are now."""
-        return Tables(self.spark, self.root, self._log.current())
+        return Tables(self.spark, self.root, self._log.current(), self._log)
 
     def as_of(self, numbers: Mapping[str, int], file_format: str = "parquet") -> Tables:
         """The named tables in the versions with these numbers."""
@@ -237,16 +270,26 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Commit what the block writes when it ends. If it fails, its files are removed again."""
-        change = Transaction(self.spark, self.root, self._log.current())
+        """Commit what the block writes when it ends. If it fails, its files are removed again.
+
+        Of two writers that replace a table without reading it, the later one wins.
+
+        Raises:
+            ConflictError: If another writer has meanwhile changed a table that the block asked for.
+                Nothing of the transaction is kept then.
+        """
+        change = Transaction(self.spark, self.root, self._log)
         try:
             yield change
         except Exception:
-            for folder in change.folders:
-                folder.remove()
+            change.discard()
             raise
         self._keep(change.folders)
-        self._log.add(change.written)
+        try:
+            self._log.add(change.written, change.seen, change.relied_on)
+        except ConflictError:
+            change.discard()
+            raise
         self.register(change.written)
 
     @contextmanager
@@ -256,8 +299,8 @@ class Warehouse:
         It starts from the tables as they are now. If the block fails, its files are removed again.
 
         Raises:
-            ConflictError: If another writer has meanwhile changed a table that the draft changes.
-                Nothing of the draft is kept then.
+            ConflictError: If another writer has meanwhile changed a table that the draft has
+                opened or changes. Nothing of the draft is kept then.
         """
         draft = _Draft(self)
         try:
@@ -280,6 +323,17 @@ class Warehouse:
         with self.transaction() as change:
             return change.write_table(name, rows)
 
+    @retried
+    def update_table(self, name: str, update: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace a Parquet table with a query on itself, keeping its buckets, and return it.
+
+        If another writer changes the table first, ``update`` is applied again to their version, so
+        neither change is lost.
+        """
+        with self.transaction() as change:
+            buckets = change.version(name).buckets
+            return change.write_table(name, update(change.read_table(name)), buckets)
+
     def roll_back(self, numbers: Mapping[str, int], file_format: str = "parquet") -> None:
         """Make the numbered versions of some tables current, all at once. No data is written."""
         earlier = self._find(numbers, file_format)
