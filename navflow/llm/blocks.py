@@ -97,9 +97,9 @@ def key_cells(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     return keys // np.uint64((1 << 32) // n_buckets + 1)
 
 
-def deliver(rows: DataFrame) -> GroupedData:
+def deliver(rows: DataFrame, min_tasks: int = 1) -> GroupedData:
     """Group rows by ``receiver``, with the receivers dealt evenly to the tasks."""
-    n_tasks = shuffle_partitions(rows.sparkSession)
+    n_tasks = max(shuffle_partitions(rows.sparkSession), min_tasks)
     return rows.repartitionById(n_tasks, "receiver").groupBy("receiver")
 
 

@@ -59,6 +59,10 @@ _WORDS_PER_PART = 128
 _POSTINGS_PER_BUCKET = 400_000
 _PAIRS_PER_STEP = 1 << 17
 
+# Each bucket has a task of its own, so that tasks do not grow with the corpus. Spark keeps track of
+# more tasks than this only slowly, so further buckets share them.
+_MAX_TASKS = 100_000
+
 # What is sent of each posting. Every field is packed on its own, which compresses far better.
 _SENT = {
     "list": np.uint32,
@@ -124,7 +128,7 @@ def scan(
         yield from _Bucket(pa.Table.from_batches(parcels), threshold).scan(exhaustive)
 
     parcels = lines.mapInArrow(send, ", ".join(["receiver int", *(f"{f} binary" for f in _SENT)]))
-    return deliver(parcels).applyInArrow(scan_bucket, _PAIRS)
+    return deliver(parcels, min(n_buckets, _MAX_TASKS)).applyInArrow(scan_bucket, _PAIRS)
 
 
 def _level(sizes: np.ndarray) -> np.ndarray:
