@@ -101,10 +101,8 @@ def mine_hard_negatives(
         index = Index.build(findable.drop("rank"), width, sample_size, rows_per_shard)
 
         anchors = rows.where("is_anchor").withColumnRenamed("no", "anchor")
-        any_score = F.array(_window(F.lit(LOWEST_SCORE), F.lit(HIGHEST_SCORE)))
-        positives = materialize(
-            index.search(anchors.withColumn("windows", any_score), n_positives, same_label=True)
-        )
+        seeking = with_positive_windows(anchors, rows, n_positives)
+        positives = materialize(index.search(seeking, n_positives, same_label=True))
         queries = anchors.join(_windows_below(positives, least, most), "anchor")
         negatives = index.search(queries, n_negatives, same_label=False)
         named = positives.join(anchors.select("anchor", F.col("vec_id").alias("id")), "anchor")
@@ -117,6 +115,37 @@ def mine_hard_negatives(
         return result.advance(mined.select(*StructType.fromDDL(_RESULT).fieldNames()))
 
 
+def with_positive_windows(anchors: DataFrame, rows: DataFrame, k: int) -> DataFrame:
+    """Give each anchor ``windows``: the one window that holds the ``k`` best rows of its label.
+
+    A search stops once its window is full. A label of ``k`` rows or fewer can never fill it, and
+    would send its anchors through the whole index. Their window therefore starts at the lowest
+    score of the label's other rows, and holds no score at all if there are none.
+    """
+
+    def from_score(low: Column) -> Column:
+        return F.array(_window(low, F.lit(HIGHEST_SCORE)))
+
+    def score(other: Column) -> Column:
+        products = F.zip_with("own.vector", other.vector, lambda x, y: x.cast("long") * y)
+        total = F.aggregate(F.array_compact(products), F.lit(0).cast("long"), lambda a, b: a + b)
+        return F.when(other.no != F.col("own.no"), total).otherwise(HIGHEST_SCORE)
+
+    if rows.groupBy("label").count().where(F.col("count") <= k).isEmpty():
+        return anchors.withColumn("windows", from_score(F.lit(LOWEST_SCORE)))
+    members = F.collect_list(F.struct("no", "is_anchor", "vector")).alias("members")
+    labels = top_k(rows, ["label"], ["no"], k + 1).groupBy("label").agg(members)
+    floors = (
+        labels.where(F.size("members") <= k)
+        .select("members", F.explode("members").alias("own"))
+        .where("own.is_anchor")
+        .select("own.no", F.array_min(F.transform("members", score)))
+        .toDF("anchor", "low")
+    )
+    low = F.coalesce("low", F.lit(LOWEST_SCORE))
+    return anchors.join(floors, "anchor", "left").withColumn("windows", from_score(low)).drop("low")
+
+
 @dataclass(frozen=True)
 class Index:
     """The sharded index.

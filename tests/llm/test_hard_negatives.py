@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from navflow.llm import hard_negatives
-from navflow.llm.hard_negatives import Index, mine_hard_negatives
+from navflow.llm.hard_negatives import Index, mine_hard_negatives, with_positive_windows
 from navflow.llm.multi_index import (
     HIGHEST_SCORE,
     LOWEST_SCORE,
@@ -91,6 +91,30 @@ def test_a_query_is_sent_only_to_shards_that_can_reach_its_window(spark, monkeyp
     assert index.n_shards == 30 and 0 < n_visits < 10
 
 
+def test_anchors_of_small_labels_are_not_sent_through_the_whole_index(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "ROWS_PER_CELL", 2)
+    # Most labels are two rows that lie close, like a question and its answer. The rest are alone.
+    values = np.floor(256 * clusters(1600, 16, 12, 0.02)).astype(int)
+    both = [*values.tolist(), *(values[:1400] + 1).tolist()]
+    records = [(no, no, no % 1600, no % 10 == 0, vector) for no, vector in enumerate(both)]
+    schema = "no long, vec_id long, label int, is_anchor boolean, vector array<int>"
+    vectors = small_table(spark, records, schema)
+    index = Index.build(vectors, 16, 1000, rows_per_shard=100)
+    anchors = vectors.where("is_anchor").withColumnRenamed("no", "anchor")
+    routed = index.route(with_positive_windows(anchors, vectors, 5), F.lit(0))
+    n_visits = dict(routed.groupBy(F.col("label") < 1400).agg(F.avg(F.size("shards"))).collect())
+    assert index.n_shards == 30 and 0 < n_visits[True] < 10 and n_visits[False] == 0
+
+
+def test_labels_of_every_small_size_give_what_brute_force_gives(spark):
+    labels = [f"{size} {copy}" for size in range(1, 9) for copy in range(8) for _ in range(size)]
+    vectors = clusters(len(labels), 6, 3, 0.2).tolist()
+    records = [(no, vectors[no][: 6 - no % 2], label) for no, label in enumerate(labels)]
+    mined = mine_hard_negatives(table(spark, records), F.col("vec_id") % 3 == 0, rows_per_shard=50)
+    expected = brute_force(records, 3)
+    assert rows(mined) == expected and len(expected) > 500
+
+
 @pytest.mark.parametrize("rows_per_shard", [None, 70])
 def test_odd_vectors_give_what_brute_force_gives(spark, monkeypatch, rows_per_shard):
     monkeypatch.setattr(hard_negatives, "ROWS_PER_CELL", 16)
