@@ -12,9 +12,12 @@ import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -46,10 +49,17 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 # What reading raises when a compressed archive is cut short or corrupt.
 DAMAGE = (EOFError, gzip.BadGzipFile, zlib.error)
 
-# A task reads a file as one value, so files stay far below Spark's limit of 2 GB.
+# Spark reads a file as one value, so the files written stay far below its limit of 2 GB.
 BYTES_PER_FILE = 100 << 20
 
+# The file systems that a task can open by itself: Hadoop's name of each, and Arrow's.
+_STREAMED_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3a": "s3", "gs": "gs"}
+
+# Marks the ``path`` column of a table in which a null ``content`` is still to be read from there.
+_ON_DISK = {"navflow.on_disk": True}
+
 _BYTES_PER_BATCH = 1 << 22
+_BYTES_PER_READ = 1 << 20
 _PARALLEL_RENAMES = 32
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CONTROL_CHARACTER = re.compile(r"[\x00-\x1f\x7f]")
@@ -57,21 +67,44 @@ _BASE32_SHA1 = re.compile(r"sha1:([A-Z2-7]{32})", re.IGNORECASE)
 _GZIP_MAGIC, _GZIP_FRAMING = b"\x1f\x8b", 31
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` and ``content`` of each file. A task holds one whole file at a time."""
-    return spark.read.format("binaryFile").load(path).select("path", "content")
+def read_archives(
+    spark: SparkSession, path: str, max_whole_bytes: int = 2 * BYTES_PER_FILE
+) -> DataFrame:
+    """The ``path`` and ``content`` of each file, for :func:`parse_archives`.
+
+    A file of more than ``max_whole_bytes`` has a null ``content``. The task that parses it opens it
+    as a stream and holds only a few megabytes of records, so it may be of any size. That needs a
+    mounted folder, HDFS, S3 or Google Cloud Storage, with Arrow's own settings for access. On other
+    file systems all files are read whole, which Spark refuses beyond 2 GB.
+    """
+    found = spark.read.format("binaryFile").load(path)
+    if files.absolute(spark, path).partition(":")[0] not in _STREAMED_SCHEMES:
+        return found.select("path", "content")
+    # Spark applies a filter on the length before it opens a file.
+    whole = found.where(F.col("length") <= max_whole_bytes).select("path", "content")
+    streamed = found.where(F.col("length") > max_whole_bytes).select("path", F.lit(None))
+    return whole.union(streamed).withMetadata("path", _ON_DISK)
 
 
 def parse_archives(
     archives: DataFrame, parse: Callable[[str, BinaryIO], Iterable[dict]], schema: pa.Schema
 ) -> DataFrame:
-    """Run ``parse`` over the path and the decompressed stream of each archive; null is empty."""
+    """Run ``parse`` over the path and the decompressed stream of each archive.
+
+    A null ``content`` is empty, unless :func:`read_archives` has left it on disk.
+    """
+    is_on_disk = archives.schema["path"].metadata == _ON_DISK
+
+    def parse_file(path: str, content: bytes | None) -> Iterator[dict]:
+        source = _open_file(path) if is_on_disk and content is None else io.BytesIO(content or b"")
+        with _decompressed(source) as stream:
+            yield from parse(path, stream)
 
     def parse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, n_bytes = [], 0
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"], strict=True):
-                for record in parse(path.as_py() or "", _open(content.as_py() or b"")):
+                for record in parse_file(path.as_py() or "", content.as_py()):
                     records.append(record)
                     n_bytes += len(record["http_head"]) + len(record["payload"]) + 256
                     if n_bytes >= _BYTES_PER_BATCH:
@@ -180,9 +213,17 @@ def write_warc(records: DataFrame, path: str, bytes_per_file: int = BYTES_PER_FI
         list(pool.map(name_as_archive, files.glob(spark, f"{path}/file_no=*/part-*.txt")))
 
 
-def _open(content: bytes) -> BinaryIO:
-    stream = io.BytesIO(content)
-    return gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_MAGIC) else stream
+def _open_file(path: str) -> BinaryIO:
+    """Open a file by its Hadoop path, which unlike a URI has nothing percent-encoded."""
+    scheme, _, rest = path.partition(":")
+    file_system, name = FileSystem.from_uri(f"{_STREAMED_SCHEMES[scheme]}:{quote(rest, '/:@')}")
+    return file_system.open_input_stream(name, compression=None)
+
+
+@contextmanager
+def _decompressed(source: BinaryIO) -> Iterator[BinaryIO]:
+    with io.BufferedReader(source, _BYTES_PER_READ) as stream:
+        yield gzip.GzipFile(fileobj=stream) if stream.peek().startswith(_GZIP_MAGIC) else stream
 
 
 def _label(sha1: bytes) -> str:

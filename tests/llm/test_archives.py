@@ -13,7 +13,7 @@ from navflow.llm.arc import convert_arc_to_warc, parse_arc
 from navflow.llm.warc import REVISIT_PROFILE, mark_revisits, parse_warc, read_archives, write_warc
 from navflow.sources.small_tables import small_table
 from tests.llm.corpus import bag, with_clashing_columns
-from tests.support import plan_nodes
+from tests.support import plan_nodes, settings
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
 
@@ -165,5 +165,26 @@ def test_files_are_cut_by_their_bytes(spark, tmp_path):
     assert bag(stored, "payload") == Counter(zip(payloads))
 
 
+def test_files_too_large_for_one_value_are_streamed_to_the_same_records(spark, tmp_path):
+    payloads = [random.Random(no).randbytes(100_000) + DECOY for no in range(30)]
+    large = arc_file(2, *(record(2, "http://a.example/", HEAD + payload) for payload in payloads))
+    contents = {
+        "plain #1 100%.arc": large,
+        "packed é.arc.gz": gzip.compress(large[:999]) + gzip.compress(large[999:]),
+        "cut.arc.gz": gzip.compress(large)[:-150_000],
+        "small.arc": arc_file(1, record(1, "http://a.example/", HEAD)),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+
+    def parsed(max_whole_bytes):
+        records = parse_arc(read_archives(spark, str(tmp_path), max_whole_bytes))
+        return bag(records, "record_id", "record_type", "truncated", "payload_digest")
+
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        streamed = parsed(1000)
+    assert streamed == parsed(len(large) * 2) and streamed.total() == 31 + 31 + 30 + 2
+
+
 def test_an_empty_table(spark, tmp_path):
     assert converted(spark, tmp_path, archives(spark)).isEmpty()
