@@ -17,7 +17,13 @@ from navflow.plans.job import run_job
 from navflow.plans.publish import publish_archive, publish_month
 from navflow.plans.reissue import reissue_month
 from navflow.plans.retention import expire_request_log
-from navflow.plans.snapshots import TABLES, load_report, load_snapshots, stored_snapshot
+from navflow.plans.snapshots import (
+    TABLES,
+    load_report,
+    load_snapshots,
+    rebucket_snapshots,
+    stored_snapshot,
+)
 from navflow.registry import ready_made_queries
 from navflow.schemas import IntegrityError, SchemaError
 from navflow.session import build_session
@@ -77,6 +83,12 @@ def _load_snapshots(args: argparse.Namespace) -> None:
     load_report(dumps, warehouse, langs, args.tables).sort(TABLE_NAME).show(_SHOWN_ROWS, False)
 
 
+def _rebucket(args: argparse.Namespace) -> None:
+    """Give the indexes of all loaded editions the same number of buckets."""
+    for name in rebucket_snapshots(_warehouse(args), args.buckets):
+        print(name)
+
+
 def _combine_dumps(args: argparse.Namespace) -> None:
     """Combine dumps whose page ids overlap into tables with ids unique across editions."""
     warehouse = _warehouse(args)
@@ -270,7 +282,9 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load-snapshots", _load_snapshots, data, store)
     load.add_argument("--langs", nargs="+", required=True)
     load.add_argument("--tables", nargs="+", choices=TABLES, default=TABLES)
-    load.add_argument("--buckets", type=int, help="of the index; by default one per partition")
+    load.add_argument("--buckets", type=int, help="of the index; by default as the other editions'")
+
+    command("rebucket", _rebucket, store).add_argument("--buckets", type=int, required=True)
 
     combine = command("combine-dumps", _combine_dumps, store)
     combine.add_argument("--dumps", nargs="+", required=True, help="folders of three dumps each")

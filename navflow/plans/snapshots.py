@@ -60,14 +60,15 @@ def load_snapshots(
         warehouse: Receives the tables.
         langs: The editions.
         tables: Which of their tables to replace.
-        n_buckets: The files of an index table, and the tasks of a join with it. By default as many
-            as there are shuffle partitions. Editions that run together should have the same number.
+        n_buckets: The files of an index table, and the tasks of a join with it. Editions that run
+            together are shuffled unless they have the same number. So the default is that of the
+            warehouse's other editions, and without any, the number of shuffle partitions.
     """
     unknown = sorted(set(tables) - set(TABLES))
     if unknown:
         raise ArgumentError(f"unknown snapshot tables {unknown}; choose from {TABLES}")
     matched = Snapshot.from_dumps(dumps.only(langs))
-    n_buckets = n_buckets or shuffle_partitions(warehouse.spark)
+    n_buckets = n_buckets or _fitting_buckets(warehouse.current(), langs)
 
     with warehouse.transaction() as change, ThreadPoolExecutor(len(TABLES)) as pool:
 
@@ -85,6 +86,28 @@ def load_snapshots(
             list(pool.map(index, _INDEX, (loaded.titles, loaded.links), (TITLE_KEY, LINK_KEY)))
 
 
+@retried
+def rebucket_snapshots(warehouse: Warehouse, n_buckets: int) -> list[str]:
+    """Give every edition's index ``n_buckets`` buckets in one commit, and name the changed tables.
+
+    This is for links that have outgrown their buckets, and for editions that were loaded with
+    different numbers. It needs no dumps and no join, only one shuffle of each index.
+    """
+    if n_buckets < 1:
+        raise ArgumentError(f"an index needs at least one bucket, not {n_buckets}")
+    layouts = _index_layouts(warehouse.current())
+    names = sorted(name for name, layout in layouts.items() if layout.n_buckets != n_buckets)
+    if names:
+        with warehouse.transaction() as change, ThreadPoolExecutor(len(TABLES)) as pool:
+
+            def rewrite(name: str) -> None:
+                buckets = replace(layouts[name], n_buckets=n_buckets)
+                change.write_table(name, change.read_table(name), buckets)
+
+            list(pool.map(rewrite, names))
+    return names
+
+
 def has_snapshot(warehouse: Warehouse | Tables, lang: str) -> bool:
     """Whether all three tables of an edition have been loaded."""
     return all(warehouse.has_table(table_name(lang, table)) for table in TABLES)
@@ -128,6 +151,17 @@ def load_report(
     )
 
 
+def _index_layouts(tables: Tables) -> dict[str, Buckets]:
+    endings = tuple(table_name("", table) for table in _INDEX)
+    return {name: layout for name, layout in tables.layouts().items() if name.endswith(endings)}
+
+
+def _fitting_buckets(tables: Tables, langs: Sequence[str]) -> int:
+    own = {table_name(lang, table) for lang in langs for table in _INDEX}
+    others = (b.n_buckets for name, b in _index_layouts(tables).items() if name not in own)
+    return max(others, default=shuffle_partitions(tables.spark))
+
+
 def _write(
     change: Transaction,
     langs: Sequence[str],

@@ -86,6 +86,11 @@ class Tables:
             raise ArgumentError(f"{self.root} has no table {name}")
         return self._versions[key]
 
+    def layouts(self) -> dict[str, Buckets]:
+        """The buckets of each table that has any. Asking for them opens no table."""
+        present = ((key, v) for key, v in self._versions.items() if not v.is_withdrawn)
+        return {key.split("/")[1]: version.buckets for key, version in present if version.buckets}
+
     def location(self, name: str, file_format: str = "parquet") -> str:
         """The folder of a table's files."""
         return f"{self.root}/{self.version(name, file_format).folder}"

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from navflow.cli import main
 from navflow.operators.bloom import MAX_WORDS_SETTING, thin_out
 from navflow.operators.pages import (
     Snapshot,
@@ -13,7 +14,7 @@ from navflow.operators.pages import (
 from navflow.operators.pairs import annotate_link_type, join_on_prev_in_place
 from navflow.operators.skew import lookup_join
 from navflow.plans import snapshots
-from navflow.plans.snapshots import load_snapshots, stored_snapshot
+from navflow.plans.snapshots import load_snapshots, rebucket_snapshots, stored_snapshot
 from navflow.plans.transitions import Lookups, to_transitions
 from navflow.sources.inputs import Dumps
 from navflow.sources.scratch import materialize
@@ -116,6 +117,31 @@ def test_a_stored_snapshot_is_joined_where_it_lies(dumps, pairs, loaded, langs):
     assert {row.type for row in result.collect()} == {"link", "other", "external"}
 
 
+def test_editions_loaded_apart_get_buckets_that_agree(plain, dumps, pairs, tmp_path, capsys):
+    def run_together():
+        result = to_transitions(pairs, stored_snapshot(warehouse, ["ar", "en"]))
+        scans = [
+            [node.nodeName() for node in above]
+            for scan, above in plan_nodes(result)
+            if scan.nodeName().startswith("Scan") and "buckets_" in scan.nodeName()
+        ]
+        is_shuffled = any("Exchange" in above[: above.index("SortMergeJoin")] for above in scans)
+        return is_shuffled, rows(result)
+
+    warehouse = Warehouse(plain, str(tmp_path))
+    load_snapshots(dumps, warehouse, ["en"], n_buckets=3)
+    load_snapshots(dumps, warehouse, ["ar"], n_buckets=5)
+    is_shuffled, expected = run_together()
+    assert is_shuffled
+
+    main(["rebucket", "--warehouse", warehouse.root, "--buckets", "5"])
+    assert capsys.readouterr().out.split() == ["en_link_index", "en_title_index"]
+    assert run_together() == (False, expected)
+
+    load_snapshots(dumps, warehouse, ["ar"])
+    assert rebucket_snapshots(warehouse, 5) == [] and list(warehouse.commits()) == [1, 2, 3, 4]
+
+
 def test_a_source_label_is_spread_over_the_buckets(pairs, loaded):
     origins = Lookups.of(stored_snapshot(loaded, ["en"])).origins
     assert largest_task_share(join_on_prev_in_place(pairs, origins)) < 0.25
