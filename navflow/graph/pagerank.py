@@ -2,13 +2,16 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navflow.graph.structure import Graph, along_edges
+from navflow.graph.blocks import Arrays, Messages, Update, in_blocks
+from navflow.graph.structure import Graph
 from navflow.operators.flows import counted
 from navflow.operators.pages import Snapshot
-from navflow.sources.scratch import LoopState
+from navflow.sources.scratch import LoopState, temporary
 from navflow.sources.small_tables import broadcast_if_small
 
 DAMPING = 0.85
@@ -59,28 +62,42 @@ def link_pagerank(snapshot: Snapshot, releases: DataFrame) -> DataFrame:
 def _count_visits(graph: Graph, damping: float, max_shortfall: float) -> DataFrame:
     """Each node's ``visits``, following ever longer walks until little is missing anywhere."""
     n_nodes = graph.nodes.count()
-    weight, visits, length = F.col("weight"), F.col("visits"), F.col("walk_length")
-    state = graph.nodes.select("id", F.lit(1.0).alias("visits"), F.lit(0.0).alias("walk_length"))
+    start = {"visits": F.lit(1.0), "walk_length": F.lit(0.0), "growth": F.lit(0.0)}
+    first = graph.nodes.select("id").dropna().distinct().withColumns(start)
     if not n_nodes:
-        return state
-    next_state = [
-        (1 + damping * F.sum(weight * visits)).alias("visits"),
-        (damping * F.sum(weight * (length + visits))).alias("walk_length"),
-        F.max(F.when(F.col("is_own"), visits)).alias("visits_before"),
-    ]
-    progress = F.array(F.max(1 - F.col("visits_before") / visits), F.max(length / visits))
+        return first
+    progress = F.array(F.max("growth"), F.max(F.col("walk_length") / F.col("visits")))
     stored = LoopState()
-    with along_edges(graph.as_probabilities()) as send:
+    with (
+        temporary(first) as state,
+        temporary(graph.as_probabilities().edges) as edges,
+        in_blocks(Graph(state, edges), Messages(["visits"])) as advance,
+    ):
         n_steps, shortfall = 0, math.inf
         while shortfall > max_shortfall:
-            for _ in range(STEPS_PER_PASS):
-                state = send(state).groupBy(F.col("dst").alias("id")).agg(*next_state)
+            steps = [_lengthen_walks(n_steps + no + 1, damping) for no in range(STEPS_PER_PASS)]
             n_steps += STEPS_PER_PASS
-            state, (growth, mean_length) = stored.advance_measuring(state, progress)
+            state, (growth, mean_length) = stored.advance_measuring(advance(state, steps), progress)
             shortfall = _shortfall_bound(growth, mean_length, n_steps, n_nodes, damping)
     return state
 
 
+def _lengthen_walks(length: int, damping: float) -> Update:
+    """The step that adds the walks of ``length``; ``growth`` is the largest in a node's block."""
+
+    def update(nodes: pa.Table, received: Arrays) -> Arrays:
+        visits = 1 + damping * received["visits"]
+        # All the visits that a step adds come from walks of one length, so lengths are not sent.
+        gained = visits - nodes["visits"].to_numpy()
+        return {
+            "visits": visits,
+            "walk_length": nodes["walk_length"].to_numpy() + length * gained,
+            "growth": np.full_like(visits, np.max(gained / visits)),
+        }
+
+    return update
+
+
 def _shortfall_bound(
     growth: float, mean_length: float, n_steps: int, n_nodes: int, damping: float
 ) -> float:

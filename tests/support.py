@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from navflow import schemas
+from navflow.sources.scratch import LoopState
 
 TABLES = {
     "webrequest": schemas.REQUESTS,
@@ -172,6 +173,18 @@ def metric(frame, node_name, name):
     return sum(node.metrics().apply(name).value() for node in nodes)
 
 
+def rows_shuffled_per_pass(monkeypatch):
+    """A list to which each pass of a loop adds the number of rows that it shuffles."""
+    shuffled, advance = [], LoopState.advance
+
+    def recording(state, table):
+        shuffled.append(metric(table, "Exchange", "shuffleRecordsWritten"))
+        return advance(state, table)
+
+    monkeypatch.setattr(LoopState, "advance", recording)
+    return shuffled
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

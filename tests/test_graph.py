@@ -17,12 +17,13 @@ from navflow.graph.pagerank import link_pagerank, traffic_pagerank
 from navflow.graph.paths import click_distance, likeliest_paths
 from navflow.models.link_use import predict_link_use
 from navflow.operators.pages import Snapshot
+from navflow.operators.skew import ROWS_PER_SHARD_SETTING
 from navflow.operators.sql import ARTICLE_LINKS, ARTICLES, MOVE_FLOWS
 from navflow.sources import files
 from navflow.sources.inputs import Inputs
 from navflow.sources.scratch import LoopState, shared_folder
 from tests.odd_tables import odd_tables
-from tests.support import moves, rows, run_sql, site, stack
+from tests.support import moves, rows, rows_shuffled_per_pass, run_sql, settings, site, stack
 
 
 @pytest.fixture(scope="module")
@@ -126,6 +127,18 @@ def test_link_pagerank_covers_articles_without_links(inputs):
     assert all(row.traffic == traffic[row.lang, row.page_title] for row in found)
 
 
+def test_the_steps_of_pagerank_shuffle_no_row_per_link_or_article(spark, make_inputs, monkeypatch):
+    rng, ids = random.Random(0), range(1, 501)
+    links = {tuple(rng.sample(ids, 2)): 1 for _ in range(1000)}
+    inputs = make_inputs(**site(map(str, ids), links=[map(str, link) for link in links]))
+    shuffled = rows_shuffled_per_pass(monkeypatch)
+    with settings(spark, {ROWS_PER_SHARD_SETTING: "400"}):
+        found = link_pagerank(Snapshot.from_dumps(inputs.dumps), inputs.releases).collect()
+    expected = exact_pagerank(ids, links)
+    assert {row.page_id: row.score for row in found} == pytest.approx(expected, rel=0.01)
+    assert max(shuffled) < 2 * len(ids)
+
+
 def test_likeliest_paths_agree_with_dijkstra_and_lead_home(inputs):
     found = rows(likeliest_paths(inputs.releases))
     for lang, flows in flows_by_edition(inputs.folder).items():
