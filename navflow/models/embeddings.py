@@ -10,11 +10,13 @@ over the edges.
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navflow.arguments import ArgumentError
-from navflow.graph.structure import Graph, along_edges, both_directions
+from navflow.graph.blocks import Arrays, Messages, in_blocks
+from navflow.graph.structure import Graph, both_directions
 from navflow.sources.scratch import LoopState, materialize
 from navflow.sources.small_tables import small_table
 
@@ -36,33 +38,30 @@ def article_embeddings(
 ) -> DataFrame:
     """A unit vector for each title, such that titles which are read together lie close."""
     graph = Graph.of_movement(releases)
-    neighbours = both_directions(graph.edges.withColumn("weight", F.lit(1.0))).distinct()
+    neighbours = materialize(both_directions(graph.edges).drop("weight").distinct())
+    degrees = neighbours.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("n_neighbours"))
+    nodes = materialize(graph.nodes.join(degrees, "id"))
     axes = [f"x{axis}" for axis in range(dimensions - 1)]
-    vectors = graph.nodes.select("id", *[_random(axis, seed).alias(axis) for axis in axes])
-
-    # A node's message to itself has weight 0, so the weights add up to its neighbours.
-    weight, n_neighbours = F.col("weight"), F.sum("weight")
-    smoothed = [
-        (F.sum((1 - weight) * x) + F.sum(weight * x) / n_neighbours).alias(axis)
-        for axis, x in zip(axes, map(F.col, axes), strict=True)
-    ]
+    vectors = nodes.withColumns({axis: _random(axis, seed) for axis in axes})
+
+    def smooth(own: pa.Table, sums: Arrays) -> Arrays:
+        n_neighbours = own["n_neighbours"].to_numpy()
+        return {axis: own[axis].to_numpy() + sums[axis] / n_neighbours for axis in axes}
+
     state = LoopState()
-    with along_edges(Graph(graph.nodes, materialize(neighbours))) as send:
+    with in_blocks(Graph(nodes, neighbours), Messages(axes)) as advance:
         for pass_no in range(1, passes + 1):
-            for _ in range(STEPS_PER_PASS):
-                vectors = (
-                    send(vectors)
-                    .groupBy(F.col("dst").alias("id"))
-                    .agg(n_neighbours.cast("bigint").alias("n_neighbours"), *smoothed)
-                )
-            stored = state.advance(_unit(vectors, axes).join(graph.nodes, "id"))
+            vectors = vectors.select("id", "lang", "n_neighbours", *axes)
+            stored = state.advance(_unit(advance(vectors, [smooth] * STEPS_PER_PASS), axes))
             strength = LAST_WHITENING if pass_no == passes else 1.0
             vectors = _unit(_whiten(stored, axes, strength), axes)
 
     popularity = POPULARITY_WEIGHT * F.sqrt(F.col("n_neighbours") / F.col("mean_neighbours"))
     all_axes = [*axes, "popularity"]
-    return _unit(vectors.withColumn("popularity", popularity), all_axes).select(
-        "lang", "title", "n_neighbours", F.array(*all_axes).alias("embedding")
+    return (
+        _unit(vectors.withColumn("popularity", popularity), all_axes)
+        .join(nodes.select("id", "title"), "id")
+        .select("lang", "title", "n_neighbours", F.array(*all_axes).alias("embedding"))
     )
 
 

@@ -23,7 +23,17 @@ from navflow.operators.sql import ARRIVALS, ARTICLE_LINKS, MOVE_FLOWS, MOVES
 from navflow.sources.inputs import Inputs
 from navflow.vocabulary import SOURCE_IDS
 from tests.odd_tables import odd_tables
-from tests.support import SEARCH, assert_same_rows, moves, request, rows, run_sql, site, url
+from tests.support import (
+    SEARCH,
+    assert_same_rows,
+    moves,
+    request,
+    rows,
+    rows_shuffled_per_pass,
+    run_sql,
+    site,
+    url,
+)
 
 
 @pytest.fixture(scope="module")
@@ -210,6 +220,12 @@ def test_embeddings_are_unit_vectors_and_close_for_neighbours(request, tables, l
             assert area_under_curve(cosines[joined], cosines[apart]) > least
 
 
+def test_the_steps_of_embeddings_shuffle_no_row_per_pair_or_title(two_topics, monkeypatch):
+    shuffled = rows_shuffled_per_pass(monkeypatch)
+    n_titles = article_embeddings(two_topics.releases).count()
+    assert n_titles == 300 and max(shuffled) < 2 * n_titles
+
+
 def test_robots_are_flagged_and_readers_and_news_are_not(make_inputs):
     rng = random.Random(0)
     first = datetime(2017, 1, 1)
