@@ -92,6 +92,32 @@ def test_a_scan_opens_only_the_days_asked_for(spark, make_inputs, tmp_path):
     assert read_requests(spark, str(tmp_path), "2018-01-01", "2018-12-31").collect() == []
 
 
+def test_a_task_stores_requests_before_it_has_read_them_all(spark, make_inputs, tmp_path):
+    days = ["2016-12-31", "2017-01-01"]
+    log = make_inputs(webrequest=[request("Ash", ts=day) for day in days * 500]).requests
+    lines, most_deliveries = log.toArrow(), 300
+
+    def deliver_until_a_file_appears(batches):
+        for _ in range(most_deliveries * sum(map(len, batches))):
+            if any(tmp_path.rglob("part-*")):
+                return
+            yield from lines.to_batches()
+
+    one_busy_task = spark.range(0, 1, numPartitions=spark.sparkContext.defaultParallelism)
+    arriving = one_busy_task.mapInArrow(deliver_until_a_file_appears, log.schema)
+    store_requests(arriving, str(tmp_path))
+    assert 0 < read_requests(spark, str(tmp_path), *days).count() < most_deliveries * len(lines)
+
+
+def test_a_log_in_no_order_is_stored_whole(spark, make_inputs, tmp_path):
+    days = [f"2017-{month:02}-{day:02}" for day in range(1, 29) for month in (3, 1, 2)]
+    log = make_inputs(webrequest=[request("Ash", ts=day) for day in days * 2]).requests
+    in_one_task = log.repartition(spark.sparkContext.defaultParallelism, "webrequest_source")
+    store_requests(in_one_task, str(tmp_path))
+    stored = read_requests(spark, str(tmp_path), "2017-01-01", "2017-03-31")
+    assert stored.sort("request_id").collect() == log.sort("request_id").collect()
+
+
 @pytest.mark.parametrize(
     ("start", "stop"),
     [("2017-01-02", "2017-01-01"), ("2017-02-30", "2017-03-01"), ("2017-1-1", "2017-01-02")],
