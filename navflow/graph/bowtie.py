@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navflow.graph.reachability import LOWEST_LABEL, spread_labels, strong_components
+from navflow.graph.reachability import (
+    LOWEST_LABEL,
+    between_leaders,
+    find_leaders,
+    spread_labels,
+    strong_components,
+)
 from navflow.operators.pages import Snapshot, across_editions, articles
 from navflow.operators.skew import lookup_join
 from navflow.sources.scratch import LoopState, materialize, scratch_scope
@@ -23,7 +29,12 @@ def link_bowtie(snapshot: Snapshot) -> DataFrame:
         links = snapshot.article_links().select(F.xxhash64("lang"), *ends)
         edges = materialize(links.toDF("part", "src", "dst"))
         nodes = articles(snapshot.pages).withColumn("id", across_editions("page_id"))
-        members = materialize(_with_groups(nodes, strong_components(edges)))
+        # Articles with one leader share their group and zone, so from here on they are one node.
+        leaders = materialize(find_leaders(nodes.select("id").dropna().distinct(), edges))
+        edges = between_leaders(edges, leaders)
+        led = nodes.join(leaders, "id", "left").drop("id").withColumnRenamed("leader", "id")
+        led = materialize(led)
+        members = materialize(_with_groups(materialize(_merged(led)), strong_components(edges)))
 
         largest = F.min_by("group_id", F.struct(-F.col("group_size"), "group_id"))
         cores = broadcast_if_small(members.groupBy("lang").agg(largest.alias("core_id")))
@@ -37,19 +48,31 @@ def link_bowtie(snapshot: Snapshot) -> DataFrame:
             .otherwise("apart")
         )
         zoned = placed.join(spread_labels(edges, seeds), "id", "left").withColumn("zone", zone)
+        found = lookup_join(led, materialize(zoned.drop("page_id")), ["lang", "id"], "left")
         return result.advance(
-            zoned.select("lang", "page_id", "page_title", "group_id", "group_size", "zone")
+            found.dropna(subset="lang")
+            .fillna({"group_size": 1, "zone": "apart"})
+            .select("lang", "page_id", "page_title", "group_id", "group_size", "zone")
         )
 
 
+def _merged(nodes: DataFrame) -> DataFrame:
+    """One row per ``id``. Articles without an id have no links, and so share no group."""
+    return (
+        nodes.dropna(subset="id")
+        .groupBy("lang", "id")
+        .agg(F.min("page_id").alias("page_id"), F.count("*").alias("n_articles"))
+    )
+
+
 def _with_groups(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    members = materialize(nodes.select("id", "page_id").join(components, "id"))
+    members = materialize(nodes.drop("lang").join(components, "id"))
     groups = members.groupBy("component").agg(
-        F.min("page_id").alias("group_id"), F.count("*").alias("group_size")
+        F.min("page_id").alias("group_id"), F.sum("n_articles").alias("group_size")
     )
-    grouped = lookup_join(members.drop("page_id"), groups, ["component"]).drop("component")
+    grouped = lookup_join(members.select("id", "component"), groups, ["component"])
     return (
-        nodes.join(grouped, "id", "left")
+        nodes.join(grouped.drop("component"), "id", "left")
         .withColumn("group_id", F.coalesce("group_id", "page_id"))
-        .fillna(1, ["group_size"])
+        .withColumn("group_size", F.coalesce("group_size", "n_articles"))
     )

@@ -6,10 +6,13 @@ Edges carry a ``part``, and no edge joins two parts, so all parts are worked on
 from collections import defaultdict
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from navflow.graph.blocks import Arrays, Messages, in_blocks
+from navflow.graph.structure import Graph
 from navflow.operators.skew import HotKeys, lookup_join, rows_per_shard
 from navflow.sources.scratch import LoopState, materialize, scratch_scope
 from navflow.sources.small_tables import small_table
@@ -22,6 +25,48 @@ STEPS_PER_PASS = 2
 # What a task may finish doubles with each pass, up to so many times its usual number of rows.
 MAX_TASK_GROWTH = 32
 
+# How far nodes look for a leader. It decides only how much a graph shrinks, never who reaches whom.
+LEADER_STEPS = 10
+
+
+def find_leaders(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each ``id`` with a ``leader`` that it both reaches and is reached from, or else itself.
+
+    A node follows the best-linked node within ``LEADER_STEPS`` if that is the same one along the
+    edges and against them. Most of a densely linked component thus gets one leader, at the cost of
+    a few steps that move no edges.
+
+    Args:
+        nodes: Has each ``id`` once.
+        edges: ``part``, ``src`` and ``dst``. Read four times, so store them if they are costly.
+    """
+    sent = Messages(["upstream"], ["downstream"], np.minimum, np.iinfo(np.int64).max)
+
+    def keep_lowest(own: pa.Table, offered: Arrays) -> Arrays:
+        return {way: np.minimum(own[way].to_numpy(), offered[way]) for way in offered}
+
+    # The upper bits rank a node by the paths through it, and the lower ones make its label unique.
+    rank = F.floor(8 * F.log2(1 + F.coalesce("n_paths", F.lit(0.0))))
+    label = F.monotonically_increasing_id() - F.shiftleft(rank, 53)
+    paths = _possible_members(edges, round_no=0).select("id", "n_paths")
+    labels = materialize(nodes.join(paths, "id", "left").select("id", label.alias("label")))
+    with in_blocks(Graph(labels, edges.select("src", "dst")), sent) as advance:
+        state = labels.select("id", "label", "label").toDF("id", "upstream", "downstream")
+        state = materialize(advance(state, [keep_lowest] * LEADER_STEPS))
+    following = state.where(F.col("upstream") == F.col("downstream"))
+    led = lookup_join(following, labels.toDF("leader", "upstream"), ["upstream"])
+    alone = state.where(F.col("upstream") != F.col("downstream"))
+    return led.select("id", "leader").union(alone.select("id", "id"))
+
+
+def between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The distinct edges that remain when the nodes of each leader are merged, without loops."""
+    for end in ("src", "dst"):
+        led = lookup_join(edges, leaders.toDF(end, "leader"), [end], "left")
+        moved = led.withColumn(end, F.coalesce("leader", end)).select("part", "src", "dst")
+        edges = materialize(moved.distinct())
+    return edges.where(F.col("src") != F.col("dst"))
+
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """The ``id`` and ``component`` of every node on a cycle, and of some that are alone in theirs.

@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import pytest
 
-from navflow.graph import reachability
+from navflow.graph import bowtie, reachability
 from navflow.graph.bowtie import link_bowtie
 from navflow.operators.pages import Snapshot
 from navflow.operators.skew import ROWS_PER_SHARD_SETTING
@@ -64,3 +64,22 @@ def test_long_rings_and_chains_take_few_rounds(make_inputs, monkeypatch):
     chain_of_pairs = [*pairwise(range(400)), *[(n + 1, n) for n in range(0, 400, 2)]]
     assert_like_brute_force(make_inputs, en=(900, ring), fa=(400, chain_of_pairs))
     assert len(rounds) <= 8
+
+
+def test_the_links_inside_a_dense_core_are_not_searched_by_joins(make_inputs, monkeypatch):
+    searched, search = [], bowtie.strong_components
+    monkeypatch.setattr(
+        bowtie, "strong_components", lambda edges: searched.append(edges.count()) or search(edges)
+    )
+    rng = random.Random(0)
+    core = [tuple(rng.sample(range(100), 2)) for _ in range(2000)]
+    fringe = [(100, 3), (101, 100), (5, 102), (102, 103), (103, 102), (101, 104)]
+    assert_like_brute_force(make_inputs, en=(106, core + fringe))
+    assert searched[0] <= len(fringe)
+
+
+def test_a_group_stays_whole_where_leaders_follow_other_leaders(make_inputs):
+    # A long two-way path with ever busier articles along it, each in reach of the next.
+    spokes = [hub for no, hub in enumerate(range(7, 64, 8), 1) for _ in range(2 * no)]
+    path = [*pairwise(range(64)), *enumerate(spokes, 64)]
+    assert_like_brute_force(make_inputs, en=(64 + len(spokes), path + [(b, a) for a, b in path]))
