Store each batch of stream_transitions once

Symptom: stream_transitions wrote every batch's landed pairs to a scratch copy and then scanned that copy four times.
Evidence: On 0.12 GB the copies gave 3.2 of 24.7 million rows read: once to write the counts, once for the months, once for the articles and once for the keys.
Fix: The pairs go straight into the counts table, their months and number of articles are measured during that write, and the changed keys come from the new layer.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1102 -> 1336 s, shuffle 3.55 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.92 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 545 -> 545 MB; at 6 GB of input CPU 5523 -> 3858 s, shuffle 22.11 -> 19.95 GB, spill 0.00 -> 0.00 GB, read 20.90 -> 18.15 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 1460 -> 1460 MB; with hot keys, at 1 GB of input CPU 1317 -> 1118 s, shuffle 3.26 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.95 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from navflow.sources import files
@@ -64,6 +64,21 @@ class LayeredTable:
             covered = [layer for layer in self.layers() if first <= layer.last <= batch_no]
             self._write(self._combine(self._rows(covered)), first, batch_no)
 
+    def append_measuring(self, changes: DataFrame, batch_no: int, aggregate: Column) -> Any:
+        """As :meth:`append`, also giving the value of ``aggregate`` over them at no extra pass."""
+        if self.has_batch(batch_no):
+            # The changes will not be written again, so there is no pass to observe.
+            self.append(changes, batch_no)
+            return changes.agg(aggregate).first()[0]
+        observation = Observation()
+        self.append(changes.observe(observation, aggregate.alias("value")), batch_no)
+        return observation.get["value"]
+
+    def keys_since(self, batch_no: int) -> DataFrame:
+        """The keys that this batch or a later one changed, once for each layer that has them."""
+        layers = [layer for layer in self.layers() if layer.last >= batch_no]
+        return self._rows(layers).where(F.col(_BATCH) >= batch_no).select(*self.key)
+
     def read(self, where: Column | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The rows as they are now, or those whose key meets ``where`` and is among ``keys``."""
         rows = self._rows(self.layers())

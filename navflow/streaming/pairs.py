@@ -2,7 +2,7 @@
 
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.internal import InternalFunction
 
@@ -12,7 +12,7 @@ from navflow.operators.pairs import apply_min_count, count_pairs
 from navflow.plans.incremental import DAILY_PAIRS
 from navflow.plans.transitions import Lookups, land_on_articles, type_transitions
 from navflow.sources.layered_table import LayeredTable
-from navflow.sources.scratch import materialize, scratch_scope
+from navflow.sources.scratch import scratch_scope
 from navflow.streaming.live_job import LiveJob
 from navflow.vocabulary import DEFAULT_MIN_COUNT, DEFAULT_SITE, Site
 
@@ -92,10 +92,11 @@ class MonthToDateTransitions(LiveJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            landed = materialize(land_on_articles(count_pairs(batch, "filed_month"), self.lookups))
-            self.counts.append(landed, batch_id)
-            frequent = apply_min_count(self.counts.read(_pages_of(landed), landed), self.min_count)
-            typed = type_transitions(frequent, self.lookups)
+            landed = land_on_articles(count_pairs(batch, "filed_month"), self.lookups)
+            extent = self.counts.append_measuring(landed, batch_id, _extent())
+            changed = self.counts.keys_since(batch_id)
+            totals = self.counts.read(_pages_of(changed, extent), changed)
+            typed = type_transitions(apply_min_count(totals, self.min_count), self.lookups)
             self.published.append(typed.select(*self.key, "type", "n"), batch_id)
 
     def result(self) -> DataFrame:
@@ -156,10 +157,21 @@ class ThresholdCrossings(LiveJob):
         return self.crossings.read()
 
 
-def _pages_of(landed: DataFrame) -> Column:
+def _extent() -> Column:
+    """The aggregate of landed pairs that :func:`_pages_of` needs."""
+    return F.struct(
+        F.min("filed_month").alias("first"),
+        F.max("filed_month").alias("last"),
+        F.approx_count_distinct("curr_id").alias("n_articles"),
+    )
+
+
+def _pages_of(landed: DataFrame, extent: Row) -> Column:
     """A filter that Parquet can skip by, and that the stored counts of all these pairs pass."""
-    first, last = landed.agg(F.min("filed_month"), F.max("filed_month")).first()
-    in_months = F.col("filed_month").between(first, last)
+    in_months = F.col("filed_month").between(extent.first, extent.last)
+    # The number is an estimate, so only one far above the limit saves listing the articles.
+    if extent.n_articles > 2 * _MAX_NAMED_ARTICLES:
+        return in_months
     named = landed.select("curr_id").distinct().limit(_MAX_NAMED_ARTICLES + 1).collect()
     if len(named) > _MAX_NAMED_ARTICLES:
         return in_months

@@ -6,6 +6,7 @@ import math
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -173,6 +174,23 @@ def metric(frame, node_name, name):
     return sum(node.metrics().apply(name).value() for node in nodes)
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that, after the block, has Spark's figures for each stage that ran within it."""
+    context, stages = spark.sparkContext, []
+    group, core = uuid4().hex, context._jsc.sc()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    core.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stage_ids = {stage_id for job in jobs for stage_id in job.stageIds}
+    stages += map(core.statusStore().lastStageAttempt, sorted(stage_ids))
+
+
 def rows_shuffled_per_pass(monkeypatch):
     """A list to which each pass of a loop adds the number of rows that it shuffles."""
     shuffled, advance = [], LoopState.advance

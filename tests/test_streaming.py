@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from navflow.operators.pages import Snapshot
 from navflow.operators.pageviews import page_views
+from navflow.sources import layered_table
 from navflow.sources.layered_table import LayeredTable
 from navflow.sources.request_log import store_requests
 from navflow.streaming import pairs, sql
@@ -27,7 +28,9 @@ from tests.support import (
     run_sql,
     settings,
     site,
+    stages_run,
     stop_at_call,
+    url,
     write_table,
 )
 
@@ -117,6 +120,39 @@ def test_a_batch_of_one_line_reads_little_of_its_month(spark, make_inputs, tmp_p
     assert n_read[0] < len(titles) / 4
 
 
+def test_a_large_batch_makes_few_passes_over_its_pairs(spark, make_inputs, tmp_path, monkeypatch):
+    monkeypatch.setattr(pairs, "_MAX_NAMED_ARTICLES", 5)
+    titles = [f"Title_{no}" for no in range(20)]
+    log = [request(curr, url(prev)) for prev in titles for curr in titles]
+    inputs = make_inputs(**site(titles), webrequest=log)
+    job = make_job(MonthToDateTransitions, inputs, tmp_path)
+    with stages_run(spark) as stages:
+        job.store(job.transform(page_views(inputs.requests)), 0)
+    # The log, the pairs to land, the month's counts, and the keys to look up in them.
+    assert sum(stage.inputRecords() for stage in stages) < 5 * len(log)
+
+
+def test_odd_batches_are_published_across_merges_and_repeats(
+    spark, make_inputs, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(layered_table, "LAYERS_PER_MERGE", 2)
+    snapshot = Snapshot.from_dumps(make_inputs(**site(["Ash", "Oak"])).dumps)
+    job = MonthToDateTransitions(spark, str(tmp_path / "job"), snapshot, min_count=1)
+    batches = [
+        [request("Ash"), *requests(2, "Oak"), request(None), *requests(2, "Ash", year=None)],
+        [request("Ash")] * 2,
+        [],
+        [request("Unknown"), request(None)],
+    ]
+    for batch_id, log in enumerate(batches):
+        lines = job.transform(page_views(make_inputs(webrequest=log).requests))
+        job.store(lines, batch_id)
+        job.store(lines, batch_id)
+    assert rows(job.result().select("curr", "n")) == [("Ash", 3), ("Oak", 2)]
+    second = spark.read.parquet(f"{job.published.path}/batches-1-1")
+    assert rows(second.select("curr")) == [("Ash",)]
+
+
 def test_a_crossing_is_emitted_at_once_and_corrected_by_late_lines(spark, deliver, tmp_path):
     job = ThresholdCrossings(spark, str(tmp_path / "job"), min_count=2)
     day = {no: datetime(2017, 1, no) for no in range(1, 6)}
