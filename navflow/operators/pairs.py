Merge the pairs of restate_releases within its joins' shuffles

Symptom: restate_releases sent the whole archive through five shuffles, three for its joins and two for merges that remove under 2% of the rows.
Evidence: On 0.04 GB of input those five shuffles wrote 344 of the query's 472 MB.
Fix: merge_pairs can now sum rows within the shuffle and sort of the join that follows, and both merges do so; hot target titles are counted first and spread over tasks.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 959 -> 733 s, shuffle 4.83 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.22 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 508 -> 537 MB; at 6 GB of input CPU 3898 -> 3211 s, shuffle 29.97 -> 20.44 GB, spill 0.87 -> 0.00 GB, read 5.13 -> 7.37 GB, longest task 36 -> 15 s, peak JVM execution memory of a task 738 -> 612 MB; with hot keys, at 1 GB of input CPU 805 -> 1131 s, shuffle 4.37 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.23 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 474 -> 503 MB.

@@ -6,7 +6,7 @@ A pair has a ``lang``, its two ends as titles (``prev``, ``curr``) or as page id
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navflow.functions.labels import is_source
@@ -64,10 +64,27 @@ def resolve_curr_redirects(pairs: DataFrame, redirects: DataFrame) -> DataFrame:
     )
 
 
-def merge_pairs(pairs: DataFrame, counts: Sequence[str] = ("n",)) -> DataFrame:
-    """Sum the ``counts`` of rows that agree in all other columns."""
+def merge_pairs(
+    pairs: DataFrame, counts: Sequence[str] = ("n",), next_join: Sequence[str] = ()
+) -> DataFrame:
+    """Sum the ``counts`` of rows that agree in all other columns.
+
+    Where few rows merge and a join follows, name its keys as ``next_join``. The rows are then
+    summed within the shuffle and the sort that the join needs anyway, and held in no hash table.
+    """
     keys = [name for name in pairs.columns if name not in counts]
-    return pairs.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])
+    if not next_join:
+        return pairs.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])
+    order = [*next_join, *(name for name in keys if name not in next_join)]
+    same_pair = Window.partitionBy(*order).orderBy(order[0])
+    all_rows = same_pair.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = [F.sum(name).over(all_rows).alias(name) for name in counts]
+    return (
+        pairs.repartition(*next_join)
+        .select(*keys, *sums, F.row_number().over(same_pair).alias("row_no"))
+        .where(F.col("row_no") == 1)
+        .drop("row_no")
+    )
 
 
 def apply_min_count(pairs: DataFrame, min_count: int | Column = DEFAULT_MIN_COUNT) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from navflow.operators.flows import RELEASE, counted
 from navflow.operators.pages import Snapshot
 from navflow.operators.pairs import annotate_link_type, drop_self_loops, join_on_prev, merge_pairs
+from navflow.operators.skew import HotKeys
 from navflow.plans.transitions import Lookups
 from navflow.sources.scratch import checkpoint
 
@@ -21,13 +22,15 @@ def restate_releases(releases: DataFrame, snapshot: Snapshot) -> DataFrame:
     lookups = Lookups.of(snapshot)
     today = checkpoint(lookups.targets)
     origins = today.withColumnsRenamed({"curr": "prev", "curr_id": "prev_id", "target": "origin"})
-    rows = counted(releases).select(*RELEASE, "prev", "curr", "n", F.lit(1).alias("n_rows"))
-    moved = (
-        join_on_prev(merge_pairs(rows, _COUNTS), origins)
-        .join(today.where(F.col("curr_id") >= 0), ["lang", "curr"])
-        .drop("prev", "curr")
-        .withColumnsRenamed({"origin": "prev", "target": "curr"})
+    rows = counted(releases).select("prev", "curr", *RELEASE, "n", F.lit(1).alias("n_rows"))
+    # Adaptive execution cannot split a hot title in a join that shares its shuffle with a merge.
+    hot = HotKeys.find(rows, ["curr", "lang"])
+    landed = (
+        merge_pairs(hot.spread(rows), _COUNTS, next_join=hot.join_keys)
+        .join(hot.copy(today.where(F.col("curr_id") >= 0)), hot.join_keys)
+        .select(*_COUNTS, *RELEASE, "prev", "curr_id", F.col("target").alias("curr"))
     )
-    merged = merge_pairs(drop_self_loops(moved), _COUNTS)
+    moved = join_on_prev(landed, origins).drop("prev").withColumnRenamed("origin", "prev")
+    merged = merge_pairs(drop_self_loops(moved), _COUNTS, next_join=["lang", "prev_id", "curr_id"])
     typed = annotate_link_type(merged, snapshot.links_for_lookup())
     return typed.select(*RELEASE, "prev", "curr", "type", *_COUNTS)
