@@ -6,6 +6,9 @@ and path, and with a referrer that shows no more than the job reads from it.
 Replacing a day's folder is not atomic, and its rows have no other source. So the reduced days are
 first written to a hidden journal in the store, which holds nothing that is to be erased. The days
 are replaced from there, and a run that finds an unfinished journal begins by finishing it.
+
+Spark replaces only the days that it writes rows to. So the journal keeps a few rows of each day
+apart to overwrite the day with, and the files of all its other rows then move in unread.
 """
 
 import logging
@@ -20,7 +23,7 @@ from navflow.functions.dates import FILED_DAY
 from navflow.functions.urls import is_url
 from navflow.operators.pageviews import classify_referer, filter_pageviews
 from navflow.sources import files
-from navflow.sources.request_log import day_folder, store_requests, stored_days
+from navflow.sources.request_log import add_requests, day_folder, store_requests, stored_days
 from navflow.vocabulary import DEFAULT_SITE, Site
 
 log = logging.getLogger(__name__)
@@ -29,9 +32,12 @@ DAYS_PER_PASS = 31
 
 _JOURNALS = "_expiry"
 
+# The column that sets apart the rows to be copied from a journal, which are one in so many.
+_COPIED, _COPY_ONE_IN = "_copied", 100
+
 # The marker files of a day, and those of a journal.
 _EXPIRED, _NO_ROWS = "_expired", "_no_rows"
-_READY, _APPLIED = "_ready", "_applied"
+_READY, _OVERWRITTEN, _APPLIED = "_ready", "_overwritten", "_applied"
 
 
 def expire_request_log(
@@ -71,7 +77,8 @@ def expire_request_log(
     for first in range(0, len(due), days_per_pass):
         journal = files.ScratchFolder(spark, f"{path}/{_JOURNALS}")
         days = due[first : first + days_per_pass]
-        _write_journal(reduce_requests(_read(spark, path, days), site), days, journal)
+        whole = _read(spark, path, [day_folder(path, day) for day in days])
+        _write_journal(reduce_requests(whole, site), days, journal)
         expired += _apply(spark, journal.path, path)
         journal.remove()
     for leftover in files.glob(spark, f"{path}/.spark-staging-*"):
@@ -98,18 +105,18 @@ def _unexpired(spark: SparkSession, path: str, days: Sequence[date]) -> list[dat
     return [day for day in days if not files.exists(spark, f"{day_folder(path, day)}/{_EXPIRED}")]
 
 
-def _read(spark: SparkSession, path: str, days: Sequence[date]) -> DataFrame:
-    """Some days with every column that their files have."""
-    folders = [day_folder(path, day) for day in days]
-    return spark.read.options(basePath=path, mergeSchema=True).parquet(*folders)
+def _read(spark: SparkSession, path: str, parts: Sequence[str]) -> DataFrame:
+    """Some folders or files of a log, with every column that they have."""
+    return spark.read.options(basePath=path, mergeSchema=True).parquet(*parts)
 
 
 def _write_journal(reduced: DataFrame, days: Sequence[date], journal: files.ScratchFolder) -> None:
     """A day that keeps no row gets a file without rows."""
     spark = reduced.sparkSession
-    reduced.write.parquet(journal.path, "append", FILED_DAY)
+    is_copied = F.monotonically_increasing_id() % _COPY_ONE_IN == 0
+    add_requests(reduced.withColumn(_COPIED, is_copied), journal.path, _COPIED)
     for day in set(days) - set(stored_days(spark, journal.path)):
-        reduced.drop(*FILED_DAY).limit(0).write.parquet(day_folder(journal.path, day))
+        reduced.drop(*FILED_DAY).limit(0).write.parquet(_part(journal.path, day, copied=True))
         files.touch(spark, f"{day_folder(journal.path, day)}/{_NO_ROWS}")
     journal.keep()
     files.touch(spark, f"{journal.path}/{_READY}")
@@ -118,12 +125,27 @@ def _write_journal(reduced: DataFrame, days: Sequence[date], journal: files.Scra
 def _apply(spark: SparkSession, journal: str, path: str) -> list[date]:
     """Replace those of the journal's days that have not been replaced yet."""
     days = _unexpired(spark, path, stored_days(spark, journal))
-    if days:
-        reduced = _read(spark, journal, days)
+    # A day with so few rows that none was kept apart is copied whole.
+    split = [day for day in days if files.exists(spark, _part(journal, day, copied=True))]
+    copied = [_part(journal, day, copied=True) for day in split]
+    copied += [day_folder(journal, day) for day in days if day not in split]
+    # Overwriting a second time would lose the files that have moved in since.
+    if days and not files.exists(spark, f"{journal}/{_OVERWRITTEN}"):
+        reduced = _read(spark, journal, copied).drop(_COPIED)
         store_requests(reduced, path, by_source=False)
         for day in days:
             if files.exists(spark, f"{day_folder(journal, day)}/{_NO_ROWS}"):
                 reduced.drop(*FILED_DAY).limit(0).write.parquet(day_folder(path, day), "overwrite")
-            files.touch(spark, f"{day_folder(path, day)}/{_EXPIRED}")
+        files.touch(spark, f"{journal}/{_OVERWRITTEN}")
+    for day in split:
+        for file in files.glob(spark, f"{_part(journal, day, copied=False)}/part-*"):
+            files.rename(spark, file, f"{day_folder(path, day)}/{file.rpartition('/')[2]}")
+    for day in days:
+        files.touch(spark, f"{day_folder(path, day)}/{_EXPIRED}")
     files.touch(spark, f"{journal}/{_APPLIED}")
     return days
+
+
+def _part(journal: str, day: date, copied: bool) -> str:
+    """Where a journal has the rows of a day that are copied, or those that move."""
+    return f"{day_folder(journal, day)}/{_COPIED}={str(copied).lower()}"

@@ -13,7 +13,7 @@ from navflow.plans.retention import expire_request_log
 from navflow.sources import files
 from navflow.sources.request_log import read_requests, store_requests
 from tests.odd_tables import odd_tables
-from tests.support import SEARCH, Stopped, request, rows, stop_at_call, url
+from tests.support import SEARCH, Stopped, request, rows, settings, stages_run, stop_at_call, url
 
 DAYS = [date(2016, 12, 31), date(2017, 1, 1), date(2017, 1, 2)]
 
@@ -87,6 +87,48 @@ def test_a_day_that_a_stop_left_without_files_comes_back(spark, store, monkeypat
     assert_first_two_days_expired(spark, store)
 
 
+@pytest.fixture
+def busy_store(make_inputs, tmp_path):
+    """A day of 400 repeated and odd views, a day of one view, and a day without a human one."""
+    busy = [request("Oak", url("Ash")), request(None), request("", ""), request("Oak", "-")] * 100
+    quiet = [request("Elm", ts="2017-01-11"), request("Elm", ts="2017-01-12", agent_type="spider")]
+    store_requests(make_inputs(webrequest=busy + quiet).requests, str(tmp_path), by_source=False)
+    return str(tmp_path)
+
+
+def assert_busy_store_expired(spark, path):
+    stored = read_requests(spark, path, date.min, date.max)
+    assert rows(stored.groupBy("day", "pageview_info.page_title", "referer", "ts").count()) == [
+        (10, "", None, None, 100),
+        (10, "Oak", url("Ash"), None, 100),
+        (10, "Oak", None, None, 100),
+        (10, None, None, None, 100),
+        (11, "Elm", None, None, 1),
+    ]
+    assert set(spark.read.parquet(path, mergeSchema=True).columns) == set(stored.columns)
+
+
+def test_nearly_all_kept_rows_are_read_and_written_once(spark, busy_store):
+    with stages_run(spark) as stages:
+        expire_request_log(spark, busy_store, date.max)
+    assert sum(stage.inputRecords() for stage in stages) < 420
+    assert sum(stage.outputRecords() for stage in stages) < 420
+    assert_busy_store_expired(spark, busy_store)
+
+
+@pytest.mark.parametrize(
+    ("step", "call_no"), [("rename", 1), ("rename", 2), ("touch", 3), ("touch", 5), ("touch", 7)]
+)
+def test_a_stop_around_the_moves_loses_and_doubles_nothing(
+    spark, busy_store, monkeypatch, step, call_no
+):
+    stop_at_call(monkeypatch, files, step, call_no)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "150"}), pytest.raises(Stopped):
+        expire_request_log(spark, busy_store, date.max)
+    expire_request_log(spark, busy_store, date.max)
+    assert_busy_store_expired(spark, busy_store)
+
+
 def test_odd_referrers_classify_as_before(spark, make_inputs, tmp_path):
     def classified(requests):
         return rows(page_views(requests).select("request_id", "lang", "day", "prev", "curr"))
