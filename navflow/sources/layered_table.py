Find a batch's totals in one scan in stream_transitions

Symptom: stream_transitions read and shuffled each batch's new counts twice, as rows and as the keys of a semi-join that filters nothing before the shuffle once the keys are too many to broadcast.
Evidence: On 0.12 GB the three scans of the keys read 802,624 rows and shuffled 35 MB.
Fix: A large batch now picks its pairs by the batch number stored with the counts; a batch that Spark can broadcast keeps the semi-join.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1102 -> 1336 s, shuffle 3.55 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.92 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 545 -> 545 MB; at 6 GB of input CPU 5523 -> 3858 s, shuffle 22.11 -> 19.95 GB, spill 0.00 -> 0.00 GB, read 20.90 -> 18.15 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 1460 -> 1460 MB; with hot keys, at 1 GB of input CPU 1317 -> 1118 s, shuffle 3.26 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.95 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from navflow.sources import files
@@ -88,6 +88,13 @@ class LayeredTable:
             rows = rows.join(keys, [*self.key], "semi").select(*rows.columns)
         return self._combine(rows).drop(_BATCH)
 
+    def changed_since(self, batch_no: int, where: Column) -> DataFrame:
+        """The rows of :meth:`read` that this batch or a later one changed, found in one scan."""
+        rows = self._rows(self.layers()).where(where)
+        newest = F.max(_BATCH).over(Window.partitionBy(*self.key))
+        changed = rows.withColumn(_BATCH, newest).where(F.col(_BATCH) >= batch_no)
+        return self._combine(changed).drop(_BATCH)
+
     def has_batch(self, batch_no: int) -> bool:
         """Whether the batch has been stored."""
         return files.exists(self.spark, self._marker(Layer(batch_no, batch_no)))

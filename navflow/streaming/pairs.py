@@ -13,6 +13,7 @@ from navflow.plans.incremental import DAILY_PAIRS
 from navflow.plans.transitions import Lookups, land_on_articles, type_transitions
 from navflow.sources.layered_table import LayeredTable
 from navflow.sources.scratch import scratch_scope
+from navflow.sources.small_tables import reads_little
 from navflow.streaming.live_job import LiveJob
 from navflow.vocabulary import DEFAULT_MIN_COUNT, DEFAULT_SITE, Site
 
@@ -94,8 +95,7 @@ class MonthToDateTransitions(LiveJob):
         with scratch_scope():
             landed = land_on_articles(count_pairs(batch, "filed_month"), self.lookups)
             extent = self.counts.append_measuring(landed, batch_id, _extent())
-            changed = self.counts.keys_since(batch_id)
-            totals = self.counts.read(_pages_of(changed, extent), changed)
+            totals = self._totals_changed_by(batch_id, extent)
             typed = type_transitions(apply_min_count(totals, self.min_count), self.lookups)
             self.published.append(typed.select(*self.key, "type", "n"), batch_id)
 
@@ -103,6 +103,14 @@ class MonthToDateTransitions(LiveJob):
         month = [F.year("filed_month").alias("year"), F.month("filed_month").alias("month")]
         return self.published.read().select("lang", *month, "prev", "curr", "type", "n")
 
+    def _totals_changed_by(self, batch_id: int, extent: Row) -> DataFrame:
+        changed = self.counts.keys_since(batch_id)
+        pages = _pages_of(changed, extent)
+        # Only keys that Spark can broadcast keep the other counts out of the shuffle.
+        if reads_little(changed):
+            return self.counts.read(pages, changed)
+        return self.counts.changed_since(batch_id, pages)
+
 
 class ThresholdCrossings(LiveJob):
     """When each pair first had more than ``min_count`` requests, by the time of serving.

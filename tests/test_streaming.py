@@ -132,9 +132,27 @@ def test_a_large_batch_makes_few_passes_over_its_pairs(spark, make_inputs, tmp_p
     assert sum(stage.inputRecords() for stage in stages) < 5 * len(log)
 
 
+def test_a_batch_too_large_to_broadcast_scans_its_counts_once(
+    make_inputs, tmp_path, monkeypatch, as_if_large
+):
+    titles = [f"Title_{no}" for no in range(20)]
+    inputs = make_inputs(**site(titles), webrequest=[request(title) for title in titles])
+    job, n_read = make_job(MonthToDateTransitions, inputs, tmp_path), []
+
+    def note_rows_read(totals, min_count):
+        n_read.append(metric(totals, "Scan", "numOutputRows"))
+        return totals
+
+    monkeypatch.setattr(pairs, "apply_min_count", note_rows_read)
+    job.store(job.transform(page_views(inputs.requests)), 0)
+    assert n_read == [len(titles)]
+
+
+@pytest.mark.parametrize("is_small", [True, False])
 def test_odd_batches_are_published_across_merges_and_repeats(
-    spark, make_inputs, tmp_path, monkeypatch
+    spark, make_inputs, tmp_path, monkeypatch, is_small
 ):
+    monkeypatch.setattr(pairs, "reads_little", lambda keys: is_small)
     monkeypatch.setattr(layered_table, "LAYERS_PER_MERGE", 2)
     snapshot = Snapshot.from_dumps(make_inputs(**site(["Ash", "Oak"])).dumps)
     job = MonthToDateTransitions(spark, str(tmp_path / "job"), snapshot, min_count=1)
