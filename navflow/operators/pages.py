Find hot link ends in one scan for stream_transitions

Symptom: To index its snapshot, stream_transitions scanned the link dump three times: for hot targets, for hot sources and for the join itself.
Evidence: On 0.12 GB the two searches read 1,989,205 rows each, of 21,545,459 in all.
Fix: heavy_key_hashes now serves several sets of key columns from one scan, and both lookups of the links take their hot keys from it.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1102 -> 1336 s, shuffle 3.55 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.92 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 545 -> 545 MB; at 6 GB of input CPU 5523 -> 3858 s, shuffle 22.11 -> 19.95 GB, spill 0.00 -> 0.00 GB, read 20.90 -> 18.15 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 1460 -> 1460 MB; with hot keys, at 1 GB of input CPU 1317 -> 1118 s, shuffle 3.26 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.95 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -14,18 +14,22 @@ from pyspark.sql import functions as F
 
 from navflow.functions.labels import is_article
 from navflow.operators.bloom import thin_out
-from navflow.operators.skew import lookup_join
+from navflow.operators.skew import heavy_key_hashes, lookup_join
 from navflow.schemas import PAGE
 from navflow.session import shuffle_partitions
 from navflow.sources.buckets import Buckets
 from navflow.sources.inputs import Dumps
 from navflow.sources.scratch import scratch_folder
+from navflow.sources.small_tables import reads_little
 from navflow.vocabulary import MAIN_NAMESPACE, SOURCE_IDS
 
 PAGE_COLUMNS = tuple(PAGE.fieldNames())
 TITLE_KEY = ("lang", "title")
 LINK_KEY = ("lang", "pl_from_page_id", "pl_to_page_id")
 
+# What a raw link's target and its source are looked up by.
+_RAW_LINK_ENDS = (("lang", "pl_namespace", "pl_title"), ("lang", "pl_from"))
+
 
 @dataclass(frozen=True)
 class SnapshotIndex:
@@ -151,15 +155,19 @@ class Snapshot:
         """The rows of :attr:`pagelinks` after redirects."""
         if self.raw_pagelinks is None:
             return resolve_link_redirects(self.pagelinks, self.redirects)
-        resolved = self._resolve_targets(self.raw_pagelinks)
-        return _attach_sources(resolved, self.raw_pagelinks, self.pages)
+        raw, hot_targets, hot_sources = self.raw_pagelinks, None, None
+        if not reads_little(raw):
+            hot_targets, hot_sources = heavy_key_hashes(raw, *_RAW_LINK_ENDS)
+        resolved = self._resolve_targets(raw, hot_targets)
+        return _attach_sources(resolved, raw, self.pages, hot_sources)
 
-    def _resolve_targets(self, raw: DataFrame) -> DataFrame:
+    def _resolve_targets(self, raw: DataFrame, hot: Sequence[int] | None = None) -> DataFrame:
         """Give raw links the page that they lead to. Redirects are followed on the pages' side."""
         as_linked = {"pl_namespace": F.col("page_namespace"), "pl_title": F.col("page_title")}
         targets = follow_redirects(self.pages.withColumns(as_linked), self.redirects)
         ends = _as_end_of("pl_to", targets, *as_linked)
-        resolved = lookup_join(raw, ends, ["lang", *as_linked], measured=self.raw_pagelinks)
+        keys = ["lang", *as_linked]
+        resolved = lookup_join(raw, ends, keys, measured=self.raw_pagelinks, hashes=hot)
         return resolved.withColumnRenamed("pl_from", "pl_from_page_id")
 
 
@@ -293,6 +301,9 @@ def _attach_targets(raw: DataFrame, pages: DataFrame, kind: str, how: str) -> Da
     return lookup_join(named, _as_end_of(f"{kind}_to", pages), by_title, how)
 
 
-def _attach_sources(links: DataFrame, raw: DataFrame, pages: DataFrame) -> DataFrame:
+def _attach_sources(
+    links: DataFrame, raw: DataFrame, pages: DataFrame, hot: Sequence[int] | None = None
+) -> DataFrame:
     measured = raw.withColumnRenamed("pl_from", "pl_from_page_id")
-    return lookup_join(links, _as_end_of("pl_from", pages), LINK_KEY[:2], measured=measured)
+    sources = _as_end_of("pl_from", pages)
+    return lookup_join(links, sources, LINK_KEY[:2], measured=measured, hashes=hot)

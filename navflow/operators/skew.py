@@ -86,6 +86,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     measured: DataFrame | None = None,
+    hashes: Sequence[int] | None = None,
 ) -> DataFrame:
     """An inner, left or anti join in which the rows of hot keys are not shuffled at all.
 
@@ -98,11 +99,13 @@ def lookup_join(
         keys: The columns to join on.
         how: The kind of join.
         measured: A cheaper table than ``rows`` to find the hot keys in.
+        hashes: The hot keys, if :func:`heavy_key_hashes` has already found them.
     """
-    measured = rows if measured is None else measured
-    # Spark joins two small tables by a broadcast, which gathers no key anywhere.
-    is_small = reads_little(measured) and reads_little(lookup)
-    hashes = [] if is_small else heavy_key_hashes(measured, keys)
+    if hashes is None:
+        measured = rows if measured is None else measured
+        # Spark joins two small tables by a broadcast, which gathers no key anywhere.
+        is_small = reads_little(measured) and reads_little(lookup)
+        hashes = [] if is_small else heavy_key_hashes(measured, keys)[0]
     if not hashes:
         return rows.join(lookup, [*keys], how)
     is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{h}L' for h in hashes)})")
@@ -110,20 +113,24 @@ def lookup_join(
     return rows.where(~is_hot).join(lookup, [*keys], how).union(answered)
 
 
-def heavy_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def heavy_key_hashes(rows: DataFrame, *key_sets: Sequence[str]) -> list[list[int]]:
     """The hashes of the keys that, by a sample, hold more than half of a task's share of the rows.
 
     There can be at most twice as many as there are tasks. Keys with few rows are left out.
+    One scan gives such a list for each set of key columns.
     """
     spark = rows.sparkSession
     n_most, least_rows = 2 * shuffle_partitions(spark), rows_per_shard(spark) // 10 + 1
     rate = min(_SAMPLED_ROWS_PER_KEY / least_rows, 1.0)
     # Each row also counts for the null hash, which gives the size of the sample.
-    hashes = F.explode(F.array(F.xxhash64(*keys), F.lit(None))).alias("hash")
-    sampled = rows.sample(rate, seed=0).select(hashes).groupBy("hash").count()
-    counts = dict(sampled.orderBy(F.desc("count")).limit(n_most + 1).collect())
-    limit = max(counts.pop(None, 0) / n_most, least_rows * rate)
-    return sorted(key for key, n_rows in counts.items() if n_rows > limit)
+    hashes = F.posexplode(F.array(*[F.xxhash64(*keys) for keys in key_sets], F.lit(None)))
+    sampled = rows.sample(rate, seed=0).select(hashes.alias("set_no", "hash"))
+    counts = sampled.groupBy("set_no", "hash").count()
+    largest = counts.orderBy(F.desc("count")).limit(len(key_sets) * n_most + 1).collect()
+    n_sampled = sum(n_rows for _, key, n_rows in largest if key is None)
+    limit = max(n_sampled / n_most, least_rows * rate)
+    heavy = [(set_no, key) for set_no, key, n_rows in largest if n_rows > limit]
+    return [sorted(key for set_no, key in heavy if set_no == no) for no in range(len(key_sets))]
 
 
 def grid_join(

@@ -12,7 +12,7 @@ from navflow.operators.pages import (
     resolve_link_redirects,
 )
 from navflow.operators.pairs import annotate_link_type, join_on_prev_in_place
-from navflow.operators.skew import lookup_join
+from navflow.operators.skew import heavy_key_hashes, lookup_join
 from navflow.plans import snapshots
 from navflow.plans.snapshots import load_snapshots, rebucket_snapshots, stored_snapshot
 from navflow.plans.transitions import Lookups, to_transitions
@@ -20,7 +20,16 @@ from navflow.sources.inputs import Dumps
 from navflow.sources.scratch import materialize
 from navflow.sources.small_tables import reads_little
 from navflow.sources.warehouse import Warehouse
-from tests.support import Stopped, metric, plan_nodes, rows, settings, site, stop_at_call
+from tests.support import (
+    Stopped,
+    metric,
+    plan_nodes,
+    rows,
+    settings,
+    site,
+    stages_run,
+    stop_at_call,
+)
 
 N_PAGES, N_LINKS = 10_000, 200_000
 
@@ -215,3 +224,22 @@ def test_a_target_with_a_fifth_of_all_links_is_not_gathered(dumps):
         sizes = [n_rows for _, n_rows in by_task.collect()]
         assert sum(sizes) >= 0.18 * N_LINKS and max(sizes) <= N_LINKS / 8
         assert largest_task_share(by_task) < 0.15
+
+
+def test_one_scan_finds_the_hot_targets_and_sources_of_links(plain, dumps):
+    snapshot = Snapshot.from_dumps(dumps)
+    with stages_run(plain) as stages:
+        links = snapshot.links()
+    # Pages and redirects are read too, to look up the hot target.
+    assert sum(stage.inputRecords() for stage in stages) < N_LINKS + 4 * N_PAGES
+    assert n_shuffled(links, "pl_from#") < 0.85 * N_LINKS
+
+
+def test_each_set_of_key_columns_gets_its_own_hot_keys(plain):
+    facts = plain.range(60_000).selectExpr(
+        "if(id % 5 = 0, 7, id) AS repeated", "if(id % 4 = 0, NULL, id) AS missing", "id"
+    )
+    key_sets = [[name] for name in facts.columns]
+    seven, null = plain.sql("SELECT xxhash64(7L), xxhash64(CAST(NULL AS BIGINT))").first()
+    assert heavy_key_hashes(facts, *key_sets) == [[seven], [null], []]
+    assert heavy_key_hashes(facts.limit(0), *key_sets) == [[], [], []]
